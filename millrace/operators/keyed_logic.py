@@ -1,0 +1,140 @@
+"""User logic that sees each key's rows in order, with its own state and timers.
+
+This is the way out for rules that no aggregate or join expresses. Times are epoch microseconds throughout.
+"""
+
+import json
+from abc import ABC, abstractmethod
+from collections.abc import Iterable, Iterator, Sequence
+from dataclasses import dataclass, field
+from typing import Any, NamedTuple
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from millrace.operators.measures import highest, row_count
+from millrace.operators.rolling import running
+from millrace.operators.sorted_groups import scan_groups
+from millrace.operators.unions import INPUT, union_all
+
+END_OF_TIME = 2**63 - 1
+
+
+@dataclass
+class KeyContext:
+    """What logic keeps for one key. ``state`` must survive JSON. To set or delete a timer, add or discard its time."""
+
+    key: tuple
+    state: dict[str, Any] = field(default_factory=dict)
+    timers: set[int] = field(default_factory=set)
+
+
+class Episodes(NamedTuple):
+    """A promise that a key without state ignores all rows but ``opens``, and keeps nothing after a ``closes`` row."""
+
+    opens: Column
+    closes: Column
+
+
+class KeyedLogic(ABC):
+    """Base class for user logic. Both callbacks may yield tuples that match ``output_schema``."""
+
+    output_schema: str
+
+    @abstractmethod
+    def on_row(self, row: Any, context: KeyContext) -> Iterable[tuple] | None:
+        """Handle a row, given as a named tuple. Timers set for before the row's time have already fired."""
+
+    def on_timer(self, time: int, context: KeyContext) -> Iterable[tuple] | None:
+        """Handle a timer. It fires once time has moved strictly past it, or at the end of the input."""
+        return None
+
+    def episodes(self) -> Episodes | None:
+        """Override to let a key's episodes run in different tasks, and to keep idle rows away from Python."""
+        return None
+
+
+class ConnectedLogic(KeyedLogic):
+    """Logic over the output of ``connect``, with shared state and timers. Define ``on_<input>`` for each input."""
+
+    def on_row(self, row: Any, context: KeyContext) -> Iterable[tuple] | None:
+        return getattr(self, f"on_{getattr(row, INPUT)}")(row, context)
+
+
+def run_logic(df: DataFrame, keys: Sequence[str], time: str, order: Sequence[str], logic: KeyedLogic) -> DataFrame:
+    """Run ``logic`` over a whole table and return the keys with its output. Rows without a time are left out."""
+    return outputs_of(advance_logic(df, keys, time, order, logic), keys)
+
+
+def advance_logic(
+    df: DataFrame,
+    keys: Sequence[str],
+    time: str,
+    order: Sequence[str],
+    logic: KeyedLogic,
+    *,
+    saved: DataFrame | None = None,
+    until: int = END_OF_TIME,
+) -> DataFrame:
+    """Restore the ``saved`` contexts, run ``logic`` over the rows, and fire the timers set for before ``until``.
+
+    The result mixes output and contexts, so that the logic runs once; split it with ``outputs_of`` and ``contexts_of``.
+    """
+    rows = _in_episodes(df.where(F.col(time).isNotNull()), keys, order, logic.episodes(), resumes=saved is not None)
+    rows = rows.withColumns({time: F.unix_micros(time), "context": F.lit(None).cast("string")})
+    rows = union_all(rows, saved).fillna({"episode_no": 0}).withColumn("is_row", F.col("context").isNull())
+
+    def run_episode(episode: tuple, episode_rows: Iterator[Any]) -> Iterator[tuple]:
+        context = KeyContext(episode[:-1])
+        for output in _drive(logic, context, episode_rows, time, until):
+            yield (*context.key, output, None, None)
+        if context.state or context.timers:
+            as_json = json.dumps([context.state, sorted(context.timers)])
+            yield (*context.key, None, as_json, min(context.timers, default=None))
+
+    results = StructType([*df.select(*keys).schema]).add("output", StructType.fromDDL(logic.output_schema))
+    results = results.add("context", "string").add("next_timer", "long")
+    return scan_groups(rows, [*keys, "episode_no"], ["is_row", *order], run_episode, results)
+
+
+def outputs_of(advanced: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows that the logic yielded, with their keys."""
+    return advanced.where(F.col("output").isNotNull()).select(*keys, "output.*")
+
+
+def contexts_of(advanced: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """One row for each key that still holds something, with its ``context`` and the time of its ``next_timer``."""
+    return advanced.where(F.col("context").isNotNull()).select(*keys, "context", "next_timer")
+
+
+def _drive(logic: KeyedLogic, context: KeyContext, rows: Iterator[Any], time: str, until: int) -> Iterator[tuple]:
+    def fire_before(limit: int) -> Iterator[tuple]:
+        while context.timers and (due := min(context.timers)) < limit:
+            context.timers.remove(due)
+            yield from logic.on_timer(due, context) or ()
+
+    for row in rows:
+        if not row.is_row:
+            context.state, timers = json.loads(row.context)
+            context.timers = set(timers)
+            continue
+        yield from fire_before(getattr(row, time))
+        yield from logic.on_row(row, context) or ()
+        if row.closes_episode and (context.state or context.timers):
+            raise RuntimeError(f"{type(logic).__name__} kept state after a row that closes an episode: {row}")
+    yield from fire_before(until)
+
+
+def _in_episodes(
+    df: DataFrame, keys: Sequence[str], order: Sequence[str], episodes: Episodes | None, *, resumes: bool
+) -> DataFrame:
+    """Number each key's episodes and drop the rows between them. A resumed key may be in the middle of episode 0."""
+    if episodes is None:
+        return df.withColumns({"episode_no": F.lit(0), "closes_episode": F.lit(False)})
+    marked = df.withColumns({"_opens": episodes.opens, "closes_episode": episodes.closes})
+    turning_point = F.when(F.col("_opens") | F.col("closes_episode"), F.struct(*order, "closes_episode"))
+    before = {"episode_no": row_count("closes_episode"), "_last_turn": highest(turning_point)}
+    numbered = running(marked, keys, order, before, exclusive=True)
+    in_episode = F.coalesce(~F.col("_last_turn.closes_episode"), F.lit(resumes))
+    return numbered.where(F.col("_opens") | in_episode).drop("_opens", "_last_turn")

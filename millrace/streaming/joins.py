@@ -1,0 +1,63 @@
+"""Joins of two feeds whose result depends on order, continued from one micro-batch to the next."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from millrace.operators.joins import as_of_join, drop_blocked, pair_off
+from millrace.operators.ranking import top_k
+from millrace.operators.unions import INPUT, union_all
+from millrace.streaming.micro_batch import MicroBatch
+from millrace.streaming.tables import UpsertTable
+
+
+def continue_pairing(
+    batch: MicroBatch, connected: DataFrame, keys: Sequence[str], order: str, first: str, second: str
+) -> DataFrame:
+    """The pairs that a batch's rows complete; see ``pair_off``. The state is the waiting row of each key, if any."""
+    waiting = batch.recall("unpaired", keys, matching=connected)
+    if waiting is not None:
+        waiting = batch.cache(waiting)
+    rows = batch.cache(pair_off(union_all(connected, waiting), keys, order, first, second))
+    latest = top_k(rows, keys, [F.desc(order), (F.col(INPUT) == second).desc()], 1)
+    batch.remember("unpaired", keys, latest.where(~F.col("is_pair")).select(*connected.columns), replacing=waiting)
+    return rows.where("is_pair").select(*keys, first, second)
+
+
+def continue_blocking(
+    batch: MicroBatch, rows: DataFrame, controls: DataFrame, keys: Sequence[str], order: str
+) -> DataFrame:
+    """The batch's rows that no control so far blocks; see ``drop_blocked``. The state is one row per blocked key."""
+    known = batch.recall("blocked", keys)
+    blocks = batch.cache(union_all(controls, known).groupBy(*keys).agg(F.min(order).alias(order)))
+    batch.remember("blocked", keys, blocks, replacing=known)
+    return drop_blocked(rows, blocks, keys, order)
+
+
+def continue_as_of_join(
+    batch: MicroBatch,
+    enriched: UpsertTable,
+    events: DataFrame,
+    versions: DataFrame,
+    keys: Sequence[str],
+    time: str,
+    order: str,
+) -> None:
+    """Keep ``enriched``, keyed by ``keys`` and ``order``, equal to the ``as_of_join`` of both feeds so far.
+
+    An event is written at once with the best version known. A version that arrives after events it applies to
+    corrects them, so no event has to wait and none is ever too late.
+    """
+    version_keys = [*keys, order]
+    versions = versions.dropna(subset=[*keys, time]).dropDuplicates(version_keys)
+    batch.remember("versions", version_keys, versions)
+
+    stored = enriched.read(before=batch.id, matching=versions.select(*keys))
+    if stored is not None:
+        changes = versions.groupBy(*keys).agg(F.min(time).alias("_changed_from"))
+        outdated = stored.join(changes, list(keys)).where(F.col(time) >= F.col("_changed_from"))
+        events = batch.cache(union_all(events, outdated.select(*events.columns)))
+        known = batch.recall("versions", version_keys, matching=events.select(*keys))
+        versions = batch.cache(union_all(versions, known))
+    enriched.write(as_of_join(events, versions, keys, time, order), batch.id)
