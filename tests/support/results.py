@@ -20,7 +20,7 @@ def run_sql(statement: str, data_dir: Path | str) -> pa.Table:
             path = Path(table_path(str(data_dir), name))
             if path.exists():
                 connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(name)
-        return connection.execute(statement).to_arrow_table()
+        return connection.sql(statement).to_arrow_table()
 
 
 def plain(result: DataFrame | pa.Table) -> pa.Table:
