@@ -28,13 +28,10 @@ def float_text(value: Column) -> Column:
     """
     exact = value.cast("double")
     is_plain = (exact == 0) | ~is_finite(exact) | ((F.abs(exact) >= 1e-3) & (F.abs(exact) < 1e7))
-    patterns = F.split(F.lit(" ".join(f"%.{decimals}E" for decimals in range(1, _FLOAT_DIGITS))), " ")
-    candidates = F.flatten(
-        F.transform(
-            patterns, lambda pattern: F.array(F.printf(pattern, exact), F.printf(pattern, exact * _QUARTER_STEP_UP))
-        )
-    )
-    shortest = F.get(F.filter(candidates, lambda text: text.cast("float") == value), 0)
-    return F.when(is_plain, value.cast("string")).when(
-        value.isNotNull(), F.regexp_replace(shortest, r"E\+?(-?)0?", "E$1")
-    )
+    patterns = F.split(F.lit(" ".join(f"0.{'0' * decimals}E0" for decimals in range(1, _FLOAT_DIGITS))), " ")
+
+    def roundings(pattern: Column) -> Column:
+        return F.array(*(F.call_function("format_number", x, pattern) for x in (exact, exact * _QUARTER_STEP_UP)))
+
+    readable = F.filter(F.flatten(F.transform(patterns, roundings)), lambda text: text.cast("float") == value)
+    return F.when(is_plain, value.cast("string")).when(~is_plain, F.get(readable, 0))

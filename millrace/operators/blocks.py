@@ -9,6 +9,7 @@ The cuts are literals in the plan, so a retried task puts every row in the same
 work: any cuts give the same result.
 """
 
+import json
 from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import Self
@@ -22,12 +23,20 @@ from millrace.operators.unions import union_all
 from millrace.session import shuffle_partitions
 
 BLOCK = "block_no"
+TASK = "task_no"
+
+# Input too small for two blocks is not cut, which saves four stages. Raise this to speed up small micro-batches.
+MIN_BLOCK_ROWS_SETTING = "spark.millrace.minBlockRows"
+_MIN_BLOCK_ROWS = 1000
 
 _BLOCKS_PER_TASK = 4
-_MAX_BLOCKS = 65_536
+_MAX_BLOCKS = 32_768
 _SAMPLES_PER_BLOCK = 16
+
 _PLACE = "_place"
+_CUTS = "_cuts"
 _IS_INPUT = "_is_input"
+_GROUP_HASH = "_group_hash"
 
 
 @dataclass(frozen=True)
@@ -36,73 +45,106 @@ class Blocks:
 
     keys: Sequence[str]
     order: Sequence[str]
-    place: Column
-    cuts: Column
-    cut_count: int
-    is_split: Column
-    """True for the rows of keys that may lie in more than one block. There is at most one such key per cut."""
+    cuts: Sequence[dict] = ()
 
     @classmethod
-    def sample(cls, df: DataFrame, keys: Sequence[str], order: Sequence[str], *, min_rows: int = 1) -> Self:
+    def sample(cls, df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Self:
         """Choose cuts by counting and sampling ``df``. The sample's size depends only on the number of blocks."""
-        row_total = max(df.count(), 1)
-        wanted = min(_BLOCKS_PER_TASK * shuffle_partitions(df.sparkSession), _MAX_BLOCKS, max(row_total // min_rows, 1))
-        sample_size = min(row_total, wanted * _SAMPLES_PER_BLOCK)
-        stride = sample_size // wanted
-
-        key_hash = f"xxhash64({', '.join(f'`{key}`' for key in keys) or 0})"
-        place = _place(df, key_hash, order)
-        places = df.select(place.alias(_PLACE)).sample(sample_size / row_total, seed=0)
-        chosen = F.filter(F.sort_array(F.collect_list(_PLACE)), lambda _, rank: (rank > 0) & (rank % stride == 0))
-        cuts = places.agg(F.slice(chosen, 1, wanted - 1).alias("cuts"))
-        as_json, hashes = cuts.select(F.to_json("cuts"), "cuts.key_hash").first()
-
-        return cls(
-            keys,
-            order,
-            place,
-            cuts=F.from_json(F.lit(as_json), ArrayType(places.schema[_PLACE].dataType)),
-            cut_count=len(hashes),
-            is_split=F.expr(f"{key_hash} IN ({', '.join(map(str, set(hashes)))})" if hashes else "false"),
-        )
+        spark, row_total = df.sparkSession, df.count()
+        min_rows = int(spark.conf.get(MIN_BLOCK_ROWS_SETTING, str(_MIN_BLOCK_ROWS)))
+        block_count = min(_BLOCKS_PER_TASK * shuffle_partitions(spark), _MAX_BLOCKS, row_total // min_rows)
+        if block_count < 2:
+            return cls(keys, order)
+
+        share = min(block_count * _SAMPLES_PER_BLOCK / row_total, 1.0)
+        places = df.sample(share, seed=0).select(_place(df, keys, order).alias(_PLACE))
+        in_order = json.loads(places.agg(F.to_json(F.sort_array(F.collect_list(_PLACE)))).first()[0])
+        ranks = {len(in_order) * number // block_count for number in range(1, block_count)}
+        return cls(keys, order, [place for rank, place in enumerate(in_order) if rank in ranks])
+
+    @property
+    def group(self) -> list[str]:
+        """The columns that identify a key's block after ``distribute``. Grouping by them needs no further shuffle."""
+        return [*self.keys, BLOCK, TASK]
+
+    @property
+    def is_split(self) -> Column:
+        """True for the rows of keys that may lie in more than one block. There is at most one such key per cut."""
+        hashes = ", ".join({str(cut["key_hash"]) for cut in self.cuts})
+        return F.expr(f"{_key_hash(self.keys)} IN ({hashes})") if self.cuts else F.lit(False)
 
     def assign(self, df: DataFrame) -> DataFrame:
         """Add each row's block number, by a binary search that is unrolled so that it stays in generated code."""
-        df = df.withColumns({_PLACE: self.place, BLOCK: F.lit(0)})
-        block, place = F.col(BLOCK), F.col(_PLACE)
-        for bit in reversed(range(self.cut_count.bit_length())):
-            further = block + 2**bit
-            df = df.withColumn(BLOCK, F.when(place >= F.try_element_at(self.cuts, further), further).otherwise(block))
-        return df.drop(_PLACE)
+        df = df.withColumn(BLOCK, F.lit(0))
+        if not self.cuts:
+            return df
+        place = _place(df, self.keys, self.order)
+        place_type = df.select(place).schema[0].dataType.toNullable()
+        cuts = F.from_json(F.lit(json.dumps(self.cuts)), ArrayType(place_type))
+        df = df.withColumns({_PLACE: F.when(self.is_split, place.cast(place_type)), _CUTS: cuts})
+        for bit in reversed(range(len(self.cuts).bit_length())):
+            further = f"{BLOCK} + {2**bit}"
+            df = df.withColumn(BLOCK, F.expr(f"if({_PLACE} >= try_element_at({_CUTS}, {further}), {further}, {BLOCK})"))
+        return df.drop(_PLACE, _CUTS)
+
+    def distribute(self, assigned: DataFrame) -> DataFrame:
+        """Shuffle rows by key and block. A key's blocks are dealt to the tasks in turn, where hashing would clump."""
+        tasks = min(shuffle_partitions(assigned.sparkSession), len(self.cuts) // _BLOCKS_PER_TASK + 1)
+        task = F.expr(f"int(pmod(pmod({_key_hash(self.keys)}, {tasks}) + {BLOCK}, {tasks}))")
+        return assigned.withColumn(TASK, task).repartitionById(tasks, TASK)
 
     def running(
-        self, df: DataFrame, measures: Measures, *, start: DataFrame | None = None, exclusive: bool = False
+        self, df: DataFrame, *scans: Measures, start: DataFrame | None = None, exclusive: bool = False
     ) -> DataFrame:
         """Add each measure over the key's rows so far; see ``rolling.running``.
 
-        What came before a block enters it as one extra row that sorts first, so the rows are shuffled only once and
-        nothing is joined.
+        Each of ``scans`` may use the results of those before it; ``start`` belongs to the first. What came before a
+        block enters it as an extra row that sorts first, so the rows are shuffled only once and nothing is joined.
         """
-        rows = union_all(df.withColumns({**contributions(measures), _IS_INPUT: F.lit(True)}), start)
-
-        summaries = merge_partials(self.assign(rows.where(self.is_split)), [*self.keys, BLOCK], measures)
-        earlier_blocks = Window.partitionBy(*self.keys).orderBy(BLOCK).rowsBetween(Window.unboundedPreceding, -1)
-        brought_forward = summaries.withColumns(_merged_over(earlier_blocks, measures))
-
+        rows = union_all(df.withColumns({**contributions(scans[0]), _IS_INPUT: F.lit(True)}), start)
+        brought_forward = []
+        if self.cuts:
+            split_rows = self.assign(rows.where(self.is_split))
+            for number, measures in enumerate(scans):
+                contributing = self._scan(union_all(split_rows, *brought_forward), scans, number, exclusive)
+                brought_forward.append(self._earlier_blocks(contributing, measures))
+        scanned = self._scan(union_all(self.assign(rows), *brought_forward), scans, len(scans), exclusive)
+        return scanned.where(_IS_INPUT).drop(BLOCK, TASK, _IS_INPUT, _GROUP_HASH)
+
+    def _scan(self, rows: DataFrame, scans: Sequence[Measures], count: int, exclusive: bool) -> DataFrame:
+        """Run the first ``count`` scans within each block, and work out what the rows contribute to the next."""
+        if count == 0:
+            return rows
+        # Spark sorts fastest on a leading 64-bit value, whatever the types of the keys.
+        rows = self.distribute(rows).withColumn(_GROUP_HASH, F.xxhash64(*self.group))
         so_far = (
-            Window.partitionBy(*self.keys, BLOCK)
+            Window.partitionBy(_GROUP_HASH, *self.group)
             .orderBy(F.asc_nulls_first(_IS_INPUT), *self.order)
             .rowsBetween(Window.unboundedPreceding, -1 if exclusive else Window.currentRow)
         )
-        scanned = union_all(self.assign(rows), brought_forward).withColumns(_merged_over(so_far, measures))
-        return scanned.where(_IS_INPUT).drop(BLOCK, _IS_INPUT)
+        for measures, following in zip(scans[:count], [*scans[1:], {}], strict=False):
+            rows = rows.withColumns(_merged_over(so_far, measures))
+            for name, value in contributions(following).items():
+                summary = F.col(name) if name in rows.columns else None
+                rows = rows.withColumn(name, F.when(F.col(_IS_INPUT), value).otherwise(summary))
+        return rows
+
+    def _earlier_blocks(self, contributing: DataFrame, measures: Measures) -> DataFrame:
+        """For each block of a split key, the measures over its earlier blocks: at most two rows per cut in all."""
+        summaries = merge_partials(contributing, [*self.keys, BLOCK], measures)
+        earlier = Window.partitionBy(*self.keys).orderBy(BLOCK).rowsBetween(Window.unboundedPreceding, -1)
+        return summaries.withColumns(_merged_over(earlier, measures))
+
+
+def _key_hash(keys: Sequence[str]) -> str:
+    return f"xxhash64({', '.join(f'`{key}`' for key in keys)})" if keys else "0"
 
 
-def _place(df: DataFrame, key_hash: str, order: Sequence[str]) -> Column:
+def _place(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Column:
     """A struct that sorts rows by key hash and order. Times become integers, which JSON carries without loss."""
     types = dict(df.dtypes)
     ranks = [F.unix_micros(name).alias(name) if types[name] == "timestamp" else name for name in order]
-    return F.struct(F.expr(key_hash).alias("key_hash"), *ranks)
+    return F.struct(F.expr(_key_hash(keys)).alias("key_hash"), *ranks)
 
 
 def _merged_over(frame: WindowSpec, measures: Measures) -> dict[str, Column]:

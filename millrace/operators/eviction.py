@@ -6,17 +6,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from millrace.functions.times import minus
-from millrace.operators.ranking import top_k
+from millrace.operators.ranking import RANK, top_k
 from millrace.operators.skew import join_on_group
 
 IS_KEPT = "is_kept"
 
 
 def keep_last(rows: DataFrame, group: Sequence[str], order: str, count: int) -> DataFrame:
-    """Add ``is_kept``, true for the last ``count`` rows of each window."""
-    last_rows = top_k(rows.select(*group, order), group, [F.desc(order)], count)
-    cutoffs = last_rows.groupBy(*group).agg(F.min(order).alias("_cutoff"))
-    return join_on_group(rows, cutoffs, group).withColumn(IS_KEPT, F.col(order) >= F.col("_cutoff")).drop("_cutoff")
+    """The last ``count`` rows of each window, with the ``evicted_cnt`` of the others. Those are never shuffled."""
+    sizes = rows.groupBy(*group).agg(F.greatest(F.count("*") - count, F.lit(0)).alias("evicted_cnt"))
+    return join_on_group(top_k(rows, group, [F.desc(order)], count).drop(RANK), sizes, group)
 
 
 def keep_near_last(

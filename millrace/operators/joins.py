@@ -17,7 +17,7 @@ from millrace.operators.rolling import running
 from millrace.operators.sessions import SESSION_BOUNDS, label_sessions, open_spans
 from millrace.operators.skew import broadcast_if_small, tiled_join
 from millrace.operators.unions import INPUT, connect, union_all
-from millrace.operators.windows import BOUNDS, assign_windows, result_time
+from millrace.operators.windows import BOUNDS, assign_windows, flatten_window, result_time, with_window
 from millrace.session import materialize
 
 
@@ -25,10 +25,10 @@ def window_join(left: DataFrame, right: DataFrame, keys: Sequence[str], windows:
     """Pair rows once for every window that they share, with its bounds and ``result_time``. Also works on streams."""
 
     def side(df: DataFrame, name: str) -> DataFrame:
-        return assign_windows(df, windows).select(*keys, *BOUNDS, F.struct(*df.columns).alias(name))
+        return with_window(df, windows).select(*keys, "window", _whole_row(df).alias(name))
 
-    pairs = tiled_join(side(left, "left"), side(right, "right"), [*keys, *BOUNDS])
-    return pairs.withColumn("result_time", result_time())
+    pairs = tiled_join(side(left, "left"), side(right, "right"), [*keys, "window"])
+    return flatten_window(pairs).withColumn("result_time", result_time())
 
 
 def session_join(left: DataFrame, right: DataFrame, keys: Sequence[str], time: str, gap: str) -> DataFrame:
@@ -70,7 +70,7 @@ def interval_join(
 
     def side(df: DataFrame, name: str, slots: Column) -> DataFrame:
         timed = df.where(F.col(time).isNotNull())
-        return timed.select(*keys, F.col(time).alias(f"_{name}_time"), F.struct("*").alias(name), slots.alias("_slot"))
+        return timed.select(*keys, F.col(time).alias(f"_{name}_time"), _whole_row(df).alias(name), slots.alias("_slot"))
 
     def after_left(shift: int) -> Column:
         return F.col("_left_time") + F.expr(f"make_interval(0, 0, 0, 0, 0, 0, {shift} * 0.000001)")
@@ -115,16 +115,17 @@ def pair_off(connected: DataFrame, keys: Sequence[str], order: str, first: str,
     counting from the last point at which an input repeated; no key has to be replayed row by row.
     """
     rows = connected.withColumn("_is_second", F.col(INPUT) == second)
-    blocks = Blocks.sample(rows, keys, [order, "_is_second"])
-    behind = {"_previous": last_row(order, "_is_second", first, second), "_rows_before": row_count()}
-    linked = blocks.running(rows, behind, exclusive=True).fillna({"_rows_before": 0})
-
-    alternates = F.col("_previous._is_second") != F.col("_is_second")
-    run_start = highest(F.when(alternates, 0).otherwise(F.col("_rows_before")))
-    is_pair = F.pmod(F.col("_rows_before") - F.col("_run_start"), F.lit(2)) == 1
-    completed = {name: F.coalesce(name, F.when(is_pair, F.col("_previous")[name])) for name in (first, second)}
-    marked = blocks.running(linked, {"_run_start": run_start}).withColumns({**completed, "is_pair": is_pair})
-    return marked.select(*connected.columns, "is_pair")
+    previous, position = F.col("_previous"), F.col("_position")
+    alternates = F.coalesce(previous["_is_second"] != F.col("_is_second"), F.lit(False))
+    scanned = Blocks.sample(rows, keys, [order, "_is_second"]).running(
+        rows,
+        {"_previous": last_row(order, "_is_second", first, second), "_position": row_count()},
+        {"_last_repeat": highest(F.when(alternates, 0).otherwise(F.coalesce(position, F.lit(0))))},
+        exclusive=True,
+    )
+    is_pair = alternates & (F.pmod(position - F.col("_last_repeat"), F.lit(2)) == 1)
+    completed = {name: F.coalesce(name, F.when(is_pair, previous[name])) for name in (first, second)}
+    return scanned.withColumns({**completed, "is_pair": is_pair}).select(*connected.columns, "is_pair")
 
 
 def drop_blocked(rows: DataFrame, controls: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
@@ -133,3 +134,10 @@ def drop_blocked(rows: DataFrame, controls: DataFrame, keys: Sequence[str], orde
     checked = rows.join(broadcast_if_small(blocks), list(keys), "left")
     passes = F.col("_blocked_after").isNull() | (F.col(order) <= F.col("_blocked_after"))
     return checked.where(passes).select(*rows.columns)
+
+
+def _whole_row(df: DataFrame) -> Column:
+    """A row as a struct. Times are copied by value, since a side of a stream join may have only one watermarked time."""
+    return F.struct(
+        *(F.timestamp_micros(F.unix_micros(name)).alias(name) if kind == "timestamp" else name for name, kind in df.dtypes)
+    )

@@ -23,6 +23,9 @@ from millrace.functions.times import micros
 Ask = Callable[[Any], Awaitable[Any]]
 TimeoutHandler = Callable[[Any], Iterable[Any]]
 
+# Answers that wait behind a slow request have a limit of their own, so that one timeout doesn't stall all requests.
+_MAX_HELD_ANSWERS = 50_000
+
 
 @dataclass(frozen=True)
 class Service:
@@ -81,10 +84,6 @@ def look_up(
     return df.mapInArrow(enrich_partition, schema)
 
 
-# Answers that wait behind a slow request don't count against the capacity, so it doesn't stall the others.
-_MAX_HELD_ANSWERS = 50_000
-
-
 class _Request(NamedTuple):
     batch: pa.RecordBatch
     row: int
@@ -107,8 +106,15 @@ class _Requests:
     async def send(self, batch: pa.RecordBatch, row: int, key: Any) -> None:
         await self._slots.acquire()
         request = _Request(batch, row, key, asyncio.ensure_future(self._ask(key)))
+        asyncio.get_running_loop().call_soon(self._watch, request)
+        self._left += 1
+        if self._ordered:
+            self._to_emit.append(request)
+
+    def _watch(self, request: _Request) -> None:
+        """Start the clock of a request that has just gone out."""
         loop = asyncio.get_running_loop()
-        # The loop stands still while Spark takes a batch. Cancelling a turn late lets an answer that came meanwhile win.
+        # The loop stands still while Spark takes a batch. Cancelling one turn late lets an answer from that time win.
         deadline = loop.call_later(self._timeout_seconds, loop.call_soon, request.call.cancel)
 
         def finish(_: asyncio.Future) -> None:
@@ -119,9 +125,6 @@ class _Requests:
             self._one_finished.set()
 
         request.call.add_done_callback(finish)
-        self._left += 1
-        if self._ordered:
-            self._to_emit.append(request)
 
     async def take_finished(self, max_left: int) -> list[_Request]:
         """The requests that are ready to emit, after waiting until at most ``max_left`` others remain."""

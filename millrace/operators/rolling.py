@@ -51,7 +51,6 @@ def rolling_fold(
     combine: Callable[[Any, Any], Any],
     *,
     result: str,
-    min_block_rows: int = 10_000,
 ) -> DataFrame:
     """Add ``result``, the left fold of ``value`` over the key's rows so far, for any deterministic ``combine``.
 
@@ -60,7 +59,7 @@ def rolling_fold(
     one sequential fold. A rule that forgets old rows, as smoothing does, settles in two passes. One that never
     forgets takes a pass per block, and is better written as a measure for ``running``.
     """
-    blocks = Blocks.sample(df, keys, order, min_rows=min_block_rows)
+    blocks = Blocks.sample(df, keys, order)
     group = [*keys, BLOCK]
     rest = [name for name in df.columns if name not in keys]
 
@@ -83,7 +82,8 @@ def rolling_fold(
         ends = fold(df.where(blocks.is_split), openings, last_only=True).select(*group, result)
         return {tuple(end[name] for name in group): end[result] for end in ends.toArrow().to_pylist()}
 
-    return fold(df, _settled_openings(closing_values), last_only=False).select(*df.columns, result)
+    openings = _settled_openings(closing_values) if blocks.cuts else {}
+    return fold(df, openings, last_only=False).select(*df.columns, result)
 
 
 def _settled_openings(closing_values: Callable[[dict], dict]) -> dict[tuple, Any]:

@@ -11,6 +11,8 @@ from millrace.session import materialize, shuffle_partitions
 BROADCAST_BYTES = 32 * 1024 * 1024
 TILE_ROWS = 1024
 
+_SAMPLES_PER_STRIPE = 16
+
 
 def broadcast_if_small(df: DataFrame, max_bytes: int = BROADCAST_BYTES) -> DataFrame:
     """Mark ``df`` for broadcast if its measured size allows that; a larger one is left to a shuffle join."""
@@ -60,10 +62,15 @@ def tiled_join(left: DataFrame, right: DataFrame, on: Sequence[str], tile_rows:
 
 
 def _crowded_groups(left: DataFrame, right: DataFrame, on: Sequence[str], tile_rows: int) -> DataFrame:
-    """The groups that need more than one tile, with their number of stripes on each side."""
+    """The groups that need more than one tile, with their number of stripes on each side.
+
+    Any number of stripes gives the same matches, so the sizes are only estimated, which saves shuffling every key.
+    """
+    share = min(_SAMPLES_PER_STRIPE / tile_rows, 1.0)
     sides = union_all(left.select(*on, F.lit(1).alias("_left")), right.select(*on, F.lit(1).alias("_right")))
-    sizes = sides.groupBy(*on).agg(
-        F.ceil(F.count("_left") / tile_rows).alias("_left_stripes"),
-        F.ceil(F.count("_right") / tile_rows).alias("_right_stripes"),
+    stripes = (
+        F.greatest(F.ceil(F.count(side) / (share * tile_rows)), F.lit(1)).alias(f"{side}_stripes")
+        for side in ("_left", "_right")
     )
-    return sizes.where(F.col("_left_stripes") * F.col("_right_stripes") > 1).dropna(subset=list(on))
+    sizes = sides.dropna(subset=list(on)).sample(share, seed=0).groupBy(*on).agg(*stripes)
+    return sizes.where(F.col("_left_stripes") * F.col("_right_stripes") > 1)

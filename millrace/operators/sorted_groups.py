@@ -4,6 +4,7 @@ from collections import namedtuple
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from itertools import batched, chain, groupby
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -14,6 +15,17 @@ GroupScan = Callable[[tuple, Iterator[tuple]], Iterable[tuple]]
 _OUTPUT_BATCH_ROWS = 10_000
 
 
+def python_values(column: pa.Array) -> list:
+    """``column.to_pylist()``, but many times faster for the common types, which NumPy can convert."""
+    if pa.types.is_string(column.type):
+        return column.to_numpy(zero_copy_only=False).tolist()
+    if not (pa.types.is_integer(column.type) or pa.types.is_floating(column.type) or pa.types.is_boolean(column.type)):
+        return column.to_pylist()
+    values = np.full(len(column), None)
+    values[column.is_valid().to_numpy(zero_copy_only=False)] = column.drop_null().to_numpy(zero_copy_only=False)
+    return values.tolist()
+
+
 def scan_groups(
     df: DataFrame, keys: Sequence[str], order: Sequence[str], scan: GroupScan, schema: StructType
 ) -> DataFrame:
@@ -28,7 +40,7 @@ def scan_groups(
 
     def scan_partition(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         record = namedtuple("Record", columns)
-        rows = chain.from_iterable(map(record, *(column.to_pylist() for column in batch.columns)) for batch in batches)
+        rows = chain.from_iterable(map(record, *map(python_values, batch.columns)) for batch in batches)
         results = chain.from_iterable(scan(key, group) for key, group in groupby(rows, lambda row: row[:key_count]))
         for chunk in batched(results, _OUTPUT_BATCH_ROWS):
             yield pa.record_batch([list(values) for values in zip(*chunk, strict=True)], schema=arrow_schema)

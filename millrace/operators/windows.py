@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from millrace.functions.numbers import floor_div
 from millrace.functions.times import micros, minus, utc_date, utc_midnight
-from millrace.operators.blocks import BLOCK, Blocks
+from millrace.operators.blocks import Blocks
 from millrace.operators.measures import Accumulator, Measures, aggregate, merge_partials
 
 START = "window_start"
@@ -58,12 +58,12 @@ def result_time(end: str = END) -> Column:
 
 def assign_windows(df: DataFrame, windows: Column) -> DataFrame:
     """One row per input row and window, with ``window_start`` and ``window_end``. Also works on streams."""
-    return _flatten(_with_window(df, windows))
+    return flatten_window(with_window(df, windows))
 
 
 def aggregate_windows(df: DataFrame, keys: Sequence[str], windows: Column, measures: Measures) -> DataFrame:
     """One row per key and non-empty window, with its bounds and measures. Also works on streams, and without keys."""
-    return _flatten(aggregate(_with_window(df, windows), [*keys, "window"], measures)).select(*keys, *BOUNDS, *measures)
+    return flatten_window(aggregate(with_window(df, windows), [*keys, "window"], measures)).select(*keys, *BOUNDS, *measures)
 
 
 def accumulate_windows(df: DataFrame, keys: Sequence[str], windows: Column, accumulator: Accumulator) -> DataFrame:
@@ -105,12 +105,13 @@ def reduce_windows(
     """
     group = [*keys, *BOUNDS]
     rows = assign_windows(df, windows).select(*group, order, record.alias("record"))
-    position = F.row_number().over(Window.partitionBy(*group, BLOCK).orderBy(order))
-    folded = Blocks.sample(rows, group, [order]).assign(rows).withColumn("_chunk", floor_div(position, chunk_rows))
+    blocks = Blocks.sample(rows, group, [order])
+    position = F.row_number().over(Window.partitionBy(*blocks.group).orderBy(order))
+    folded = blocks.distribute(blocks.assign(rows)).withColumn("_chunk", floor_div(position, chunk_rows))
 
     records = F.col("records")
     fold = F.reduce(F.slice(records, 2, F.size(records)), records[0], combine)
-    for level in ([*group, BLOCK, "_chunk"], [*group, BLOCK], group):
+    for level in ([*blocks.group, "_chunk"], blocks.group, group):
         in_order = F.sort_array(F.collect_list(F.struct(order, "record")))["record"]
         gathered = folded.groupBy(*level).agg(F.min(order).alias(order), in_order.alias("records"))
         folded = gathered.select(*level, order, fold.alias("record"))
@@ -128,9 +129,11 @@ def process_windows(
     return logic(assign_windows(df, windows), [*keys, *BOUNDS])
 
 
-def _with_window(df: DataFrame, windows: Column) -> DataFrame:
+def with_window(df: DataFrame, windows: Column) -> DataFrame:
+    """``assign_windows`` with the bounds left in the struct ``window``, by which Spark expires streaming state."""
     return df.withColumn("window", windows).where(F.col("window").isNotNull())
 
 
-def _flatten(df: DataFrame) -> DataFrame:
+def flatten_window(df: DataFrame) -> DataFrame:
+    """Replace the struct ``window`` by ``window_start`` and ``window_end``."""
     return df.withColumns({START: F.col("window.start"), END: F.col("window.end")}).drop("window")

@@ -22,7 +22,7 @@ def partitioned_source_scan(spark: SparkSession, data_dir: str, *, min_readers:
 def layout_by_key(spark: SparkSession, data_dir: str, *, partitions: int = 8, output: str | None = None) -> DataFrame:
     """Store the ride events so that all those of a driver are in the same partition."""
     placed = layout.by_key(read_table(spark, data_dir, "taxi_rides"), ["driver_id"], partitions)
-    stored = _store(placed, "layout_by_key", output)
+    stored = _store(placed, partitions, "layout_by_key", output)
     return stored.select("seq", "driver_id", PARTITION_NO, F.lit(partitions).alias("partition_cnt"))
 
 
@@ -31,21 +31,21 @@ def layout_random(
 ) -> DataFrame:
     """Store the ride events scattered uniformly, which spreads even the busiest driver over all partitions."""
     placed = layout.at_random(read_table(spark, data_dir, "taxi_rides"), "seq", partitions, seed)
-    stored = _store(placed, "layout_random", output)
+    stored = _store(placed, partitions, "layout_random", output)
     return stored.select("seq", "driver_id", PARTITION_NO, F.lit(partitions).alias("partition_cnt"))
 
 
 def layout_balanced(spark: SparkSession, data_dir: str, *, partitions: int = 8, output: str | None = None) -> DataFrame:
     """Store the ride events with each input slice dealt evenly to all partitions."""
     placed = layout.dealt_in_turn(read_table(spark, data_dir, "taxi_rides"), "seq", partitions)
-    stored = _store(placed, "layout_balanced", output)
+    stored = _store(placed, partitions, "layout_balanced", output)
     return stored.select("seq", "driver_id", SLICE_NO, PARTITION_NO, F.lit(partitions).alias("partition_cnt"))
 
 
 def layout_rescaled(spark: SparkSession, data_dir: str, *, fan_out: int = 2, output: str | None = None) -> DataFrame:
     """Store the fares with each input slice dealt evenly to ``fan_out`` partitions of its own, where it was read."""
     placed = layout.rescaled(read_table(spark, data_dir, "taxi_fares"), "seq", fan_out=fan_out)
-    return _store(placed, "layout_rescaled", output, gather=False).select("seq", "ride_id", SLICE_NO, PARTITION_NO)
+    return _store(placed, fan_out, "layout_rescaled", output).select("seq", "ride_id", SLICE_NO, PARTITION_NO)
 
 
 def _by_parity(ride_id: Column, partitions: int) -> Column:
@@ -62,8 +62,9 @@ def layout_custom(
 ) -> DataFrame:
     """Store each fare in the partition that ``rule`` picks from its ride id; by default even in 0 and odd in 1."""
     placed = layout.by_rule(read_table(spark, data_dir, "taxi_fares"), "ride_id", rule, partitions)
-    return _store(placed, "layout_custom", output).select("seq", "ride_id", PARTITION_NO)
+    return _store(placed, partitions, "layout_custom", output).select("seq", "ride_id", PARTITION_NO)
 
 
-def _store(placed: DataFrame, job_name: str, output: str | None, *, gather: bool = True) -> DataFrame:
-    return write_partitions(placed, f"{output_folder(placed.sparkSession, job_name, output)}/partitions", gather=gather)
+def _store(placed: DataFrame, partitions_per_task: int, job_name: str, output: str | None) -> DataFrame:
+    folder = f"{output_folder(placed.sparkSession, job_name, output)}/partitions"
+    return write_partitions(placed, folder, partitions_per_task)

@@ -18,7 +18,10 @@ _WINDOW = [*SENSOR, START]
 def evict_by_count(spark: SparkSession, data_dir: str, *, size: str = "1 hour", keep: int = 5) -> DataFrame:
     """Average the last ``keep`` temperatures that each sensor delivered for a window."""
     readings = _windowed(read_table(spark, data_dir, "sensor_readings"), size)
-    return _kept_means(keep_last(readings, _WINDOW, "seq", keep))
+    kept = keep_last(readings, _WINDOW, "seq", keep).groupBy(*_WINDOW)
+    return kept.agg(
+        F.count("*").alias("kept_cnt"), F.max("evicted_cnt").alias("evicted_cnt"), F.avg("reading").alias("mean_reading")
+    )
 
 
 def evict_by_delta(spark: SparkSession, data_dir: str, *, size: str = "1 hour", threshold: float = 5.0) -> DataFrame:

@@ -11,6 +11,7 @@ from millrace.operators.rolling import running
 from millrace.operators.skew import broadcast_if_small
 from millrace.session import materialize
 
+_MAX_FILES_PER_TASK = 16
 # Spark names a file by the number of its task, and then by how many files that task wrote before it.
 _FILE_NAME = r"part-(\d+)-.*-c(\d+)\."
 
@@ -21,14 +22,15 @@ def write_table(df: DataFrame, folder: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(folder)
 
 
-def write_partitions(df: DataFrame, folder: str, *, gather: bool = True) -> DataFrame:
+def write_partitions(df: DataFrame, folder: str, partitions_per_task: int) -> DataFrame:
     """Store each ``partition_no`` in a subfolder of its own.
 
-    With ``gather``, rows are first brought together into files of a good size; an oversized partition is still
-    written by several tasks. Turn it off when every task feeds only a few partitions, to save the shuffle.
+    While each task feeds only a few partitions it writes them itself: nothing is shuffled, and a partition with a hot
+    key has as many writers as any other. Beyond that, rows are first gathered so that the files don't get tiny.
     """
-    arranged = df.hint("rebalance", PARTITION_NO) if gather else df
-    arranged.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(PARTITION_NO).parquet(folder)
+    arranged = df if partitions_per_task <= _MAX_FILES_PER_TASK else df.hint("rebalance", PARTITION_NO)
+    writer = arranged.write.mode("overwrite").option("partitionOverwriteMode", "static")
+    writer.partitionBy(PARTITION_NO).parquet(folder)
     return df.sparkSession.read.schema(df.schema).parquet(folder)
 
 

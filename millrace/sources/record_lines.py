@@ -4,8 +4,10 @@ Spark's CSV reader trims, unquotes and accepts many spellings of numbers and tim
 through. These layouts have no quoting, and a line either fits exactly or is rejected.
 """
 
+import operator
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
+from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -67,9 +69,10 @@ class Layout:
         typed = parts.withColumns(
             {name: form.parse(F.get("_parts", index)) for index, (name, form) in enumerate(self.fields.items())}
         )
-        checked = typed.withColumn(IS_VALID, ~F.array_contains(F.array(*map(F.isnull, self.fields)), True))
+        checked = typed.withColumn(IS_VALID, reduce(operator.and_, map(F.isnotnull, self.fields)))
         values = (F.when(F.col(IS_VALID), F.col(name)).alias(name) for name in self.fields)
-        return checked.select(*lines.columns, IS_VALID, *values)
+        # Catalyst can't push a filter through a generator. Pushed down, it would parse the line again for each field.
+        return checked.select(*lines.columns, F.inline(F.array(F.struct(IS_VALID, *values))))
 
 
 RIDE = Layout(

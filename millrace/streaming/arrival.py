@@ -94,7 +94,8 @@ def advance_marks(batch: MicroBatch, maxima: Measures, feeds: dict[str, Column]
     for feed, test in (feeds or {"all": F.lit(True)}).items():
         measures[f"last_seq_{feed}"] = highest(F.when(test, F.col(SEQ)))
         firsts[feed] = lowest(F.when(test, F.col(SEQ)))
-    seen = aggregate(batch.rows, [], {**measures, **firsts}).first()
+    wanted = {**measures, **firsts}
+    seen = dict.fromkeys(wanted) if batch.is_last else aggregate(batch.rows, [], wanted).first()
 
     for feed in firsts:
         processed = batch.marks.get(f"last_seq_{feed}")

@@ -13,12 +13,17 @@ from millrace.sources.tables import read_stream
 from millrace.streaming.micro_batch import JobState, MicroBatch, Step
 from millrace.streaming.tables import AppendTable, UpsertTable
 
-# Keyed state can outgrow the heap, so it goes to RocksDB unless the session says otherwise.
-_STATE_STORE_DEFAULTS = {
+# These apply unless the session has set them.
+_STREAMING_DEFAULTS = {
+    # Keyed state can outgrow the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Counting the state's rows for the progress report costs a read before every write, a quarter of the run time.
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+    # Otherwise a small micro-batch that was cached is written as one tiny file per shuffle partition.
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
 }
 
 
@@ -117,7 +122,7 @@ class StreamJob:
             state.run_step(step, self._spark.createDataFrame([], stream.schema).limit(0), next_id, is_last=True)
 
     def _run_query(self, writer: DataStreamWriter) -> None:
-        for setting, value in _STATE_STORE_DEFAULTS.items():
+        for setting, value in _STREAMING_DEFAULTS.items():
             if self._spark.conf.get(setting, None) is None:
                 self._spark.conf.set(setting, value)
         trigger = {"processingTime": self._run.interval} if self._run.interval else {"availableNow": True}

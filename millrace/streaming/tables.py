@@ -7,9 +7,11 @@ writes a folder named by its id, which a repeat replaces, and reads only what lo
 import re
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from millrace.functions.times import instant
 from millrace.operators.measures import Measures, merge_partials
 from millrace.operators.skew import join_on_group
 from millrace.operators.unions import union_all
@@ -24,11 +26,14 @@ class AppendTable:
 
     def __init__(self, spark: SparkSession, folder: str):
         self._spark = spark
+        self._schema: StructType | None = None
         self.folder = folder
 
     def write(self, rows: DataFrame, batch_id: int) -> None:
         """Store the rows of one micro-batch."""
-        rows.write.mode("overwrite").parquet(self.batch_folder(batch_id))
+        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+        writer.mode("overwrite").parquet(self.batch_folder(batch_id))
+        self._schema = rows.schema
 
     def read(self, *, before: int | None = None) -> DataFrame | None:
         """The rows of all finished micro-batches, or of those before an id; ``None`` if there are no such batches."""
@@ -39,7 +44,9 @@ class AppendTable:
         """The rows of some micro-batches, each with its ``batch``."""
         if not batch_ids:
             return None
-        return self._spark.read.option("basePath", self.folder).parquet(*map(self.batch_folder, batch_ids))
+        reader = self._spark.read if self._schema is None else self._spark.read.schema(self._schema)
+        rows = reader.option("basePath", self.folder).parquet(*map(self.batch_folder, batch_ids))
+        return rows.withColumn(_BATCH, F.col(_BATCH).cast("long"))
 
     def batch_ids(self, before: int | None = None) -> list[int]:
         """The micro-batches whose write has finished, in order."""
@@ -56,7 +63,8 @@ class UpsertTable:
     """A table with one current row per key.
 
     A micro-batch writes only the rows that it changes, and reading picks each key's newest. Every ``snapshot_every``
-    micro-batches the changes are folded into a snapshot, which keeps reads short.
+    micro-batches the changes are folded into a snapshot, provided that they amount to a tenth of the last one; so
+    reads stay short, and a large table is not rewritten for the sake of a few rows.
     """
 
     def __init__(self, spark: SparkSession, folder: str, keys: Sequence[str], snapshot_every: int = 16):
@@ -73,13 +81,13 @@ class UpsertTable:
             before: See the table as this micro-batch found it.
             matching: Keep only the rows that agree with one of these in all its columns, which must be key columns.
         """
-        snapshot_ids = self._snapshots.batch_ids(before)[-1:]
-        change_ids = [batch_id for batch_id in self._changes.batch_ids(before) if [batch_id] > snapshot_ids]
+        snapshot_ids, change_ids = self._pieces(before)
         if not snapshot_ids and not change_ids:
             return None
         versions = union_all(self._snapshots.read_batches(snapshot_ids), self._changes.read_batches(change_ids))
         if matching is not None:
-            versions = join_on_group(versions, matching.distinct(), matching.columns, "left_semi")
+            in_range = versions.where(_within_range_of(matching))
+            versions = join_on_group(in_range, matching.distinct(), matching.columns, "left_semi")
         if len(snapshot_ids) + len(change_ids) > 1:
             newest = versions.groupBy(*self.keys).agg(F.max_by(F.struct(*versions.columns), _BATCH).alias("_row"))
             versions = newest.select("_row.*")
@@ -117,15 +125,36 @@ class UpsertTable:
             "_row.*", F.isnull("_new").alias(_IS_DELETED)
         )
 
+    def _pieces(self, before: int | None) -> tuple[list[int], list[int]]:
+        """The id of the latest snapshot, if there is one, and the ids of the changes since."""
+        snapshot_ids = self._snapshots.batch_ids(before)[-1:]
+        covered = max(snapshot_ids, default=-1)
+        return snapshot_ids, [batch_id for batch_id in self._changes.batch_ids(before) if batch_id > covered]
+
     def _snapshot(self, batch_id: int) -> None:
         """Store the whole table as of a micro-batch that is committed, and so can't change any more."""
-        if batch_id in self._snapshots.batch_ids():
+        snapshot_ids, change_ids = self._pieces(before=batch_id + 1)
+        snapshot, changes = self._snapshots.read_batches(snapshot_ids), self._changes.read_batches(change_ids)
+        if changes is None or (snapshot is not None and changes.count() * 10 < snapshot.count()):
             return
         current = self.read(before=batch_id + 1).withColumn(_IS_DELETED, F.lit(False))
         self._store(self._snapshots, current, batch_id)
         # The snapshot before this one and its changes stay, for readers that are still using them.
-        self._own_folders.remove_before(batch_id - self._snapshot_every)
+        self._own_folders.remove_before(max(snapshot_ids, default=0))
 
     def _store(self, table: AppendTable, rows: DataFrame, batch_id: int) -> None:
         self._own_folders.claim(table.batch_folder(batch_id), batch_id)
         table.write(rows, batch_id)
+
+
+def _within_range_of(keys: DataFrame) -> Column:
+    """A filter on the span of the times and ids among ``keys``. Those of a micro-batch are recent, so it skips files."""
+    types = {name: kind for name, kind in keys.dtypes if kind in ("bigint", "timestamp")}
+    condition = F.lit(True)
+    if not types:
+        return condition
+    numbers = (F.unix_micros(name) if kind == "timestamp" else F.col(name) for name, kind in types.items())
+    spans = keys.agg(*(F.array(F.min(number), F.max(number)) for number in numbers)).first()
+    for (name, kind), span in zip(types.items(), spans, strict=True):
+        condition &= F.col(name).between(*map(instant if kind == "timestamp" else F.lit, span)) | F.isnull(name)
+    return condition

@@ -10,6 +10,7 @@ from millrace.functions.times import instant, micros
 from millrace.operators.firing import FIRING_KIND, FIRING_NO, ROW_CNT, count_firings, counted
 from millrace.operators.measures import Measures, aggregate, merge_partials
 from millrace.operators.rolling import running
+from millrace.operators.skew import join_on_group
 from millrace.operators.unions import union_all
 from millrace.operators.watermarks import missed_window
 from millrace.operators.windows import BOUNDS, END, START, assign_windows, pane_size, sliding
@@ -59,7 +60,9 @@ def fire_early_and_final(
     """
     group, measures = [*keys, *BOUNDS], counted(measures)
     partials = aggregate(rows, group, measures)
-    early = count_firings(running(rows, group, [order], measures, start=batch.held(name, like=partials)), every)
+    if (so_far := batch.held(name, like=partials)) is not None:
+        so_far = join_on_group(so_far, partials.select(*group), group, "left_semi")
+    early = count_firings(running(rows, group, [order], measures, start=so_far), every)
     closed = close_windows(batch, partials, keys, measures, watermark, name)
     final = closed.withColumn(FIRING_NO, floor_div(F.col(ROW_CNT), every) + 1)
     firings = union_all(early.withColumn(FIRING_KIND, F.lit("early")), final.withColumn(FIRING_KIND, F.lit("final")))

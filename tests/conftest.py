@@ -7,14 +7,16 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
+from millrace.operators.blocks import MIN_BLOCK_ROWS_SETTING
 from millrace.session import build_session
 from tests.support.awkward_tables import write_awkward_tables
 
 
 @pytest.fixture(scope="session")
 def spark() -> Iterator[SparkSession]:
-    """A local session. Its time zone is far from UTC and has daylight saving, since no result may depend on it."""
+    """A local session that cuts even tiny inputs into blocks. Its time zone is odd, since no result may depend on it."""
     settings = {
+        MIN_BLOCK_ROWS_SETTING: "1",
         "spark.sql.shuffle.partitions": "2",
         "spark.sql.session.timeZone": "America/St_Johns",
         "spark.driver.memory": "4g",

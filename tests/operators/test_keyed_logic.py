@@ -1,0 +1,87 @@
+import pytest
+from pyspark.errors import PythonException
+from pyspark.sql import functions as F
+
+from millrace.operators.keyed_logic import ConnectedLogic, Episodes, KeyedLogic, run_logic
+from millrace.operators.unions import connect
+from millrace.plans.sensors.alarms import StaysHot
+from millrace.plans.sensors.temperatures import temperatures
+from millrace.sources.tables import read_table
+from tests.support.awkward_tables import SECOND
+from tests.support.events import events, in_seconds
+from tests.support.results import assert_rows, tuples
+
+
+class AlarmClock(KeyedLogic):
+    """A positive value sets a timer for that second, and a negative one deletes it. Timers report the rows seen."""
+
+    output_schema = "fired_at TIMESTAMP, rows_seen INT"
+
+    def on_row(self, row, context):
+        context.state["rows"] = context.state.get("rows", 0) + 1
+        change = context.timers.add if row.value > 0 else context.timers.discard
+        change(abs(row.value) * SECOND)
+
+    def on_timer(self, time, context):
+        yield time, context.state["rows"]
+
+
+def _run(rows, logic):
+    return in_seconds(run_logic(rows, ["key"], "time", ["time", "seq"], logic))
+
+
+def test_timers_fire_once_in_order_after_rows_of_the_same_time(spark):
+    rows = events(spark, [0, 1, 2, 5, 6, None], values=[5, 5, 3, 99, 99, 1])
+    assert_rows(_run(rows, AlarmClock()), [("k", 3, 3), ("k", 5, 4), ("k", 99, 5)])
+
+
+def test_a_timer_can_be_deleted_and_belongs_to_its_key(spark):
+    rows = events(spark, [0, 0, 5], values=[5, 5, -5], keys=["a", None, "a"])
+    assert_rows(_run(rows, AlarmClock()), [(None, 5, 1)])
+
+
+def test_a_timer_may_set_another(spark):
+    class Snooze(AlarmClock):
+        def on_timer(self, time, context):
+            if time < 3 * SECOND:
+                context.timers.add(time + SECOND)
+            return super().on_timer(time, context)
+
+    assert_rows(_run(events(spark, [0]), Snooze()), [("k", 1, 1), ("k", 2, 1), ("k", 3, 1)])
+
+
+def test_connected_inputs_share_their_state(spark):
+    class Priced(ConnectedLogic):
+        output_schema = "cost BIGINT"
+
+        def on_price(self, row, context):
+            context.state["price"] = row.price["value"]
+
+        def on_order(self, row, context):
+            yield (row.order["value"] * context.state.get("price", 0),)
+
+    prices, orders = events(spark, [1, 3], values=[10, 20]), events(spark, [0, 2, 4], values=[1, 2, 3])
+    both = connect(["key", "time", "seq"], price=prices, order=orders)
+    assert_rows(_run(both, Priced()), [("k", 0), ("k", 20), ("k", 60)])
+
+
+def test_splitting_a_key_into_episodes_changes_nothing(spark, awkward_data):
+    class Unsplit(StaysHot):
+        def episodes(self):
+            return None
+
+    readings = temperatures(read_table(spark, str(awkward_data), "sensor_readings"))
+    split, whole = (
+        run_logic(readings, ["sensor_id"], "event_time", ["event_time", "seq"], logic(60, 50, "20 seconds"))
+        for logic in (StaysHot, Unsplit)
+    )
+    assert_rows(split, tuples(whole))
+
+
+def test_logic_that_keeps_state_beyond_an_episode_is_stopped(spark):
+    class Hoarder(AlarmClock):
+        def episodes(self):
+            return Episodes(opens=F.col("value") > 0, closes=F.col("value") < 0)
+
+    with pytest.raises(PythonException, match="kept state"):
+        _run(events(spark, [0, 1], values=[5, -5]), Hoarder()).collect()
