@@ -11,13 +11,13 @@ from pyspark.sql import functions as F
 from millrace.functions.numbers import floor_div
 from millrace.functions.times import minus, period_number
 from millrace.operators.measures import (
-    Measure,
     Measures,
     aggregate,
     contributions,
     highest,
     lowest,
     merge_partials,
+    of_partials,
     row_count,
 )
 from millrace.operators.rolling import running
@@ -28,6 +28,7 @@ from millrace.session import materialize
 
 FIRING_NO = "firing_no"
 FIRING_KIND = "firing_kind"
+LATE_ORDER = "late_order"
 ROW_CNT = "row_cnt"
 ROWS_AGO = "rows_ago"
 
@@ -63,14 +64,14 @@ def count_windows(
     return merge_partials(partials, [*group, FIRING_NO], {ROW_CNT: highest(ROW_CNT), **measures}).drop(FIRING_NO)
 
 
-def contents_at_firings(df: DataFrame, group: Sequence[str], order: str, every: int, keep: int) -> DataFrame:
+def contents_at_firings(numbered: DataFrame, every: int, keep: int) -> DataFrame:
     """What a window holds whenever it fires, if it fires every ``every`` rows and each time keeps the last ``keep``.
 
-    Returns one row per input row and firing, with ``firing_no`` and ``rows_ago``, which is 0 for the row that causes
-    the firing. A function that runs before eviction sees all these rows, one that runs after it those with
-    ``rows_ago`` below ``keep``. A firing that has no row at 0 hasn't happened yet.
+    ``numbered`` has each row's position in its window as ``row_cnt``. The result has one row per row and firing, with
+    ``firing_no`` and ``rows_ago``, which is 0 for the row that causes the firing. A function that runs before eviction
+    sees all these rows, one that runs after it those with ``rows_ago`` below ``keep``. A firing that has no row at 0
+    hasn't happened yet.
     """
-    numbered = running(df, group, [order], counted({}))
     last_firing = floor_div(F.col(ROW_CNT) + keep - 1, every) + 1
     held = numbered.withColumn(FIRING_NO, F.explode(F.sequence(_next_firing(every), last_firing)))
     return held.withColumn(ROWS_AGO, F.col(FIRING_NO) * every - F.col(ROW_CNT))
@@ -103,12 +104,25 @@ def fire_with_lateness(
     watermark, if there are any, and once more as ``late`` for each accepted late row, over all rows so far.
     """
     group = [*keys, *BOUNDS]
-    accepted = assign_windows(stamped, windows).where(~missed_window(allowed_lateness))
-    late_order = F.when(missed_window(), F.col(order)).alias("_late_order")
-    additions = materialize(aggregate(accepted, [*group, late_order], measures))
-    so_far = {name: Measure(F.col(name), measure.merge) for name, measure in measures.items()}
-    firings = running(additions, group, ["_late_order"], {FIRING_NO: row_count(), **so_far})
-    kind = F.when(F.col("_late_order").isNull(), "on_time").otherwise("late")
+    additions = window_additions(assign_windows(stamped, windows), group, order, allowed_lateness, measures)
+    return fire_per_addition(materialize(additions), group, measures)
+
+
+def window_additions(
+    rows: DataFrame, group: Sequence[str], order: str, allowed_lateness: str, measures: Measures
+) -> DataFrame:
+    """A partial result for each window's on-time rows together, and one for each late row with its ``late_order``."""
+    late_order = F.when(missed_window(), F.col(order)).alias(LATE_ORDER)
+    return aggregate(rows.where(~missed_window(allowed_lateness)), [*group, late_order], measures)
+
+
+def fire_per_addition(
+    additions: DataFrame, group: Sequence[str], measures: Measures, *, latest: DataFrame | None = None
+) -> DataFrame:
+    """One firing for each of ``window_additions``. To continue, pass each window's last firing as ``latest``."""
+    so_far = {FIRING_NO: row_count(), **of_partials(measures)}
+    firings = running(additions, group, [LATE_ORDER], so_far, start=latest)
+    kind = F.when(F.col(LATE_ORDER).isNull(), "on_time").otherwise("late")
     return firings.select(*group, FIRING_NO, kind.alias(FIRING_KIND), *measures)
 
 

@@ -1,4 +1,4 @@
-"""Feedback loops in which every row goes round on its own.
+"""Feedback loops in which every row circulates on its own.
 
 Rows of such a loop never meet, so feeding them back through Spark would cost a job for every pass and gain nothing.
 Each Arrow batch is looped where it is read, a whole pass at a time: one scan, no shuffle and no limit on passes.
@@ -28,7 +28,7 @@ def iterate(
     Args:
         variables: The numeric, non-null columns that the loop changes. All others are carried along.
         body: Takes the variables as NumPy arrays by keyword and returns their new values by name.
-        feed_back: Takes the new values in the same way and tells for each row whether it goes round again.
+        feed_back: Takes the new values in the same way and tells for each row whether it takes another pass.
         every_pass: Emit a row after each of its passes, and not only as it leaves. ``pass_no`` counts from 1.
     """
     carried = [name for name in df.columns if name not in variables]

@@ -35,12 +35,13 @@ def session_join(left: DataFrame, right: DataFrame, keys: Sequence[str], time: s
     """Pair rows that fall in the same session, with its bounds. Rows of either side keep a session going."""
     both = connect([*keys, time], left=left, right=right).dropna(subset=list(keys))
     labelled = materialize(label_sessions(open_spans(both, time, gap), keys))
-    session = [*keys, *SESSION_BOUNDS]
+    return pairs_within(labelled, [*keys, *SESSION_BOUNDS])
 
-    def side(name: str) -> DataFrame:
-        return labelled.where(F.col(INPUT) == name).select(*session, name)
 
-    return tiled_join(side("left"), side("right"), session)
+def pairs_within(connected: DataFrame, group: Sequence[str]) -> DataFrame:
+    """Join the inputs ``left`` and ``right`` of a ``connect`` on the ``group`` columns."""
+    left, right = (connected.where(F.col(INPUT) == name).select(*group, name) for name in ("left", "right"))
+    return tiled_join(left, right, group)
 
 
 def interval_join(
@@ -137,7 +138,6 @@ def drop_blocked(rows: DataFrame, controls: DataFrame, keys: Sequence[str], orde
 
 
 def _whole_row(df: DataFrame) -> Column:
-    """A row as a struct. Times are copied by value, since a side of a stream join may have only one watermarked time."""
-    return F.struct(
-        *(F.timestamp_micros(F.unix_micros(name)).alias(name) if kind == "timestamp" else name for name, kind in df.dtypes)
-    )
+    """A row as a struct. Times are copied by value, as a side of a stream join may have only one with a watermark."""
+    copies = {name: F.timestamp_micros(F.unix_micros(name)) for name, kind in df.dtypes if kind == "timestamp"}
+    return F.struct(*(copies.get(name, F.col(name)).alias(name) for name in df.columns))

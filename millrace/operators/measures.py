@@ -85,6 +85,11 @@ def contributions(measures: Measures) -> dict[str, Column]:
     return {name: measure.value for name, measure in measures.items()}
 
 
+def of_partials(measures: Measures) -> Measures:
+    """The same measures, for rows that already hold a partial result in a column of each measure's name."""
+    return {name: Measure(F.col(name), measure.merge) for name, measure in measures.items()}
+
+
 def aggregate(rows: DataFrame, keys: Sequence[Column | str], measures: Measures) -> DataFrame:
     """One row per key, with a column for each measure."""
     return rows.groupBy(*keys).agg(*(measure.merge(measure.value).alias(name) for name, measure in measures.items()))
@@ -92,4 +97,4 @@ def aggregate(rows: DataFrame, keys: Sequence[Column | str], measures: Measures)
 
 def merge_partials(partials: DataFrame, keys: Sequence[Column | str], measures: Measures) -> DataFrame:
     """One row per key, from rows that already hold a column for each measure."""
-    return partials.groupBy(*keys).agg(*(measure.merge(F.col(name)).alias(name) for name, measure in measures.items()))
+    return aggregate(partials, keys, of_partials(measures))

@@ -63,7 +63,8 @@ def assign_windows(df: DataFrame, windows: Column) -> DataFrame:
 
 def aggregate_windows(df: DataFrame, keys: Sequence[str], windows: Column, measures: Measures) -> DataFrame:
     """One row per key and non-empty window, with its bounds and measures. Also works on streams, and without keys."""
-    return flatten_window(aggregate(with_window(df, windows), [*keys, "window"], measures)).select(*keys, *BOUNDS, *measures)
+    results = aggregate(with_window(df, windows), [*keys, "window"], measures)
+    return flatten_window(results).select(*keys, *BOUNDS, *measures)
 
 
 def accumulate_windows(df: DataFrame, keys: Sequence[str], windows: Column, accumulator: Accumulator) -> DataFrame:

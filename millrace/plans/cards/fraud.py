@@ -35,7 +35,8 @@ def fraud_alerts(
     alerts = job.append_table("alerts")
 
     def step(batch: MicroBatch) -> None:
-        linked = continue_running(batch, in_order(batch), ACCOUNT, ["seq"], _previous("seq", "arrived_at"), exclusive=True)
+        previous = _previous("seq", "arrived_at")
+        linked = continue_running(batch, in_order(batch), ACCOUNT, ["seq"], previous, exclusive=True)
         found = _suspicious(linked, "arrived_at", small_below, large_above, within)
         alerts.write(found.select("seq", "account_id", "amount", "small_seq"), batch.id)
 
@@ -53,7 +54,7 @@ def fraud_backfill(
     within: str = "1 minute",
 ) -> DataFrame:
     """Apply the fraud rule to stored charges in event-time order, without resent ones, and name the customers."""
-    charges = read_table(spark, data_dir, "card_transactions").where(F.isnotnull("account_id") & F.isnotnull("event_time"))
+    charges = read_table(spark, data_dir, "card_transactions").dropna(subset=["account_id", "event_time"])
     originals = materialize(charges.groupBy("account_id", "event_time", "amount").agg(F.min("seq").alias("seq")))
     order = ["event_time", "seq"]
     linked = running(originals, ACCOUNT, order, _previous(*order), exclusive=True)
@@ -75,9 +76,8 @@ def join_interval(
 ) -> DataFrame:
     """Match each large charge with all tiny ones on its account that are dated ``earliest`` to ``latest`` after it."""
     charges, amount = read_table(spark, data_dir, "card_transactions"), nan_as_null("amount")
-    large, small = (
-        charges.where(test).select("seq", "account_id", "event_time") for test in (amount > large_above, amount < small_below)
-    )
+    large = charges.where(amount > large_above).select("seq", "account_id", "event_time")
+    small = charges.where(amount < small_below).select("seq", "account_id", "event_time")
     pairs = interval_join(large, small, ACCOUNT, "event_time", earliest, latest)
     return pairs.select(
         F.col("left.seq").alias("large_seq"), F.col("right.seq").alias("small_seq"), "account_id", "result_time"

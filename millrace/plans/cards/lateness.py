@@ -11,19 +11,48 @@ from millrace.operators.windows import END, START, assign_windows, tumbling
 from millrace.plans.cards.customers import ACCOUNT
 from millrace.plans.cards.spending import spending
 from millrace.sources.tables import read_table
-from millrace.streaming.arrival import stamp_watermarks
+from millrace.streaming.arrival import divert, stamp_watermarks
+from millrace.streaming.firing import fire_on_time_and_late
 from millrace.streaming.job import ONCE, Run, StreamJob
 from millrace.streaming.micro_batch import MicroBatch
 
 
 def allowed_lateness_firings(
-    spark: SparkSession, data_dir: str, *, size: str = "1 minute", delay: str = "5 seconds", lateness: str = "10 minutes"
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    size: str = "1 minute",
+    delay: str = "5 seconds",
+    lateness: str = "10 minutes",
 ) -> DataFrame:
     """List every result of each account's windows: the one on time, and an update for each charge accepted late."""
     charges = with_watermark(read_table(spark, data_dir, "card_transactions"), "event_time", "seq", delay)
     return fire_with_lateness(charges, ACCOUNT, tumbling("event_time", size), "seq", lateness, spending()).drop(END)
 
 
+def allowed_lateness_live(
+    spark: SparkSession,
+    data_dir: str,
+    run: Run = ONCE,
+    *,
+    size: str = "1 minute",
+    delay: str = "5 seconds",
+    lateness: str = "10 minutes",
+) -> DataFrame:
+    """Append the firings of ``allowed_lateness_firings`` to a log as they happen, for consumers that follow changes."""
+    job = StreamJob(spark, "allowed_lateness_live", run)
+    log = job.append_table("firings")
+
+    def step(batch: MicroBatch) -> None:
+        stamped, watermark = stamp_watermarks(batch, "event_time", delay)
+        charges = assign_windows(stamped, tumbling("event_time", size))
+        firings = fire_on_time_and_late(batch, charges, ACCOUNT, "seq", spending(), lateness, watermark)
+        log.write(firings.drop(END), batch.id)
+
+    job.each_batch(job.read(data_dir, "card_transactions").drop("arrived_at"), step, closes=True)
+    return log.read()
+
+
 def late_updates_upsert(
     spark: SparkSession,
     data_dir: str,
@@ -39,16 +68,21 @@ def late_updates_upsert(
 
     def step(batch: MicroBatch) -> None:
         stamped = stamp_watermarks(batch, "event_time", delay).rows
-        charges = batch.cache(assign_windows(stamped, tumbling("event_time", size)))
-        dropped.write(charges.where(missed_window(lateness)).select(*batch.rows.columns), batch.id)
-        totals.add(aggregate(charges.where(~missed_window(lateness)), totals.keys, spending()), batch.id, spending())
+        charges = assign_windows(stamped, tumbling("event_time", size))
+        accepted = divert(batch, charges, missed_window(lateness), dropped)
+        totals.add(aggregate(accepted, totals.keys, spending()), batch.id, spending())
 
     job.each_batch(job.read(data_dir, "card_transactions"), step)
     return totals.read()
 
 
 def late_session_merges(
-    spark: SparkSession, data_dir: str, *, gap: str = "10 minutes", delay: str = "5 seconds", lateness: str = "30 minutes"
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    gap: str = "10 minutes",
+    delay: str = "5 seconds",
+    lateness: str = "30 minutes",
 ) -> DataFrame:
     """Build each account's sessions as a stream would under allowed lateness, counting the charges that bridged two."""
     charges = with_watermark(read_table(spark, data_dir, "card_transactions"), "event_time", "seq", delay)

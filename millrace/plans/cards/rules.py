@@ -30,7 +30,7 @@ def apply_rules(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def keyed_rule_hits(spark: SparkSession, data_dir: str, run: Run = ONCE) -> DataFrame:
-    """Keep a count of each account's hits of each rule. Every micro-batch reads the rules anew, so edits apply at once."""
+    """Keep a count of each account's hits of each rule. Every micro-batch reads the rules anew, to pick up edits."""
     job = StreamJob(spark, "keyed_rule_hits", run)
     counts = job.upsert_table("hit_counts", ["account_id", "rule_id"])
     measures = {"hit_cnt": row_count(), "first_seq": lowest("seq"), "last_seq": highest("seq")}

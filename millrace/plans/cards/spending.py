@@ -14,9 +14,9 @@ from millrace.operators.windows import END, START, aggregate_windows, pane_size,
 from millrace.plans.cards.customers import ACCOUNT
 from millrace.sources.tables import read_table
 from millrace.streaming.arrival import in_order
+from millrace.streaming.firing import fire_full_runs
 from millrace.streaming.job import ONCE, Run, StreamJob
 from millrace.streaming.micro_batch import MicroBatch
-from millrace.streaming.rolling import continue_count_windows
 from millrace.streaming.sessions import update_sessions
 from millrace.streaming.windows import chain_windows, expire_after, slide_over_panes
 
@@ -28,7 +28,8 @@ def spending() -> Measures:
 
 def window_all(spark: SparkSession, data_dir: str, *, size: str = "5 seconds") -> DataFrame:
     """Total the charges of all accounts together in each window."""
-    totals = aggregate_windows(read_table(spark, data_dir, "card_transactions"), [], tumbling("event_time", size), spending())
+    charges = read_table(spark, data_dir, "card_transactions")
+    totals = aggregate_windows(charges, [], tumbling("event_time", size), spending())
     return totals.select(START, result_time().alias("result_time"), *spending())
 
 
@@ -78,7 +79,7 @@ def fire_and_purge(spark: SparkSession, data_dir: str, run: Run = ONCE, *, every
     measures = {"first_seq": lowest("seq"), "last_seq": highest("seq"), "amount_cents": total(cents("amount"))}
 
     def step(batch: MicroBatch) -> None:
-        full_runs = continue_count_windows(batch, in_order(batch), ACCOUNT, "seq", measures, every)
+        full_runs = fire_full_runs(batch, in_order(batch), ACCOUNT, "seq", measures, every)
         table.write(full_runs.select("account_id", FIRING_NO, *measures), batch.id)
 
     job.each_batch(job.read(data_dir, "card_transactions").select("seq", "account_id", "amount"), step)
@@ -131,7 +132,8 @@ def approx_active_accounts(
         .agg(F.count("*").alias("txn_cnt"), F.hll_sketch_agg("account_id", sketch_bits).alias("accounts"))
         .select(F.col("window.start").alias(START), "txn_cnt", "accounts")
     )
-    results = [F.sum("txn_cnt").alias("txn_cnt"), F.hll_sketch_estimate(F.hll_union_agg("accounts")).alias("account_cnt")]
+    distinct_accounts = F.hll_sketch_estimate(F.hll_union_agg("accounts"))
+    results = [F.sum("txn_cnt").alias("txn_cnt"), distinct_accounts.alias("account_cnt")]
     activity = job.upsert_table("activity", [START])
     step = slide_over_panes(job.upsert_table("panes", [START]), activity, size, slide, results)
     job.each_batch(panes, step, mode="update")

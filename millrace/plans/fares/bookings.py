@@ -41,4 +41,5 @@ def lookup_ordered(spark: SparkSession, data_dir: str, *, service: Service = STA
 
 def _fare_slices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lookups are bound by waiting and not by bytes, so fares are spread evenly whatever the size of their files."""
-    return read_table(spark, data_dir, "taxi_fares").select("seq", "ride_id").repartition(shuffle_partitions(spark), "seq")
+    fares = read_table(spark, data_dir, "taxi_fares").select("seq", "ride_id")
+    return fares.repartition(shuffle_partitions(spark), "seq")

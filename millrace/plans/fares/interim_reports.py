@@ -14,15 +14,16 @@ from millrace.operators.firing import (
     fire_every,
 )
 from millrace.operators.measures import aggregate, highest, total
+from millrace.operators.rolling import running
 from millrace.operators.watermarks import missed_window
 from millrace.operators.windows import END, START, assign_windows, tumbling
 from millrace.plans.fares.tips import DRIVER, tip_total
 from millrace.sources.tables import read_table
-from millrace.streaming.arrival import in_order, stamp_watermarks
+from millrace.streaming.arrival import divert, in_order, stamp_watermarks
+from millrace.streaming.firing import fire_early_and_final, fire_with_eviction
 from millrace.streaming.job import ONCE, Run, StreamJob
 from millrace.streaming.micro_batch import MicroBatch
 from millrace.streaming.rolling import continue_running
-from millrace.streaming.windows import fire_early_and_final
 
 
 def window_global_count(spark: SparkSession, data_dir: str, run: Run = ONCE, *, every: int = 10) -> DataFrame:
@@ -66,9 +67,8 @@ def fire_early(
         fares, watermark = stamp_watermarks(batch, "start_time", max_delay)
         fares = assign_windows(fares, tumbling("start_time", size))
         if max_delay is not None:
-            late_fares.write(batch.cache(fares).where(missed_window()), batch.id)
-        in_time = fares.where(~missed_window())
-        firings = fire_early_and_final(batch, in_time, DRIVER, "seq", tip_total(), every, watermark)
+            fares = divert(batch, fares, missed_window(), late_fares)
+        firings = fire_early_and_final(batch, fares, DRIVER, "seq", tip_total(), every, watermark)
         reports.write(firings.withColumnRenamed(ROW_CNT, "fare_cnt").drop(END), batch.id)
 
     job.each_batch(job.read(data_dir, "taxi_fares").select("seq", "driver_id", "start_time", "tip"), step, closes=True)
@@ -80,7 +80,26 @@ def evict_after(spark: SparkSession, data_dir: str, *, every: int = 3, keep: int
 
     ``after_cents`` sums before the older fares are evicted, and ``before_cents`` sums only the fares that stay.
     """
-    held = contents_at_firings(read_table(spark, data_dir, "taxi_fares"), DRIVER, "seq", every, keep)
+    fares = running(read_table(spark, data_dir, "taxi_fares"), DRIVER, ["seq"], counted({}))
+    return _tips_around_eviction(contents_at_firings(fares, every, keep), keep)
+
+
+def evict_after_live(
+    spark: SparkSession, data_dir: str, run: Run = ONCE, *, every: int = 3, keep: int = 2
+) -> DataFrame:
+    """Report the overlapping runs of ``evict_after`` from the fare stream, each as soon as its last fare arrives."""
+    job = StreamJob(spark, "evict_after_live", run)
+    reports = job.append_table("reports")
+
+    def step(batch: MicroBatch) -> None:
+        held = fire_with_eviction(batch, in_order(batch), DRIVER, "seq", every, keep)
+        reports.write(_tips_around_eviction(held, keep), batch.id)
+
+    job.each_batch(job.read(data_dir, "taxi_fares").select("seq", "driver_id", "tip"), step)
+    return reports.read()
+
+
+def _tips_around_eviction(held: DataFrame, keep: int) -> DataFrame:
     measures = {
         "trigger_seq": highest(F.when(F.col(ROWS_AGO) == 0, F.col("seq"))),
         "after_cents": total(cents("tip")),

@@ -48,4 +48,5 @@ def fares_time_bounded(
 
 
 def _takings(fares: DataFrame, windows: Column) -> DataFrame:
-    return aggregate_windows(fares, DRIVER, windows, {"fare_cnt": row_count(), "total_cents": total(cents("total_fare"))})
+    measures = {"fare_cnt": row_count(), "total_cents": total(cents("total_fare"))}
+    return aggregate_windows(fares, DRIVER, windows, measures)

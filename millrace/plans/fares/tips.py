@@ -4,17 +4,18 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from millrace.functions.numbers import cents
-from millrace.operators.measures import Measures, aggregate, first_row, total
+from millrace.operators.measures import Measures, aggregate, first_row, last_row, row_count, total
 from millrace.operators.ranking import RANK, largest_first, top_k
 from millrace.operators.rolling import first_per_key, running
-from millrace.operators.watermarks import WATERMARK, is_behind_watermark, missed_window
+from millrace.operators.watermarks import is_behind_watermark, missed_window
 from millrace.operators.windows import BOUNDS, END, START, aggregate_windows, assign_windows, result_time, tumbling
 from millrace.session import output_folder
 from millrace.sources.parquet_folders import write_table
 from millrace.sources.tables import read_table
-from millrace.streaming.arrival import stamp_watermarks
+from millrace.streaming.arrival import divert, stamp_watermarks
 from millrace.streaming.job import ONCE, Run, StreamJob
 from millrace.streaming.micro_batch import MicroBatch
+from millrace.streaming.rolling import continue_running
 from millrace.streaming.windows import close_windows
 
 DRIVER = ["driver_id"]
@@ -58,10 +59,8 @@ def tips_with_late_output(
 
     def step(batch: MicroBatch) -> None:
         fares, watermark = stamp_watermarks(batch, "start_time", delay)
-        fares, is_late = batch.cache(fares), is_behind_watermark("start_time")
-        late_fares.write(fares.where(is_late).drop(WATERMARK), batch.id)
-
-        partials = aggregate_windows(fares.where(~is_late), DRIVER, tumbling("start_time", size), tip_total())
+        in_time = divert(batch, fares, is_behind_watermark("start_time"), late_fares)
+        partials = aggregate_windows(in_time, DRIVER, tumbling("start_time", size), tip_total())
         sums = close_windows(batch, partials, DRIVER, tip_total(), watermark)
         last_millisecond = F.unix_millis(result_time()).alias("window_last_ms")
         tip_sums.write(sums.select("driver_id", last_millisecond, "tip_cents"), batch.id)
@@ -99,6 +98,30 @@ def window_carry_state(spark: SparkSession, data_dir: str, *, size: str = "1 hou
     )
 
 
+def window_carry_state_live(
+    spark: SparkSession, data_dir: str, run: Run = ONCE, *, size: str = "1 hour", delay: str = "1 minute"
+) -> DataFrame:
+    """Report each driver's tips beside those of their previous window, as windows close on the fare stream."""
+    job = StreamJob(spark, "window_carry_state_live", run)
+    reports, late_fares = job.append_table("reports"), job.append_table("late_fares")
+    history = {"windows_before": row_count(), "previous": last_row(START, "tip_cents")}
+    comparison = [
+        F.coalesce(F.col("windows_before") + 1, F.lit(1)).alias("window_no"),
+        F.col("previous")[START].alias("previous_start"),
+        F.col("previous.tip_cents").alias("previous_cents"),
+    ]
+
+    def step(batch: MicroBatch) -> None:
+        fares, watermark = stamp_watermarks(batch, "start_time", delay)
+        in_time = divert(batch, assign_windows(fares, tumbling("start_time", size)), missed_window(), late_fares)
+        sums = close_windows(batch, aggregate(in_time, [*DRIVER, *BOUNDS], tip_total()), DRIVER, tip_total(), watermark)
+        linked = continue_running(batch, sums, DRIVER, [START], history, exclusive=True)
+        reports.write(linked.select("driver_id", START, "tip_cents", *comparison), batch.id)
+
+    job.each_batch(job.read(data_dir, "taxi_fares").select("seq", "driver_id", "start_time", "tip"), step, closes=True)
+    return reports.read()
+
+
 def hourly_tip_leaderboard(spark: SparkSession, data_dir: str, *, top: int = 3) -> DataFrame:
     """Rank the best-tipped drivers of every stored hour, counting late fares but only the first fare of each ride."""
     fares = read_table(spark, data_dir, "taxi_fares").select("ride_id", "seq", "driver_id", "start_time", "tip")

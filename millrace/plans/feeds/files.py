@@ -3,10 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from millrace.operators.unions import union_all
-from millrace.session import output_folder
+from millrace.functions.geo import CITY, Grid
+from millrace.operators.joins import pair_off
+from millrace.operators.unions import connect, union_all
+from millrace.plans.rides.cleansing import city_rides
+from millrace.session import materialize, output_folder
 from millrace.sources.parquet_folders import write_table
-from millrace.sources.record_lines import FARE, IS_VALID, RIDE, person_line
+from millrace.sources.record_lines import FARE, IS_VALID, RIDE, RIDE_WITH_CELLS, person_line, ride_and_fare_line
 from millrace.sources.tables import read_table
 from millrace.sources.text_files import LINE, read_lines, watch_lines, write_lines
 from millrace.streaming.job import ONCE, Output, Run, StreamJob
@@ -30,7 +33,9 @@ def ride_file_ingest(
     return _with_verdicts(rides, quarantine)
 
 
-def fare_folder_watch(spark: SparkSession, data_dir: str, run: Run = ONCE, *, pattern: str = "fares-*.csv") -> DataFrame:
+def fare_folder_watch(
+    spark: SparkSession, data_dir: str, run: Run = ONCE, *, pattern: str = "fares-*.csv"
+) -> DataFrame:
     """Watch ``data_dir`` and load each new fare file once, putting the lines that don't fit in ``quarantine``.
 
     The pattern keeps out other feeds and unfinished uploads. The result has every line with its verdict.
@@ -43,13 +48,26 @@ def fare_folder_watch(spark: SparkSession, data_dir: str, run: Run = ONCE, *, pa
 
 def export_record_lines(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
     """Export all rides and all fares as text files, in a folder for each. A second run replaces the export."""
-    folder = output_folder(spark, "export_record_lines", output)
-    exports = []
-    for feed, table, layout in (("ride", "taxi_rides", RIDE), ("fare", "taxi_fares", FARE)):
-        lines = read_table(spark, data_dir, table).select(F.lit(feed).alias("feed"), "seq", layout.print().alias(LINE))
-        write_lines(lines, f"{folder}/{feed}")
-        exports.append(lines)
-    return union_all(*exports)
+    return _export(
+        output_folder(spark, "export_record_lines", output),
+        ride=read_table(spark, data_dir, "taxi_rides").withColumn(LINE, RIDE.print()),
+        fare=read_table(spark, data_dir, "taxi_fares").withColumn(LINE, FARE.print()),
+    )
+
+
+def export_trip_lines(spark: SparkSession, data_dir: str, *, grid: Grid = CITY, output: str | None = None) -> DataFrame:
+    """Export as text files the city's ride events with their grid cells, and each ride start with its fare.
+
+    A pair has the ``seq`` of the row that completed it.
+    """
+    events, fares = read_table(spark, data_dir, "taxi_rides"), read_table(spark, data_dir, "taxi_fares")
+    both = connect(["ride_id", "seq"], ride=events.where("is_start"), fare=fares)
+    pairs = pair_off(both, ["ride_id"], "seq", "ride", "fare").where("is_pair")
+    return _export(
+        output_folder(spark, "export_trip_lines", output),
+        city_ride=city_rides(events, grid).withColumn(LINE, RIDE_WITH_CELLS.print()),
+        ride_and_fare=materialize(pairs).withColumn(LINE, ride_and_fare_line(F.col("ride"), F.col("fare"))),
+    )
 
 
 def adult_filter(spark: SparkSession, data_dir: str, *, min_age: int = 18, output: str | None = None) -> DataFrame:
@@ -60,5 +78,12 @@ def adult_filter(spark: SparkSession, data_dir: str, *, min_age: int = 18, outpu
     return lines
 
 
+def _export(folder: str, **feeds: DataFrame) -> DataFrame:
+    """Write each feed's lines to a folder of its name, and return them all with their ``feed`` and ``seq``."""
+    for feed, rows in feeds.items():
+        write_lines(rows, f"{folder}/{feed}")
+    return union_all(*(rows.select(F.lit(feed).alias("feed"), "seq", LINE) for feed, rows in feeds.items()))
+
+
 def _with_verdicts(records: DataFrame, quarantine: DataFrame) -> DataFrame:
     return union_all(quarantine.withColumn(IS_VALID, F.lit(False)), records.withColumn(IS_VALID, F.lit(True)))

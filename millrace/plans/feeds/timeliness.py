@@ -74,7 +74,8 @@ def watermark_delay_sweep(
             F.count_if(missed_window(watermark=watermark)).alias("window_late_cnt"),
         )
 
-    return rows.groupBy("feed").agg(F.array(*map(counts_at, delays_s)).alias("counts")).select("feed", F.inline("counts"))
+    per_feed = rows.groupBy("feed").agg(F.array(*map(counts_at, delays_s)).alias("counts"))
+    return per_feed.select("feed", F.inline("counts"))
 
 
 def approx_lag_quantiles(
@@ -119,7 +120,7 @@ def window_arrival_session(spark: SparkSession, data_dir: str, *, gap: str = "10
 def _timed_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows of all feeds that have an event ``time``, with the name of their ``feed``."""
     feeds = (
-        read_table(spark, data_dir, feed).select(F.lit(feed).alias("feed"), "seq", "arrived_at", F.col(time).alias("time"))
+        read_table(spark, data_dir, feed).withColumns({"feed": F.lit(feed), "time": F.col(time)})
         for feed, time in EVENT_TIME_COLUMNS.items()
     )
-    return union_all(*feeds).where(F.col("time").isNotNull())
+    return union_all(*(feed.select("feed", "seq", "arrived_at", "time") for feed in feeds)).where(F.isnotnull("time"))

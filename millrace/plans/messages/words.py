@@ -59,7 +59,9 @@ def window_word_count(spark: SparkSession, data_dir: str, run: Run = ONCE, *, si
     return counts.read().select(START, "word", "word_cnt")
 
 
-def control_word_filter(spark: SparkSession, data_dir: str, run: Run = ONCE, *, max_wait: str | None = None) -> DataFrame:
+def control_word_filter(
+    spark: SparkSession, data_dir: str, run: Run = ONCE, *, max_wait: str | None = None
+) -> DataFrame:
     """Store the stream's words, except those that the control stream had blocked by the time their line arrived.
 
     Lines wait until the control stream has caught up with them. It is often quiet, so set ``max_wait`` on a live run.

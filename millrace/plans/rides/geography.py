@@ -129,7 +129,8 @@ def rolling_max_start_cell(spark: SparkSession, data_dir: str, run: Run = ONCE,
     maxima = job.append_table("maxima")
 
     def step(batch: MicroBatch) -> None:
-        events = continue_running(batch, in_order(batch), ["passenger_cnt"], ["seq"], {"max": largest_row("cell", "seq")})
+        largest = {"max": largest_row("cell", "seq")}
+        events = continue_running(batch, in_order(batch), ["passenger_cnt"], ["seq"], largest)
         results = [F.col("max.cell").alias("max_start_cell"), F.col("max.seq").alias("max_seq")]
         maxima.write(events.select("seq", "passenger_cnt", *results), batch.id)
 

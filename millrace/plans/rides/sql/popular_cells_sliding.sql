@@ -1,5 +1,6 @@
 WITH sightings AS (
-    SELECT time_bucket(INTERVAL '15 minutes', event_time::TIMESTAMP) - to_minutes(unnest([0, 15, 30, 45])) AS window_start,
+    SELECT time_bucket(INTERVAL '15 minutes', event_time::TIMESTAMP)
+               - to_minutes(unnest([0, 15, 30, 45])) AS window_start,
            (floor((74.05 - abs(start_lon::DOUBLE)) / 0.0014)
                + 250 * floor((41 - start_lat::DOUBLE) / 0.00125))::INTEGER AS cell,
            ride_id

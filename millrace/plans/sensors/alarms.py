@@ -10,10 +10,10 @@ from millrace.functions.numbers import is_finite
 from millrace.functions.times import micros
 from millrace.operators.keyed_logic import Episodes, KeyContext, KeyedLogic
 from millrace.operators.measures import highest, row_count
-from millrace.operators.watermarks import WATERMARK, is_behind_watermark
+from millrace.operators.watermarks import is_behind_watermark
 from millrace.operators.windows import END, START, aggregate_windows, tumbling
 from millrace.plans.sensors.temperatures import SENSOR, temperatures
-from millrace.streaming.arrival import stamp_watermarks, watermark_after
+from millrace.streaming.arrival import divert, stamp_watermarks, watermark_after
 from millrace.streaming.job import ONCE, Run, StreamJob
 from millrace.streaming.keyed_logic import continue_logic, hold_until_due
 from millrace.streaming.micro_batch import MicroBatch
@@ -39,10 +39,12 @@ def fire_alarms(
     """
     job = StreamJob(spark, "fire_alarms", run)
     kind, reading = F.col("kind"), F.col("reading")
-    is_hot, is_smoky = (kind == "temperature") & (reading > temperature_above), (kind == "smoke") & (reading > smoke_above)
-    high = job.read(data_dir, "sensor_readings").where(F.isnotnull("sensor_id") & is_finite(reading) & (is_hot | is_smoky))
+    is_hot = (kind == "temperature") & (reading > temperature_above)
+    is_smoky = (kind == "smoke") & (reading > smoke_above)
+    readings = job.read(data_dir, "sensor_readings").where(F.isnotnull("sensor_id") & is_finite(reading))
+    high = expire_after(readings.where(is_hot | is_smoky), "event_time", max_delay)
     peaks = {"max_temperature": highest(F.when(is_hot, reading)), "max_smoke": highest(F.when(is_smoky, reading))}
-    windows = aggregate_windows(expire_after(high, "event_time", max_delay), SENSOR, tumbling("event_time", size), peaks)
+    windows = aggregate_windows(high, SENSOR, tumbling("event_time", size), peaks)
     return job.upsert(windows.dropna(subset=list(peaks)).drop(END), "alarms", [*SENSOR, START])
 
 
@@ -95,11 +97,11 @@ def overheat_timers(
 
     def step(batch: MicroBatch) -> None:
         readings, watermark = stamp_watermarks(batch, "event_time", max_delay)
-        is_late = is_behind_watermark("event_time")
         if max_delay is not None:
-            late_readings.write(batch.cache(readings).where(is_late), batch.id)
-        due = hold_until_due(batch, readings.where(~is_late).drop(WATERMARK), "event_time", watermark)
-        alarms.write(continue_logic(batch, due, SENSOR, "event_time", ["event_time", "seq"], logic, watermark), batch.id)
+            readings = divert(batch, readings, is_behind_watermark("event_time"), late_readings)
+        due = hold_until_due(batch, readings, "event_time", watermark)
+        fired = continue_logic(batch, due, SENSOR, "event_time", ["event_time", "seq"], logic, watermark)
+        alarms.write(fired, batch.id)
 
     job.each_batch(temperatures(job.read(data_dir, "sensor_readings")), step, closes=True)
     return alarms.read().select("opening_seq", "sensor_id", "fired_at", "reading_cnt", "peak")

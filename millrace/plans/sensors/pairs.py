@@ -3,17 +3,18 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from millrace.operators.joins import session_join, window_join
+from millrace.operators.joins import pairs_within, session_join, window_join
 from millrace.operators.sessions import SESSION_BOUNDS
-from millrace.operators.unions import union_all
-from millrace.operators.watermarks import WATERMARK, missed_window, with_watermark
+from millrace.operators.unions import connect, union_all
+from millrace.operators.watermarks import WATERMARK, is_behind_watermark, missed_window, with_watermark
 from millrace.operators.windows import START, assign_windows, sliding, tumbling
 from millrace.plans.sensors.temperatures import SENSOR
 from millrace.session import materialize
 from millrace.sources.tables import read_table
-from millrace.streaming.arrival import stamp_watermarks
+from millrace.streaming.arrival import divert, stamp_watermarks
 from millrace.streaming.job import ONCE, Run, StreamJob
 from millrace.streaming.micro_batch import MicroBatch
+from millrace.streaming.sessions import hold_until_session_closed
 from millrace.streaming.windows import hold_until_closed
 
 KINDS = ("temperature", "smoke")
@@ -41,7 +42,9 @@ def join_tumbling(
     return table.read()
 
 
-def join_sliding(spark: SparkSession, data_dir: str, *, size: str = "10 seconds", slide: str = "5 seconds") -> DataFrame:
+def join_sliding(
+    spark: SparkSession, data_dir: str, *, size: str = "10 seconds", slide: str = "5 seconds"
+) -> DataFrame:
     """Pair a sensor's temperature and smoke readings once for every sliding window that they share."""
     temperature, smoke = _sides(read_table(spark, data_dir, "sensor_readings"))
     pairs = window_join(temperature, smoke, SENSOR, sliding("event_time", size, slide))
@@ -51,13 +54,38 @@ def join_sliding(spark: SparkSession, data_dir: str, *, size: str = "10 seconds"
 def join_session(spark: SparkSession, data_dir: str, *, gap: str = "5 seconds") -> DataFrame:
     """Pair a sensor's temperature and smoke readings that belong to the same burst of activity."""
     temperature, smoke = _sides(read_table(spark, data_dir, "sensor_readings"))
-    return session_join(temperature, smoke, SENSOR, "event_time", gap).select(*_pair_ids(), "sensor_id", *SESSION_BOUNDS)
+    pairs = session_join(temperature, smoke, SENSOR, "event_time", gap)
+    return pairs.select(*_pair_ids(), "sensor_id", *SESSION_BOUNDS)
+
+
+def join_session_live(
+    spark: SparkSession, data_dir: str, run: Run = ONCE, *, gap: str = "5 seconds", delay: str = "5 seconds"
+) -> DataFrame:
+    """Pair the readings of each burst on the sensor stream when it has ended, among those that came in time."""
+    job = StreamJob(spark, "join_session_live", run)
+    table, late_readings = job.append_table("pairs"), job.append_table("late_readings")
+
+    def step(batch: MicroBatch) -> None:
+        stamped, watermark = stamp_watermarks(batch, "event_time", delay, _kind_tests())
+        temperature, smoke = _sides(divert(batch, stamped, is_behind_watermark("event_time"), late_readings))
+        both = connect([*SENSOR, "event_time"], left=temperature, right=smoke)
+        ended = hold_until_session_closed(batch, both, SENSOR, "event_time", gap, watermark)
+        pairs = pairs_within(ended, [*SENSOR, *SESSION_BOUNDS])
+        table.write(pairs.select(*_pair_ids(), "sensor_id", *SESSION_BOUNDS), batch.id)
+
+    job.each_batch(job.read(data_dir, "sensor_readings").where(F.col("kind").isin(*KINDS)), step, closes=True)
+    return table.read()
 
 
 def join_with_lateness(
-    spark: SparkSession, data_dir: str, *, size: str = "10 seconds", delay: str = "5 seconds", lateness: str = "1 minute"
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    size: str = "10 seconds",
+    delay: str = "5 seconds",
+    lateness: str = "1 minute",
 ) -> DataFrame:
-    """Pair readings by window, accepting them for ``lateness`` after it closes, and mark the pairs that this rescues."""
+    """Pair readings by window, accepting them for ``lateness`` after it closes, and mark the pairs so rescued."""
     windows = tumbling("event_time", size)
     readings = read_table(spark, data_dir, "sensor_readings").where(F.col("kind").isin(*KINDS))
     stamped = assign_windows(with_watermark(readings, "event_time", "seq", delay, inputs=_kind_tests()), windows)

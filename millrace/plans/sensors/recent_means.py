@@ -20,7 +20,9 @@ def evict_by_count(spark: SparkSession, data_dir: str, *, size: str = "1 hour",
     readings = _windowed(read_table(spark, data_dir, "sensor_readings"), size)
     kept = keep_last(readings, _WINDOW, "seq", keep).groupBy(*_WINDOW)
     return kept.agg(
-        F.count("*").alias("kept_cnt"), F.max("evicted_cnt").alias("evicted_cnt"), F.avg("reading").alias("mean_reading")
+        F.count("*").alias("kept_cnt"),
+        F.max("evicted_cnt").alias("evicted_cnt"),
+        F.avg("reading").alias("mean_reading"),
     )
 
 

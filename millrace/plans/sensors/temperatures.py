@@ -10,10 +10,22 @@ from millrace.operators.measures import first_row, highest, lowest, mean, smalle
 from millrace.operators.ranking import exact_median
 from millrace.operators.rolling import rolling_fold
 from millrace.operators.skew import join_on_group
-from millrace.operators.windows import END, START, accumulate_windows, aggregate_windows, process_windows, tumbling
+from millrace.operators.watermarks import missed_window
+from millrace.operators.windows import (
+    END,
+    START,
+    accumulate_windows,
+    aggregate_windows,
+    assign_windows,
+    process_windows,
+    tumbling,
+)
 from millrace.sources.tables import read_table
+from millrace.streaming.arrival import divert, in_order, stamp_watermarks
 from millrace.streaming.job import ONCE, Run, StreamJob
-from millrace.streaming.windows import expire_after
+from millrace.streaming.micro_batch import MicroBatch
+from millrace.streaming.rolling import continue_fold
+from millrace.streaming.windows import expire_after, hold_until_closed
 
 SENSOR = ["sensor_id"]
 
@@ -25,10 +37,22 @@ def temperatures(readings: DataFrame) -> DataFrame:
 
 
 def rolling_reduce(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Smooth each sensor's temperatures in arrival order, going halfway from the last smoothed value to each reading."""
+    """Smooth each sensor's temperatures in arrival order, going halfway from the smoothed value to each reading."""
     readings = temperatures(read_table(spark, data_dir, "sensor_readings")).drop("event_time")
-    folded = rolling_fold(readings, SENSOR, ["seq"], "reading", lambda last, new: (last + new) / 2, result="smoothed")
-    return folded.drop("reading")
+    return rolling_fold(readings, SENSOR, ["seq"], "reading", _halfway, result="smoothed").drop("reading")
+
+
+def rolling_reduce_live(spark: SparkSession, data_dir: str, run: Run = ONCE) -> DataFrame:
+    """Smooth each sensor's temperatures as ``rolling_reduce`` does, while they stream in."""
+    job = StreamJob(spark, "rolling_reduce_live", run)
+    table = job.append_table("smoothed")
+
+    def step(batch: MicroBatch) -> None:
+        folded = continue_fold(batch, in_order(batch), SENSOR, "seq", "reading", _halfway, result="smoothed")
+        table.write(folded.drop("reading"), batch.id)
+
+    job.each_batch(temperatures(job.read(data_dir, "sensor_readings")).drop("event_time"), step)
+    return table.read()
 
 
 def window_min_max(spark: SparkSession, data_dir: str, *, size: str = "5 minutes") -> DataFrame:
@@ -68,12 +92,40 @@ def window_outliers(
     spark: SparkSession, data_dir: str, *, size: str = "5 minutes", max_deviation: float = 10.0
 ) -> DataFrame:
     """List the temperatures that are further than ``max_deviation`` from the median of their sensor and window."""
+    return _outliers(temperatures(read_table(spark, data_dir, "sensor_readings")), size, max_deviation)
+
+
+def window_outliers_live(
+    spark: SparkSession,
+    data_dir: str,
+    run: Run = ONCE,
+    *,
+    size: str = "5 minutes",
+    max_deviation: float = 10.0,
+    delay: str = "1 minute",
+) -> DataFrame:
+    """Report the outliers of each window on the sensor stream when it closes, among the readings that came in time."""
+    job = StreamJob(spark, "window_outliers_live", run)
+    outliers, late_readings = job.append_table("outliers"), job.append_table("late_readings")
 
+    def step(batch: MicroBatch) -> None:
+        stamped, watermark = stamp_watermarks(batch, "event_time", delay)
+        in_time = divert(batch, assign_windows(stamped, tumbling("event_time", size)), missed_window(), late_readings)
+        outliers.write(_outliers(hold_until_closed(batch, in_time, watermark), size, max_deviation), batch.id)
+
+    job.each_batch(temperatures(job.read(data_dir, "sensor_readings")), step, closes=True)
+    return outliers.read()
+
+
+def _halfway(smoothed: float, reading: float) -> float:
+    return (smoothed + reading) / 2
+
+
+def _outliers(readings: DataFrame, size: str, max_deviation: float) -> DataFrame:
     def far_from_median(rows: DataFrame, group: Sequence[str]) -> DataFrame:
         compared = join_on_group(rows, exact_median(rows, group, "reading", "seq"), group)
         return compared.where(F.abs(F.col("reading") - F.col("median")) > max_deviation)
 
-    readings = temperatures(read_table(spark, data_dir, "sensor_readings"))
     outliers = process_windows(readings, SENSOR, tumbling("event_time", size), far_from_median)
     summary = [F.col("median").alias("median_reading"), F.col("value_cnt").alias("window_cnt")]
     return outliers.select("seq", "sensor_id", "reading", START, *summary)

@@ -39,7 +39,8 @@ def district_flows(spark: SparkSession, data_dir: str, *, grid: Grid = CITY) ->
     starts = read_table(spark, data_dir, "taxi_rides").where("is_start")
     starts = starts.select("ride_id", "seq", "start_lon", "start_lat", "end_lon", "end_lat")
     rides = city_rides(first_per_key(starts, ["ride_id"], "seq"), grid)
-    zoned = with_zones(rides, read_table(spark, data_dir, "grid_zones"), grid, origin=point("start"), target=point("end"))
+    zones = read_table(spark, data_dir, "grid_zones")
+    zoned = with_zones(rides, zones, grid, origin=point("start"), target=point("end"))
 
     fares = read_table(spark, data_dir, "taxi_fares")
     paid = fares.groupBy("ride_id").agg(F.min_by(cents("total_fare"), "seq").alias("paid_cents"))

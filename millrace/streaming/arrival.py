@@ -6,11 +6,12 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from millrace.functions.times import instant, micros
+from millrace.functions.times import micros
 from millrace.operators.measures import Measures, aggregate, highest, lowest
 from millrace.operators.unions import INPUT
 from millrace.operators.watermarks import WATERMARK, input_clocks, with_watermark
 from millrace.streaming.micro_batch import MicroBatch
+from millrace.streaming.tables import AppendTable
 
 SEQ = "seq"
 ARRIVED_AT = "arrived_at"
@@ -51,15 +52,22 @@ def watermark_after(batch: MicroBatch, time: str, delay: str, inputs: Sequence[C
 def stamp_watermarks(batch: MicroBatch, time: str, delay: str | None, inputs: Sequence[Column] = ()) -> Stamped:
     """``with_watermark`` for the batch's rows, continuing from the batches before it.
 
-    A ``delay`` of ``None`` tolerates any disorder: there is no watermark, so no row is late.
+    A ``delay`` of ``None`` tolerates any disorder: there is no watermark, and the rows are left unstamped.
     """
     if delay is None:
-        return Stamped(in_order(batch).withColumn(WATERMARK, instant(None)), None)
+        return Stamped(in_order(batch), None)
     before = dict(batch.marks)
     after = watermark_after(batch, time, delay, inputs)
     return Stamped(with_watermark(batch.rows, time, SEQ, delay, inputs=inputs, clocks_before=before), after)
 
 
+def divert(batch: MicroBatch, stamped: DataFrame, is_late: Column, side_table: AppendTable) -> DataFrame:
+    """Write the late ones of the batch's stamped rows to a side table, as they came in, and return the others."""
+    stamped = batch.cache(stamped)
+    side_table.write(stamped.where(is_late).select(*batch.rows.columns), batch.id)
+    return stamped.where(~is_late).drop(WATERMARK)
+
+
 def merge_feeds(batch: MicroBatch, feeds: Sequence[str], max_wait: str | None = None) -> Merged:
     """Put connected feeds into one arrival order, although their files are picked up independently.
 
@@ -105,4 +113,4 @@ def advance_marks(batch: MicroBatch, maxima: Measures, feeds: dict[str, Column]
                 "Files must be delivered in arrival order, or all be read in one micro-batch."
             )
     for name in measures:
-        batch.marks[name] = max((mark for mark in (batch.marks.get(name), seen[name]) if mark is not None), default=None)
+        batch.marks[name] = max({batch.marks.get(name), seen[name]} - {None}, default=None)

@@ -1,14 +1,13 @@
 """Order-dependent aggregates that continue from one micro-batch to the next."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from typing import Any
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from millrace.operators.firing import ROW_CNT, count_firings, count_windows
 from millrace.operators.measures import Measures, aggregate, merge_partials
-from millrace.operators.ranking import RANK, top_k
-from millrace.operators.rolling import first_per_key, running
+from millrace.operators.rolling import first_per_key, rolling_fold, running
 from millrace.operators.unions import union_all
 from millrace.streaming.micro_batch import MicroBatch
 
@@ -29,21 +28,23 @@ def continue_running(
     return running(rows, keys, order, measures, start=before, exclusive=exclusive)
 
 
-def continue_count_windows(
+def continue_fold(
     batch: MicroBatch,
     rows: DataFrame,
     keys: Sequence[str],
     order: str,
-    measures: Measures,
-    size: int,
+    value: str,
+    combine: Callable[[Any, Any], Any],
     *,
-    name: str = "count_windows",
+    result: str,
+    name: str = "folded",
 ) -> DataFrame:
-    """The runs of ``size`` rows that this batch completes, with ``firing_no``. The state is each key's last run."""
-    latest = batch.recall(name, keys, matching=rows)
-    runs = batch.cache(count_windows(rows, keys, order, measures, size, latest=latest))
-    batch.remember(name, keys, top_k(runs, keys, [F.desc(ROW_CNT)], 1).drop(RANK))
-    return count_firings(runs, size)
+    """``rolling_fold`` over the whole stream so far. A key's last result is its state, and leads its next rows."""
+    both = union_all(rows.withColumn("is_new", F.lit(True)), batch.recall(name, keys, matching=rows))
+    folded = batch.cache(rolling_fold(batch.cache(both), keys, [order], value, combine, result=result))
+    last_results = folded.groupBy(*keys).agg(F.max(order).alias(order), F.max_by(result, order).alias(value))
+    batch.remember(name, keys, last_results)
+    return folded.where("is_new").drop("is_new")
 
 
 def first_arrivals(stream: DataFrame, keys: Sequence[str], order: str) -> DataFrame:

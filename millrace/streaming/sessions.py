@@ -1,13 +1,13 @@
-"""Sessions on a stream that accept rows however late they are, by correcting what has been written."""
+"""Sessions on a stream: closed by a watermark, or kept correct in a table however late their rows come."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from millrace.functions.times import instant
 from millrace.operators.measures import Measures, contributions
-from millrace.operators.sessions import SESSION_END, SESSION_START, merge_sessions, open_spans
+from millrace.operators.sessions import SESSION_END, SESSION_START, label_sessions, merge_sessions, open_spans
 from millrace.operators.unions import union_all
 from millrace.operators.watermarks import is_behind_watermark
 from millrace.streaming.micro_batch import MicroBatch
@@ -16,6 +16,19 @@ from millrace.streaming.tables import UpsertTable
 FIRED_AT = "fired_at"
 
 
+def hold_until_session_closed(
+    batch: MicroBatch, rows: DataFrame, keys: Sequence[str], time: str, gap: str, watermark: int | None
+) -> DataFrame:
+    """Keep rows back until the watermark has passed the end of their session, and return the sessions that it has.
+
+    ``rows`` must not be behind the watermark, or they could belong to a session that has been returned already.
+    """
+    labelled = batch.cache(label_sessions(open_spans(batch.with_held("open_sessions", rows), time, gap), keys))
+    has_ended = _has_ended(batch, watermark)
+    batch.hold("open_sessions", labelled.where(~has_ended).select(*rows.columns))
+    return labelled.where(has_ended)
+
+
 def update_sessions(
     batch: MicroBatch, table: UpsertTable, keys: Sequence[str], time: str, gap: str | Column, measures: Measures
 ) -> None:
@@ -49,9 +62,14 @@ def report_silences(
     sessions = batch.cache(merge_sessions(union_all(spans, stored), keys, measures))
     batch.remember("sessions", session_keys, sessions, replacing=stored)
 
-    has_ended = is_behind_watermark(SESSION_END, instant(watermark)) | batch.is_last
+    has_ended = _has_ended(batch, watermark)
     batch.hold("not_yet_silent", sessions.where(~has_ended).select(*keys))
     so_far = Window.partitionBy(*keys).orderBy(SESSION_START)
     totals = (measure.merge(F.col(name)).over(so_far).alias(name) for name, measure in measures.items())
     reports = sessions.where(has_ended).select(*keys, F.col(SESSION_END).alias(FIRED_AT), *totals)
     table.write(reports, batch.id, replacing=table.read(before=batch.id, matching=woken))
+
+
+def _has_ended(batch: MicroBatch, watermark: int | None) -> Column:
+    """A row dated exactly at a session's end still joins it, so the watermark must be strictly past that."""
+    return is_behind_watermark(SESSION_END, instant(watermark)) | batch.is_last

@@ -148,7 +148,7 @@ class UpsertTable:
 
 
 def _within_range_of(keys: DataFrame) -> Column:
-    """A filter on the span of the times and ids among ``keys``. Those of a micro-batch are recent, so it skips files."""
+    """A filter on the span of the times and ids among ``keys``. A micro-batch's are recent, so it skips old files."""
     types = {name: kind for name, kind in keys.dtypes if kind in ("bigint", "timestamp")}
     condition = F.lit(True)
     if not types:

@@ -5,13 +5,8 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from millrace.functions.numbers import floor_div
 from millrace.functions.times import instant, micros
-from millrace.operators.firing import FIRING_KIND, FIRING_NO, ROW_CNT, count_firings, counted
-from millrace.operators.measures import Measures, aggregate, merge_partials
-from millrace.operators.rolling import running
-from millrace.operators.skew import join_on_group
-from millrace.operators.unions import union_all
+from millrace.operators.measures import Measures, merge_partials
 from millrace.operators.watermarks import missed_window
 from millrace.operators.windows import BOUNDS, END, START, assign_windows, pane_size, sliding
 from millrace.streaming.micro_batch import MicroBatch, Step
@@ -44,37 +39,9 @@ def close_windows(
     return _release_closed(batch, name, totals, watermark)
 
 
-def fire_early_and_final(
-    batch: MicroBatch,
-    rows: DataFrame,
-    keys: Sequence[str],
-    order: str,
-    measures: Measures,
-    every: int,
-    watermark: int | None,
-    name: str = "open_windows",
-) -> DataFrame:
-    """An ``early`` result at every ``every``-th row of a window, and a ``final`` one when it closes.
-
-    Each has ``firing_no``, ``firing_kind``, ``row_cnt`` and the measures over the window so far.
-    """
-    group, measures = [*keys, *BOUNDS], counted(measures)
-    partials = aggregate(rows, group, measures)
-    if (so_far := batch.held(name, like=partials)) is not None:
-        so_far = join_on_group(so_far, partials.select(*group), group, "left_semi")
-    early = count_firings(running(rows, group, [order], measures, start=so_far), every)
-    closed = close_windows(batch, partials, keys, measures, watermark, name)
-    final = closed.withColumn(FIRING_NO, floor_div(F.col(ROW_CNT), every) + 1)
-    firings = union_all(early.withColumn(FIRING_KIND, F.lit("early")), final.withColumn(FIRING_KIND, F.lit("final")))
-    return firings.select(*group, FIRING_NO, FIRING_KIND, *measures)
-
-
-def has_closed(batch: MicroBatch, watermark: int | None) -> Column:
-    """Whether a row's window is closed after this batch. The end of the input closes them all."""
-    return F.lit(True) if batch.is_last else missed_window(watermark=instant(watermark))
-
-
-def chain_windows(first_stage: UpsertTable, second_stage: UpsertTable, derive: Callable[[DataFrame], DataFrame]) -> Step:
+def chain_windows(
+    first_stage: UpsertTable, second_stage: UpsertTable, derive: Callable[[DataFrame], DataFrame]
+) -> Step:
     """A step that feeds the updates of a streaming window aggregation into a second stage over the same windows.
 
     ``derive`` gets all first-stage results of the windows that changed, and may use operations that streams lack,
@@ -90,7 +57,9 @@ def chain_windows(first_stage: UpsertTable, second_stage: UpsertTable, derive: C
     return step
 
 
-def slide_over_panes(panes: UpsertTable, windows: UpsertTable, size: str, slide: str, results: Sequence[Column]) -> Step:
+def slide_over_panes(
+    panes: UpsertTable, windows: UpsertTable, size: str, slide: str, results: Sequence[Column]
+) -> Step:
     """A step that turns the updates of a streaming aggregation by pane into the ``results`` of sliding windows.
 
     A row so enters the state once, and not once for each window that covers it.
@@ -109,6 +78,6 @@ def slide_over_panes(panes: UpsertTable, windows: UpsertTable, size: str, slide:
 
 
 def _release_closed(batch: MicroBatch, name: str, rows: DataFrame, watermark: int | None) -> DataFrame:
-    is_closed = has_closed(batch, watermark)
+    is_closed = missed_window(watermark=instant(watermark)) | batch.is_last
     batch.hold(name, rows.where(~is_closed))
     return rows.where(is_closed)

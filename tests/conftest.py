@@ -14,7 +14,7 @@ from tests.support.awkward_tables import write_awkward_tables
 
 @pytest.fixture(scope="session")
 def spark() -> Iterator[SparkSession]:
-    """A local session that cuts even tiny inputs into blocks. Its time zone is odd, since no result may depend on it."""
+    """A local session that cuts even tiny inputs into blocks, in a time zone on which no result may depend."""
     settings = {
         MIN_BLOCK_ROWS_SETTING: "1",
         "spark.sql.shuffle.partitions": "2",

@@ -10,7 +10,7 @@ from tests.support.events import table
 
 @pytest.mark.parametrize(
     ("line", "expected"),
-    [(" a  b  ", ["", "a", "", "b"]), ("", [""]), ("   ", []), (None, []), ("a\tb c \n", ["a\tb c", "\n"])],
+    [(" a  b  ", ["", "a", "", "b"]), ("", [""]), ("   ", []), (None, []), ("a\tb\u00a0c \n", ["a\tb\u00a0c", "\n"])],
 )
 def test_lines_split_at_spaces_only(spark, line, expected):
     found = table(spark, "line STRING", [(line,)]).select(F.explode(words("line")))

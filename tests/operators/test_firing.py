@@ -49,7 +49,7 @@ def test_the_contents_at_each_firing_equal_a_replay(one_to_seven, every, keep):
         if value % every == 0:
             expected += [(value // every, earlier, value - earlier) for earlier in held]
             held = held[max(len(held) - keep, 0) :]
-    contents = contents_at_firings(one_to_seven, ["key"], "seq", every, keep)
+    contents = contents_at_firings(one_to_seven.withColumn("row_cnt", F.col("value")), every, keep)
     assert_rows(contents.where(F.col(FIRING_NO) <= 7 // every).select(FIRING_NO, "value", ROWS_AGO), expected)
 
 
@@ -61,7 +61,8 @@ def test_one_row_far_ahead_closes_all_windows_and_the_end_of_input_closes_none(s
 
 def test_each_accepted_late_row_fires_its_window_again(spark):
     stamped = with_watermark(events(spark, [1, 12, 3, 15, 4, 31, 25]), "time", "seq")
-    firings = fire_with_lateness(stamped, ["key"], tumbling("time", "10 seconds"), "seq", "5 seconds", {"n": row_count()})
+    windows = tumbling("time", "10 seconds")
+    firings = fire_with_lateness(stamped, ["key"], windows, "seq", "5 seconds", {"n": row_count()})
     assert_rows(
         in_seconds(firings, START, FIRING_NO, FIRING_KIND, "n"),
         [(0, 1, "on_time", 1), (0, 2, "late", 2), (10, 1, "on_time", 2), (20, 1, "late", 1), (30, 1, "on_time", 1)],

@@ -23,7 +23,8 @@ def test_a_window_join_pairs_equal_keys_and_never_null_ones(spark):
 
 
 def test_a_pair_appears_once_for_each_shared_window(spark):
-    pairs = window_join(events(spark, [11]), events(spark, [11, 16]), ["key"], sliding("time", "10 seconds", "5 seconds"))
+    left, right = events(spark, [11]), events(spark, [11, 16])
+    pairs = window_join(left, right, ["key"], sliding("time", "10 seconds", "5 seconds"))
     assert_rows(_times(pairs, START), [(11, 11, 5), (11, 11, 10), (11, 16, 10)])
 
 
@@ -35,7 +36,8 @@ def test_either_side_keeps_a_session_going_and_one_side_alone_gives_nothing(spar
 @pytest.mark.parametrize(("lower", "upper", "matches"), [(True, True, [3, 6]), (False, True, [6]), (False, False, [])])
 def test_interval_bounds(spark, lower, upper, matches):
     left, right = events(spark, [5, None]), events(spark, [2, 3, 6, 7, None])
-    pairs = interval_join(left, right, ["key"], "time", "-2 seconds", "1 second", include_lower=lower, include_upper=upper)
+    inclusion = {"include_lower": lower, "include_upper": upper}
+    pairs = interval_join(left, right, ["key"], "time", "-2 seconds", "1 second", **inclusion)
     assert_rows(_times(pairs, "result_time"), [(5, time, max(5, time)) for time in matches])
 
 

@@ -13,7 +13,8 @@ def test_placement_does_not_depend_on_how_the_input_is_partitioned(spark):
 
 
 def test_another_seed_scatters_differently(spark):
-    assert tuples(layout.at_random(spark.range(50), "id", 5)) != tuples(layout.at_random(spark.range(50), "id", 5, seed=1))
+    one, other = (layout.at_random(spark.range(50), "id", 5, seed) for seed in (0, 1))
+    assert tuples(one) != tuples(other)
 
 
 def test_rescaling_keeps_slices_to_their_own_partitions_without_a_shuffle(spark):

@@ -56,13 +56,16 @@ def test_answers_come_in_input_order_or_as_they_finish(spark, tmp_path, ordered,
 def test_requests_overlap_up_to_the_capacity_on_one_client_across_batches(spark, tmp_path, ordered):
     small_batches = spark.newSession()
     small_batches.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 3)
-    answered = look_up(_waits(small_batches, [100] * 40), "wait", _sleeper(tmp_path, capacity=7), ordered=ordered).collect()
+    service = _sleeper(tmp_path, capacity=7)
+    answered = look_up(_waits(small_batches, [100] * 40), "wait", service, ordered=ordered).collect()
     assert [row.emit_no for row in answered] == list(range(1, 41))
     assert max(row.answer for row in answered) == 7
     assert _client_states(tmp_path) == ["closed"]
 
 
-@pytest.mark.parametrize(("substitutes", "expected"), [([-1], [(60_000, -1, True), (0, 2, False)]), ([], [(0, 2, False)])])
+@pytest.mark.parametrize(
+    ("substitutes", "expected"), [([-1], [(60_000, -1, True), (0, 2, False)]), ([], [(0, 2, False)])]
+)
 def test_a_handler_substitutes_or_drops_after_a_timeout(spark, tmp_path, substitutes, expected):
     service = _sleeper(tmp_path, timeout="100 milliseconds")
     answered = look_up(_waits(spark, [60_000, 0]), "wait", service, ordered=True, on_timeout=lambda key: substitutes)

@@ -12,7 +12,8 @@ from millrace.operators.rolling import first_per_key, rolling_fold, running
 from tests.support.events import events, plan_of, table
 from tests.support.results import assert_rows
 
-keyed_values = st.lists(st.tuples(st.sampled_from(["hot", "hot", "hot", "a", "b", None]), st.integers(-9, 9)), max_size=60)
+skewed_keys = st.sampled_from(["hot", "hot", "hot", "a", "b", None])
+keyed_values = st.lists(st.tuples(skewed_keys, st.integers(-9, 9)), max_size=60)
 
 
 @settings(max_examples=12, deadline=None, derandomize=True)

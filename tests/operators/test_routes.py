@@ -27,9 +27,7 @@ def test_diagonals_cut_corners_in_both_directions(spark):
 
 def test_the_trace_equals_a_cell_by_cell_walk_for_many_slopes(spark, tmp_path):
     offsets = [*product(range(-3, 41), range(-40, 41)), *product([1, 100, 199], [-199, -10, -1, 1, 10, 199])]
-    rides = (
-        {"seq": seq, "is_start": True, **dict(zip(COLUMNS, (*_centre(50, 200), *_centre(50 + dx, 200 + dy)), strict=True))}
-        for seq, (dx, dy) in enumerate(offsets)
-    )
+    trips = (dict(zip(COLUMNS, _centre(50, 200) + _centre(50 + dx, 200 + dy), strict=True)) for dx, dy in offsets)
+    rides = ({"seq": seq, "is_start": True, **trip} for seq, trip in enumerate(trips))
     write_input(tmp_path, "taxi_rides", rides)
     assert_job_result("route_cell_traffic", route_cell_traffic(spark, str(tmp_path)).toArrow(), tmp_path)

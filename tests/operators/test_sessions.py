@@ -19,7 +19,8 @@ def _sessions(rows, gap):
 def _late_sessions(rows, gap: int, delay: int, lateness: int):
     stamped = with_watermark(rows, "time", "seq", f"{delay} seconds")
     measures = {"first_seq": lowest("seq"), "n": row_count()}
-    sessions = sessions_with_lateness(stamped, ["key"], "time", "seq", f"{gap} seconds", f"{lateness} seconds", measures)
+    durations = f"{gap} seconds", f"{lateness} seconds"
+    sessions = sessions_with_lateness(stamped, ["key"], "time", "seq", *durations, measures)
     return in_seconds(sessions, "first_seq", "key", *SESSION_BOUNDS, "n", "bridge_cnt")
 
 
@@ -34,7 +35,7 @@ def test_an_early_long_span_outlasts_later_short_ones(spark):
 
 def test_sessions_equal_those_of_the_built_in_window(spark):
     chance = random.Random(3)
-    rows = events(spark, [chance.randrange(-400, 400) for _ in range(400)], keys=chance.choices(["a", "b", None], k=400))
+    rows = events(spark, chance.choices(range(-400, 400), k=400), keys=chance.choices(["a", "b", None], k=400))
     built_in = rows.groupBy("key", F.session_window("time", "7 seconds")).count()
     assert_rows(_sessions(rows, "7 seconds"), tuples(in_seconds(built_in, "session_window.*", "count")))
 

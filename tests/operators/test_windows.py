@@ -77,7 +77,8 @@ def test_panes_give_the_same_result_as_copying_every_row(spark):
 def test_a_result_falls_in_its_own_window_when_windows_are_chained(spark):
     rows = events(spark, [1, 2, 9, 10], [1, 2, 4, 8], ["a", "a", "b", "a"])
     sums = aggregate_windows(rows, ["key"], tumbling("time", "10 seconds"), {"sum": total("value")})
-    best = aggregate_windows(sums.withColumn("at", result_time()), [], tumbling("at", "10 seconds"), {"max": highest("sum")})
+    timed = sums.withColumn("time", result_time())
+    best = aggregate_windows(timed, [], tumbling("time", "10 seconds"), {"max": highest("sum")})
     assert_rows(in_seconds(best), [(0, 10, 4), (10, 20, 8)])
 
 

@@ -22,8 +22,8 @@ def _fare(ride_id: int) -> str:
 
 def test_lines_end_at_lf_cr_or_crlf_and_are_otherwise_untouched(spark, tmp_path):
     (tmp_path / "a.csv").write_bytes(' "x", é \r\n\nsame\rsame'.encode())
-    (tmp_path / "b.csv.tmp").write_bytes("tab\tand more\n".encode())
-    expected = [' "x", é ', "", "same", "same", "tab\tand more"]
+    (tmp_path / "b.csv.tmp").write_bytes("tab\tand\u2028more\n".encode())
+    expected = [' "x", é ', "", "same", "same", "tab\tand\u2028more"]
     assert_rows(read_text_folder(spark, str(tmp_path)), [(line,) for line in expected])
 
 

@@ -39,5 +39,6 @@ def test_each_partition_has_its_own_folder_and_a_second_write_replaces_all(spark
     for count in (partitions + 1, partitions):
         placed = layout.by_rule(spark.range(60, numPartitions=2), "id", lambda key, count: key % count, count)
         write_partitions(placed, str(tmp_path), count)
-    stored = {folder.name: sorted(pq.read_table(folder)["id"].to_pylist()) for folder in tmp_path.glob("partition_no=*")}
+    folders = tmp_path.glob("partition_no=*")
+    stored = {folder.name: sorted(pq.read_table(folder)["id"].to_pylist()) for folder in folders}
     assert stored == {f"partition_no={number}": list(range(number, 60, partitions)) for number in range(partitions)}

@@ -41,7 +41,7 @@ def test_any_damage_empties_all_fields(spark):
         ("002", "32768"),
         ("807", "808"),
         ("807", "807,"),
-        ("807", "807 "),
+        ("807", "807\u2028"),
     ]
     lines = ["", "ride_id,is_start", *(GOOD_RIDE.replace(old, new, 1) for old, new in damage)]
     assert_rows(_parse(spark, RIDE, lines), [(line, False, *[None] * 10) for line in lines])

@@ -27,7 +27,7 @@ _ARROW_TYPES = {
     "TIMESTAMP": pa.timestamp("us", "UTC"),
 }
 _LOG_LENGTH = 1500
-_WORDS = ["a", "a", "a", "b", "B", "", "", "stop", "tab\there", "no break", "café", "café", "水"]
+_WORDS = ["a", "a", "a", "b", "B", "", "", "stop", "tab\there", "no\u00a0break", "café", "cafe\u0301", "水"]
 
 
 def arrow_schema(table: str) -> pa.Schema:
@@ -171,8 +171,8 @@ class _Maker:
             "rides": "1,START,2024-02-29T07:05:00Z,-73.98765,40.7,-74,40.75,2,40000000001,-5",
             "fares": "1,40000000001,-5,2024-02-29T07:05:00.25Z,CARD,3.3,0,16.50",
         }
-        damage = ["", " 1", "+1", "1.", ".5", "1e3", "NaN", '"1"', "007", "-0", "32768", "9" * 19, "9" * 40, "1,5", "end"]
-        damage += ["END", "١", "1 ", "2023-02-29T00:00:00Z", "2024-02-29T24:00:00Z", "2024-02-29T23:59:60Z"]
+        damage = ["", " 1", "+1", "1.", ".5", "1e3", "NaN", '"1"', "007", "-0", "32768", "9" * 19, "9" * 40, "1,5"]
+        damage += ["end", "END", "١", "1\u2028", "2023-02-29T00:00:00Z", "2024-02-29T24:00:00Z", "2024-02-29T23:59:60Z"]
         damage += ["1969-12-31T23:59:59.999999Z", "2024-02-29T00:00:00.1234567Z", "1\r2", "1\r\n", "\n", "1\r"]
         rows = []
         for line_id in range(900):

@@ -20,7 +20,9 @@ def deliver(landing: Path, table: str, rows: pa.Table | Iterable[dict]) -> None:
     folder.mkdir(parents=True, exist_ok=True)
     number = len(list(folder.iterdir()))
     unfinished = folder / f".{number:04}.parquet"
-    pq.write_table(rows if isinstance(rows, pa.Table) else pa.Table.from_pylist(list(rows), arrow_schema(table)), unfinished)
+    if not isinstance(rows, pa.Table):
+        rows = pa.Table.from_pylist(list(rows), arrow_schema(table))
+    pq.write_table(rows, unfinished)
     os.utime(unfinished, (number + 1, number + 1))
     unfinished.rename(folder / f"{number:04}.parquet")
 
@@ -29,7 +31,8 @@ def deliver_share(source: Path, landing: Path, cuts: Sequence[float], piece: int
     """Deliver one piece of every feed, in arrival order. Each feed is cut at slightly different points."""
     for number, table in enumerate(FEEDS):
         rows = pq.read_table(table_path(str(source), table)).sort_by("seq")
-        bounds = [0, *(int(rows.num_rows * (cut + 0.04 * (-1) ** (number + nth))) for nth, cut in enumerate(cuts)), None]
+        own_cuts = (cut + 0.04 * (-1) ** (number + nth) for nth, cut in enumerate(cuts))
+        bounds = [0, *(int(rows.num_rows * cut) for cut in own_cuts), None]
         deliver(landing, table, rows[bounds[piece] : bounds[piece + 1]])
     for table in SCHEMAS.keys() - FEEDS:
         shutil.copyfile(table_path(str(source), table), table_path(str(landing), table))

@@ -18,7 +18,9 @@ def table(spark: SparkSession, schema: str, rows: Iterable[tuple]) -> DataFrame:
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
 
 
-def events(spark: SparkSession, times: Iterable, values: Iterable | None = None, keys: Iterable | None = None) -> DataFrame:
+def events(
+    spark: SparkSession, times: Iterable, values: Iterable | None = None, keys: Iterable | None = None
+) -> DataFrame:
     """Events that arrive in the order given, with times in seconds. By default all have key ``k`` and value 1."""
     micros = [None if time is None else round(time * 1_000_000) for time in times]
     columns = range(len(micros)), keys or ["k"] * len(micros), micros, values or [1] * len(micros)

@@ -30,23 +30,35 @@ def _late_session_merges(result: pa.Table, data_dir: Path) -> None:
     assert_rows(result, replay_late_sessions(charges, gap=10 * MINUTE, delay=5 * SECOND, lateness=30 * MINUTE))
 
 
+def _field_text(name: str, value: object) -> str:
+    if value is None:
+        return "null"
+    if name == "is_start":
+        return "START" if value else "END"
+    if name.endswith("_time"):
+        digits = "microseconds" if value % 1000 else "milliseconds" if value % SECOND else "seconds"
+        moment = datetime.fromtimestamp(0, UTC) + timedelta(microseconds=value)
+        return moment.isoformat(timespec=digits).replace("+00:00", "Z")
+    return shortest_float_text(value) if isinstance(value, float) else str(value)
+
+
+def _lines_by_seq(rows: list[dict]) -> dict[int, str]:
+    return {
+        row["seq"]: ",".join(_field_text(name, row[name]) for name in row if name not in ("seq", "arrived_at"))
+        for row in rows
+    }
+
+
 def _export_record_lines(result: pa.Table, data_dir: Path) -> None:
-    def text(name: str, value: object) -> str:
-        if value is None:
-            return "null"
-        if name == "is_start":
-            return "START" if value else "END"
-        if name.endswith("_time"):
-            digits = "microseconds" if value % 1000 else "milliseconds" if value % SECOND else "seconds"
-            moment = datetime.fromtimestamp(0, UTC) + timedelta(microseconds=value)
-            return moment.isoformat(timespec=digits).replace("+00:00", "Z")
-        return shortest_float_text(value) if isinstance(value, float) else str(value)
-
-    expected = [
-        (feed, row["seq"], ",".join(text(name, value) for name, value in list(row.items())[2:]))
-        for feed, table in (("ride", "taxi_rides"), ("fare", "taxi_fares"))
-        for row in stored_rows(data_dir, table)
-    ]
+    feeds = {"ride": stored_rows(data_dir, "taxi_rides"), "fare": stored_rows(data_dir, "taxi_fares")}
+    assert_rows(result, [(feed, *line) for feed, rows in feeds.items() for line in _lines_by_seq(rows).items()])
+
+
+def _export_trip_lines(result: pa.Table, data_dir: Path) -> None:
+    rides, fares = (_lines_by_seq(stored_rows(data_dir, table)) for table in ("taxi_rides", "taxi_fares"))
+    cleansed, pairs = (run_sql(result_sql(jobs()[name]), data_dir) for name in ("ride_cleansing", "ride_fare_pairing"))
+    expected = [("city_ride", *line) for line in _lines_by_seq(plain(cleansed).to_pylist()).items()]
+    expected += [("ride_and_fare", max(r, f), f"<{rides[r]} / {fares[f]}>") for r, f, *_ in tuples(pairs)]
     assert_rows(result, expected)
 
 
@@ -157,13 +169,15 @@ def _layout_balanced(result: pa.Table, data_dir: Path) -> None:
 
 
 def _layout_rescaled(result: pa.Table, data_dir: Path) -> None:
-    _assert_dealt_evenly(_same_rows_as("taxi_fares", result, data_dir), lambda number: range(2 * number, 2 * number + 2))
+    rows = _same_rows_as("taxi_fares", result, data_dir)
+    _assert_dealt_evenly(rows, lambda slice_no: range(2 * slice_no, 2 * slice_no + 2))
 
 
 WITHOUT_SQL = {
     "approx_active_accounts": _approx_active_accounts,
     "approx_lag_quantiles": _approx_lag_quantiles,
     "export_record_lines": _export_record_lines,
+    "export_trip_lines": _export_trip_lines,
     "late_session_merges": _late_session_merges,
     "layout_balanced": _layout_balanced,
     "layout_by_key": _layout_by_key,

@@ -61,7 +61,7 @@ def assert_same_result(actual: DataFrame | pa.Table, expected: pa.Table) -> None
 
 
 def _columns(table: pa.Table) -> list[tuple[str, str]]:
-    return [(field.name, "timestamp" if pa.types.is_timestamp(field.type) else str(field.type)) for field in table.schema]
+    return [(field.name, str(field.type).partition("[")[0]) for field in table.schema]
 
 
 def _is_missing(value: object) -> bool:
