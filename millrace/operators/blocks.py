@@ -34,7 +34,6 @@ _MAX_BLOCKS = 32_768
 _SAMPLES_PER_BLOCK = 16
 
 _PLACE = "_place"
-_CUTS = "_cuts"
 _IS_INPUT = "_is_input"
 _GROUP_HASH = "_group_hash"
 
@@ -80,12 +79,13 @@ class Blocks:
             return df
         place = _place(df, self.keys, self.order)
         place_type = df.select(place).schema[0].dataType.toNullable()
-        cuts = F.from_json(F.lit(json.dumps(self.cuts)), ArrayType(place_type))
-        df = df.withColumns({_PLACE: F.when(self.is_split, place.cast(place_type)), _CUTS: cuts})
+        df = df.withColumn(_PLACE, F.when(self.is_split, place.cast(place_type)))
+        # Each step adds one bit to the block number, and holds only the cuts that it can come to.
         for bit in reversed(range(len(self.cuts).bit_length())):
-            further = f"{BLOCK} + {2**bit}"
-            df = df.withColumn(BLOCK, F.expr(f"if({_PLACE} >= try_element_at({_CUTS}, {further}), {further}, {BLOCK})"))
-        return df.drop(_PLACE, _CUTS)
+            level = F.from_json(F.lit(json.dumps(self.cuts[2**bit - 1 :: 2 ** (bit + 1)])), ArrayType(place_type))
+            is_past_cut = F.col(_PLACE) >= F.get(level, BLOCK)
+            df = df.withColumn(BLOCK, F.shiftleft(BLOCK, 1) + F.when(is_past_cut, 1).otherwise(0))
+        return df.drop(_PLACE)
 
     def distribute(self, assigned: DataFrame) -> DataFrame:
         """Shuffle rows by key and block. A key's blocks are dealt to the tasks in turn, where hashing would clump."""

@@ -19,6 +19,7 @@ from millrace.operators.sorted_groups import scan_groups
 from millrace.operators.unions import INPUT, union_all
 
 END_OF_TIME = 2**63 - 1
+NEXT_TIMER = "next_timer"
 
 
 @dataclass
@@ -94,7 +95,7 @@ def advance_logic(
             yield (*context.key, None, as_json, min(context.timers, default=None))
 
     results = StructType([*df.select(*keys).schema]).add("output", StructType.fromDDL(logic.output_schema))
-    results = results.add("context", "string").add("next_timer", "long")
+    results = results.add("context", "string").add(NEXT_TIMER, "long")
     return scan_groups(rows, [*keys, "episode_no"], ["is_row", *order], run_episode, results)
 
 
@@ -105,7 +106,7 @@ def outputs_of(advanced: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 def contexts_of(advanced: DataFrame, keys: Sequence[str]) -> DataFrame:
     """One row for each key that still holds something, with its ``context`` and the time of its ``next_timer``."""
-    return advanced.where(F.col("context").isNotNull()).select(*keys, "context", "next_timer")
+    return advanced.where(F.col("context").isNotNull()).select(*keys, "context", NEXT_TIMER)
 
 
 def _drive(logic: KeyedLogic, context: KeyContext, rows: Iterator[Any], time: str, until: int) -> Iterator[tuple]:

@@ -97,15 +97,19 @@ def window_top_k(
 ) -> DataFrame:
     """Keep a ranking of the accounts that spend most in each window of the charge stream."""
     job = StreamJob(spark, "window_top_k", run)
-    charges = expire_after(job.read(data_dir, "card_transactions"), "event_time", max_delay)
-    sums = aggregate_windows(charges, ACCOUNT, tumbling("event_time", size), {"amount_cents": total(cents("amount"))})
+    account_sums = job.upsert_table("account_sums", [START, *ACCOUNT])
+    ranking = job.upsert_table("ranking", [START, RANK])
 
     def rank(accounts: DataFrame) -> DataFrame:
         ranked = top_k(accounts, [START], largest_first("amount_cents", "account_id"), top)
         return ranked.select(START, RANK, "account_id", "amount_cents")
 
-    ranking = job.upsert_table("ranking", [START, RANK])
-    step = chain_windows(job.upsert_table("account_sums", [START, *ACCOUNT]), ranking, rank)
+    def step(batch: MicroBatch) -> None:
+        account_sums.write(batch.rows, batch.id)
+        chain_windows(batch, account_sums, ranking, rank)
+
+    charges = expire_after(job.read(data_dir, "card_transactions"), "event_time", max_delay)
+    sums = aggregate_windows(charges, ACCOUNT, tumbling("event_time", size), {"amount_cents": total(cents("amount"))})
     job.each_batch(sums.drop(END), step, mode="update")
     return ranking.read()
 
@@ -125,18 +129,21 @@ def approx_active_accounts(
     The state is one HyperLogLog sketch per slide. With 14 bits it takes at most 16 KB and errs by about 0.8%.
     """
     job = StreamJob(spark, "approx_active_accounts", run)
+    panes, activity = job.upsert_table("panes", [START]), job.upsert_table("activity", [START])
+    distinct_accounts = F.hll_sketch_estimate(F.hll_union_agg("accounts"))
+    results = [F.sum("txn_cnt").alias("txn_cnt"), distinct_accounts.alias("account_cnt")]
+
+    def step(batch: MicroBatch) -> None:
+        panes.write(batch.rows, batch.id)
+        slide_over_panes(batch, panes, activity, size, slide, results)
+
     charges = job.read(data_dir, "card_transactions").where(F.col("account_id").isNotNull())
-    panes = (
+    sketches = (
         expire_after(charges, "event_time", max_delay)
         .groupBy(tumbling("event_time", pane_size(size, slide)))
         .agg(F.count("*").alias("txn_cnt"), F.hll_sketch_agg("account_id", sketch_bits).alias("accounts"))
-        .select(F.col("window.start").alias(START), "txn_cnt", "accounts")
     )
-    distinct_accounts = F.hll_sketch_estimate(F.hll_union_agg("accounts"))
-    results = [F.sum("txn_cnt").alias("txn_cnt"), distinct_accounts.alias("account_cnt")]
-    activity = job.upsert_table("activity", [START])
-    step = slide_over_panes(job.upsert_table("panes", [START]), activity, size, slide, results)
-    job.each_batch(panes, step, mode="update")
+    job.each_batch(sketches.select(F.col("window.start").alias(START), "txn_cnt", "accounts"), step, mode="update")
     return activity.read()
 
 

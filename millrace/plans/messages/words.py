@@ -9,7 +9,7 @@ from millrace.operators.measures import row_count
 from millrace.operators.unions import connect, rows_of
 from millrace.operators.watermarks import missed_window
 from millrace.operators.windows import END, START, aggregate_windows, tumbling
-from millrace.streaming.arrival import in_order, merge_feeds, watermark_after
+from millrace.streaming.arrival import in_order, latest_time, merge_feeds
 from millrace.streaming.job import ONCE, Run, StreamJob
 from millrace.streaming.joins import continue_blocking
 from millrace.streaming.micro_batch import MicroBatch
@@ -47,7 +47,7 @@ def window_word_count(spark: SparkSession, data_dir: str, run: Run = ONCE, *, si
 
     def step(batch: MicroBatch) -> None:
         was_closed = missed_window(watermark=instant(batch.marks.get("closed_through")))
-        clock = batch.marks["closed_through"] = watermark_after(batch, "arrived_at", "0 seconds")
+        clock = batch.marks["closed_through"] = latest_time(batch, "arrived_at")
         partials = aggregate_windows(occurrences(batch.rows), ["word"], tumbling("arrived_at", size), measures)
         closed = close_windows(batch, partials, ["word"], measures, clock)
         if closed.where(was_closed).isEmpty():

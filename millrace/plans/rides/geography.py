@@ -11,14 +11,14 @@ from millrace.operators.ranking import RANK, largest_first, top_k
 from millrace.operators.rolling import first_per_key
 from millrace.operators.routes import cell_crossings
 from millrace.operators.skew import broadcast_if_small
-from millrace.operators.windows import START, sliding
+from millrace.operators.windows import START
 from millrace.plans.rides.cleansing import city_rides
 from millrace.sources.tables import read_table
 from millrace.streaming.arrival import in_order
 from millrace.streaming.job import ONCE, Run, StreamJob
 from millrace.streaming.micro_batch import MicroBatch
 from millrace.streaming.rolling import continue_running
-from millrace.streaming.windows import chain_windows, expire_after
+from millrace.streaming.windows import chain_windows, new_in_windows
 
 CELLS_PER_ZONE_SIDE = 10
 
@@ -100,23 +100,23 @@ def popular_cells_sliding(
     size: str = "1 hour",
     slide: str = "15 minutes",
     top: int = 5,
-    max_delay: str | None = None,
     grid: Grid = CITY,
 ) -> DataFrame:
     """Keep a ranking of the cells with the most distinct pickups in each sliding window."""
     job = StreamJob(spark, "popular_cells_sliding", run)
-    pickups = job.read(data_dir, "taxi_rides").where(F.col("is_start") & grid.contains(point("start")))
-    sightings = expire_after(pickups, "event_time", max_delay).select(
-        sliding("event_time", size, slide), grid.cell(point("start")).alias("cell"), "ride_id"
-    )
-    counts = aggregate(sightings.dropDuplicates(), ["window", "cell"], {"ride_cnt": row_count()})
+    counts, ranking = job.upsert_table("cell_counts", [START, "cell"]), job.upsert_table("ranking", [START, RANK])
+    measures = {"ride_cnt": row_count()}
 
     def rank(cells: DataFrame) -> DataFrame:
         return top_k(cells, [START], largest_first("ride_cnt", "cell"), top).select(START, RANK, "cell", "ride_cnt")
 
-    ranking = job.upsert_table("ranking", [START, RANK])
-    step = chain_windows(job.upsert_table("cell_counts", [START, "cell"]), ranking, rank)
-    job.each_batch(counts.select(F.col("window.start").alias(START), "cell", "ride_cnt"), step, mode="update")
+    def step(batch: MicroBatch) -> None:
+        new_rides = new_in_windows(batch, ["ride_id", "cell"], "event_time", size, slide)
+        counts.add(aggregate(new_rides, counts.keys, measures), batch.id, measures)
+        chain_windows(batch, counts, ranking, rank)
+
+    pickups = job.read(data_dir, "taxi_rides").where(F.col("is_start") & grid.contains(point("start")))
+    job.each_batch(pickups.select("ride_id", grid.cell(point("start")).alias("cell"), "event_time"), step)
     return ranking.read()
 
 

@@ -13,7 +13,7 @@ from millrace.operators.measures import highest, row_count
 from millrace.operators.watermarks import is_behind_watermark
 from millrace.operators.windows import END, START, aggregate_windows, tumbling
 from millrace.plans.sensors.temperatures import SENSOR, temperatures
-from millrace.streaming.arrival import divert, stamp_watermarks, watermark_after
+from millrace.streaming.arrival import divert, latest_time, stamp_watermarks
 from millrace.streaming.job import ONCE, Run, StreamJob
 from millrace.streaming.keyed_logic import continue_logic, hold_until_due
 from millrace.streaming.micro_batch import MicroBatch
@@ -116,8 +116,8 @@ def count_on_inactivity(spark: SparkSession, data_dir: str, run: Run = ONCE, *,
     silences = job.upsert_table("silences", [*SENSOR, FIRED_AT])
 
     def step(batch: MicroBatch) -> None:
-        watermark = watermark_after(batch, "event_time", "0 seconds")
-        report_silences(batch, silences, SENSOR, "event_time", timeout, {"reading_cnt": row_count()}, watermark)
+        now = latest_time(batch, "event_time")
+        report_silences(batch, silences, SENSOR, "event_time", timeout, {"reading_cnt": row_count()}, now)
 
     job.each_batch(job.read(data_dir, "sensor_readings").select("seq", "sensor_id", "event_time"), step, closes=True)
     return silences.read()

@@ -12,6 +12,10 @@ _SESSION_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Unlike the default INT96, this type has statistics, so time filters skip row groups of the tables that jobs write.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # A micro-batch can need more generated classes than the default cache holds, and would compile them every time.
+    "spark.sql.codegen.cache.maxEntries": "1000",
+    # Recording the Python call site of every column expression is a large part of the time that a small batch takes.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.ui.enabled": "false",

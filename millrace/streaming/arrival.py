@@ -1,6 +1,6 @@
 """Arrival order across micro-batches: checking it, merging several feeds by it, and the watermark that it gives."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -36,17 +36,15 @@ class Merged(NamedTuple):
 
 
 def in_order(batch: MicroBatch) -> DataFrame:
-    """The batch's rows, after making sure that they follow all earlier ones. Wrong results would be worse."""
-    advance_marks(batch, {})
+    """The batch's rows, after making sure that they follow all earlier ones."""
+    _advance_marks(batch, {}, _one_feed())
     return batch.rows
 
 
-def watermark_after(batch: MicroBatch, time: str, delay: str, inputs: Sequence[Column] = ()) -> int | None:
-    """The watermark once the whole batch has arrived, in epoch microseconds."""
-    clocks = input_clocks(time, inputs)
-    advance_marks(batch, clocks)
-    readings = [batch.marks[name] for name in clocks]
-    return None if None in readings else min(readings) - micros(delay)
+def latest_time(batch: MicroBatch, time: str) -> int | None:
+    """The greatest time in the stream up to the end of this batch, in epoch microseconds. Order plays no role."""
+    _advance_marks(batch, {"latest_time": highest(F.unix_micros(time))}, {})
+    return batch.marks["latest_time"]
 
 
 def stamp_watermarks(batch: MicroBatch, time: str, delay: str | None, inputs: Sequence[Column] = ()) -> Stamped:
@@ -56,8 +54,10 @@ def stamp_watermarks(batch: MicroBatch, time: str, delay: str | None, inputs: Se
     """
     if delay is None:
         return Stamped(in_order(batch), None)
-    before = dict(batch.marks)
-    after = watermark_after(batch, time, delay, inputs)
+    clocks, before = input_clocks(time, inputs), dict(batch.marks)
+    _advance_marks(batch, clocks, _one_feed())
+    readings = [batch.marks[name] for name in clocks]
+    after = None if None in readings else min(readings) - micros(delay)
     return Stamped(with_watermark(batch.rows, time, SEQ, delay, inputs=inputs, clocks_before=before), after)
 
 
@@ -75,7 +75,7 @@ def merge_feeds(batch: MicroBatch, feeds: Sequence[str], max_wait: str | None =
     that by the log's clock, at the price of taking rows out of turn if their feed lags by more than that.
     """
     tests = {feed: F.col(INPUT) == feed for feed in feeds}
-    advance_marks(batch, {"last_arrival": highest(F.unix_micros(ARRIVED_AT))}, tests)
+    _advance_marks(batch, {"last_arrival": highest(F.unix_micros(ARRIVED_AT))}, tests)
     reached = [batch.marks[f"last_seq_{feed}"] for feed in feeds]
 
     is_ready = F.lit(batch.is_last)
@@ -95,22 +95,23 @@ def arrival_clock(batch: MicroBatch, merged: Merged) -> int | None:
     return batch.marks["last_arrival"] if first_waiting is None else first_waiting
 
 
-def advance_marks(batch: MicroBatch, maxima: Measures, feeds: dict[str, Column] | None = None) -> None:
-    """In one pass over the batch, raise integer marks to their new maxima and check each feed's arrival order."""
-    measures = dict(maxima)
-    firsts = {}
-    for feed, test in (feeds or {"all": F.lit(True)}).items():
-        measures[f"last_seq_{feed}"] = highest(F.when(test, F.col(SEQ)))
-        firsts[feed] = lowest(F.when(test, F.col(SEQ)))
-    wanted = {**measures, **firsts}
+def _one_feed() -> dict[str, Column]:
+    return {"input": F.lit(True)}
+
+
+def _advance_marks(batch: MicroBatch, maxima: Measures, ordered_feeds: Mapping[str, Column]) -> None:
+    """In one pass over the batch, raise integer marks to their new maxima and check the arrival order of some feeds."""
+    seqs = {feed: F.when(test, F.col(SEQ)) for feed, test in ordered_feeds.items()}
+    maxima = {**maxima, **{f"last_seq_{feed}": highest(seq) for feed, seq in seqs.items()}}
+    wanted = {**maxima, **{f"first_seq_{feed}": lowest(seq) for feed, seq in seqs.items()}}
     seen = dict.fromkeys(wanted) if batch.is_last else aggregate(batch.rows, [], wanted).first()
 
-    for feed in firsts:
-        processed = batch.marks.get(f"last_seq_{feed}")
-        if None not in (seen[feed], processed) and seen[feed] <= processed:
+    for feed in ordered_feeds:
+        first, processed = seen[f"first_seq_{feed}"], batch.marks.get(f"last_seq_{feed}")
+        if None not in (first, processed) and first <= processed:
             raise OutOfOrderInput(
-                f"Micro-batch {batch.id} holds seq {seen[feed]}, but seq {processed} has been processed already. "
+                f"Micro-batch {batch.id} holds seq {first}, but seq {processed} has been processed already. "
                 "Files must be delivered in arrival order, or all be read in one micro-batch."
             )
-    for name in measures:
+    for name in maxima:
         batch.marks[name] = max({batch.marks.get(name), seen[name]} - {None}, default=None)

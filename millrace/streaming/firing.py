@@ -95,11 +95,13 @@ def fire_on_time_and_late(
     additions = batch.cache(window_additions(rows, group, order, allowed_lateness, measures))
     is_late = F.col(LATE_ORDER).isNotNull()
     closed = close_windows(batch, additions.where(~is_late).drop(LATE_ORDER), keys, measures, watermark)
-    latest = batch.recall("last_firing", group)
     due = union_all(closed, additions.where(is_late))
+    latest = batch.recall("last_firing", group, matching=due)
     firings = batch.cache(fire_per_addition(due, group, measures, latest=latest))
-    accepting = union_all(firings, latest).where(~missed_window(allowed_lateness, instant(watermark)))
-    batch.remember("last_firing", group, _last(accepting, group, FIRING_NO), replacing=latest)
+
+    remembered = batch.recall("last_firing", group)
+    accepting = union_all(firings, remembered).where(~missed_window(allowed_lateness, instant(watermark)))
+    batch.remember("last_firing", group, _last(accepting, group, FIRING_NO), replacing=remembered)
     return firings
 
 

@@ -69,6 +69,7 @@ class StreamJob:
         self._run = run
         self._output = output_folder(spark, name, run.output)
         self._checkpoint = run.checkpoint or f"{self._output}/checkpoint"
+        self._tables: list[AppendTable | UpsertTable] = []
 
     def read(self, data_dir: str, table: str) -> DataFrame:
         """An input table as a stream, with its declared schema."""
@@ -76,11 +77,13 @@ class StreamJob:
 
     def append_table(self, name: str) -> AppendTable:
         """An output table to which rows are added once."""
-        return AppendTable(self._spark, f"{self._output}/{name}")
+        self._tables.append(table := AppendTable(self._spark, f"{self._output}/{name}"))
+        return table
 
     def upsert_table(self, name: str, keys: Sequence[str]) -> UpsertTable:
         """An output table in which a newer row replaces the one with the same key."""
-        return UpsertTable(self._spark, f"{self._output}/{name}", keys)
+        self._tables.append(table := UpsertTable(self._spark, f"{self._output}/{name}", keys))
+        return table
 
     def append(self, stream: DataFrame, name: str) -> DataFrame:
         """Run a stream into Spark's own exactly-once file sink, and return the table."""
@@ -113,6 +116,7 @@ class StreamJob:
         id of the next micro-batch, so if more input does come, its results are replaced and nothing counts twice.
         """
         state = JobState(self._spark, f"{self._checkpoint}/steps")
+        self._refuse_tables_ahead_of(state.next_batch_id())
         self._run_query(
             stream.writeStream.outputMode(mode).foreachBatch(lambda rows, number: state.run_step(step, rows, number))
         )
@@ -121,6 +125,12 @@ class StreamJob:
         if has_no_tables_yet or (closes and self._run.ends_input):
             state.run_step(step, self._spark.createDataFrame([], stream.schema).limit(0), next_id, is_last=True)
 
+    def _refuse_tables_ahead_of(self, next_id: int) -> None:
+        """Batches that this checkpoint knows nothing of would stay in a table and be counted twice."""
+        for table in self._tables:
+            if any(batch_id > next_id for batch_id in table.batch_ids()):
+                raise ValueError(f"{table.folder} was written with another checkpoint than {self._checkpoint}")
+
     def _run_query(self, writer: DataStreamWriter) -> None:
         for setting, value in _STREAMING_DEFAULTS.items():
             if self._spark.conf.get(setting, None) is None:

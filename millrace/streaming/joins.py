@@ -17,8 +17,6 @@ def continue_pairing(
 ) -> DataFrame:
     """The pairs that a batch's rows complete; see ``pair_off``. The state is the waiting row of each key, if any."""
     waiting = batch.recall("unpaired", keys, matching=connected)
-    if waiting is not None:
-        waiting = batch.cache(waiting)
     rows = batch.cache(pair_off(union_all(connected, waiting), keys, order, first, second))
     latest = top_k(rows, keys, [F.desc(order), (F.col(INPUT) == second).desc()], 1)
     batch.remember("unpaired", keys, latest.where(~F.col("is_pair")).select(*connected.columns), replacing=waiting)

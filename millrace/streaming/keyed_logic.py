@@ -5,8 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from millrace.operators.keyed_logic import END_OF_TIME, KeyedLogic, advance_logic, contexts_of, outputs_of
-from millrace.operators.skew import join_on_group
+from millrace.operators.keyed_logic import END_OF_TIME, NEXT_TIMER, KeyedLogic, advance_logic, contexts_of, outputs_of
+from millrace.operators.unions import union_all
 from millrace.streaming.micro_batch import MicroBatch
 
 
@@ -32,13 +32,15 @@ def continue_logic(
     Only keys with new rows or due timers are woken. A key whose state and timers are empty takes up no space.
     """
     until = _time_reached(batch, watermark)
-    woken = batch.recall("contexts", keys)
-    if woken is not None:
-        active = rows.select(*keys).distinct().withColumn("_has_rows", F.lit(True))
-        flagged = join_on_group(woken, active, keys, "left")
-        woken = batch.cache(flagged.where(F.col("_has_rows") | (F.col("next_timer") < until)).drop("_has_rows"))
-    advanced = batch.cache(advance_logic(rows, keys, time, order, logic, saved=woken, until=until))
-    batch.remember("contexts", keys, contexts_of(advanced, keys), replacing=woken)
+    alarms = batch.with_held("alarms", rows.select(*keys, F.lit(None).cast("long").alias(NEXT_TIMER)))
+    woken = alarms.where(F.col(NEXT_TIMER).isNull() | (F.col(NEXT_TIMER) < until)).select(*keys)
+    saved = batch.recall("contexts", keys, matching=woken)
+
+    advanced = batch.cache(advance_logic(rows, keys, time, order, logic, saved=saved, until=until))
+    contexts = contexts_of(advanced, keys)
+    batch.remember("contexts", keys, contexts, replacing=saved)
+    # An alarm for a timer that has since been deleted does no harm: its key wakes up and finds nothing to do.
+    batch.hold("alarms", union_all(alarms, contexts.drop("context")).where(F.col(NEXT_TIMER) >= until).distinct())
     return outputs_of(advanced, keys)
 
 

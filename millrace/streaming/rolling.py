@@ -6,8 +6,8 @@ from typing import Any
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from millrace.operators.measures import Measures, aggregate, merge_partials
-from millrace.operators.rolling import first_per_key, rolling_fold, running
+from millrace.operators.measures import Measures, aggregate, first_row, lowest, merge_partials
+from millrace.operators.rolling import rolling_fold, running
 from millrace.operators.unions import union_all
 from millrace.streaming.micro_batch import MicroBatch
 
@@ -51,7 +51,12 @@ def first_arrivals(stream: DataFrame, keys: Sequence[str], order: str) -> DataFr
     """A stream, to be run in update mode, that gives the first row of each key exactly once.
 
     ``dropDuplicates`` keeps any one of a key's rows within a micro-batch. This aggregates to the first by ``order``
-    in Spark's state store, and lets it through only in the micro-batch in which it was seen.
+    in Spark's state store, and lets it through only in the micro-batch in which its key first came up. Micro-batches
+    are told apart by their timestamp, which a repeat after a failure keeps.
     """
-    firsts = first_per_key(stream.withColumn("_seen_in", F.current_timestamp()), keys, order)
-    return firsts.where(F.col("_seen_in") == F.current_timestamp()).drop("_seen_in")
+    this_batch = F.current_timestamp()
+    rest = [name for name in stream.columns if name not in keys]
+    measures = {"_first": first_row(order, "_seen_in", "_row"), "_key_seen_in": lowest("_seen_in")}
+    firsts = aggregate(stream.withColumns({"_seen_in": this_batch, "_row": F.struct(*rest)}), keys, measures)
+    is_new = (F.col("_key_seen_in") == this_batch) & (F.col("_first._seen_in") == this_batch)
+    return firsts.where(is_new).select(*keys, "_first._row.*")

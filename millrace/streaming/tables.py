@@ -68,6 +68,7 @@ class UpsertTable:
     """
 
     def __init__(self, spark: SparkSession, folder: str, keys: Sequence[str], snapshot_every: int = 16):
+        self.folder = folder
         self.keys = list(keys)
         self._changes = AppendTable(spark, f"{folder}/changes")
         self._snapshots = AppendTable(spark, f"{folder}/snapshots")
@@ -93,6 +94,10 @@ class UpsertTable:
             versions = newest.select("_row.*")
         return versions.where(~F.col(_IS_DELETED)).drop(_BATCH, _IS_DELETED)
 
+    def batch_ids(self) -> list[int]:
+        """The micro-batches whose changes are still stored on their own, in order."""
+        return self._changes.batch_ids()
+
     def written_by(self, batch_id: int) -> DataFrame:
         """The rows that a micro-batch inserted or updated."""
         return self._changes.read_batches([batch_id]).where(~F.col(_IS_DELETED)).drop(_BATCH, _IS_DELETED)

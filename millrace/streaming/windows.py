@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from millrace.functions.times import instant, micros
 from millrace.operators.measures import Measures, merge_partials
 from millrace.operators.watermarks import missed_window
-from millrace.operators.windows import BOUNDS, END, START, assign_windows, pane_size, sliding
-from millrace.streaming.micro_batch import MicroBatch, Step
+from millrace.operators.windows import BOUNDS, END, START, assign_windows, pane_size, sliding, tumbling
+from millrace.streaming.micro_batch import MicroBatch
 from millrace.streaming.tables import UpsertTable
 
 
@@ -39,42 +39,49 @@ def close_windows(
     return _release_closed(batch, name, totals, watermark)
 
 
+def new_in_windows(batch: MicroBatch, keys: Sequence[str], time: str, size: str, slide: str) -> DataFrame:
+    """Each combination of ``keys`` and sliding ``window_start`` that this batch is the first to show.
+
+    Counting these gives exact distinct counts. The state is one row per key and pane, not one per window.
+    """
+    state_keys = [*keys, START]
+    panes = assign_windows(batch.rows, tumbling(time, pane_size(size, slide)))
+    panes = batch.cache(panes.select(*state_keys).distinct())
+    known = batch.recall("seen_in_panes", state_keys, matching=panes.select(*keys))
+    batch.remember("seen_in_panes", state_keys, panes)
+
+    def windows_of(seen: DataFrame) -> DataFrame:
+        return assign_windows(seen, sliding(START, size, slide)).select(*state_keys)
+
+    return windows_of(panes).distinct() if known is None else windows_of(panes).subtract(windows_of(known))
+
+
 def chain_windows(
-    first_stage: UpsertTable, second_stage: UpsertTable, derive: Callable[[DataFrame], DataFrame]
-) -> Step:
-    """A step that feeds the updates of a streaming window aggregation into a second stage over the same windows.
+    batch: MicroBatch, first_stage: UpsertTable, second_stage: UpsertTable, derive: Callable[[DataFrame], DataFrame]
+) -> None:
+    """Bring a second stage over the same windows up to date with what this batch wrote to the first.
 
     ``derive`` gets all first-stage results of the windows that changed, and may use operations that streams lack,
     such as ranking. Its earlier results for those windows are replaced.
     """
-
-    def step(batch: MicroBatch) -> None:
-        first_stage.write(batch.rows, batch.id)
-        changed = first_stage.written_by(batch.id).select(START)
-        results = derive(first_stage.read(before=batch.id + 1, matching=changed))
-        second_stage.write(results, batch.id, replacing=second_stage.read(before=batch.id, matching=changed))
-
-    return step
+    changed = first_stage.written_by(batch.id).select(START)
+    results = derive(first_stage.read(before=batch.id + 1, matching=changed))
+    second_stage.write(results, batch.id, replacing=second_stage.read(before=batch.id, matching=changed))
 
 
 def slide_over_panes(
-    panes: UpsertTable, windows: UpsertTable, size: str, slide: str, results: Sequence[Column]
-) -> Step:
-    """A step that turns the updates of a streaming aggregation by pane into the ``results`` of sliding windows.
+    batch: MicroBatch, panes: UpsertTable, windows: UpsertTable, size: str, slide: str, results: Sequence[Column]
+) -> None:
+    """Bring the ``results`` of sliding windows up to date with what this batch wrote to a table of their panes.
 
     A row so enters the state once, and not once for each window that covers it.
     """
     pane_length = micros(pane_size(size, slide))
     pane_starts = F.sequence(F.unix_micros(START), F.unix_micros(END) - pane_length, F.lit(pane_length))
-
-    def step(batch: MicroBatch) -> None:
-        panes.write(batch.rows, batch.id)
-        changed = assign_windows(panes.written_by(batch.id), sliding(START, size, slide)).select(*BOUNDS).distinct()
-        needed = changed.select(F.explode(pane_starts).alias(START)).select(F.timestamp_micros(START).alias(START))
-        contents = assign_windows(panes.read(before=batch.id + 1, matching=needed), sliding(START, size, slide))
-        windows.write(contents.join(changed, START, "left_semi").groupBy(*windows.keys).agg(*results), batch.id)
-
-    return step
+    changed = assign_windows(panes.written_by(batch.id), sliding(START, size, slide)).select(*BOUNDS).distinct()
+    needed = changed.select(F.explode(pane_starts).alias(START)).select(F.timestamp_micros(START).alias(START))
+    contents = assign_windows(panes.read(before=batch.id + 1, matching=needed), sliding(START, size, slide))
+    windows.write(contents.join(changed, START, "left_semi").groupBy(*windows.keys).agg(*results), batch.id)
 
 
 def _release_closed(batch: MicroBatch, name: str, rows: DataFrame, watermark: int | None) -> DataFrame:

@@ -20,6 +20,10 @@ def spark() -> Iterator[SparkSession]:
         "spark.sql.shuffle.partitions": "2",
         "spark.sql.session.timeZone": "America/St_Johns",
         "spark.driver.memory": "4g",
+        # The jobs are too short for the JVM's optimising compiler to pay off, and gain from sharing generated code.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
+        "spark.sql.artifact.isolation.enabled": "false",
+        "spark.default.parallelism": "2",
         "spark.ui.showConsoleProgress": "false",
     }
     session = build_session("tests", "local[*]", settings)

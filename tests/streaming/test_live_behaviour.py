@@ -16,14 +16,15 @@ from millrace.plans.fares.tips import tips_with_late_output, top_tips_per_window
 from millrace.plans.messages.words import control_word_filter, window_word_count
 from millrace.plans.rides.activity import taxi_turnarounds
 from millrace.plans.rides.alerts import long_ride_alerts
+from millrace.plans.rides.cleansing import dedup_first
 from millrace.plans.sensors.alarms import count_on_inactivity, overheat_timers
-from millrace.plans.trips.matching import ride_fare_pairing, unmatched_ride_timeouts
+from millrace.plans.trips.matching import ride_fare_pairing, trip_table_merge, unmatched_ride_timeouts
 from millrace.streaming.job import Run
 from millrace.streaming.tables import AppendTable
 from tests.support.awkward_tables import SECOND, arrow_schema
 from tests.support.deliveries import FEEDS, deliver
 from tests.support.events import in_seconds
-from tests.support.results import assert_rows
+from tests.support.results import assert_rows, tuples
 
 
 class Feeds:
@@ -182,6 +183,16 @@ def test_a_delay_limit_bounds_the_state_of_a_stream_join(feeds):
     assert feeds.state_rows(joinSide="left") <= 2
 
 
+@pytest.mark.parametrize("job", [dedup_first, trip_table_merge])
+def test_input_that_is_delivered_twice_changes_nothing(feeds, job):
+    results = []
+    for _ in range(2):
+        feeds.send("taxi_rides", "seq ride_id is_start event_time", (2, 1, True, 5), (1, 1, True, 9), (3, 1, False, 30))
+        feeds.send("taxi_fares", "seq ride_id tip", (4, 1, 1.0), (5, 1, 2.0))
+        results.append(tuples(feeds.run(job)))
+    assert results[0] == results[1] != []
+
+
 def test_files_that_come_out_of_arrival_order_stop_an_order_dependent_job(feeds):
     feeds.send("card_transactions", "seq account_id amount", (10, 1, 600.0))
     feeds.run(fraud_alerts)
@@ -190,6 +201,13 @@ def test_files_that_come_out_of_arrival_order_stop_an_order_dependent_job(feeds)
         feeds.run(fraud_alerts)
 
 
+def test_tables_that_belong_to_another_checkpoint_are_refused(spark, feeds, tmp_path):
+    feeds.send("taxi_fares", "driver_id start_time tip", (1, 10, 2.0))
+    feeds.run(top_tips_per_window, keep_open=False)
+    with pytest.raises(ValueError, match="another checkpoint"):
+        top_tips_per_window(spark, str(feeds.landing), Run(str(feeds.output), checkpoint=str(tmp_path / "new")))
+
+
 def test_a_running_job_picks_up_new_files_and_rules_and_resumes_after_being_cancelled(spark, feeds):
     def revise(revision_id, valid_from, min_amount):
         columns = "revision_id rule_id valid_from min_amount is_enabled"
