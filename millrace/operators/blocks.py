@@ -1,15 +1,17 @@
 """Ordered work on keys that are too large for one task.
 
 ``Window.partitionBy(key).orderBy(...)`` gives all rows of a key to a single task, and without a key the whole table.
-Here the rows are lined up by key hash and order, and the line is cut at sampled rows into blocks of about equal size.
-Nearly every key lies within one block; a hot key spans many. Work is done per key and block, and a key that was cut
-hands one summary row from each block to the next.
+Here a sample of the rows, lined up by key hash and order, shows which keys are hot and where to cut them into blocks of
+about equal size. Work is done per key and block, and a key that was cut hands one summary row from each block to the
+next. All other keys are a single block and pay nothing extra.
 
 The cuts are literals in the plan, so a retried task puts every row in the same block again. They only balance the
 work: any cuts give the same result.
 """
 
 import json
+import math
+from collections import Counter
 from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import Self
@@ -45,6 +47,7 @@ class Blocks:
     keys: Sequence[str]
     order: Sequence[str]
     cuts: Sequence[dict] = ()
+    tasks: int = 1
 
     @classmethod
     def sample(cls, df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Self:
@@ -59,7 +62,11 @@ class Blocks:
         places = df.sample(share, seed=0).select(_place(df, keys, order).alias(_PLACE))
         in_order = json.loads(places.agg(F.to_json(F.sort_array(F.collect_list(_PLACE)))).first()[0])
         ranks = {len(in_order) * number // block_count for number in range(1, block_count)}
-        return cls(keys, order, [place for rank, place in enumerate(in_order) if rank in ranks])
+        candidates = [place for rank, place in enumerate(in_order) if rank in ranks]
+        # Some key must straddle each candidate. Only one that covers a whole block is worth cutting.
+        hits = Counter(place["key_hash"] for place in candidates)
+        cuts = [place for place in candidates if hits[place["key_hash"]] > 1]
+        return cls(keys, order, cuts, tasks=math.ceil(block_count / _BLOCKS_PER_TASK))
 
     @property
     def group(self) -> list[str]:
@@ -68,7 +75,7 @@ class Blocks:
 
     @property
     def is_split(self) -> Column:
-        """True for the rows of keys that may lie in more than one block. There is at most one such key per cut."""
+        """True for the rows of the keys that are cut."""
         hashes = ", ".join({str(cut["key_hash"]) for cut in self.cuts})
         return F.expr(f"{_key_hash(self.keys)} IN ({hashes})") if self.cuts else F.lit(False)
 
@@ -89,9 +96,8 @@ class Blocks:
 
     def distribute(self, assigned: DataFrame) -> DataFrame:
         """Shuffle rows by key and block. A key's blocks are dealt to the tasks in turn, where hashing would clump."""
-        tasks = min(shuffle_partitions(assigned.sparkSession), len(self.cuts) // _BLOCKS_PER_TASK + 1)
-        task = F.expr(f"int(pmod(pmod({_key_hash(self.keys)}, {tasks}) + {BLOCK}, {tasks}))")
-        return assigned.withColumn(TASK, task).repartitionById(tasks, TASK)
+        task = F.expr(f"int((pmod({_key_hash(self.keys)}, {self.tasks}) + {BLOCK}) % {self.tasks})")
+        return assigned.withColumn(TASK, task).repartitionById(self.tasks, TASK)
 
     def running(
         self, df: DataFrame, *scans: Measures, start: DataFrame | None = None, exclusive: bool = False
@@ -130,7 +136,7 @@ class Blocks:
         return rows
 
     def _earlier_blocks(self, contributing: DataFrame, measures: Measures) -> DataFrame:
-        """For each block of a split key, the measures over its earlier blocks: at most two rows per cut in all."""
+        """For each block of a split key, the measures over its earlier blocks: fewer than two rows per cut in all."""
         summaries = merge_partials(contributing, [*self.keys, BLOCK], measures)
         earlier = Window.partitionBy(*self.keys).orderBy(BLOCK).rowsBetween(Window.unboundedPreceding, -1)
         return summaries.withColumns(_merged_over(earlier, measures))

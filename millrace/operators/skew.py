@@ -36,7 +36,8 @@ def tiled_join(left: DataFrame, right: DataFrame, on: Sequence[str], tile_rows:
 
     Adaptive execution judges skew by input size, and so misses a group of modest size that has very many matches.
     Here each side of a crowded group is dealt into stripes of about ``tile_rows`` rows, and each crossing of two
-    stripes is joined apart from the others. Streams can't be measured beforehand and are joined as they are.
+    stripes is joined apart from the others. Streams can't be measured beforehand; there, a hot key is divided only by
+    the window or time slot that is part of ``on``.
     """
     on = list(on)
     if left.isStreaming or right.isStreaming:

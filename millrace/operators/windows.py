@@ -125,7 +125,8 @@ def process_windows(
     """Apply logic that needs all rows of a window and may return any number of rows for it.
 
     ``logic(rows, group)`` gets every row with its key and window bounds, and the names of those columns. It is
-    written with DataFrame operations over ``group``, so that a window is never gathered in one place.
+    written with DataFrame operations over ``group``, so that a window is never gathered in one place. Logic that
+    has to be plain Python can hand both on to ``scan_groups``.
     """
     return logic(assign_windows(df, windows), [*keys, *BOUNDS])
 

@@ -25,7 +25,7 @@ def join_latest_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 def enrich_transaction_stream(spark: SparkSession, data_dir: str, run: Run = ONCE) -> DataFrame:
     """Keep a table of streamed charges with their customer's name and tier, correcting it when a profile comes late."""
     job = StreamJob(spark, "enrich_transaction_stream", run)
-    enriched = job.upsert_table("transactions", [*ACCOUNT, "seq"])
+    enriched = job.upsert_table("transactions", [*ACCOUNT, "event_time", "seq"])
 
     def step(batch: MicroBatch) -> None:
         charges, profiles = rows_of(batch.rows, "charge"), rows_of(batch.rows, "profile")

@@ -5,6 +5,7 @@ import uuid
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -50,6 +51,11 @@ def output_folder(spark: SparkSession, job_name: str, chosen: str | None) -> str
     return chosen or f"{shared_folder(spark)}/{job_name}-{uuid.uuid4().hex}"
 
 
+def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
+    """An empty DataFrame. The filter tells Catalyst that it is empty, so that work on it is optimised away."""
+    return spark.createDataFrame([], schema).where("false")
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` once into the shared folder, so that it can be read often and outlives any executor."""
     context = df.sparkSession.sparkContext

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from millrace.session import no_rows
 from millrace.sources import folders
 
 LINE = "line"
@@ -10,7 +11,7 @@ LINE = "line"
 def read_lines(spark: SparkSession, folder: str, pattern: str = "*") -> DataFrame:
     """The lines of the entries of ``folder`` that match a glob pattern. An entry is a file or a folder of parts."""
     if not folders.find(spark, f"{folder}/{pattern}"):
-        return spark.createDataFrame([], f"{LINE} STRING").limit(0)
+        return no_rows(spark, f"{LINE} STRING")
     return spark.read.text(f"{folder}/{pattern}", recursiveFileLookup=True).toDF(LINE)
 
 

@@ -8,7 +8,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
-from millrace.session import output_folder
+from millrace.session import no_rows, output_folder
 from millrace.sources.tables import read_stream
 from millrace.streaming.micro_batch import JobState, MicroBatch, Step
 from millrace.streaming.tables import AppendTable, UpsertTable
@@ -123,7 +123,7 @@ class StreamJob:
         next_id = state.next_batch_id()
         has_no_tables_yet = next_id == 0
         if has_no_tables_yet or (closes and self._run.ends_input):
-            state.run_step(step, self._spark.createDataFrame([], stream.schema).limit(0), next_id, is_last=True)
+            state.run_step(step, no_rows(self._spark, stream.schema), next_id, is_last=True)
 
     def _refuse_tables_ahead_of(self, next_id: int) -> None:
         """Batches that this checkpoint knows nothing of would stay in a table and be counted twice."""

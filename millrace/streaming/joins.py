@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from millrace.functions.times import instant
 from millrace.operators.joins import as_of_join, drop_blocked, pair_off
 from millrace.operators.ranking import top_k
 from millrace.operators.unions import INPUT, union_all
@@ -42,7 +43,7 @@ def continue_as_of_join(
     time: str,
     order: str,
 ) -> None:
-    """Keep ``enriched``, keyed by ``keys`` and ``order``, equal to the ``as_of_join`` of both feeds so far.
+    """Keep ``enriched``, keyed by ``keys``, ``time`` and ``order``, equal to the ``as_of_join`` of both feeds so far.
 
     An event is written at once with the best version known. A version that arrives after events it applies to
     corrects them, so no event has to wait and none is ever too late.
@@ -53,8 +54,10 @@ def continue_as_of_join(
 
     stored = enriched.read(before=batch.id, matching=versions.select(*keys))
     if stored is not None:
-        changes = versions.groupBy(*keys).agg(F.min(time).alias("_changed_from"))
-        outdated = stored.join(changes, list(keys)).where(F.col(time) >= F.col("_changed_from"))
+        changes = batch.cache(versions.groupBy(*keys).agg(F.min(time).alias("_changed_from")))
+        earliest_change = changes.agg(F.min(F.unix_micros("_changed_from"))).first()[0]
+        recent = stored.where(F.col(time) >= instant(earliest_change))
+        outdated = recent.join(changes, list(keys)).where(F.col(time) >= F.col("_changed_from"))
         events = batch.cache(union_all(events, outdated.select(*events.columns)))
         known = batch.recall("versions", version_keys, matching=events.select(*keys))
         versions = batch.cache(union_all(versions, known))

@@ -13,6 +13,7 @@ from pyspark.sql.types import StructType
 
 from millrace.functions.times import instant
 from millrace.operators.measures import Measures, merge_partials
+from millrace.operators.rolling import first_per_key
 from millrace.operators.skew import join_on_group
 from millrace.operators.unions import union_all
 from millrace.sources import folders
@@ -90,8 +91,8 @@ class UpsertTable:
             in_range = versions.where(_within_range_of(matching))
             versions = join_on_group(in_range, matching.distinct(), matching.columns, "left_semi")
         if len(snapshot_ids) + len(change_ids) > 1:
-            newest = versions.groupBy(*self.keys).agg(F.max_by(F.struct(*versions.columns), _BATCH).alias("_row"))
-            versions = newest.select("_row.*")
+            newest = first_per_key(versions.withColumn("_age", -F.col(_BATCH)), self.keys, "_age")
+            versions = newest.select(*versions.columns)
         return versions.where(~F.col(_IS_DELETED)).drop(_BATCH, _IS_DELETED)
 
     def batch_ids(self) -> list[int]:

@@ -60,6 +60,11 @@ def test_a_key_with_most_of_the_rows_is_spread_evenly(spark, keys, order):
     assert len(loads) == 16 and max(loads) < 1.5 * 200_000 / 16
 
 
+def test_without_a_hot_key_a_scan_is_one_shuffle(spark):
+    rows = spark.range(10_000).selectExpr("id", "id DIV 10 AS key")
+    assert plan_of(running(rows, ["key"], ["id"], {"n": row_count()})).count("Exchange") == 1
+
+
 def test_a_scan_joins_nothing_and_stays_in_the_jvm(spark):
     plan = plan_of(running(events(spark, range(50)), ["key"], ["seq"], {"n": row_count()}))
     assert "Join" not in plan and "Python" not in plan and "Arrow" not in plan

@@ -1,10 +1,13 @@
 import string
+from itertools import pairwise
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from millrace.functions.times import instant, iso_text
 from millrace.operators.measures import Accumulator, Measure, highest, lowest, row_count, total
+from millrace.operators.sorted_groups import scan_groups
 from millrace.operators.windows import (
     BOUNDS,
     accumulate_windows,
@@ -13,6 +16,7 @@ from millrace.operators.windows import (
     assign_windows,
     between,
     calendar_months,
+    process_windows,
     reduce_windows,
     result_time,
     sliding,
@@ -89,6 +93,21 @@ def test_an_accumulator_of_the_callers_own(spark):
     assert_rows(result.select("range", "flags"), [(8, 2)])
 
 
+def test_python_logic_sees_the_key_the_bounds_and_all_rows_of_a_window(spark):
+    def rises(window, rows):
+        key, start, end = window
+        for earlier, later in pairwise(row.value for row in rows):
+            if later > earlier:
+                yield key, int(start.timestamp()), int(end.timestamp()), later
+
+    def logic(rows, group):
+        return scan_groups(rows, group, ["seq"], rises, StructType.fromDDL("key STRING, a INT, z INT, value INT"))
+
+    rows = events(spark, [1, 2, 3, 4, 11, 12], values=[1, 5, 2, 3, 9, 8])
+    result = process_windows(rows, ["key"], tumbling("time", "10 seconds"), logic)
+    assert_rows(result, [("k", 0, 10, 5), ("k", 0, 10, 3)])
+
+
 def test_a_reduction_keeps_the_order_across_chunks_and_blocks(spark):
     rows = events(spark, range(52), [ord(letter) for letter in string.ascii_letters]).repartition(3)
     result = reduce_windows(rows, ["key"], tumbling("time", "1 minute"), "seq", F.char("value"), _concat, chunk_rows=3)

@@ -1,5 +1,6 @@
 """Slow, obvious, row-by-row versions of operators whose real form is anything but."""
 
+from collections import defaultdict
 from collections.abc import Iterable
 from typing import NamedTuple
 
@@ -17,19 +18,19 @@ class Session(NamedTuple):
 
 def replay_late_sessions(rows: Iterable[tuple], gap: int, delay: int, lateness: int) -> list[Session]:
     """The sessions of ``(seq, key, time)`` rows, built one arrival at a time."""
-    sessions, clock = [], float("-inf")
+    by_key, clock = defaultdict(list), float("-inf")
     for seq, key, time in sorted(rows):
         if time is None:
             continue
         expired_through = clock - delay - lateness
         clock = max(clock, time)
-        touched = [s for s in sessions if s.key == key and s.end > expired_through and s.start - gap <= time <= s.end]
+        touched = [s for s in by_key[key] if s.end > expired_through and s.start - gap <= time <= s.end]
         parts = [*touched, Session(seq, key, time, time + gap, 1, int(len(touched) > 1))]
         first_seqs, _, starts, ends, counts, bridges = zip(*parts, strict=True)
         if max(ends) > expired_through:
             merged = Session(min(first_seqs), key, min(starts), max(ends), sum(counts), sum(bridges))
-            sessions = [*(s for s in sessions if s not in touched), merged]
-    return sessions
+            by_key[key] = [*(s for s in by_key[key] if s not in touched), merged]
+    return [session for sessions in by_key.values() for session in sessions]
 
 
 def shortest_float_text(value: float) -> str:

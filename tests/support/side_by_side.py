@@ -11,7 +11,7 @@ import pytest
 def side_by_side(request: pytest.FixtureRequest, work: Callable[[str], object]) -> Iterator[dict[str, Future]]:
     """Start ``work(name)`` for each selected test that uses the requesting fixture and is parametrized by ``name``."""
     users = [item for item in request.session.items if request.fixturename in item.fixturenames]
-    pool = ThreadPoolExecutor(max_workers=4)
+    pool = ThreadPoolExecutor(max_workers=6)
     try:
         yield {name: pool.submit(work, name) for name in dict.fromkeys(item.callspec.params["name"] for item in users)}
     finally:
