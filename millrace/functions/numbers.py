@@ -18,8 +18,8 @@ def nan_as_null(value: Column | str) -> Column:
 
 
 def cents_or_null(money: str) -> Column:
-    """Whole cents, rounded half away from zero; null if the amount is null or not finite."""
-    return F.when(is_finite(money), F.round(F.col(money).cast("double") * 100).cast("long"))
+    """Whole cents, rounded half away from zero; null if the amount is null, not finite or beyond 64 bits."""
+    return F.round(F.col(money).cast("double") * 100).try_cast("long")
 
 
 def cents(money: str) -> Column:

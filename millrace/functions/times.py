@@ -60,5 +60,6 @@ def iso_text(time: Column | str) -> Column:
     """An instant like ``2024-02-28T07:05:00Z``, with three or six fractional digits only where it needs them."""
     epoch = F.lit("1970-01-01").cast("timestamp_ntz")
     utc_clock = epoch + F.expr("INTERVAL 1 MICROSECOND") * F.unix_micros(time)
-    text = F.date_format(utc_clock, "yyyy-MM-dd'T'HH:mm:ss.SSSSSS'Z'")
-    return F.regexp_replace(text, r"(\.000)?000Z", "Z")
+    fraction = F.pmod(F.unix_micros(time), F.lit(1_000_000))
+    width = F.when(fraction == 0, 19).when(fraction % 1000 == 0, 23).otherwise(26)
+    return F.concat(F.rpad(F.replace(utc_clock.cast("string"), F.lit(" "), F.lit("T")), width, "0"), F.lit("Z"))

@@ -6,9 +6,9 @@ from tests.support.events import table
 
 
 def test_cents_round_half_away_from_zero_and_skip_unusable_amounts(spark):
-    amounts = table(spark, "amount DOUBLE", [(0.125,), (-0.125,), (1.005,), (None,), (NAN,), (-INF,)])
+    amounts = table(spark, "amount DOUBLE", [(0.125,), (-0.125,), (1.005,), (None,), (NAN,), (-INF,), (1e300,)])
     converted = amounts.select(cents("amount"), cents_or_null("amount")).collect()
-    assert converted == [(13, 13), (-13, -13), (100, 100), (0, None), (0, None), (0, None)]
+    assert converted == [(13, 13), (-13, -13), (100, 100), *[(0, None)] * 4]
 
 
 def test_nan_is_not_above_a_limit_but_infinity_is(spark):

@@ -23,6 +23,11 @@ def test_a_day_is_24_hours_even_when_the_session_zone_changes_its_clocks(spark):
     assert spark.range(1).select(iso_text(plus(before_the_change, "1 day"))).first()[0] == "2024-03-10T12:00:00Z"
 
 
+def test_an_instant_prints_in_utc_even_if_the_session_zone_skips_that_hour(spark):
+    text = "2024-03-10T02:30:00Z"
+    assert spark.range(1).select(iso_text(F.lit(text).cast("timestamp"))).first()[0] == text
+
+
 def test_instants_print_only_the_fraction_that_they_need(spark):
     printed = events(spark, [0, 0.25, 0.00025, -0.000001, None]).select(iso_text("time"))
     assert [row[0] for row in printed.collect()] == [
