@@ -46,7 +46,7 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="millrace", description="Event-time analytics jobs on Apache Spark.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
     for name, job in sorted(jobs().items()):
-        description = inspect.getdoc(job).replace("``", "")
+        description = _description(job)
         summary = description.splitlines()[0].replace("%", "%%")
         command = commands.add_parser(name, help=summary, description=description)
         command.add_argument("--data", required=True, help="the folder that holds the input")
@@ -61,6 +61,14 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
+def _description(job: Job) -> str:
+    """A job's docstring, with its parameters spelled as in the usage line."""
+    text = inspect.getdoc(job)
+    for parameter in _parameters(job):
+        text = text.replace(f"``{parameter.name}``", parameter.name.upper())
+    return text.replace("``data_dir``", "DATA").replace("``", "")
+
+
 def _add_run_flags(command: argparse.ArgumentParser) -> None:
     flags = command.add_argument_group("streaming")
     flags.add_argument("--checkpoint", help="the folder for progress and state; default: OUTPUT/checkpoint")

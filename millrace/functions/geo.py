@@ -83,7 +83,7 @@ def is_on_earth(at: Point) -> Column:
 def distance_km(at: Point, place: Point, *, corrected: bool = False) -> Column:
     """The straight-line distance between two nearby points.
 
-    Fleet reports have always scaled longitude by the cosine of the latitude's number of degrees read as radians,
+    The customary formula for these feeds scales longitude by the cosine of the latitude read as radians, unconverted,
     which overstates east-west distances in the city by about 30%. ``corrected`` converts the latitude first.
     """
     northward = at.lat - place.lat

@@ -42,7 +42,12 @@ _GROUP_HASH = "_group_hash"
 
 @dataclass(frozen=True)
 class Blocks:
-    """How the rows of a DataFrame, or of one derived from it, are cut into blocks."""
+    """How the rows of a DataFrame, or of one derived from it, are cut into blocks.
+
+    Attributes:
+        cuts: In ascending order, the key hash and ``order`` values at which a new block begins.
+        tasks: How many tasks the blocks are dealt to.
+    """
 
     keys: Sequence[str]
     order: Sequence[str]
@@ -108,19 +113,20 @@ class Blocks:
         block enters it as an extra row that sorts first, so the rows are shuffled only once and nothing is joined.
         """
         rows = union_all(df.withColumns({**contributions(scans[0]), _IS_INPUT: F.lit(True)}), start)
-        brought_forward = []
-        if self.cuts:
-            split_rows = self.assign(rows.where(self.is_split))
-            for number, measures in enumerate(scans):
-                contributing = self._scan(union_all(split_rows, *brought_forward), scans, number, exclusive)
-                brought_forward.append(self._earlier_blocks(contributing, measures))
-        scanned = self._scan(union_all(self.assign(rows), *brought_forward), scans, len(scans), exclusive)
+        brought_forward = self._brought_forward(rows.where(self.is_split), scans, exclusive) if self.cuts else []
+        scanned = self._scan_each_block(union_all(self.assign(rows), *brought_forward), scans, exclusive)
         return scanned.where(_IS_INPUT).drop(BLOCK, TASK, _IS_INPUT, _GROUP_HASH)
 
-    def _scan(self, rows: DataFrame, scans: Sequence[Measures], count: int, exclusive: bool) -> DataFrame:
-        """Run the first ``count`` scans within each block, and work out what the rows contribute to the next."""
-        if count == 0:
-            return rows
+    def _brought_forward(self, split_rows: DataFrame, scans: Sequence[Measures], exclusive: bool) -> list[DataFrame]:
+        """The extra rows for each scan. Those of a later scan need the earlier scans run over the split keys."""
+        split_rows = self.assign(split_rows)
+        extra_rows = [self._earlier_blocks(split_rows, scans[0])]
+        for number, measures in enumerate(scans[1:], start=1):
+            scanned = self._scan_each_block(union_all(split_rows, *extra_rows), scans[:number], exclusive)
+            extra_rows.append(self._earlier_blocks(_contribute(scanned, measures), measures))
+        return extra_rows
+
+    def _scan_each_block(self, rows: DataFrame, scans: Sequence[Measures], exclusive: bool) -> DataFrame:
         # Spark sorts fastest on a leading 64-bit value, whatever the types of the keys.
         rows = self.distribute(rows).withColumn(_GROUP_HASH, F.xxhash64(*self.group))
         so_far = (
@@ -128,17 +134,17 @@ class Blocks:
             .orderBy(F.asc_nulls_first(_IS_INPUT), *self.order)
             .rowsBetween(Window.unboundedPreceding, -1 if exclusive else Window.currentRow)
         )
-        for measures, following in zip(scans[:count], [*scans[1:], {}], strict=False):
-            rows = rows.withColumns(_merged_over(so_far, measures))
-            for name, value in contributions(following).items():
-                summary = F.col(name) if name in rows.columns else None
-                rows = rows.withColumn(name, F.when(F.col(_IS_INPUT), value).otherwise(summary))
+        rows = rows.withColumns(_merged_over(so_far, scans[0]))
+        for measures in scans[1:]:
+            rows = _contribute(rows, measures).withColumns(_merged_over(so_far, measures))
         return rows
 
     def _earlier_blocks(self, contributing: DataFrame, measures: Measures) -> DataFrame:
         """For each block of a split key, the measures over its earlier blocks: fewer than two rows per cut in all."""
         summaries = merge_partials(contributing, [*self.keys, BLOCK], measures)
-        earlier = Window.partitionBy(*self.keys).orderBy(BLOCK).rowsBetween(Window.unboundedPreceding, -1)
+        # Without keys, the always-true condition spares every run Spark's warning about moving all data to one task.
+        same_key = self.keys or [F.col(BLOCK) >= 0]
+        earlier = Window.partitionBy(*same_key).orderBy(BLOCK).rowsBetween(Window.unboundedPreceding, -1)
         return summaries.withColumns(_merged_over(earlier, measures))
 
 
@@ -153,5 +159,15 @@ def _place(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Column:
     return F.struct(F.expr(_key_hash(keys)).alias("key_hash"), *ranks)
 
 
+def _contribute(rows: DataFrame, measures: Measures) -> DataFrame:
+    """Give the input rows their contributions, and leave the extra rows what they bring forward."""
+    return rows.withColumns(
+        {
+            name: F.when(F.col(_IS_INPUT), value).otherwise(F.col(name) if name in rows.columns else None)
+            for name, value in contributions(measures).items()
+        }
+    )
+
+
 def _merged_over(frame: WindowSpec, measures: Measures) -> dict[str, Column]:
     return {name: measure.merge(F.col(name)).over(frame) for name, measure in measures.items()}

@@ -21,6 +21,7 @@ from millrace.operators.measures import (
     row_count,
 )
 from millrace.operators.rolling import running
+from millrace.operators.skew import broadcast_if_small
 from millrace.operators.unions import union_all
 from millrace.operators.watermarks import missed_window
 from millrace.operators.windows import BOUNDS, END, assign_windows, tumbling
@@ -91,8 +92,8 @@ def fire_at_close(
     # A row that closes a window closes all earlier ones too, so the minimum runs from the future to the past.
     backwards = materialize(first_closers.withColumn("_age", -F.col("_end_no")))
     closings = running(backwards, [], ["_age"], {"fired_seq": lowest(order)}).select("_end_no", "fired_seq")
-    in_time = rows.join(closings, "_end_no").where(F.col(order) < F.col("fired_seq"))
-    return aggregate(in_time, [*keys, *BOUNDS, "fired_seq"], measures)
+    judged = rows.join(broadcast_if_small(materialize(closings)), "_end_no")
+    return aggregate(judged.where(F.col(order) < F.col("fired_seq")), [*keys, *BOUNDS, "fired_seq"], measures)
 
 
 def fire_with_lateness(

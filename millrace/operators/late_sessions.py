@@ -12,21 +12,29 @@ if the outcome has expired. Replaying it would give a busy key to one task, so t
 
 from collections.abc import Iterator, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from millrace.functions.times import micros, minus, period_number, plus
 from millrace.operators.joins import as_of_join
 from millrace.operators.measures import Measures, contributions, highest, lowest, merge_partials, total
 from millrace.operators.rolling import running
-from millrace.operators.sessions import SESSION_BOUNDS, SESSION_END, SESSION_START, merge_sessions, open_spans
+from millrace.operators.sessions import (
+    SESSION_BOUNDS,
+    SESSION_END,
+    SESSION_START,
+    label_sessions,
+    merge_sessions,
+    open_spans,
+)
 from millrace.operators.sorted_groups import scan_groups
 from millrace.operators.unions import union_all
 from millrace.operators.watermarks import WATERMARK
 from millrace.session import materialize
 
 _KEY = "session_key"
-_SESSION = (_KEY, SESSION_END)
+_SESSION = "session_id"
+_IS_FRESH = "_is_fresh"
 
 
 def sessions_with_lateness(
@@ -41,15 +49,16 @@ def sessions_with_lateness(
     clipped = open_spans(stamped, time, gap).withColumns(
         {SESSION_START: F.greatest(time, first_unexpired), _KEY: F.struct(*keys), **contributions(measures)}
     )
-    spans = materialize(clipped.select(_KEY, time, order, *SESSION_BOUNDS, *measures))
+    is_fresh = (F.col(SESSION_START) <= F.col(SESSION_END)).alias(_IS_FRESH)
+    spans = materialize(clipped.select(_KEY, time, order, *SESSION_BOUNDS, is_fresh, *measures))
+    spans = spans.withColumn("_earliest", F.struct(time, order))
 
-    tracked = {**measures, "_earliest": lowest(F.struct(time, order)), "_opener_cnt": total("_opener_cnt")}
-    spans = spans.withColumn("_earliest", tracked["_earliest"].value)
-    fresh = _count_openers(spans.where(_is_fresh()), time, order, gap)
+    tracked = {**measures, "_earliest": lowest("_earliest"), "_opener_cnt": total("_opener_cnt")}
+    fresh = _count_openers(spans.where(_IS_FRESH), time, order, gap)
     fresh_sessions = materialize(merge_sessions(fresh, [_KEY], tracked))
     stale = _accepted_stale_rows(spans, fresh_sessions, time, order, gap)
 
-    return merge_partials(union_all(fresh_sessions, stale), _SESSION, tracked).select(
+    return merge_partials(union_all(fresh_sessions, stale), [_KEY, SESSION_END], tracked).select(
         f"{_KEY}.*",
         F.col("_earliest")[time].alias(SESSION_START),
         SESSION_END,
@@ -58,10 +67,6 @@ def sessions_with_lateness(
     )
 
 
-def _is_fresh() -> Column:
-    return F.col(SESSION_START) <= F.col(SESSION_END)
-
-
 def _count_openers(fresh: DataFrame, time: str, order: str, gap: str) -> DataFrame:
     """Add ``_opener_cnt``: 1 for a row that touched no unexpired session when it arrived, else 0.
 
@@ -82,34 +87,45 @@ def _count_openers(fresh: DataFrame, time: str, order: str, gap: str) -> DataFra
 
 def _accepted_stale_rows(spans: DataFrame, fresh_sessions: DataFrame, time: str, order: str, gap: str) -> DataFrame:
     """The stale rows that reached a live session, each with that session's end."""
-    sessions = fresh_sessions.select(_KEY, *SESSION_BOUNDS, F.col("_earliest")[order].alias(order))
-    located = as_of_join(spans.withColumn("_is_fresh", _is_fresh()), sessions, [_KEY], SESSION_START, order)
-    inside = located.withColumn(SESSION_END, F.col("version")[SESSION_END]).where(_is_fresh())
+    located = _in_sessions(spans, fresh_sessions, order)
     # Once a session's earliest fresh row has arrived, no other fresh row can move its start.
-    relevant = inside.where(~F.col("_is_fresh") | (F.col(order) <= F.col("version")[order])).drop("version")
+    relevant = materialize(located.where(~F.col(_IS_FRESH) | (F.col(order) <= F.col("_earliest_fresh")[order])))
+    start_so_far = {"fresh_start": lowest(F.when(F.col(_IS_FRESH), F.col(time)))}
+    stale = materialize(running(relevant, [_SESSION], [order], start_so_far).where(~F.col(_IS_FRESH)))
 
-    fresh_start = {"fresh_start": lowest(F.when(F.col("_is_fresh"), F.col("row_time")))}
-    timed = materialize(relevant.withColumn("row_time", F.unix_micros(time)))
-    stale = running(timed, _SESSION, [order], fresh_start).where(~F.col("_is_fresh"))
+    is_inside = F.col(time) >= F.col("fresh_start")
+    extending = _chain_back(stale.where(~is_inside), time, order, gap)
+    return union_all(stale.where(is_inside), stale.join(extending, order, "left_semi"))
 
-    ahead_of_start = F.col("row_time") < F.col("fresh_start")
-    extending = _chain_back(stale.where(ahead_of_start), order, micros(gap))
-    return union_all(stale.where(~ahead_of_start), timed.join(extending, order, "left_semi"))
 
+def _in_sessions(spans: DataFrame, fresh_sessions: DataFrame, order: str) -> DataFrame:
+    """The rows whose clipped start lies in a session, with that session's id, end and earliest fresh row."""
+    sessions = fresh_sessions.select(_KEY, *SESSION_BOUNDS, "_earliest", F.col("_earliest")[order].alias(order))
+    session = F.col("version")
+    located = as_of_join(spans, sessions, [_KEY], SESSION_START, order).withColumns(
+        {_SESSION: session[order], SESSION_END: session[SESSION_END], "_earliest_fresh": session["_earliest"]}
+    )
+    return located.where(F.col(SESSION_START) <= F.col(SESSION_END)).drop("version")
 
-def _chain_back(rows: DataFrame, order: str, gap: int) -> DataFrame:
-    """The ``order`` of the accepted ones among stale rows dated before their session's start.
 
-    Each of these few rows can bring the next within reach, so they alone are taken one after another.
+def _chain_back(rows: DataFrame, time: str, order: str, gap: str) -> DataFrame:
+    """The ``order`` of the accepted ones among stale rows that are dated before their session's start.
+
+    Each accepted row can bring another within reach, so these have to be taken one after another. Only those take
+    part that would reach the session if they had arrived in the most favourable order.
     """
+    reach = micros(gap)
 
     def accepted(_: tuple, candidates: Iterator[tuple]) -> Iterator[tuple]:
         start = float("inf")
         for row in candidates:
             start = min(start, row.fresh_start)
-            if row.row_time + gap >= start:
+            if row.row_time + reach >= start:
                 start = min(start, row.row_time)
                 yield (getattr(row, order),)
 
-    candidates = rows.select(*_SESSION, order, "row_time", "fresh_start")
-    return scan_groups(candidates, _SESSION, [order], accepted, rows.select(order).schema)
+    chains = label_sessions(open_spans(rows, time, gap), [_SESSION])
+    candidates = chains.where(F.col(SESSION_END) >= F.col("_earliest_fresh")[time]).select(
+        _SESSION, order, F.unix_micros(time).alias("row_time"), F.unix_micros("fresh_start").alias("fresh_start")
+    )
+    return scan_groups(candidates, [_SESSION], [order], accepted, rows.select(order).schema)

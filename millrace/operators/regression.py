@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from millrace.operators.blocks import Blocks
 from millrace.operators.measures import highest, last_row, lowest, total
+from millrace.operators.skew import broadcast_if_small
 
 
 def period_moments(samples: DataFrame, period: str) -> DataFrame:
@@ -58,5 +59,5 @@ def cumulative_fits(moments: DataFrame, period: str) -> DataFrame:
 def prior_errors(samples: DataFrame, fits: DataFrame, period: str) -> DataFrame:
     """Per period, the ``prior_error``: the mean absolute error of the line that was fitted before it began."""
     predicted = F.col("prior.intercept") + F.col("prior.slope") * F.col("x")
-    scored = samples.join(fits.select(period, "prior"), period)
+    scored = samples.join(broadcast_if_small(fits.select(period, "prior")), period)
     return scored.groupBy(period).agg(F.avg(F.abs(F.col("y") - predicted)).alias("prior_error"))

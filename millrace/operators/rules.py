@@ -9,8 +9,6 @@ from millrace.operators.skew import broadcast_if_small
 VALID_FROM = "valid_from"
 VALID_UNTIL = "valid_until"
 
-_ERAS = 256
-
 
 def validity_periods(revisions: DataFrame, rule_id: str, revision_id: str) -> DataFrame:
     """Add ``valid_until``, when the rule's next revision takes effect; null for its last.
@@ -24,14 +22,19 @@ def validity_periods(revisions: DataFrame, rule_id: str, revision_id: str) -> Da
 def join_in_force(events: DataFrame, periods: DataFrame, time: str, condition: Column) -> DataFrame:
     """One row per event and period that covers the event's time and meets ``condition``.
 
-    The rule set's history is cut into a fixed number of eras. That makes this a hash join, in which an event meets
-    only the revisions of its era however long the history grows.
+    The rule set's history is cut into eras as long as the average period, and each period is listed under the eras
+    that it touches, which at most triples the table. That makes this a hash join, in which an event meets only the
+    revisions of its era however long the history grows.
     """
-    takes_effect = F.unix_micros(VALID_FROM)
-    first, last = (bound or 0 for bound in periods.agg(F.min(takes_effect), F.max(takes_effect)).first())
+    last_change = F.lit(periods.agg(F.max(F.unix_micros(VALID_FROM))).first()[0] or 0)
+
+    def in_history(column: str) -> Column:
+        return F.least(F.unix_micros(column), last_change)
+
+    mean_length = periods.agg(F.avg(in_history(VALID_UNTIL) - in_history(VALID_FROM))).first()[0] or 0
 
-    def era(of: str) -> Column:
-        return floor_div(F.least(F.unix_micros(of), F.lit(last)), (last - first) // _ERAS + 1)
+    def era(column: str) -> Column:
+        return floor_div(in_history(column), int(mean_length) + 1)
 
     by_era = periods.withColumn("_era", F.explode(F.sequence(era(VALID_FROM), era(VALID_UNTIL))))
     covers = (F.col(VALID_FROM) <= F.col(time)) & (F.col(VALID_UNTIL).isNull() | (F.col(time) < F.col(VALID_UNTIL)))

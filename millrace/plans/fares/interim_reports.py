@@ -40,7 +40,7 @@ def window_global_count(spark: SparkSession, data_dir: str, run: Run = ONCE, *,
 
 
 def fire_on_count(spark: SparkSession, data_dir: str, *, size: str = "1 day", every: int = 3) -> DataFrame:
-    """Report a driver's tips in a window so far after each ``every`` fares, and never for the remainder."""
+    """Report a driver's tips in a window so far at each ``every``-th fare, and never for the remainder."""
     fares = assign_windows(read_table(spark, data_dir, "taxi_fares"), tumbling("start_time", size))
     firings = fire_every(fares, [*DRIVER, START], "seq", tip_total(), every)
     return firings.select("driver_id", START, FIRING_NO, F.col("seq").alias("trigger_seq"), "tip_cents")
@@ -55,7 +55,7 @@ def fire_early(
     every: int = 5,
     max_delay: str | None = None,
 ) -> DataFrame:
-    """Report a driver's tips in a window early after each ``every`` streamed fares, and finally when it closes.
+    """Report a driver's tips in a window early at each ``every``-th streamed fare, and finally when it closes.
 
     Windows close at the end of the input. Give ``max_delay`` to close them while the stream runs; fares that miss
     their window then go to ``late_fares``.
@@ -76,7 +76,7 @@ def fire_early(
 
 
 def evict_after(spark: SparkSession, data_dir: str, *, every: int = 3, keep: int = 2) -> DataFrame:
-    """Total overlapping runs of a driver's tips: after each ``every`` fares, report and then keep the last ``keep``.
+    """Total overlapping runs of a driver's tips: at each ``every``-th fare, report and then keep the last ``keep``.
 
     ``after_cents`` sums before the older fares are evicted, and ``before_cents`` sums only the fares that stay.
     """

@@ -1,7 +1,9 @@
 """Starting a streaming job: where it writes, when it triggers, and what happens when its input ends."""
 
+import threading
 import uuid
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -13,7 +15,7 @@ from millrace.sources.tables import read_stream
 from millrace.streaming.micro_batch import JobState, MicroBatch, Step
 from millrace.streaming.tables import AppendTable, UpsertTable
 
-# These apply unless the session has set them.
+# These apply to a job's query unless the session has set them.
 _STREAMING_DEFAULTS = {
     # Keyed state can outgrow the heap.
     "spark.sql.streaming.stateStore.providerClass": (
@@ -25,6 +27,7 @@ _STREAMING_DEFAULTS = {
     # Otherwise a small micro-batch that was cached is written as one tiny file per shuffle partition.
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
 }
+_SETTINGS_LOCK = threading.Lock()
 
 
 @dataclass(frozen=True)
@@ -132,13 +135,25 @@ class StreamJob:
                 raise ValueError(f"{table.folder} was written with another checkpoint than {self._checkpoint}")
 
     def _run_query(self, writer: DataStreamWriter) -> None:
-        for setting, value in _STREAMING_DEFAULTS.items():
-            if self._spark.conf.get(setting, None) is None:
-                self._spark.conf.set(setting, value)
         trigger = {"processingTime": self._run.interval} if self._run.interval else {"availableNow": True}
         writer = writer.queryName(f"{self._name}-{uuid.uuid4().hex[:8]}").trigger(**trigger)
-        query = writer.option("checkpointLocation", f"{self._checkpoint}/query").start()
+        with _streaming_defaults(self._spark):
+            query = writer.option("checkpointLocation", f"{self._checkpoint}/query").start()
         try:
             query.awaitTermination()
         finally:
             query.stop()
+
+
+@contextmanager
+def _streaming_defaults(spark: SparkSession) -> Iterator[None]:
+    """A query copies the session's settings when it starts, so the defaults need to be in place only for that long."""
+    with _SETTINGS_LOCK:
+        missing = [setting for setting in _STREAMING_DEFAULTS if spark.conf.get(setting, None) is None]
+        try:
+            for setting in missing:
+                spark.conf.set(setting, _STREAMING_DEFAULTS[setting])
+            yield
+        finally:
+            for setting in missing:
+                spark.conf.unset(setting)

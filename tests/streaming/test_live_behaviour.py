@@ -174,6 +174,13 @@ def test_a_delay_limit_bounds_the_state_of_an_aggregation(feeds):
     assert feeds.state_rows() == 2
 
 
+def test_state_is_kept_off_the_heap_without_changing_the_callers_session(spark, feeds):
+    settings = spark.conf.getAll
+    feeds.run(window_sliding)
+    assert "RocksDBStateStoreProvider" in (feeds.output / "checkpoint" / "query" / "offsets" / "0").read_text()
+    assert spark.conf.getAll == settings
+
+
 def test_a_delay_limit_bounds_the_state_of_a_stream_join(feeds):
     # Spark's own watermark starts at the epoch and counts that instant as late, so these times begin after it.
     rides = [(1, False, 1, 1), (2, True, 1, 601), (3, False, 1, 89_000), (4, True, 2, 90_000), (5, False, 3, 90_000)]
