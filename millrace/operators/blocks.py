@@ -33,7 +33,7 @@ _MIN_BLOCK_ROWS = 1000
 
 _BLOCKS_PER_TASK = 4
 _MAX_BLOCKS = 32_768
-_SAMPLES_PER_BLOCK = 16
+_SAMPLES_PER_BLOCK = 32
 
 _PLACE = "_place"
 _IS_INPUT = "_is_input"
@@ -64,7 +64,7 @@ class Blocks:
             return cls(keys, order)
 
         share = min(block_count * _SAMPLES_PER_BLOCK / row_total, 1.0)
-        places = df.sample(share, seed=0).select(_place(df, keys, order).alias(_PLACE))
+        places = df.sample(fraction=share, seed=0).select(_place(df, keys, order).alias(_PLACE))
         in_order = json.loads(places.agg(F.to_json(F.sort_array(F.collect_list(_PLACE)))).first()[0])
         ranks = {len(in_order) * number // block_count for number in range(1, block_count)}
         candidates = [place for rank, place in enumerate(in_order) if rank in ranks]

@@ -73,5 +73,5 @@ def _crowded_groups(left: DataFrame, right: DataFrame, on: Sequence[str], tile_r
         F.greatest(F.ceil(F.count(side) / (share * tile_rows)), F.lit(1)).alias(f"{side}_stripes")
         for side in ("_left", "_right")
     )
-    sizes = sides.dropna(subset=list(on)).sample(share, seed=0).groupBy(*on).agg(*stripes)
+    sizes = sides.dropna(subset=list(on)).sample(fraction=share, seed=0).groupBy(*on).agg(*stripes)
     return sizes.where(F.col("_left_stripes") * F.col("_right_stripes") > 1)
