@@ -11,12 +11,21 @@ from millrace.session import output_folder
 from millrace.sources.parquet_folders import write_partitions
 from millrace.sources.sliced import read_sliced
 from millrace.sources.tables import read_table, table_path
+from millrace.streaming.job import ONCE, Run, StreamJob
+
+_CHARGE_COLUMNS = "seq BIGINT, account_id BIGINT, event_time TIMESTAMP, amount DOUBLE"
 
 
 def partitioned_source_scan(spark: SparkSession, data_dir: str, *, min_readers: int = 4) -> DataFrame:
     """Read the stored charges through parallel readers that each produce their own slice; more for a larger table."""
-    columns = "seq BIGINT, account_id BIGINT, event_time TIMESTAMP, amount DOUBLE"
-    return read_sliced(spark, table_path(data_dir, "card_transactions"), columns, min_readers)
+    return read_sliced(spark, table_path(data_dir, "card_transactions"), _CHARGE_COLUMNS, min_readers)
+
+
+def partitioned_source_live(spark: SparkSession, data_dir: str, run: Run = ONCE, *, min_readers: int = 4) -> DataFrame:
+    """Follow the charge files through the same parallel readers, and store every row once."""
+    path = table_path(data_dir, "card_transactions")
+    charges = read_sliced(spark, path, _CHARGE_COLUMNS, min_readers, as_stream=True)
+    return StreamJob(spark, "partitioned_source_live", run).append(charges, "charges", python_source=True)
 
 
 def layout_by_key(spark: SparkSession, data_dir: str, *, partitions: int = 8, output: str | None = None) -> DataFrame:

@@ -1,6 +1,7 @@
 """User-defined parallel sources, in which each reader produces only its own slice of the data."""
 
 import os
+import re
 from abc import abstractmethod
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -10,12 +11,14 @@ import pyarrow as pa
 import pyarrow.fs
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
+from pyspark.sql.datasource import DataSource, DataSourceReader, DataSourceStreamReader, InputPartition
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 READER_NO = "reader_no"
 
+_BATCH_ROWS = 65_536
+
 
 @dataclass
 class Slice(InputPartition):
@@ -49,19 +52,37 @@ class _File(NamedTuple):
     size: int
 
 
+@dataclass(frozen=True)
+class _Table:
+    """Where the files are, which columns to read, and how finely to slice them."""
+
+    file_system: pyarrow.fs.FileSystem
+    root: str
+    columns: pa.Schema
+    min_readers: int
+    max_slice_bytes: int
+
+    def files(self) -> list[_File]:
+        """The non-empty files in name order, without those that Spark treats as hidden."""
+        entries = [self.file_system.get_file_info(self.root)]
+        if not entries[0].is_file:
+            entries = self.file_system.get_file_info(pyarrow.fs.FileSelector(self.root, recursive=True))
+        visible = (entry for entry in entries if not re.search("/[_.]", entry.path.removeprefix(self.root)))
+        return sorted(_File(entry.path, entry.size) for entry in visible if entry.size)
+
+
 class ParquetSliceReader(SlicedReader):
-    """Gives every reader an equal share of a table's bytes, even when the table is a single row group.
+    """Gives every reader an equal share of some files' bytes, even when they are a single row group.
 
     The files are laid end to end. Where a share ends inside a file, the file's rows are divided in proportion, and
     each reader opens only the row groups that hold rows of its own.
     """
 
-    def __init__(self, path: str, columns: StructType, min_readers: int, max_slice_bytes: int):
-        self.file_system, root = pyarrow.fs.FileSystem.from_uri(path if ":/" in path else os.path.abspath(path))
-        self.files = _data_files(self.file_system, root)
-        self.columns = to_arrow_schema(columns)
-        self.total_bytes = sum(file.size for file in self.files)
-        super().__init__(max(min_readers, self.total_bytes // max_slice_bytes + 1))
+    def __init__(self, table: _Table, files: list[_File]):
+        self.table = table
+        self.files = files
+        self.total_bytes = sum(file.size for file in files)
+        super().__init__(max(table.min_readers, self.total_bytes // table.max_slice_bytes + 1))
 
     def read_slice(self, reader_no: int, reader_cnt: int) -> Iterator[pa.RecordBatch]:
         first_byte, end_byte = (self.total_bytes * number // reader_cnt for number in (reader_no, reader_no + 1))
@@ -71,18 +92,44 @@ class ParquetSliceReader(SlicedReader):
             first_byte, end_byte = first_byte - file.size, end_byte - file.size
 
     def _read_share(self, file: _File, first_byte: int, end_byte: int) -> Iterator[pa.RecordBatch]:
-        with pq.ParquetFile(file.path, filesystem=self.file_system, coerce_int96_timestamp_unit="us") as parquet:
+        columns = self.table.columns
+        with pq.ParquetFile(file.path, filesystem=self.table.file_system, coerce_int96_timestamp_unit="us") as parquet:
             first_row, end_row = (parquet.metadata.num_rows * byte // file.size for byte in (first_byte, end_byte))
             group_start = 0
             for group in range(parquet.num_row_groups):
                 group_end = group_start + parquet.metadata.row_group(group).num_rows
                 start, end = max(first_row, group_start), min(end_row, group_end)
                 if start < end:
-                    rows = parquet.read_row_group(group, self.columns.names, use_threads=False)
-                    yield from rows.slice(start - group_start, end - start).cast(self.columns).to_batches(65_536)
+                    rows = parquet.read_row_group(group, columns.names, use_threads=False)
+                    yield from rows.slice(start - group_start, end - start).cast(columns).to_batches(_BATCH_ROWS)
                 group_start = group_end
 
 
+class ParquetTailReader(DataSourceStreamReader):
+    """Follows a folder whose files are named in rising order, and slices the new ones in each micro-batch.
+
+    Its progress is just the name of the last file, where Spark's file source keeps a list of all files it has read.
+    """
+
+    def __init__(self, table: _Table):
+        self.table = table
+
+    def initialOffset(self) -> dict:
+        return {"last_file": ""}
+
+    def latestOffset(self) -> dict:
+        return {"last_file": max((file.path for file in self.table.files()), default="")}
+
+    def partitions(self, start: dict, end: dict) -> list[InputPartition]:
+        new_files = [file for file in self.table.files() if start["last_file"] < file.path <= end["last_file"]]
+        reader = ParquetSliceReader(self.table, new_files)
+        return [InputPartition((reader, part)) for part in reader.partitions()]
+
+    def read(self, partition: InputPartition) -> Iterator[pa.RecordBatch]:
+        reader, part = partition.value
+        return reader.read(part)
+
+
 class SlicedParquet(DataSource):
     """The data source behind ``read_sliced``."""
 
@@ -94,28 +141,30 @@ class SlicedParquet(DataSource):
         return f"{self.options['columns']}, {READER_NO} INT"
 
     def reader(self, schema: StructType) -> ParquetSliceReader:
-        columns = StructType([field for field in schema if field.name != READER_NO])
+        table = self._table(schema)
+        return ParquetSliceReader(table, table.files())
+
+    def streamReader(self, schema: StructType) -> ParquetTailReader:
+        return ParquetTailReader(self._table(schema))
+
+    def _table(self, schema: StructType) -> _Table:
+        path = self.options["path"].rstrip("/")
+        file_system, root = pyarrow.fs.FileSystem.from_uri(path if ":/" in path else os.path.abspath(path))
+        columns = to_arrow_schema(StructType([field for field in schema if field.name != READER_NO]))
         limits = int(self.options["min_readers"]), int(self.options["max_slice_bytes"])
-        return ParquetSliceReader(self.options["path"], columns, *limits)
+        return _Table(file_system, root, columns, *limits)
 
 
 def read_sliced(
-    spark: SparkSession, path: str, columns: str, min_readers: int, max_slice_bytes: int = 256 * 1024 * 1024
+    spark: SparkSession,
+    path: str,
+    columns: str,
+    min_readers: int,
+    max_slice_bytes: int = 256 * 1024 * 1024,
+    *,
+    as_stream: bool = False,
 ) -> DataFrame:
     """Read ``columns``, given as DDL, from a Parquet file or folder through parallel readers, with ``reader_no``."""
     spark.dataSource.register(SlicedParquet)
-    options = {"columns": columns, "min_readers": min_readers, "max_slice_bytes": max_slice_bytes}
-    return spark.read.format(SlicedParquet.name()).options(**options).load(path)
-
-
-def _data_files(file_system: pyarrow.fs.FileSystem, root: str) -> list[_File]:
-    """The non-empty files at ``root``, without those that Spark treats as hidden."""
-    entry = file_system.get_file_info(root)
-    if entry.is_file:
-        return [_File(entry.path, entry.size)]
-    entries = file_system.get_file_info(pyarrow.fs.FileSelector(root, recursive=True))
-    return sorted(
-        _File(entry.path, entry.size)
-        for entry in entries
-        if entry.size and not any(part.startswith(("_", ".")) for part in entry.path.removeprefix(root).split("/"))
-    )
+    reader = (spark.readStream if as_stream else spark.read).format(SlicedParquet.name())
+    return reader.options(columns=columns, min_readers=min_readers, max_slice_bytes=max_slice_bytes).load(path)

@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from millrace.session import no_rows, output_folder
 from millrace.sources.tables import read_stream
@@ -88,10 +88,14 @@ class StreamJob:
         self._tables.append(table := UpsertTable(self._spark, f"{self._output}/{name}", keys))
         return table
 
-    def append(self, stream: DataFrame, name: str) -> DataFrame:
-        """Run a stream into Spark's own exactly-once file sink, and return the table."""
+    def append(self, stream: DataFrame, name: str, *, python_source: bool = False) -> DataFrame:
+        """Run a stream into Spark's own exactly-once file sink, and return the table.
+
+        Set ``python_source`` if the stream has one. Under ``availableNow`` Spark gives such a source a single
+        micro-batch, which a repeat after a crash would use up, so it is polled until it has nothing new instead.
+        """
         folder = f"{self._output}/{name}"
-        self._run_query(stream.writeStream.format("parquet").option("path", folder))
+        self._run_query(stream.writeStream.format("parquet").option("path", folder), poll=python_source)
         return self._spark.read.schema(stream.schema).parquet(folder)
 
     def upsert(self, aggregated: DataFrame, name: str, keys: Sequence[str]) -> DataFrame:
@@ -134,13 +138,18 @@ class StreamJob:
             if any(batch_id > next_id for batch_id in table.batch_ids()):
                 raise ValueError(f"{table.folder} was written with another checkpoint than {self._checkpoint}")
 
-    def _run_query(self, writer: DataStreamWriter) -> None:
-        trigger = {"processingTime": self._run.interval} if self._run.interval else {"availableNow": True}
-        writer = writer.queryName(f"{self._name}-{uuid.uuid4().hex[:8]}").trigger(**trigger)
+    def _run_query(self, writer: DataStreamWriter, *, poll: bool = False) -> None:
+        if self._run.interval:
+            writer, wait = writer.trigger(processingTime=self._run.interval), StreamingQuery.awaitTermination
+        elif poll:
+            wait = StreamingQuery.processAllAvailable
+        else:
+            writer, wait = writer.trigger(availableNow=True), StreamingQuery.awaitTermination
+        writer = writer.queryName(f"{self._name}-{uuid.uuid4().hex[:8]}")
         with _streaming_defaults(self._spark):
             query = writer.option("checkpointLocation", f"{self._checkpoint}/query").start()
         try:
-            query.awaitTermination()
+            wait(query)
         finally:
             query.stop()
 

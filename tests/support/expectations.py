@@ -137,7 +137,7 @@ def _same_rows_as(table: str, result: pa.Table, data_dir: Path) -> list[dict]:
     return rows
 
 
-def _partitioned_source_scan(result: pa.Table, data_dir: Path) -> None:
+def _read_in_slices(result: pa.Table, data_dir: Path) -> None:
     rows = _same_rows_as("card_transactions", result, data_dir)
     assert not rows or {row["reader_no"] for row in rows} == {0, 1, 2, 3}
 
@@ -184,7 +184,8 @@ WITHOUT_SQL = {
     "layout_random": _layout_random,
     "layout_rescaled": _layout_rescaled,
     "lookup_ordered": _lookup_ordered,
-    "partitioned_source_scan": _partitioned_source_scan,
+    "partitioned_source_live": _read_in_slices,
+    "partitioned_source_scan": _read_in_slices,
     "pickup_clusters": _pickup_clusters,
     "window_wall_clock": _window_wall_clock,
 }
