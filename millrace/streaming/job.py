@@ -64,12 +64,30 @@ class Output(NamedTuple):
 
 
 class StreamJob:
-    """One Structured Streaming query with its inputs and tables. The methods that run it block until it stops."""
+    """One Structured Streaming query with its inputs and tables. The methods that run it block until it stops.
 
-    def __init__(self, spark: SparkSession, name: str, run: Run):
+    A run without an interval stops by ``availableNow``, which two kinds of query have to be declared for.
+
+    Args:
+        has_python_source: Such a source would get a single micro-batch, which a repeat after a crash uses up. It is
+            polled until it has nothing new instead.
+        has_clock_timeouts: Processing-time timeouts would keep asking for empty micro-batches, so those are turned off.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        name: str,
+        run: Run,
+        *,
+        has_python_source: bool = False,
+        has_clock_timeouts: bool = False,
+    ):
         self._spark = spark
         self._name = name
         self._run = run
+        self._has_python_source = has_python_source
+        self._has_clock_timeouts = has_clock_timeouts
         self._output = output_folder(spark, name, run.output)
         self._checkpoint = run.checkpoint or f"{self._output}/checkpoint"
         self._tables: list[AppendTable | UpsertTable] = []
@@ -88,14 +106,10 @@ class StreamJob:
         self._tables.append(table := UpsertTable(self._spark, f"{self._output}/{name}", keys))
         return table
 
-    def append(self, stream: DataFrame, name: str, *, python_source: bool = False) -> DataFrame:
-        """Run a stream into Spark's own exactly-once file sink, and return the table.
-
-        Set ``python_source`` if the stream has one. Under ``availableNow`` Spark gives such a source a single
-        micro-batch, which a repeat after a crash would use up, so it is polled until it has nothing new instead.
-        """
+    def append(self, stream: DataFrame, name: str) -> DataFrame:
+        """Run a stream into Spark's own exactly-once file sink, and return the table."""
         folder = f"{self._output}/{name}"
-        self._run_query(stream.writeStream.format("parquet").option("path", folder), poll=python_source)
+        self._run_query(stream.writeStream.format("parquet").option("path", folder))
         return self._spark.read.schema(stream.schema).parquet(folder)
 
     def upsert(self, aggregated: DataFrame, name: str, keys: Sequence[str]) -> DataFrame:
@@ -138,15 +152,19 @@ class StreamJob:
             if any(batch_id > next_id for batch_id in table.batch_ids()):
                 raise ValueError(f"{table.folder} was written with another checkpoint than {self._checkpoint}")
 
-    def _run_query(self, writer: DataStreamWriter, *, poll: bool = False) -> None:
+    def _run_query(self, writer: DataStreamWriter) -> None:
+        wait, required = StreamingQuery.awaitTermination, {}
         if self._run.interval:
-            writer, wait = writer.trigger(processingTime=self._run.interval), StreamingQuery.awaitTermination
-        elif poll:
+            writer = writer.trigger(processingTime=self._run.interval)
+        elif self._has_python_source:
             wait = StreamingQuery.processAllAvailable
         else:
-            writer, wait = writer.trigger(availableNow=True), StreamingQuery.awaitTermination
+            writer = writer.trigger(availableNow=True)
+        if self._has_clock_timeouts and not self._run.interval:
+            required["spark.sql.streaming.noDataMicroBatches.enabled"] = "false"
+
         writer = writer.queryName(f"{self._name}-{uuid.uuid4().hex[:8]}")
-        with _streaming_defaults(self._spark):
+        with _query_settings(self._spark, required):
             query = writer.option("checkpointLocation", f"{self._checkpoint}/query").start()
         try:
             wait(query)
@@ -155,14 +173,17 @@ class StreamJob:
 
 
 @contextmanager
-def _streaming_defaults(spark: SparkSession) -> Iterator[None]:
-    """A query copies the session's settings when it starts, so the defaults need to be in place only for that long."""
+def _query_settings(spark: SparkSession, required: dict[str, str]) -> Iterator[None]:
+    """A query copies the session's settings when it starts, so its own need to be in place only for that long."""
     with _SETTINGS_LOCK:
-        missing = [setting for setting in _STREAMING_DEFAULTS if spark.conf.get(setting, None) is None]
+        before = {setting: spark.conf.get(setting, None) for setting in _STREAMING_DEFAULTS | required}
         try:
-            for setting in missing:
-                spark.conf.set(setting, _STREAMING_DEFAULTS[setting])
+            for setting, value in before.items():
+                spark.conf.set(setting, required.get(setting) or value or _STREAMING_DEFAULTS[setting])
             yield
         finally:
-            for setting in missing:
-                spark.conf.unset(setting)
+            for setting, value in before.items():
+                if value is None:
+                    spark.conf.unset(setting)
+                else:
+                    spark.conf.set(setting, value)

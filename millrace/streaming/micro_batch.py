@@ -94,7 +94,8 @@ class MicroBatch:
 
     def recall(self, name: str, keys: Sequence[str], matching: DataFrame | None = None) -> DataFrame | None:
         """Keyed state as the step found it, optionally for the keys of ``matching`` only; ``None`` at the start."""
-        wanted = None if matching is None else matching.select(*(key for key in keys if key in matching.columns))
+        shared = [] if matching is None else [key for key in keys if key in matching.columns]
+        wanted = matching.select(*shared) if shared else None
         stored = self._state.table(name, keys).read(before=self.id, matching=wanted)
         return None if stored is None else self.cache(stored)
 

@@ -1,7 +1,9 @@
 """What streaming jobs do while their input is still open: when they emit, what they set aside and what they refuse."""
 
 import time
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import contextmanager
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -18,9 +20,10 @@ from millrace.plans.rides.activity import taxi_turnarounds
 from millrace.plans.rides.alerts import long_ride_alerts
 from millrace.plans.rides.cleansing import dedup_first
 from millrace.plans.sensors.alarms import count_on_inactivity, overheat_timers
+from millrace.plans.sensors.presence import sensor_presence
 from millrace.plans.trips.matching import ride_fare_pairing, trip_table_merge, unmatched_ride_timeouts
 from millrace.streaming.job import Run
-from millrace.streaming.tables import AppendTable
+from millrace.streaming.tables import AppendTable, UpsertTable
 from tests.support.awkward_tables import SECOND, arrow_schema
 from tests.support.deliveries import FEEDS, deliver
 from tests.support.events import in_seconds
@@ -48,6 +51,23 @@ class Feeds:
     def run(self, job, *, keep_open: bool = True, **parameters):
         return in_seconds(job(self.spark, str(self.landing), Run(str(self.output), keep_open=keep_open), **parameters))
 
+    @contextmanager
+    def running(self, job, **parameters) -> Iterator[Future]:
+        """Keep the job running in the background, and cancel it on leaving."""
+        live = Run(str(self.output), interval="500 milliseconds")
+        with ThreadPoolExecutor(1) as background:
+            try:
+                yield background.submit(job, self.spark, str(self.landing), live, **parameters)
+            finally:
+                for query in self.spark.streams.active:
+                    query.stop()
+
+    def await_commit(self, batch_id: int, job: Future) -> None:
+        deadline = time.monotonic() + 120
+        while not (self.output / "checkpoint" / "query" / "commits" / str(batch_id)).exists():
+            assert not job.done() and time.monotonic() < deadline
+            time.sleep(0.02)
+
     def side_table(self, name: str):
         return AppendTable(self.spark, str(self.output / name)).read()
 
@@ -223,25 +243,23 @@ def test_a_running_job_picks_up_new_files_and_rules_and_resumes_after_being_canc
     def charge(arrived_at):
         feeds.send("card_transactions", "account_id arrived_at amount", (1, arrived_at, 50.0))
 
-    def await_commit(batch_id):
-        deadline = time.monotonic() + 120
-        while not (feeds.output / "checkpoint" / "query" / "commits" / str(batch_id)).exists():
-            assert not job.done() and time.monotonic() < deadline
-            time.sleep(0.1)
-
     revise(1, valid_from=0, min_amount=100.0)
     charge(arrived_at=5)
-    with ThreadPoolExecutor(1) as background:
-        live = Run(str(feeds.output), interval="100 milliseconds")
-        job = background.submit(keyed_rule_hits, spark, str(feeds.landing), live)
-        try:
-            await_commit(0)
-            revise(2, valid_from=10, min_amount=20.0)
-            charge(arrived_at=15)
-            await_commit(1)
-        finally:
-            for query in spark.streams.active:
-                query.stop()
+    with feeds.running(keyed_rule_hits) as job:
+        feeds.await_commit(0, job)
+        revise(2, valid_from=10, min_amount=20.0)
+        charge(arrived_at=15)
+        feeds.await_commit(1, job)
     assert_rows(job.result().select("hit_cnt"), [(1,)])
     charge(arrived_at=25)
     assert_rows(feeds.run(keyed_rule_hits), [(1, 1, 2, 4, 5)])
+
+
+def test_a_sensor_goes_offline_by_the_wall_clock_even_if_nothing_arrives_at_all(feeds):
+    feeds.send("sensor_readings", "sensor_id", ("a",), ("b",), ("b",))
+    with feeds.running(sensor_presence, timeout="1 millisecond") as job:
+        feeds.await_commit(1, job)
+        presence = UpsertTable(feeds.spark, str(feeds.output / "presence"), ["sensor_id"])
+        assert_rows(presence.read(), [("a", False, 1, 1), ("b", False, 2, 3)])
+    feeds.send("sensor_readings", "sensor_id", ("b",))
+    assert_rows(feeds.run(sensor_presence), [("a", False, 1, 1), ("b", True, 3, 4)])

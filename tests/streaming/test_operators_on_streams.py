@@ -1,16 +1,18 @@
-"""The table operators that take streams as they are give the same rows there."""
+"""Operators give the same rows on a stream as on a table, also in uses that no job makes of them."""
 
 import pytest
 from pyspark.sql import functions as F
 
 from millrace.operators.joins import cogroup_windows, window_join
 from millrace.operators.lookups import look_up
-from millrace.operators.measures import aggregate, row_count
+from millrace.operators.measures import aggregate, row_count, total
 from millrace.operators.unions import INPUT
 from millrace.operators.windows import START, sliding, tumbling
 from millrace.plans.fares.bookings import STAND_IN
 from millrace.sources.tables import read_table
 from millrace.streaming.job import Run, StreamJob
+from millrace.streaming.rolling import continue_running
+from tests.support.deliveries import deliver
 from tests.support.results import assert_rows, tuples
 
 
@@ -49,3 +51,16 @@ def test_a_lookup(spark, job, sample_data):
 
     streamed = job.append(codes(job.read(str(sample_data), "taxi_fares")), "codes")
     assert_rows(streamed, tuples(codes(read_table(spark, str(sample_data), "taxi_fares"))))
+
+
+def test_a_running_total_without_keys_continues_across_micro_batches(spark, tmp_path):
+    for seqs in ([2, 1], [3], [5, 4]):
+        deliver(tmp_path, "text_lines", [{"seq": seq} for seq in seqs])
+    job = StreamJob(spark, "test", Run(str(tmp_path / "output"), files_per_batch=1))
+    totals = job.append_table("totals")
+
+    def step(batch):
+        totals.write(continue_running(batch, batch.rows, [], ["seq"], {"sum": total("seq")}), batch.id)
+
+    job.each_batch(job.read(str(tmp_path), "text_lines").select("seq"), step)
+    assert_rows(totals.read(), [(1, 1), (2, 3), (3, 6), (4, 10), (5, 15)])
