@@ -25,7 +25,7 @@ def partitioned_source_live(spark: SparkSession, data_dir: str, run: Run = ONCE,
     """Follow the charge files through the same parallel readers, and store every row once."""
     path = table_path(data_dir, "card_transactions")
     charges = read_sliced(spark, path, _CHARGE_COLUMNS, min_readers, as_stream=True)
-    return StreamJob(spark, "partitioned_source_live", run).append(charges, "charges", python_source=True)
+    return StreamJob(spark, "partitioned_source_live", run, has_python_source=True).append(charges, "charges")
 
 
 def layout_by_key(spark: SparkSession, data_dir: str, *, partitions: int = 8, output: str | None = None) -> DataFrame:
