@@ -9,7 +9,7 @@ from millrace.operators.unions import union_all
 from millrace.session import materialize, shuffle_partitions
 
 BROADCAST_BYTES = 32 * 1024 * 1024
-TILE_ROWS = 1024
+TILE_ROWS = 512
 
 _SAMPLES_PER_STRIPE = 16
 
