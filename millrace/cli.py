@@ -4,9 +4,11 @@ import argparse
 import dataclasses
 import inspect
 import json
+import pkgutil
 from collections.abc import Sequence
 
 from millrace.functions.geo import Grid
+from millrace.operators.lookups import Service
 from millrace.plans.catalog import Job, is_streaming, jobs
 from millrace.session import build_session
 from millrace.sources.parquet_folders import write_table
@@ -21,6 +23,7 @@ _FLAG_OPTIONS = {
     bool: {"action": argparse.BooleanOptionalAction},
     Sequence[int]: {"type": int, "nargs": "+"},
     Grid: {"type": lambda text: Grid(**json.loads(text)), "metavar": "JSON"},
+    Service: {"type": pkgutil.resolve_name, "metavar": "MODULE:NAME"},
 }
 
 
