@@ -13,8 +13,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from millrace.functions.times import plus
+from millrace.operators.blocks import Blocks
 from millrace.operators.measures import highest, row_count
-from millrace.operators.rolling import running
 from millrace.operators.sorted_groups import scan_groups
 from millrace.operators.unions import INPUT, union_all
 
@@ -32,10 +33,14 @@ class KeyContext:
 
 
 class Episodes(NamedTuple):
-    """A promise that a key without state ignores all rows but ``opens``, and keeps nothing after a ``closes`` row."""
+    """A promise that a key without state ignores all rows but ``opens``, and keeps nothing after a ``closes`` row.
+
+    ``decided_after`` further promises that only the closing row still matters once an episode has lasted that long.
+    """
 
     opens: Column
     closes: Column
+    decided_after: str | None = None
 
 
 class KeyedLogic(ABC):
@@ -82,7 +87,8 @@ def advance_logic(
 
     The result mixes output and contexts, so that the logic runs once; split it with ``outputs_of`` and ``contexts_of``.
     """
-    rows = _in_episodes(df.where(F.col(time).isNotNull()), keys, order, logic.episodes(), resumes=saved is not None)
+    timed = df.where(F.col(time).isNotNull())
+    rows = _in_episodes(timed, keys, time, order, logic.episodes(), resumes=saved is not None)
     rows = rows.withColumns({time: F.unix_micros(time), "context": F.lit(None).cast("string")})
     rows = union_all(rows, saved).fillna({"episode_no": 0}).withColumn("is_row", F.col("context").isNull())
 
@@ -128,14 +134,22 @@ def _drive(logic: KeyedLogic, context: KeyContext, rows: Iterator[Any], time: st
 
 
 def _in_episodes(
-    df: DataFrame, keys: Sequence[str], order: Sequence[str], episodes: Episodes | None, *, resumes: bool
+    df: DataFrame, keys: Sequence[str], time: str, order: Sequence[str], episodes: Episodes | None, *, resumes: bool
 ) -> DataFrame:
-    """Number each key's episodes and drop the rows between them. A resumed key may be in the middle of episode 0."""
+    """Number each key's episodes and drop the rows that can't matter. A resumed key may be amid episode 0."""
     if episodes is None:
         return df.withColumns({"episode_no": F.lit(0), "closes_episode": F.lit(False)})
-    marked = df.withColumns({"_opens": episodes.opens, "closes_episode": episodes.closes})
-    turning_point = F.when(F.col("_opens") | F.col("closes_episode"), F.struct(*order, "closes_episode"))
-    before = {"episode_no": row_count("closes_episode"), "_last_turn": highest(turning_point)}
-    numbered = running(marked, keys, order, before, exclusive=True)
-    in_episode = F.coalesce(~F.col("_last_turn.closes_episode"), F.lit(resumes))
-    return numbered.where(F.col("_opens") | in_episode).drop("_opens", "_last_turn")
+    marked = df.withColumn("closes_episode", episodes.closes)
+    turning_point = F.when(episodes.opens | episodes.closes, F.struct(*order, episodes.opens.alias("opened")))
+    was_open = F.col("_last_turn.opened")
+    numbered = Blocks.sample(marked, keys, order).running(
+        marked,
+        {"episode_no": row_count(episodes.closes), "_last_turn": highest(turning_point)},
+        {"_opened_at": highest(F.when(episodes.opens & ~F.coalesce(was_open, F.lit(False)), F.col(time)))},
+        exclusive=True,
+    )
+    matters_while_open = F.lit(True)
+    if episodes.decided_after is not None:
+        matters_while_open = episodes.closes | (F.col(time) <= plus("_opened_at", episodes.decided_after))
+    matters = F.when(was_open, matters_while_open).otherwise(episodes.opens | (F.isnull("_last_turn") & resumes))
+    return numbered.where(matters).drop("_last_turn", "_opened_at")

@@ -56,10 +56,11 @@ class StaysHot(KeyedLogic):
     def __init__(self, hot_above: float, cool_below: float, duration: str):
         self.hot_above = hot_above
         self.cool_below = cool_below
-        self.duration = micros(duration)
+        self.duration = duration
 
     def episodes(self) -> Episodes:
-        return Episodes(opens=F.col("reading") > self.hot_above, closes=F.col("reading") < self.cool_below)
+        reading = F.col("reading")
+        return Episodes(reading > self.hot_above, reading < self.cool_below, decided_after=self.duration)
 
     def on_row(self, row: Any, context: KeyContext) -> None:
         episode = context.state
@@ -70,7 +71,7 @@ class StaysHot(KeyedLogic):
             episode.update(reading_cnt=episode["reading_cnt"] + 1, peak=max(episode["peak"], row.reading))
         elif row.reading > self.hot_above:
             episode.update(opening_seq=row.seq, reading_cnt=1, peak=row.reading)
-            context.timers.add((row.event_time + self.duration) // _SECOND * _SECOND)
+            context.timers.add((row.event_time + micros(self.duration)) // _SECOND * _SECOND)
 
     def on_timer(self, time: int, context: KeyContext) -> Iterator[tuple]:
         yield context.state["opening_seq"], time, context.state["reading_cnt"], context.state["peak"]

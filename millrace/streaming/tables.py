@@ -6,6 +6,7 @@ writes a folder named by its id, which a repeat replaces, and reads only what lo
 
 import re
 from collections.abc import Sequence
+from typing import Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -76,6 +77,15 @@ class UpsertTable:
         self._snapshot_every = snapshot_every
         self._own_folders = folders.OwnFolders(spark)
 
+    @classmethod
+    def open(cls, spark: SparkSession, folder: str) -> Self:
+        """A table that a job has written, with the keys that are noted in its files."""
+        changes = AppendTable(spark, f"{folder}/changes")
+        latest = changes.read_batches(changes.batch_ids()[-1:])
+        if latest is None:
+            raise FileNotFoundError(f"There is no upsert table in {folder}")
+        return cls(spark, folder, latest.schema[_IS_DELETED].metadata["keys"])
+
     def read(self, *, before: int | None = None, matching: DataFrame | None = None) -> DataFrame | None:
         """The current rows, or ``None`` if nothing has been written.
 
@@ -150,7 +160,7 @@ class UpsertTable:
 
     def _store(self, table: AppendTable, rows: DataFrame, batch_id: int) -> None:
         self._own_folders.claim(table.batch_folder(batch_id), batch_id)
-        table.write(rows, batch_id)
+        table.write(rows.withMetadata(_IS_DELETED, {"keys": self.keys}), batch_id)
 
 
 def _within_range_of(keys: DataFrame) -> Column:

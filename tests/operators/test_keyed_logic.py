@@ -78,6 +78,20 @@ def test_splitting_a_key_into_episodes_changes_nothing(spark, awkward_data):
     assert_rows(split, tuples(whole))
 
 
+def test_python_never_sees_the_long_tail_of_a_decided_episode(spark):
+    class Witness(KeyedLogic):
+        output_schema = "seq BIGINT"
+
+        def episodes(self):
+            return Episodes(opens=F.col("value") > 0, closes=F.col("value") < 0, decided_after="2 seconds")
+
+        def on_row(self, row, context):
+            yield (row.seq,)
+
+    rows = events(spark, range(100), values=[0, -1] + [1] * 95 + [-1, 0, 1])
+    assert_rows(_run(rows, Witness()), [("k", seq) for seq in (2, 3, 4, 97, 99)])
+
+
 def test_logic_that_keeps_state_beyond_an_episode_is_stopped(spark):
     class Hoarder(AlarmClock):
         def episodes(self):

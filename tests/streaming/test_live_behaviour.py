@@ -259,7 +259,7 @@ def test_a_sensor_goes_offline_by_the_wall_clock_even_if_nothing_arrives_at_all(
     feeds.send("sensor_readings", "sensor_id", ("a",), ("b",), ("b",))
     with feeds.running(sensor_presence, timeout="1 millisecond") as job:
         feeds.await_commit(1, job)
-        presence = UpsertTable(feeds.spark, str(feeds.output / "presence"), ["sensor_id"])
+        presence = UpsertTable.open(feeds.spark, str(feeds.output / "presence"))
         assert_rows(presence.read(), [("a", False, 1, 1), ("b", False, 2, 3)])
     feeds.send("sensor_readings", "sensor_id", ("b",))
     assert_rows(feeds.run(sensor_presence), [("a", False, 1, 1), ("b", True, 3, 4)])

@@ -35,7 +35,7 @@ def test_replacing_deletes_what_is_gone_and_writes_only_what_changed(spark, tmp_
     stored = UpsertTable(spark, str(tmp_path), ["key"])
     stored.write(_rows(spark, (1, None), (2, 20), (None, 30)), 0)
     stored.write(_rows(spark, (1, None), (2, 21), (4, 40)), 1, replacing=stored.read(before=1))
-    assert_rows(stored.read(), [(1, None), (2, 21), (4, 40)])
+    assert_rows(UpsertTable.open(spark, str(tmp_path)).read(), [(1, None), (2, 21), (4, 40)])
     assert_rows(stored.written_by(1), [(2, 21), (4, 40)])
 
 
