@@ -3,19 +3,30 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from millrace.llm.embedding_dedup import find_similar_vectors
 from millrace.llm.line_dedup import deduplicate_lines
 from millrace.llm.mixing import cycling_weights, mix_sources
 from millrace.llm.near_duplicates import find_near_duplicates
 from millrace.llm.quality import judge_quality
+from millrace.llm.secret_scan import DEFAULT_DETECTORS, find_secrets, span_list
 from millrace.llm.sentence_pieces import decode_pieces, encode_pieces, load_transducer
 from millrace.llm.tables import read_corpus_table
+from millrace.llm.toxicity import score_toxicity, train_toxicity
 from millrace.llm.words import word_count
+from millrace.operators.skew import join_on_group
 from millrace.session import materialize
 
 SOURCE_WEIGHTS = (3, 1, 2)
 BUDGET_SHARE = 1.5
 MAX_EPOCHS = 2
 
+TOXIC_FROM = 0.7
+
+
+def similar_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The number of links and the group of each embedding, where a cosine of 0.95 or more is a link."""
+    return find_similar_vectors(read_corpus_table(spark, data_dir, "embeddings"))
+
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document go into a mix of 150% of the corpus, with no source read more than twice."""
@@ -56,3 +67,29 @@ def shared_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     deduplicated = deduplicate_lines(read_corpus_table(spark, data_dir, "documents"))
     digest = F.sha2(F.coalesce("text", F.lit("")), 256).alias("kept_sha256")
     return deduplicated.select("doc_id", "n_lines", "n_dropped", digest)
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity and toxic passages. A third of the labels is ``held_out`` to measure the model by."""
+    docs = read_corpus_table(spark, data_dir, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
+    model = train_toxicity(docs, read_corpus_table(spark, data_dir, "labels").where(~held_out))
+    predicted = (F.col("score") >= TOXIC_FROM).cast("int").alias("predicted")
+    return score_toxicity(docs, model).select("doc_id", held_out.alias("held_out"), "score", predicted, "passages")
+
+
+def secret_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The credentials in each document, with every source as an owner and every document as a repository.
+
+    The counts by kind and ``base_sha256`` cover what the patterns establish by themselves. ``spans`` also lists the
+    looser finds that only one owner holds.
+    """
+    docs = read_corpus_table(spark, data_dir, "documents")
+    base_kinds = [detector.kind for detector in DEFAULT_DETECTORS if not detector.tentative]
+    counts = {f"n_{kind}": F.count_if(F.col("kind") == kind) for kind in base_kinds}
+    verdicts = {f"n_{verdict}": F.count_if(F.col("verdict") == verdict) for verdict in ("live", "example")}
+    spans = {"base": span_list(base_kinds), "spans": span_list([detector.kind for detector in DEFAULT_DETECTORS])}
+    columns = (column.alias(name) for name, column in (counts | verdicts | spans).items())
+    summaries = find_secrets(docs).groupBy("doc_id").agg(*columns)
+    report = join_on_group(docs.select("doc_id"), summaries, ["doc_id"], "left").fillna(0, [*counts, *verdicts]).fillna("")
+    return report.select("doc_id", *counts, F.sha2("base", 256).alias("base_sha256"), "spans", *verdicts)

@@ -3,6 +3,7 @@
 A word is a run of characters other than ASCII white space.
 """
 
+import re
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from itertools import pairwise
@@ -29,6 +30,11 @@ def word_count(text: Column | str) -> Column:
     return F.coalesce(F.regexp_count(text, F.lit(WORD_PATTERN)), F.lit(0)).cast("long")
 
 
+def word_spans(text: str) -> list[tuple[int, int]]:
+    """Where each word of a text starts and ends, in code points."""
+    return [word.span() for word in re.finditer(WORD_PATTERN, text)]
+
+
 def slices(values: pa.Array, sizes: pa.Array, limit: int) -> Iterator[pa.Array]:
     """Consecutive runs of whole values whose sizes add up to about ``limit``."""
     ends = np.cumsum(sizes.fill_null(0).to_numpy(), dtype=np.int64)
