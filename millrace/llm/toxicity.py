@@ -28,8 +28,8 @@ PRIOR_COUNT = 2.0
 MAX_LEXICON_TOKENS = 200_000
 SIGNIFICANCE = 0.05
 
-# The value of the likelihood-ratio statistic that chance exceeds once in a thousand times.
-_MIN_ASSOCIATION = 10.83
+# The value of the likelihood-ratio statistic that chance exceeds once in ten thousand times.
+_MIN_ASSOCIATION = 15.14
 # Some cost per token keeps passages apart even where the lexicon is too small to show in the totals.
 _MAX_NEUTRAL_SCORE = -0.01
 _EVIDENCE_DIGITS = 2
