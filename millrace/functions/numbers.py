@@ -18,12 +18,14 @@ def nan_as_null(value: Column | str) -> Column:
 
 
 def cents_or_null(money: str) -> Column:
-    """Whole cents, rounded half away from zero; null if the amount is null, not finite or beyond 64 bits."""
-    return F.round(F.col(money).cast("double") * 100).try_cast("long")
+    """Whole cents, rounded half away from zero; null if the amount is null or not finite. Beyond 64 bits, it fails."""
+    amount = F.col(money).cast("double")
+    overflow = F.raise_error(F.format_string(f"The {money} %s is too large to be counted in cents", amount))
+    return F.when(F.abs(amount * 100) < 2.0**63, F.round(amount * 100).cast("long")).when(is_finite(amount), overflow)
 
 
 def cents(money: str) -> Column:
-    """Whole cents, with unusable amounts as 0. Integer sums don't depend on how the rows are partitioned."""
+    """Whole cents, with null and non-finite amounts as 0. Integer sums don't depend on the order of the rows."""
     return F.coalesce(cents_or_null(money), F.lit(0))
 
 

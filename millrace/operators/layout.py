@@ -10,7 +10,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from millrace.functions.numbers import floor_div
-from millrace.session import shuffle_partitions
 
 PARTITION_NO = "partition_no"
 SLICE_NO = "slice_no"
@@ -36,24 +35,32 @@ def by_rule(df: DataFrame, key: str, rule: Callable[[Column, int], Column], part
     return _placed(df, F.when(chosen.between(0, partitions - 1), chosen).otherwise(F.raise_error(complaint)))
 
 
-def dealt_in_turn(df: DataFrame, row_id: str, partitions: int) -> DataFrame:
-    """Each input slice, named in ``slice_no``, deals its rows in turn to all partitions."""
+def dealt_in_turn(df: DataFrame, partitions: int, *, slices_per_split: int = 1) -> DataFrame:
+    """Each input slice, named in ``slice_no``, deals its rows in turn to all partitions.
+
+    A slice is a split of the scan, or every ``slices_per_split``-th row of one.
+    """
     turn = F.pmod(F.col("_position") + F.col(SLICE_NO), F.lit(partitions))
-    return _placed(_in_slices(df, row_id), turn).drop("_position")
+    return _placed(_in_slices(df, slices_per_split), turn).drop("_position")
 
 
-def rescaled(df: DataFrame, row_id: str, *, fan_out: int = 1, fan_in: int = 1) -> DataFrame:
+def rescaled(df: DataFrame, *, fan_out: int = 1, fan_in: int = 1, slices_per_split: int = 1) -> DataFrame:
     """Every ``fan_in`` input slices deal their rows in turn to ``fan_out`` partitions of their own."""
     turn = floor_div(F.col(SLICE_NO), fan_in) * fan_out + F.pmod("_position", F.lit(fan_out))
-    return _placed(_in_slices(df, row_id), turn).drop("_position")
+    return _placed(_in_slices(df, slices_per_split), turn).drop("_position")
+
+
+def position_in_partition() -> Column:
+    """The number of rows before this one in its partition."""
+    return F.monotonically_increasing_id().bitwiseAND(_POSITION_MASK)
 
 
-def _in_slices(df: DataFrame, row_id: str) -> DataFrame:
-    """Number the partitions of a scan and their rows. Input that Spark can't split is first spread by its ids."""
-    if df.select(F.spark_partition_id()).distinct().count() < 2:
-        df = df.repartition(max(shuffle_partitions(df.sparkSession), 2), row_id).sortWithinPartitions(row_id)
-    position = F.monotonically_increasing_id().bitwiseAND(_POSITION_MASK)
-    return df.withColumns({SLICE_NO: F.spark_partition_id(), "_position": position})
+def _in_slices(df: DataFrame, per_split: int) -> DataFrame:
+    """Number the slices of a scan, and the rows of each."""
+    position = F.col("_position")
+    slice_no = (F.spark_partition_id() * per_split + position % per_split).cast("int")
+    numbered = df.withColumn("_position", position_in_partition())
+    return numbered.withColumns({SLICE_NO: slice_no, "_position": floor_div(position, per_split)})
 
 
 def _placed(df: DataFrame, partition_no: Column) -> DataFrame:

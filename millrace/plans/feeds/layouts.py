@@ -11,23 +11,18 @@ from millrace.session import output_folder
 from millrace.sources.parquet_folders import write_partitions
 from millrace.sources.sliced import read_sliced
 from millrace.sources.tables import read_table, table_path
-from millrace.streaming.job import ONCE, Run, StreamJob
 
 _CHARGE_COLUMNS = "seq BIGINT, account_id BIGINT, event_time TIMESTAMP, amount DOUBLE"
 
+# More than one, so that even a table that Spark reads as a single split has several slices.
+_SLICES_PER_SPLIT = 2
+
 
 def partitioned_source_scan(spark: SparkSession, data_dir: str, *, min_readers: int = 4) -> DataFrame:
     """Read the stored charges through parallel readers that each produce their own slice; more for a larger table."""
     return read_sliced(spark, table_path(data_dir, "card_transactions"), _CHARGE_COLUMNS, min_readers)
 
 
-def partitioned_source_live(spark: SparkSession, data_dir: str, run: Run = ONCE, *, min_readers: int = 4) -> DataFrame:
-    """Follow the charge files through the same parallel readers, and store every row once."""
-    path = table_path(data_dir, "card_transactions")
-    charges = read_sliced(spark, path, _CHARGE_COLUMNS, min_readers, as_stream=True)
-    return StreamJob(spark, "partitioned_source_live", run, has_python_source=True).append(charges, "charges")
-
-
 def layout_by_key(spark: SparkSession, data_dir: str, *, partitions: int = 8, output: str | None = None) -> DataFrame:
     """Store the ride events so that all those of a driver are in the same partition."""
     placed = layout.by_key(read_table(spark, data_dir, "taxi_rides"), ["driver_id"], partitions)
@@ -46,14 +41,16 @@ def layout_random(
 
 def layout_balanced(spark: SparkSession, data_dir: str, *, partitions: int = 8, output: str | None = None) -> DataFrame:
     """Store the ride events with each input slice dealt evenly to all partitions."""
-    placed = layout.dealt_in_turn(read_table(spark, data_dir, "taxi_rides"), "seq", partitions)
+    events = read_table(spark, data_dir, "taxi_rides")
+    placed = layout.dealt_in_turn(events, partitions, slices_per_split=_SLICES_PER_SPLIT)
     stored = _store(placed, partitions, "layout_balanced", output)
     return stored.select("seq", "driver_id", SLICE_NO, PARTITION_NO, F.lit(partitions).alias("partition_cnt"))
 
 
 def layout_rescaled(spark: SparkSession, data_dir: str, *, fan_out: int = 2, output: str | None = None) -> DataFrame:
     """Store the fares with each input slice dealt evenly to ``fan_out`` partitions of its own, where it was read."""
-    placed = layout.rescaled(read_table(spark, data_dir, "taxi_fares"), "seq", fan_out=fan_out)
+    fares = read_table(spark, data_dir, "taxi_fares")
+    placed = layout.rescaled(fares, fan_out=fan_out, slices_per_split=_SLICES_PER_SPLIT)
     return _store(placed, fan_out, "layout_rescaled", output).select("seq", "ride_id", SLICE_NO, PARTITION_NO)
 
 

@@ -6,18 +6,20 @@ from abc import abstractmethod
 from collections.abc import Iterator
 from dataclasses import dataclass
 from typing import NamedTuple
+from weakref import WeakSet
 
 import pyarrow as pa
 import pyarrow.fs
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.datasource import DataSource, DataSourceReader, DataSourceStreamReader, InputPartition
+from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 READER_NO = "reader_no"
 
 _BATCH_ROWS = 65_536
+_SESSIONS_WITH_SOURCE: WeakSet[SparkSession] = WeakSet()
 
 
 @dataclass
@@ -105,31 +107,6 @@ class ParquetSliceReader(SlicedReader):
                 group_start = group_end
 
 
-class ParquetTailReader(DataSourceStreamReader):
-    """Follows a folder whose files are named in rising order, and slices the new ones in each micro-batch.
-
-    Its progress is just the name of the last file, where Spark's file source keeps a list of all files it has read.
-    """
-
-    def __init__(self, table: _Table):
-        self.table = table
-
-    def initialOffset(self) -> dict:
-        return {"last_file": ""}
-
-    def latestOffset(self) -> dict:
-        return {"last_file": max((file.path for file in self.table.files()), default="")}
-
-    def partitions(self, start: dict, end: dict) -> list[InputPartition]:
-        new_files = [file for file in self.table.files() if start["last_file"] < file.path <= end["last_file"]]
-        reader = ParquetSliceReader(self.table, new_files)
-        return [InputPartition((reader, part)) for part in reader.partitions()]
-
-    def read(self, partition: InputPartition) -> Iterator[pa.RecordBatch]:
-        reader, part = partition.value
-        return reader.read(part)
-
-
 class SlicedParquet(DataSource):
     """The data source behind ``read_sliced``."""
 
@@ -144,9 +121,6 @@ class SlicedParquet(DataSource):
         table = self._table(schema)
         return ParquetSliceReader(table, table.files())
 
-    def streamReader(self, schema: StructType) -> ParquetTailReader:
-        return ParquetTailReader(self._table(schema))
-
     def _table(self, schema: StructType) -> _Table:
         path = self.options["path"].rstrip("/")
         file_system, root = pyarrow.fs.FileSystem.from_uri(path if ":/" in path else os.path.abspath(path))
@@ -156,15 +130,13 @@ class SlicedParquet(DataSource):
 
 
 def read_sliced(
-    spark: SparkSession,
-    path: str,
-    columns: str,
-    min_readers: int,
-    max_slice_bytes: int = 256 * 1024 * 1024,
-    *,
-    as_stream: bool = False,
+    spark: SparkSession, path: str, columns: str, min_readers: int, max_slice_bytes: int = 256 * 1024 * 1024
 ) -> DataFrame:
     """Read ``columns``, given as DDL, from a Parquet file or folder through parallel readers, with ``reader_no``."""
-    spark.dataSource.register(SlicedParquet)
-    reader = (spark.readStream if as_stream else spark.read).format(SlicedParquet.name())
+    # Spark looks Python sources up in the thread's active session, whichever session is asked.
+    spark._jvm.SparkSession.setActiveSession(spark._jsparkSession)
+    if spark not in _SESSIONS_WITH_SOURCE:
+        spark.dataSource.register(SlicedParquet)
+        _SESSIONS_WITH_SOURCE.add(spark)
+    reader = spark.read.format(SlicedParquet.name())
     return reader.options(columns=columns, min_readers=min_readers, max_slice_bytes=max_slice_bytes).load(path)

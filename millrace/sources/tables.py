@@ -5,6 +5,7 @@ columns from the receiving log: ``seq``, one arrival order across all feeds, and
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
 from millrace.sources import folders
 
@@ -53,8 +54,13 @@ def read_stream(spark: SparkSession, data_dir: str, name: str, files_per_batch:
     if folders.is_file(spark, path):
         # The file source takes only folders and patterns, so a lone file is named by a pattern with one choice.
         path = table_path(data_dir, f"{{{name}}}")
-    reader = spark.readStream.schema(SCHEMAS[name])
-    return (reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader).parquet(path)
+    return file_stream(spark, files_per_batch).schema(SCHEMAS[name]).parquet(path)
+
+
+def file_stream(spark: SparkSession, files_per_batch: int | None = None) -> DataStreamReader:
+    """A reader that takes every new file. By default Spark would skip those dated a week before the newest one."""
+    reader = spark.readStream.option("maxFileAge", "1000000d")
+    return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader
 
 
 def number_range(spark: SparkSession, first: int, last: int, name: str) -> DataFrame:

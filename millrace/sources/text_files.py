@@ -1,11 +1,18 @@
-"""Plain UTF-8 text files, one row per line. LF, CR and CRLF all end a line."""
+"""Plain UTF-8 text files, one row per line. LF, CR and CRLF all end a line.
+
+A U+FEFF at the very start of a file is its byte order mark, and not part of the first line.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from millrace.operators.layout import position_in_partition
 from millrace.session import no_rows
 from millrace.sources import folders
+from millrace.sources.tables import file_stream
 
 LINE = "line"
+BYTE_ORDER_MARK = "\ufeff"
 
 
 def read_lines(spark: SparkSession, folder: str, pattern: str = "*") -> DataFrame:
@@ -17,10 +24,14 @@ def read_lines(spark: SparkSession, folder: str, pattern: str = "*") -> DataFram
 
 def watch_lines(spark: SparkSession, folder: str, pattern: str = "*", files_per_batch: int | None = None) -> DataFrame:
     """``read_lines`` as a stream that takes each file once. A file must be complete when it gets a matching name."""
-    reader = spark.readStream.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else spark.readStream
-    return reader.text(f"{folder}/{pattern}", recursiveFileLookup=True).toDF(LINE)
+    return file_stream(spark, files_per_batch).text(f"{folder}/{pattern}", recursiveFileLookup=True).toDF(LINE)
 
 
 def write_lines(df: DataFrame, folder: str) -> None:
-    """Write the ``line`` column as text files, in place of any earlier export to that folder."""
-    df.select(LINE).write.mode("overwrite").text(folder)
+    """Write the ``line`` column as text files, in place of any earlier export to that folder.
+
+    A file whose first line starts with U+FEFF gets a byte order mark before it, so that the line is read back whole.
+    """
+    needs_mark = (position_in_partition() == 0) & F.col(LINE).startswith(BYTE_ORDER_MARK)
+    lines = df.select(F.concat(F.when(needs_mark, BYTE_ORDER_MARK).otherwise(""), F.col(LINE)))
+    lines.write.mode("overwrite").option("maxRecordsPerFile", 0).text(folder)

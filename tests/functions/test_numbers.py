@@ -1,3 +1,5 @@
+import pytest
+from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
 from millrace.functions.numbers import cents, cents_or_null, floor_div, nan_as_null
@@ -6,11 +8,17 @@ from tests.support.events import table
 
 
 def test_cents_round_half_away_from_zero_and_skip_unusable_amounts(spark):
-    amounts = table(spark, "amount DOUBLE", [(0.125,), (-0.125,), (1.005,), (None,), (NAN,), (-INF,), (1e300,)])
+    amounts = table(spark, "amount DOUBLE", [(0.125,), (-0.125,), (1.005,), (None,), (NAN,), (-INF,), (INF,)])
     converted = amounts.select(cents("amount"), cents_or_null("amount")).collect()
     assert converted == [(13, 13), (-13, -13), (100, 100), *[(0, None)] * 4]
 
 
+@pytest.mark.parametrize("amount", [1e17, -1.7e308])
+def test_an_amount_too_large_for_cents_fails_the_job(spark, amount):
+    with pytest.raises(SparkRuntimeException, match="too large"):
+        table(spark, "amount DOUBLE", [(amount,), (1.0,)]).select(cents("amount")).collect()
+
+
 def test_nan_is_not_above_a_limit_but_infinity_is(spark):
     amounts = table(spark, "amount DOUBLE", [(NAN,), (INF,), (None,), (1.0,)])
     assert amounts.where(nan_as_null("amount") > 500).collect() == [(INF,)]

@@ -18,14 +18,22 @@ def test_another_seed_scatters_differently(spark):
 
 
 def test_rescaling_keeps_slices_to_their_own_partitions_without_a_shuffle(spark):
-    placed = layout.rescaled(spark.range(24, numPartitions=4), "id", fan_out=3, fan_in=2)
+    placed = layout.rescaled(spark.range(24, numPartitions=4), fan_out=3, fan_in=2)
     expected = [(slice_no, slice_no // 2 * 3 + turn, 2) for slice_no in range(4) for turn in range(3)]
     assert_rows(placed.groupBy(SLICE_NO, PARTITION_NO).count(), expected)
     assert "Exchange" not in plan_of(placed)
 
 
+@pytest.mark.parametrize("splits", [1, 3])
+def test_small_and_large_inputs_are_sliced_in_the_same_way(spark, splits):
+    placed = layout.rescaled(spark.range(12 * splits, numPartitions=splits), fan_out=2, slices_per_split=2)
+    expected = [(number // 2, number, 3) for number in range(4 * splits)]
+    assert_rows(placed.groupBy(SLICE_NO, PARTITION_NO).count(), expected)
+    assert "Exchange" not in plan_of(placed)
+
+
 def test_slices_start_dealing_at_different_partitions(spark):
-    placed = layout.dealt_in_turn(spark.range(4, numPartitions=4), "id", 4)
+    placed = layout.dealt_in_turn(spark.range(4, numPartitions=4), 4)
     assert_rows(placed.select(PARTITION_NO), [(0,), (1,), (2,), (3,)])
 
 

@@ -1,5 +1,7 @@
 """The jobs that exchange text files. All lines, names and damage are made up for the tests."""
 
+import os
+
 from millrace.plans.feeds.files import (
     adult_filter,
     export_record_lines,
@@ -7,8 +9,10 @@ from millrace.plans.feeds.files import (
     read_text_folder,
     ride_file_ingest,
 )
+from millrace.sources.text_files import write_lines
 from millrace.streaming.job import Run
 from tests.support.deliveries import lose_last_commit
+from tests.support.events import table
 from tests.support.results import assert_rows, tuples
 
 
@@ -59,6 +63,23 @@ def test_the_watcher_loads_each_finished_fare_file_once_across_restarts(spark, t
     assert_rows(spark.read.parquet(str(output / "quarantine")).select("line"), [("cut,off",)])
 
 
+def test_the_watcher_loads_a_new_file_with_an_old_date_once(spark, tmp_path):
+    landing, run = tmp_path / "landing", Run(str(tmp_path / "output"))
+    landing.mkdir()
+    (landing / "fares-1.csv").write_text(_fare(1))
+    fare_folder_watch(spark, str(landing), run)
+    (landing / "fares-2.csv").write_text(_fare(2))
+    os.utime(landing / "fares-2.csv", (1, 1))
+    for _ in range(2):
+        assert_rows(fare_folder_watch(spark, str(landing), run).select("ride_id"), [(1,), (2,)])
+
+
+def test_a_line_that_starts_like_a_byte_order_mark_survives_an_export(spark, tmp_path):
+    lines = [("\ufeffa",), ("\ufeff",), ("b",), ("\ufeff\ufeffc",)]
+    write_lines(table(spark, "line STRING", lines), str(tmp_path))
+    assert_rows(read_text_folder(spark, str(tmp_path)), lines)
+
+
 def test_an_export_holds_the_returned_lines_and_replaces_the_one_before(spark, sample_data, awkward_data, tmp_path):
     export_record_lines(spark, str(sample_data), output=str(tmp_path))
     lines = export_record_lines(spark, str(awkward_data), output=str(tmp_path))

@@ -23,6 +23,12 @@ def test_slices_cover_uneven_files_and_row_groups_exactly_once(spark, tmp_path):
     assert len({row[READER_NO] for row in rows}) > 2
 
 
+def test_the_sliced_source_serves_several_sessions_again_and_again(spark, tmp_path):
+    pq.write_table(pa.table({"id": [1, 2]}), tmp_path / "a.parquet")
+    for session in (spark, spark.newSession(), spark):
+        assert read_sliced(session, str(tmp_path), "id BIGINT", min_readers=1).count() == 2
+
+
 def test_sorted_files_give_the_order_when_read_in_turn(spark, tmp_path):
     many_files = spark.newSession()
     many_files.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)

@@ -179,7 +179,8 @@ class _Maker:
             feed = self.random.choice(list(intact))
             fields = [self.mostly(field, damage, 0.1) for field in intact[feed].split(",")]
             file_name = f"{feed}-{line_id % 4}" + self.mostly(".csv", [".csv.tmp", ".CSV"])
-            rows.append({"line_id": line_id, "file_name": file_name, "line": self.mostly(",".join(fields), damage)})
+            line = ("\ufeff" if line_id % 10 == 0 else "") + self.mostly(",".join(fields), damage)
+            rows.append({"line_id": line_id, "file_name": file_name, "line": line})
         return rows
 
     def persons(self) -> list[dict]:

@@ -184,7 +184,6 @@ WITHOUT_SQL = {
     "layout_random": _layout_random,
     "layout_rescaled": _layout_rescaled,
     "lookup_ordered": _lookup_ordered,
-    "partitioned_source_live": _read_in_slices,
     "partitioned_source_scan": _read_in_slices,
     "pickup_clusters": _pickup_clusters,
     "window_wall_clock": _window_wall_clock,
