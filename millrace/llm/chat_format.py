@@ -67,7 +67,8 @@ def format_chats(
     cut = _with_positions(join_on_group(rows, long_ids, ["conv_id"], "left_semi"), order)
     cut = cut.withColumn("part", F.explode(parts)).withColumn("is_context", F.col("part") != own_part)
     render = partial(_format_part, template, frozenset(loss_roles))
-    return scan_groups(whole.unionByName(cut.select(whole.columns)), ["conv_id", "part"], order, render, StructType.fromDDL(_FORMATTED))
+    in_parts = whole.unionByName(cut.select(whole.columns))
+    return scan_groups(in_parts, ["conv_id", "part"], order, render, StructType.fromDDL(_FORMATTED))
 
 
 def audit_tagged_chats(formatted: DataFrame) -> DataFrame:
@@ -116,7 +117,8 @@ def _with_positions(rows: DataFrame, order: list[str]) -> DataFrame:
     """Number the rows of each conversation from 0, with one range of turn numbers to a task."""
     ranged = rows.withColumn("range", floor_div(F.col("turn"), _TURNS_PER_RANGE))
     so_far = F.sum("count").over(Window.partitionBy("conv_id").orderBy(F.asc_nulls_last("range")))
-    firsts = ranged.groupBy("conv_id", "range").count().select("conv_id", "range", (so_far - F.col("count")).alias("first"))
+    sizes = ranged.groupBy("conv_id", "range").count()
+    firsts = sizes.select("conv_id", "range", (so_far - F.col("count")).alias("first"))
     within = F.row_number().over(Window.partitionBy("conv_id", "range").orderBy(order)) - 1
     return join_on_group(ranged, firsts, ["conv_id", "range"]).withColumn("position", F.col("first") + within)
 

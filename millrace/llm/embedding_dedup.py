@@ -59,8 +59,8 @@ def find_similar_vectors(
 
     found = materialize(_range_join(distinct, threshold, block_vectors, max_pivots))
     counts = found.groupBy("content").agg(F.sum("n_links").alias("n_near"))
-    n_links = F.col("n_rows") - 1 + F.coalesce("n_near", F.lit(0))
-    classes = distinct.join(counts, "content", "left").select("content", F.col("id").alias("original"), n_links.alias("n_links"))
+    n_links = (F.col("n_rows") - 1 + F.coalesce("n_near", F.lit(0))).alias("n_links")
+    classes = distinct.join(counts, "content", "left").select("content", F.col("id").alias("original"), n_links)
     rows = materialize(rows.join(classes, "content", "left").select("id", "original", "n_links"))
     components = connected_components(rows.select("id", "original").union(found.select("id", "linked_id")))
     return rows.join(components, "id", "left").select(

@@ -91,5 +91,6 @@ def secret_report(spark: SparkSession, data_dir: str) -> DataFrame:
     spans = {"base": span_list(base_kinds), "spans": span_list([detector.kind for detector in DEFAULT_DETECTORS])}
     columns = (column.alias(name) for name, column in (counts | verdicts | spans).items())
     summaries = find_secrets(docs).groupBy("doc_id").agg(*columns)
-    report = join_on_group(docs.select("doc_id"), summaries, ["doc_id"], "left").fillna(0, [*counts, *verdicts]).fillna("")
+    report = join_on_group(docs.select("doc_id"), summaries, ["doc_id"], "left")
+    report = report.fillna(0, [*counts, *verdicts]).fillna("")
     return report.select("doc_id", *counts, F.sha2("base", 256).alias("base_sha256"), "spans", *verdicts)

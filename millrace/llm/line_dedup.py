@@ -138,8 +138,8 @@ class LineIndex:
         withdrawn = self.references.join(ids, "id", "left_semi")
         touched = broadcast_if_small(materialize(withdrawn.unionByName(added).select(_KEY).distinct()))
         references = materialize(self.references.join(ids, "id", "left_anti").unionByName(added))
-        before, after = self.counts.join(touched, _KEY, "left_semi"), _count(references.join(touched, _KEY, "left_semi"))
-        after = materialize(after)
+        before = self.counts.join(touched, _KEY, "left_semi")
+        after = materialize(_count(references.join(touched, _KEY, "left_semi")))
         counts = materialize(self.counts.join(touched, _KEY, "left_anti").unionByName(after))
 
         was_shared = before.where("n_documents > 1").select(*_KEY, F.lit(-1).alias("change"))

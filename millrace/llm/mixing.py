@@ -145,7 +145,8 @@ def _shard_quotas(shards: DataFrame, targets: DataFrame, max_block_tokens: int)
     smallest = F.min(F.when(F.col("target") > 0, F.col("target"))).over(_all_sources())
     block = F.least(F.greatest(F.floor(smallest / _MIN_BLOCKS_PER_SOURCE), F.lit(1)), F.lit(max_block_tokens))
     n_blocks = F.round(F.sum("target").over(_all_sources()) / block).cast("long")
-    sources = apportion(targets.withColumns({"block_tokens": block, "n_blocks": n_blocks}), [], "source", "target", "n_blocks")
+    sized = targets.withColumns({"block_tokens": block, "n_blocks": n_blocks})
+    sources = apportion(sized, [], "source", "target", "n_blocks")
     sources = sources.select("source", "source_size", "target", "block_tokens", F.col("seats").alias("n_blocks"))
     return apportion(join_on_group(shards, sources, ["source"]), ["source"], "shard", "shard_size", "n_blocks")
 

@@ -151,7 +151,8 @@ def _candidate_groups(sketches: DataFrame, similarity: Similarity) -> DataFrame:
     listed = F.slice("rarest_first", 1, F.greatest(F.size("rarest_first") - needed + 1, F.lit(0)))
     slots = F.ceil(F.col("n_shingles") / _SHINGLES_PER_SLOT).alias("slots")
     lists = materialize(shared.select("id", slots, "typicality", F.explode(listed).alias("value")))
-    hubs = lists.groupBy("value").agg(F.max_by("id", F.struct("typicality", "id")).alias("hub"), F.count("*").alias("n"))
+    most_typical = F.max_by("id", F.struct("typicality", "id"))
+    hubs = lists.groupBy("value").agg(most_typical.alias("hub"), F.count("*").alias("n"))
     return materialize(lists.join(hubs.where("n > 1"), "value").select("hub", "id", "slots").distinct())
 
 
@@ -182,16 +183,16 @@ def _link_similar(texts: DataFrame, members: DataFrame, similarity: Similarity)
     if crowded.isEmpty():
         return first_links
     known = connected_components(first_links)
-    crowded = materialize(crowded.join(known, "id", "left").withColumn("component_id", F.coalesce("component_id", "id")))
+    labelled = crowded.join(known, "id", "left")
+    crowded = materialize(labelled.withColumn("component_id", F.coalesce("component_id", "id")))
     layouts = crowded.groupBy("hub", "component_id").agg(F.sum("slots").alias("slots")).groupBy("hub")
     layouts = layouts.agg(
         F.max_by("component_id", F.struct("slots", "component_id")).alias("largest"),
         blocks(F.sum("slots") - F.max("slots")).alias("host_blocks"),
         blocks(F.max("slots")).alias("guest_blocks"),
     )
-    is_outsider = (F.col("component_id") != F.col("largest")).alias("is_host")
-    unsettled = crowded.join(layouts, "hub").select("hub", "id", "component_id", is_outsider, "host_blocks", "guest_blocks")
-    return known.union(link(unsettled, ["hub"]))
+    unsettled = crowded.join(layouts, "hub").withColumn("is_host", F.col("component_id") != F.col("largest"))
+    return known.union(link(unsettled.drop("slots", "n_parts", "largest"), ["hub"]))
 
 
 def _link_tile(similarity: Similarity, needed: np.ndarray, tile: pa.Table, is_alone: bool) -> pa.Table:

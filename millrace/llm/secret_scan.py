@@ -95,7 +95,8 @@ def find_secrets(
     scanned = docs.select(F.col(id_column).alias("id"), *holders, F.inline(scan(text_column)))
     candidates = materialize(scanned)
 
-    by_owner = candidates.select("secret_hash", "owner", "repository").distinct().groupBy("secret_hash", "owner").count()
+    holdings = candidates.select("secret_hash", "owner", "repository").distinct()
+    by_owner = holdings.groupBy("secret_hash", "owner").count()
     spread = by_owner.groupBy("secret_hash").agg(F.sum("count").alias("n_repositories"), F.count("*").alias("n_owners"))
     verdict = (
         F.when(F.col("n_owners") >= example_owners, "example")
@@ -104,14 +105,15 @@ def find_secrets(
         .otherwise("shared")
     )
     is_tentative = F.col("kind").isin([detector.kind for detector in detectors if detector.tentative])
-    judged = candidates.drop("owner", "repository").distinct().join(spread, "secret_hash").withColumn("verdict", verdict)
+    findings = candidates.drop("owner", "repository").distinct()
+    judged = findings.join(spread, "secret_hash").withColumn("verdict", verdict)
     return judged.where(~is_tentative | (F.col("verdict") == "live")).select(
         F.col("id").alias(id_column), "kind", "start", "end", "secret_hash", "n_repositories", "n_owners", "verdict"
     )
 
 
 def span_list(kinds: Sequence[str]) -> Column:
-    """An aggregate over one document's findings of ``kinds``: ``kind:start:end`` by start and kind, joined by commas."""
+    """An aggregate of a document's findings of ``kinds``: ``kind:start:end`` by start and kind, joined by commas."""
     rank = F.array_position(F.lit(list(kinds)), F.col("kind"))
     span = F.struct("start", rank.alias("rank"), F.concat_ws(":", "kind", "start", "end").alias("label"))
     return F.array_join(F.sort_array(F.collect_list(F.when(rank > 0, span)))["label"], ",")
@@ -127,5 +129,6 @@ def _scan(detectors: Sequence[Detector], texts: pa.Array) -> pa.Array:
                 value = match.groupdict().get("value", match[0])
                 if detector.accepted(value):
                     looks_live = bits_per_character(value) >= _MIN_BITS_PER_CHARACTER and not _PLACEHOLDER.search(value)
-                    found[row].append((detector.kind, *match.span(), hashlib.sha256(value.encode()).hexdigest(), looks_live))
+                    secret_hash = hashlib.sha256(value.encode()).hexdigest()
+                    found[row].append((detector.kind, *match.span(), secret_hash, looks_live))
     return pa.array(found, pa.list_(_CANDIDATE))

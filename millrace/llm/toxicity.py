@@ -196,7 +196,8 @@ def _lexicons(counts: DataFrame, prior_count: float, max_tokens: int) -> list[Le
     telling = counts.withColumns(views).where("token != '' AND without_clean > 0")
     table = telling.orderBy(association(clean, toxic).desc(), "token").limit(max_tokens).toArrow()
     listed = table.filter(pc.greater(table["whole"], 0))
-    rest_toxic, rest_clean = (1 - listed[name].to_numpy().sum() / n for name, n in (("in_toxic", n_toxic), ("in_clean", n_clean)))
+    rest_toxic = 1 - listed["in_toxic"].to_numpy().sum() / n_toxic
+    rest_clean = 1 - listed["in_clean"].to_numpy().sum() / n_clean
     neutral_score = min(math.log(rest_toxic / rest_clean), _MAX_NEUTRAL_SCORE)
     return [Lexicon(table["token"].combine_chunks(), table[view].to_numpy(), neutral_score) for view in views]
 
@@ -205,12 +206,15 @@ def _segments_left_out(lexicons: list[Lexicon], batches: Iterator[pa.RecordBatch
     for label, texts in _by_label(batches):
         n_tokens, segments = lexicons[label].segments(texts)
         scores = pa.array([[score for _, _, score in found] for found in segments], pa.list_(pa.float64()))
-        yield pa.record_batch({"toxic": np.full(len(texts), label, np.int32), "n_tokens": n_tokens, "segment_scores": scores})
+        labels = np.full(len(texts), label, np.int32)
+        yield pa.record_batch({"toxic": labels, "n_tokens": n_tokens, "segment_scores": scores})
 
 
 def _fit_extreme_values(clean: DataFrame) -> tuple[float, float]:
     """Maximum-likelihood rate and decay, with one made-up segment of the mean score 1 that true log-odds would have."""
-    total_score = F.sum(F.aggregate("segment_scores", F.lit(0.0), lambda total, score: total + score).cast("decimal(28, 9)"))
+    text_score = F.aggregate("segment_scores", F.lit(0.0), lambda total, score: total + score)
+    # Unlike a sum of doubles, one of decimals doesn't depend on the order of the rows.
+    total_score = F.sum(text_score.cast("decimal(28, 9)"))
     sums = clean.agg(F.sum("n_tokens"), F.sum(F.size("segment_scores")), total_score).first()
     n_tokens, n_segments, score = (float(value or 0) + 1 for value in sums)
     return n_segments / n_tokens, n_segments / score

@@ -79,7 +79,8 @@ def _matching_patterns(captures: DataFrame, patterns: DataFrame) -> DataFrame:
     label_counts = F.sequence(F.lit(1), F.least(F.size(F.split("host", r"\.")), max_labels))
     segment_counts = F.sequence(F.lit(0), F.least(F.size("segments"), max_segments))
     cuts = parsed.withColumn("n_labels", F.explode(label_counts)).withColumn("n_segments", F.explode(segment_counts))
-    pattern = F.concat_ws("/", F.expr("substring_index(host, '.', -n_labels)"), F.slice("segments", 1, F.col("n_segments")))
+    domain = F.expr("substring_index(host, '.', -n_labels)")
+    pattern = F.concat_ws("/", domain, F.slice("segments", 1, F.col("n_segments")))
     covering = cuts.select("key", pattern.alias("pattern"))
     return covering.join(broadcast_if_small(patterns), "pattern", "left_semi").distinct()
 
