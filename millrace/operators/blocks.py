@@ -55,9 +55,9 @@ class Blocks:
     tasks: int = 1
 
     @classmethod
-    def sample(cls, df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Self:
+    def sample(cls, df: DataFrame, keys: Sequence[str], order: Sequence[str], row_total: int | None = None) -> Self:
         """Choose cuts by counting and sampling ``df``. The sample's size depends only on the number of blocks."""
-        spark, row_total = df.sparkSession, df.count()
+        spark, row_total = df.sparkSession, df.count() if row_total is None else row_total
         min_rows = int(spark.conf.get(MIN_BLOCK_ROWS_SETTING, str(_MIN_BLOCK_ROWS)))
         block_count = min(_BLOCKS_PER_TASK * shuffle_partitions(spark), _MAX_BLOCKS, row_total // min_rows)
         if block_count < 2:

@@ -49,19 +49,18 @@ def fire_every(df: DataFrame, group: Sequence[str], order: str, measures: Measur
     return count_firings(running(df, group, [order], counted(measures)), every)
 
 
-def count_windows(
-    df: DataFrame, group: Sequence[str], order: str, measures: Measures, size: int, *, latest: DataFrame | None = None
-) -> DataFrame:
+def count_windows(df: DataFrame, group: Sequence[str], order: str, measures: Measures, size: int) -> DataFrame:
     """Cut each group into runs of ``size`` rows, as a window does that is emptied whenever it fires.
 
     Returns one row per run, with its measures and the group's ``row_cnt`` at its end. The last run may be short;
-    ``count_firings`` picks the full ones. To continue with further rows, pass each group's last run as ``latest``.
+    ``count_firings`` picks the full ones.
     """
-    counts = unfinished = None
-    if latest is not None:
-        counts, unfinished = latest.select(*group, ROW_CNT), latest.where(_next_firing(size) * size > F.col(ROW_CNT))
-    numbered = running(df, group, [order], counted({}), start=counts).withColumns(contributions(measures))
-    partials = union_all(numbered, unfinished).withColumn(FIRING_NO, _next_firing(size))
+    return numbered_runs(running(df, group, [order], counted({})), group, measures, size)
+
+
+def numbered_runs(numbered: DataFrame, group: Sequence[str], measures: Measures, size: int) -> DataFrame:
+    """``count_windows`` for rows that already have their position in the group as ``row_cnt``."""
+    partials = numbered.withColumns({**contributions(measures), FIRING_NO: _next_firing(size)})
     return merge_partials(partials, [*group, FIRING_NO], {ROW_CNT: highest(ROW_CNT), **measures}).drop(FIRING_NO)
 
 

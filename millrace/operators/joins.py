@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from millrace.functions.numbers import floor_div
 from millrace.functions.times import micros
 from millrace.operators.blocks import Blocks
-from millrace.operators.measures import highest, last_row, row_count
+from millrace.operators.measures import first_row, highest, last_row, row_count
 from millrace.operators.rolling import running
 from millrace.operators.sessions import SESSION_BOUNDS, label_sessions, open_spans
 from millrace.operators.skew import broadcast_if_small, tiled_join
@@ -111,22 +111,37 @@ def pair_off(connected: DataFrame, keys: Sequence[str], order: str, first: str,
     A row pairs with a waiting row of the other input, and both are used up. Otherwise it waits, in place of any
     waiting row of its own input. On equal ``order``, the input named ``first`` comes first. All rows are returned;
     one that completes a pair has ``is_pair`` set and the structs of both inputs filled.
+    """
+    is_pair, previous = F.col("is_pair"), F.col("previous")
+    completed = {name: F.coalesce(name, F.when(is_pair, previous[name])) for name in (first, second)}
+    return line_up(connected, keys, order, first, second).withColumns(completed).select(*connected.columns, "is_pair")
+
+
+def line_up(connected: DataFrame, keys: Sequence[str], order: str, first: str, second: str) -> DataFrame:
+    """Add to each row of ``pair_off`` the ``previous`` row of its key, and ``is_pair``.
 
     Only the row just before can be waiting. So wherever the inputs alternate, every second row completes a pair,
-    counting from the last point at which an input repeated; no key has to be replayed row by row.
+    counting from the last point at which an input repeated; no key has to be replayed row by row. ``is_leading`` marks
+    the rows before the first such point, and ``opening_input`` is the input of the key's first row.
     """
     rows = connected.withColumn("_is_second", F.col(INPUT) == second)
-    previous, position = F.col("_previous"), F.col("_position")
-    alternates = F.coalesce(previous["_is_second"] != F.col("_is_second"), F.lit(False))
+    position = F.coalesce("_position", F.lit(0))
+    alternates = F.coalesce(F.col("previous")["_is_second"] != F.col("_is_second"), F.lit(False))
     scanned = Blocks.sample(rows, keys, [order, "_is_second"]).running(
         rows,
-        {"_previous": last_row(order, "_is_second", first, second), "_position": row_count()},
-        {"_last_repeat": highest(F.when(alternates, 0).otherwise(F.coalesce(position, F.lit(0))))},
+        {
+            "previous": last_row(order, "_is_second", first, second),
+            "_opening": first_row(order, "_is_second"),
+            "_position": row_count(),
+        },
+        {"_last_repeat": highest(F.when(alternates, 0).otherwise(position))},
         exclusive=True,
     )
-    is_pair = alternates & (F.pmod(position - F.col("_last_repeat"), F.lit(2)) == 1)
-    completed = {name: F.coalesce(name, F.when(is_pair, previous[name])) for name in (first, second)}
-    return scanned.withColumns({**completed, "is_pair": is_pair}).select(*connected.columns, "is_pair")
+    run_start = F.when(alternates, F.col("_last_repeat")).otherwise(position)
+    is_pair = (position - run_start) % 2 == 1
+    opening_input = F.when(F.coalesce("_opening._is_second", "_is_second"), second).otherwise(first)
+    added = {"is_pair": is_pair, "is_leading": run_start == 0, "opening_input": opening_input}
+    return scanned.withColumns(added).select(*connected.columns, "previous", *added)
 
 
 def drop_blocked(rows: DataFrame, controls: DataFrame, keys: Sequence[str], order: str) -> DataFrame:

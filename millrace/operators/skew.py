@@ -1,7 +1,9 @@
 """Join strategies that stay balanced when one side is small or one group is huge."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -13,6 +15,10 @@ TILE_ROWS = 512
 
 _SAMPLES_PER_STRIPE = 16
 
+# The stripes of a stream join are part of its stored state, so their number is fixed.
+_STREAM_STRIPES = 16
+_CROWD_ROWS = 64
+
 
 def broadcast_if_small(df: DataFrame, max_bytes: int = BROADCAST_BYTES) -> DataFrame:
     """Mark ``df`` for broadcast if its measured size allows that; a larger one is left to a shuffle join."""
@@ -36,12 +42,11 @@ def tiled_join(left: DataFrame, right: DataFrame, on: Sequence[str], tile_rows:
 
     Adaptive execution judges skew by input size, and so misses a group of modest size that has very many matches.
     Here each side of a crowded group is dealt into stripes of about ``tile_rows`` rows, and each crossing of two
-    stripes is joined apart from the others. Streams can't be measured beforehand; there, a hot key is divided only by
-    the window or time slot that is part of ``on``.
+    stripes is joined apart from the others. Also works on streams.
     """
     on = list(on)
     if left.isStreaming or right.isStreaming:
-        return left.join(right, on)
+        return _tiled_stream_join(left, right, on)
     crowded = _crowded_groups(left, right, on, tile_rows)
     if crowded.isEmpty():
         return left.join(right, on)
@@ -75,3 +80,32 @@ def _crowded_groups(left: DataFrame, right: DataFrame, on: Sequence[str], tile_r
     )
     sizes = sides.dropna(subset=list(on)).sample(fraction=share, seed=0).groupBy(*on).agg(*stripes)
     return sizes.where(F.col("_left_stripes") * F.col("_right_stripes") > 1)
+
+
+def _tiled_stream_join(left: DataFrame, right: DataFrame, on: list[str]) -> DataFrame:
+    """Streams can't be measured beforehand, so a row counts as crowded if many of its group are read along with it.
+
+    Crowded rows meet each other in a grid of tiles. Calm left rows meet all right rows in one further tile, and
+    crowded left rows meet calm right rows in another. So two rows meet exactly once, however they were judged.
+    """
+    calm_left, calm_right = F.lit(-1), F.lit(-2)
+    stripes = F.sequence(F.lit(0), F.lit(_STREAM_STRIPES - 1))
+
+    def deal(rows: DataFrame, steps: tuple[int, int], if_crowded: Column, if_calm: Column) -> DataFrame:
+        own_stripe = F.pmod(F.hash(*rows.columns), F.lit(_STREAM_STRIPES))
+        grid = F.transform(stripes, lambda other_stripe: own_stripe * steps[0] + other_stripe * steps[1])
+        hashed = rows.withColumn("_company", F.xxhash64(*on))
+        counted = hashed.mapInArrow(_count_equal_hashes, hashed.schema)
+        tiles = F.when(F.col("_company") > _CROWD_ROWS, F.array_append(grid, if_crowded)).otherwise(if_calm)
+        return counted.select(*rows.columns, F.explode(tiles).alias("_tile"))
+
+    left = deal(left, (_STREAM_STRIPES, 1), calm_right, F.array(calm_left))
+    right = deal(right, (1, _STREAM_STRIPES), calm_left, F.array(calm_left, calm_right))
+    return left.join(right, [*on, "_tile"]).drop("_tile")
+
+
+def _count_equal_hashes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Replace the hash in the last column by the number of the batch's rows that have it."""
+    for batch in batches:
+        _, groups, sizes = np.unique(batch.columns[-1].to_numpy(), return_inverse=True, return_counts=True)
+        yield pa.record_batch([*batch.columns[:-1], pa.array(sizes[groups])], schema=batch.schema)

@@ -12,8 +12,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from millrace.functions.times import micros, plus
+from millrace.operators.blocks import Blocks
 from millrace.operators.measures import Measures, highest
-from millrace.operators.rolling import running
 from millrace.operators.windows import END
 
 WATERMARK = "watermark_time"
@@ -34,6 +34,7 @@ def with_watermark(
     per: Sequence[str] = (),
     inputs: Sequence[Column] = (),
     clocks_before: dict[str, int | None] | None = None,
+    row_total: int | None = None,
 ) -> DataFrame:
     """Add ``watermark_time``, which is null until an earlier row has had a time.
 
@@ -42,11 +43,12 @@ def with_watermark(
         per: Columns that separate unrelated feeds, each with a watermark of its own.
         inputs: Conditions that tell the inputs of a join apart. The slowest input then sets the watermark.
         clocks_before: The values of ``input_clocks`` over rows that arrived before all of ``df``.
+        row_total: The number of rows, if it is known already.
     """
     clocks = input_clocks(time, inputs)
     readings = [F.greatest(name, F.lit((clocks_before or {}).get(name))) for name in clocks]
     slowest = reduce(lambda one, other: F.when(one < other, one).when(one >= other, other), readings)
-    stamped = running(df, per, [order], clocks, exclusive=True)
+    stamped = Blocks.sample(df, per, [order], row_total).running(df, clocks, exclusive=True)
     return stamped.withColumn(WATERMARK, F.timestamp_micros(slowest - micros(delay))).drop(*clocks)
 
 

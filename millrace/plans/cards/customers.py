@@ -4,11 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.operators.joins import as_of_join
-from millrace.operators.unions import connect, rows_of
 from millrace.sources.tables import read_table
 from millrace.streaming.job import ONCE, Run, StreamJob
-from millrace.streaming.joins import continue_as_of_join
-from millrace.streaming.micro_batch import MicroBatch
+from millrace.streaming.joins import STRIPES, as_of_updates
 
 ACCOUNT = ["account_id"]
 CHARGE_COLUMNS = ["seq", "account_id", "event_time", "amount"]
@@ -22,22 +20,18 @@ def join_latest_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return _flatten(as_of_join(charges, profiles, ACCOUNT, "event_time", "seq"))
 
 
-def enrich_transaction_stream(spark: SparkSession, data_dir: str, run: Run = ONCE) -> DataFrame:
-    """Keep a table of streamed charges with their customer's name and tier, correcting it when a profile comes late."""
+def enrich_transaction_stream(
+    spark: SparkSession, data_dir: str, run: Run = ONCE, *, stripes: int = STRIPES
+) -> DataFrame:
+    """Keep a table of streamed charges with their customer's name and tier, correcting it when a profile comes late.
+
+    A busy account is spread over up to ``stripes`` tasks. Keep that number when resuming.
+    """
     job = StreamJob(spark, "enrich_transaction_stream", run)
-    enriched = job.upsert_table("transactions", [*ACCOUNT, "event_time", "seq"])
-
-    def step(batch: MicroBatch) -> None:
-        charges, profiles = rows_of(batch.rows, "charge"), rows_of(batch.rows, "profile")
-        continue_as_of_join(batch, enriched, charges, profiles, ACCOUNT, "event_time", "seq")
-
-    feeds = connect(
-        [],
-        charge=job.read(data_dir, "card_transactions").select(*CHARGE_COLUMNS),
-        profile=job.read(data_dir, "account_profiles").select(*PROFILE_COLUMNS),
-    )
-    job.each_batch(feeds, step)
-    return _flatten(enriched.read())
+    charges = job.read(data_dir, "card_transactions").select(*CHARGE_COLUMNS)
+    profiles = job.read(data_dir, "account_profiles").select(*PROFILE_COLUMNS)
+    enriched = as_of_updates(charges, profiles, ACCOUNT, "event_time", "seq", stripes)
+    return _flatten(job.upsert(enriched, "transactions", ["seq"]))
 
 
 def _flatten(enriched: DataFrame) -> DataFrame:

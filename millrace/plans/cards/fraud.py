@@ -11,10 +11,10 @@ from millrace.operators.rolling import running
 from millrace.plans.cards.customers import ACCOUNT, PROFILE_COLUMNS
 from millrace.session import materialize
 from millrace.sources.tables import read_table
-from millrace.streaming.arrival import in_order
+from millrace.streaming.arrival import read_once
 from millrace.streaming.job import ONCE, Run, StreamJob
 from millrace.streaming.micro_batch import MicroBatch
-from millrace.streaming.rolling import continue_running
+from millrace.streaming.rolling import continue_running, earlier_rows
 
 # A charge below the first amount is a possible test, and one above the second is worth an alert.
 SMALL_BELOW = 1.00
@@ -35,13 +35,13 @@ def fraud_alerts(
     alerts = job.append_table("alerts")
 
     def step(batch: MicroBatch) -> None:
-        previous = _previous("seq", "arrived_at")
-        linked = continue_running(batch, in_order(batch), ACCOUNT, ["seq"], previous, exclusive=True)
+        linked = continue_running(batch, ACCOUNT, ["seq"], _previous("seq", "arrived_at"), exclusive=True)
         found = _suspicious(linked, "arrived_at", small_below, large_above, within)
         alerts.write(found.select("seq", "account_id", "amount", "small_seq"), batch.id)
 
     charges = job.read(data_dir, "card_transactions").where(F.col("account_id").isNotNull())
-    job.each_batch(charges.drop("event_time"), step)
+    charges = read_once(charges.drop("event_time"))
+    job.each_batch(charges, step, state=earlier_rows(charges, ACCOUNT, ["seq"]))
     return alerts.read()
 
 

@@ -1,11 +1,13 @@
 """Spending totals and sessions that late charges may still update for a while."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from millrace.operators.firing import fire_with_lateness
+from millrace.operators.firing import FIRING_KIND, fire_with_lateness
 from millrace.operators.late_sessions import sessions_with_lateness
-from millrace.operators.measures import aggregate, lowest, row_count
+from millrace.operators.measures import aggregate, lowest, merge_partials, row_count
 from millrace.operators.sessions import SESSION_BOUNDS
+from millrace.operators.unions import union_all
 from millrace.operators.watermarks import missed_window, with_watermark
 from millrace.operators.windows import END, START, assign_windows, tumbling
 from millrace.plans.cards.customers import ACCOUNT
@@ -14,7 +16,9 @@ from millrace.sources.tables import read_table
 from millrace.streaming.arrival import divert, stamp_watermarks
 from millrace.streaming.firing import fire_on_time_and_late
 from millrace.streaming.job import ONCE, Run, StreamJob
+from millrace.streaming.late_sessions import session_firings
 from millrace.streaming.micro_batch import MicroBatch
+from millrace.streaming.tables import IS_DELETED
 
 
 def allowed_lateness_firings(
@@ -64,16 +68,15 @@ def late_updates_upsert(
 ) -> DataFrame:
     """Keep a table of each account's spending per window, and set charges that come too late aside in ``dropped``."""
     job = StreamJob(spark, "late_updates_upsert", run)
-    totals, dropped = job.upsert_table("totals", [*ACCOUNT, START]), job.append_table("dropped")
+    dropped, keys = job.append_table("dropped"), [*ACCOUNT, START]
 
-    def step(batch: MicroBatch) -> None:
+    def accepted_spending(batch: MicroBatch) -> DataFrame:
         stamped = stamp_watermarks(batch, "event_time", delay).rows
         charges = assign_windows(stamped, tumbling("event_time", size))
-        accepted = divert(batch, charges, missed_window(lateness), dropped)
-        totals.add(aggregate(accepted, totals.keys, spending()), batch.id, spending())
+        return aggregate(divert(batch, charges, missed_window(lateness), dropped), keys, spending())
 
-    job.each_batch(job.read(data_dir, "card_transactions"), step)
-    return totals.read()
+    partials = job.relay(job.read(data_dir, "card_transactions"), accepted_spending)
+    return job.upsert(merge_partials(partials, keys, spending()), "totals", keys)
 
 
 def late_session_merges(
@@ -89,3 +92,36 @@ def late_session_merges(
     measures = {"first_seq": lowest("seq"), "txn_cnt": row_count()}
     sessions = sessions_with_lateness(charges, ACCOUNT, "event_time", "seq", gap, lateness, measures)
     return sessions.select("first_seq", "account_id", *SESSION_BOUNDS, "txn_cnt", "bridge_cnt")
+
+
+def session_revision_log(
+    spark: SparkSession,
+    data_dir: str,
+    run: Run = ONCE,
+    *,
+    gap: str = "10 minutes",
+    delay: str = "5 seconds",
+    lateness: str = "30 minutes",
+) -> DataFrame:
+    """Log each account's sessions as they close, and again whenever a late charge extends or bridges them.
+
+    The table ``sessions`` holds the firings that no other has replaced. Charges that would only reach a session that
+    closed ``lateness`` ago go to ``dropped``.
+    """
+    job = StreamJob(spark, "session_revision_log", run)
+    charges = job.read(data_dir, "card_transactions")
+    outcomes = session_firings(job, charges, ACCOUNT, "event_time", gap, delay, lateness)
+    log, dropped = job.append_table("firings"), job.append_table("dropped")
+    sessions = job.upsert_table("sessions", ["last_seq"])
+    counts = [F.col("row_cnt").alias("txn_cnt"), F.size("replaces").cast("long").alias("replaced_cnt")]
+
+    def step(batch: MicroBatch) -> None:
+        rows, is_firing = batch.cache_rows(), F.col("dropped").isNull()
+        firings = rows.where(is_firing).select("last_seq", "account_id", *SESSION_BOUNDS, FIRING_KIND, *counts)
+        replaced = rows.select(F.explode("replaces").alias("last_seq"), F.lit(True).alias(IS_DELETED))
+        log.write(firings, batch.id)
+        sessions.apply(union_all(firings.withColumn(IS_DELETED, F.lit(False)), replaced), batch.id, F.col(IS_DELETED))
+        dropped.write(rows.where(~is_firing).select("dropped.*"), batch.id)
+
+    job.each_batch(outcomes, step)
+    return log.read()

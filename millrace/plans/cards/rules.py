@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.functions.numbers import is_finite, nan_as_null
-from millrace.operators.measures import aggregate, highest, lowest, row_count
+from millrace.operators.measures import aggregate, highest, lowest, merge_partials, row_count
 from millrace.operators.rules import join_in_force, validity_periods
 from millrace.sources.tables import read_table
 from millrace.streaming.job import ONCE, Run, StreamJob
@@ -32,12 +32,11 @@ def apply_rules(spark: SparkSession, data_dir: str) -> DataFrame:
 def keyed_rule_hits(spark: SparkSession, data_dir: str, run: Run = ONCE) -> DataFrame:
     """Keep a count of each account's hits of each rule. Every micro-batch reads the rules anew, to pick up edits."""
     job = StreamJob(spark, "keyed_rule_hits", run)
-    counts = job.upsert_table("hit_counts", ["account_id", "rule_id"])
+    keys = ["account_id", "rule_id"]
     measures = {"hit_cnt": row_count(), "first_seq": lowest("seq"), "last_seq": highest("seq")}
 
-    def step(batch: MicroBatch) -> None:
-        hits = rule_hits(batch.rows, read_table(spark, data_dir, "alert_rules"))
-        counts.add(aggregate(hits, counts.keys, measures), batch.id, measures)
+    def new_hits(batch: MicroBatch) -> DataFrame:
+        return aggregate(rule_hits(batch.rows, read_table(spark, data_dir, "alert_rules")), keys, measures)
 
-    job.each_batch(job.read(data_dir, "card_transactions").drop("event_time"), step)
-    return counts.read()
+    partials = job.relay(job.read(data_dir, "card_transactions").drop("event_time"), new_hits)
+    return job.upsert(merge_partials(partials, keys, measures), "hit_counts", keys)

@@ -13,11 +13,11 @@ from millrace.operators.sessions import SESSION_START
 from millrace.operators.windows import END, START, aggregate_windows, pane_size, result_time, sliding, tumbling
 from millrace.plans.cards.customers import ACCOUNT
 from millrace.sources.tables import read_table
-from millrace.streaming.arrival import in_order
 from millrace.streaming.firing import fire_full_runs
 from millrace.streaming.job import ONCE, Run, StreamJob
 from millrace.streaming.micro_batch import MicroBatch
-from millrace.streaming.sessions import update_sessions
+from millrace.streaming.rolling import earlier_rows
+from millrace.streaming.sessions import session_changes
 from millrace.streaming.windows import chain_windows, expire_after, slide_over_panes
 
 
@@ -66,10 +66,9 @@ def window_sliding(
 def window_session(spark: SparkSession, data_dir: str, run: Run = ONCE, *, gap: str = "10 minutes") -> DataFrame:
     """Keep a table of each account's spending sessions, which a late charge may extend or join."""
     job = StreamJob(spark, "window_session", run)
-    sessions = job.upsert_table("sessions", [*ACCOUNT, SESSION_START])
     charges = job.read(data_dir, "card_transactions").select("account_id", "event_time", "amount")
-    job.each_batch(charges, lambda batch: update_sessions(batch, sessions, ACCOUNT, "event_time", gap, spending()))
-    return sessions.read()
+    changes = session_changes(job, charges, ACCOUNT, "event_time", gap, spending())
+    return job.apply(changes, "sessions", [*ACCOUNT, SESSION_START])
 
 
 def fire_and_purge(spark: SparkSession, data_dir: str, run: Run = ONCE, *, every: int = 5) -> DataFrame:
@@ -79,10 +78,11 @@ def fire_and_purge(spark: SparkSession, data_dir: str, run: Run = ONCE, *, every
     measures = {"first_seq": lowest("seq"), "last_seq": highest("seq"), "amount_cents": total(cents("amount"))}
 
     def step(batch: MicroBatch) -> None:
-        full_runs = fire_full_runs(batch, in_order(batch), ACCOUNT, "seq", measures, every)
+        full_runs = fire_full_runs(batch, ACCOUNT, "seq", measures, every)
         table.write(full_runs.select("account_id", FIRING_NO, *measures), batch.id)
 
-    job.each_batch(job.read(data_dir, "card_transactions").select("seq", "account_id", "amount"), step)
+    charges = job.read(data_dir, "card_transactions").select("seq", "account_id", "amount")
+    job.each_batch(charges, step, state=earlier_rows(charges, ACCOUNT, ["seq"], every))
     return table.read()
 
 

@@ -1,35 +1,51 @@
-"""Enriching fares with the booking code that an external service holds for their ride."""
+"""Enriching fares with what an external booking service knows about their ride."""
 
 import asyncio
-from collections.abc import AsyncIterator
+from collections.abc import AsyncIterator, Callable
 from contextlib import asynccontextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from millrace.operators.lookups import Ask, Service, look_up
+from millrace.functions.numbers import cents
+from millrace.operators.lookups import Ask, Service, TimeoutHandler, look_up
+from millrace.operators.measures import aggregate, row_count, total
+from millrace.operators.watermarks import missed_window
+from millrace.operators.windows import BOUNDS, START, assign_windows, tumbling
 from millrace.session import shuffle_partitions
 from millrace.sources.tables import read_table
+from millrace.streaming.arrival import divert, stamp_watermarks
+from millrace.streaming.job import ONCE, Run, StreamJob
+from millrace.streaming.micro_batch import MicroBatch
+from millrace.streaming.windows import close_windows
 
 
-@asynccontextmanager
-async def _connect_to_stand_in() -> AsyncIterator[Ask]:
-    async def booking_code(ride_id: int) -> str:
+def _stand_in(answer: Callable[[int], object], answer_type: str) -> Service:
+    async def ask(ride_id: int) -> object:
         if ride_id % 500 == 0:
             await asyncio.Event().wait()
         await asyncio.sleep(0.001 * (1 + ride_id % 3))
-        return f"ref-{ride_id % 9973}"
+        return answer(ride_id)
 
-    yield booking_code
+    @asynccontextmanager
+    async def connect() -> AsyncIterator[Ask]:
+        yield ask
 
+    return Service(connect, answer_type, capacity=100, timeout="1000 milliseconds")
 
-# An in-process stand-in for running without a network. It answers after a short, varying wait, and for every 500th
+
+# In-process stand-ins for running without a network. They answer after a short, varying wait, and for every 500th
 # ride never. Pass a ``Service`` of your own to reach a real one.
-STAND_IN = Service(_connect_to_stand_in, capacity=100, timeout="1000 milliseconds")
+STAND_IN = _stand_in(lambda ride_id: f"ref-{ride_id % 9973}", "string")
+CHANNEL_STAND_IN = _stand_in(lambda ride_id: ride_id % 7, "int")
+
+
+def _unknown(ride_id: int) -> list[None]:
+    return [None]
 
 
 def lookup_unordered(spark: SparkSession, data_dir: str, *, service: Service = STAND_IN) -> DataFrame:
     """Look up every fare's booking code and emit each as soon as it is known, with null after a timeout."""
-    answered = look_up(_fare_slices(spark, data_dir), "ride_id", service, on_timeout=lambda ride_id: [None])
+    answered = look_up(_fare_slices(spark, data_dir), "ride_id", service, on_timeout=_unknown)
     return answered.select("seq", "ride_id", "answer", "timed_out")
 
 
@@ -39,6 +55,38 @@ def lookup_ordered(spark: SparkSession, data_dir: str, *, service: Service = STA
     return look_up(fares, "ride_id", service, ordered=True, on_timeout=lambda ride_id: []).drop("timed_out")
 
 
+def booking_channel_revenue(
+    spark: SparkSession,
+    data_dir: str,
+    run: Run = ONCE,
+    *,
+    service: Service = CHANNEL_STAND_IN,
+    on_timeout: TimeoutHandler = _unknown,
+    size: str = "1 minute",
+    delay: str = "0 seconds",
+) -> DataFrame:
+    """Ask how each streamed fare was booked, and total the takings per window and channel when the window closes.
+
+    A fare's channel is null after a timeout. Fares that miss their window go to ``late_fares``; that is judged before
+    the service is asked, so a slow answer makes none late. A micro-batch that was cut short asks again.
+    """
+    job = StreamJob(spark, "booking_channel_revenue", run)
+    revenue, late_fares = job.append_table("revenue"), job.append_table("late_fares")
+    measures = {"fare_cnt": row_count(), "total_cents": total(cents("total_fare"))}
+
+    def step(batch: MicroBatch) -> None:
+        fares, watermark = stamp_watermarks(batch, "start_time", delay)
+        in_time = divert(batch, assign_windows(fares, tumbling("start_time", size)), missed_window(), late_fares)
+        questions = in_time.repartition(shuffle_partitions(spark), "seq").select("ride_id", "total_fare", *BOUNDS)
+        answered = look_up(questions, "ride_id", service, on_timeout=on_timeout).withColumnRenamed("answer", "channel")
+        partials = aggregate(answered, ["channel", *BOUNDS], measures)
+        closed = close_windows(batch, partials, ["channel"], measures, watermark)
+        revenue.write(closed.select(START, "channel", *measures), batch.id)
+
+    job.each_batch(job.read(data_dir, "taxi_fares"), step, closes=True)
+    return revenue.read()
+
+
 def _fare_slices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lookups are bound by waiting and not by bytes, so fares are spread evenly whatever the size of their files."""
     fares = read_table(spark, data_dir, "taxi_fares").select("seq", "ride_id")

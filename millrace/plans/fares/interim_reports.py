@@ -19,23 +19,24 @@ from millrace.operators.watermarks import missed_window
 from millrace.operators.windows import END, START, assign_windows, tumbling
 from millrace.plans.fares.tips import DRIVER, tip_total
 from millrace.sources.tables import read_table
-from millrace.streaming.arrival import divert, in_order, stamp_watermarks
+from millrace.streaming.arrival import divert, stamp_watermarks
 from millrace.streaming.firing import fire_early_and_final, fire_with_eviction
 from millrace.streaming.job import ONCE, Run, StreamJob
 from millrace.streaming.micro_batch import MicroBatch
-from millrace.streaming.rolling import continue_running
+from millrace.streaming.rolling import continue_totals, earlier_rows
 
 
 def window_global_count(spark: SparkSession, data_dir: str, run: Run = ONCE, *, every: int = 10) -> DataFrame:
     """Report a driver's tips since the stream began, each time they have sent ``every`` more fares."""
     job = StreamJob(spark, "window_global_count", run)
-    reports = job.append_table("reports")
+    reports, totals = job.append_table("reports"), counted(tip_total())
 
     def step(batch: MicroBatch) -> None:
-        firings = count_firings(continue_running(batch, in_order(batch), DRIVER, ["seq"], counted(tip_total())), every)
+        firings = count_firings(continue_totals(batch, DRIVER, ["seq"], totals), every)
         reports.write(firings.select("driver_id", FIRING_NO, F.col("seq").alias("trigger_seq"), "tip_cents"), batch.id)
 
-    job.each_batch(job.read(data_dir, "taxi_fares").select("seq", "driver_id", "tip"), step)
+    fares = job.read(data_dir, "taxi_fares").select("seq", "driver_id", "tip")
+    job.each_batch(fares, step, state=aggregate(fares, DRIVER, totals))
     return reports.read()
 
 
@@ -92,10 +93,11 @@ def evict_after_live(
     reports = job.append_table("reports")
 
     def step(batch: MicroBatch) -> None:
-        held = fire_with_eviction(batch, in_order(batch), DRIVER, "seq", every, keep)
+        held = fire_with_eviction(batch, DRIVER, "seq", every, keep)
         reports.write(_tips_around_eviction(held, keep), batch.id)
 
-    job.each_batch(job.read(data_dir, "taxi_fares").select("seq", "driver_id", "tip"), step)
+    fares = job.read(data_dir, "taxi_fares").select("seq", "driver_id", "tip")
+    job.each_batch(fares, step, state=earlier_rows(fares, DRIVER, ["seq"], every + keep))
     return reports.read()
 
 

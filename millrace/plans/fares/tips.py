@@ -4,7 +4,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from millrace.functions.numbers import cents
-from millrace.operators.measures import Measures, aggregate, first_row, last_row, row_count, total
+from millrace.operators.firing import ROW_CNT, counted
+from millrace.operators.measures import Measures, aggregate, first_row, highest, last_row, total
 from millrace.operators.ranking import RANK, largest_first, top_k
 from millrace.operators.rolling import first_per_key, running
 from millrace.operators.watermarks import is_behind_watermark, missed_window
@@ -15,7 +16,7 @@ from millrace.sources.tables import read_table
 from millrace.streaming.arrival import divert, stamp_watermarks
 from millrace.streaming.job import ONCE, Run, StreamJob
 from millrace.streaming.micro_batch import MicroBatch
-from millrace.streaming.rolling import continue_running
+from millrace.streaming.rolling import earlier_rows
 from millrace.streaming.windows import close_windows
 
 DRIVER = ["driver_id"]
@@ -103,22 +104,28 @@ def window_carry_state_live(
 ) -> DataFrame:
     """Report each driver's tips beside those of their previous window, as windows close on the fare stream."""
     job = StreamJob(spark, "window_carry_state_live", run)
-    reports, late_fares = job.append_table("reports"), job.append_table("late_fares")
-    history = {"windows_before": row_count(), "previous": last_row(START, "tip_cents")}
-    comparison = [
-        F.coalesce(F.col("windows_before") + 1, F.lit(1)).alias("window_no"),
-        F.col("previous")[START].alias("previous_start"),
-        F.col("previous.tip_cents").alias("previous_cents"),
-    ]
+    late_fares = job.append_table("late_fares")
 
-    def step(batch: MicroBatch) -> None:
+    def closed_sums(batch: MicroBatch) -> DataFrame:
         fares, watermark = stamp_watermarks(batch, "start_time", delay)
         in_time = divert(batch, assign_windows(fares, tumbling("start_time", size)), missed_window(), late_fares)
-        sums = close_windows(batch, aggregate(in_time, [*DRIVER, *BOUNDS], tip_total()), DRIVER, tip_total(), watermark)
-        linked = continue_running(batch, sums, DRIVER, [START], history, exclusive=True)
+        return close_windows(batch, aggregate(in_time, [*DRIVER, *BOUNDS], tip_total()), DRIVER, tip_total(), watermark)
+
+    def compare(batch: MicroBatch) -> None:
+        previous = {"previous": last_row(START, "tip_cents")}
+        before = aggregate(batch.state, DRIVER, {ROW_CNT: highest(ROW_CNT), **previous})
+        comparison = [
+            F.coalesce(F.col(ROW_CNT) + 1, F.lit(1)).alias("window_no"),
+            F.col("previous")[START].alias("previous_start"),
+            F.col("previous.tip_cents").alias("previous_cents"),
+        ]
+        linked = running(batch.rows, DRIVER, [START], counted(previous), start=before, exclusive=True)
         reports.write(linked.select("driver_id", START, "tip_cents", *comparison), batch.id)
 
-    job.each_batch(job.read(data_dir, "taxi_fares").select("seq", "driver_id", "start_time", "tip"), step, closes=True)
+    fare_stream = job.read(data_dir, "taxi_fares").select("seq", "driver_id", "start_time", "tip")
+    sums = job.relay(fare_stream, closed_sums, closes=True).drop(END)
+    reports = job.append_table("reports")
+    job.each_batch(sums, compare, state=earlier_rows(sums, DRIVER, [F.unix_micros(START)]))
     return reports.read()
 
 

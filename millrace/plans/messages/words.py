@@ -4,16 +4,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.functions.text import words
-from millrace.functions.times import instant
-from millrace.operators.measures import row_count
-from millrace.operators.unions import connect, rows_of
-from millrace.operators.watermarks import missed_window
-from millrace.operators.windows import END, START, aggregate_windows, tumbling
-from millrace.streaming.arrival import in_order, latest_time, merge_feeds
+from millrace.operators.joins import drop_blocked
+from millrace.operators.measures import aggregate, lowest, merge_partials, row_count
+from millrace.operators.unions import union_all
+from millrace.operators.windows import START, aggregate_windows, tumbling
+from millrace.streaming.arrival import greatest_so_far, latest_time, read_once
 from millrace.streaming.job import ONCE, Run, StreamJob
-from millrace.streaming.joins import continue_blocking
 from millrace.streaming.micro_batch import MicroBatch
-from millrace.streaming.rolling import continue_running
+from millrace.streaming.rolling import continue_totals
+from millrace.streaming.tables import IS_DELETED
 from millrace.streaming.windows import close_windows
 
 
@@ -25,55 +24,56 @@ def occurrences(lines: DataFrame) -> DataFrame:
 def running_word_count(spark: SparkSession, data_dir: str, run: Run = ONCE) -> DataFrame:
     """Store with every occurrence of a word in the stream how often it has occurred so far."""
     job = StreamJob(spark, "running_word_count", run)
-    counts = job.append_table("counts")
+    counts, totals = job.append_table("counts"), {"running_count": row_count()}
 
     def step(batch: MicroBatch) -> None:
-        found = occurrences(in_order(batch))
-        counted = continue_running(batch, found, ["word"], ["seq", "word_pos"], {"running_count": row_count()})
-        counts.write(counted, batch.id)
+        counts.write(continue_totals(batch, ["word"], ["seq", "word_pos"], totals), batch.id)
 
-    job.each_batch(job.read(data_dir, "text_lines").select("seq", "line"), step)
+    found = occurrences(read_once(job.read(data_dir, "text_lines").select("seq", "line")))
+    job.each_batch(found, step, state=aggregate(found, ["word"], totals))
     return counts.read()
 
 
 def window_word_count(spark: SparkSession, data_dir: str, run: Run = ONCE, *, size: str = "5 seconds") -> DataFrame:
     """Count the stream's words per window of arrival time, and store each window's counts when it closes.
 
-    Should the log's clock ever step back into a closed window, those lines are added to the stored counts.
+    Should the log's clock ever step back into a closed window, those lines correct the stored counts.
     """
     job = StreamJob(spark, "window_word_count", run)
-    counts = job.upsert_table("counts", [START, "word"])
-    measures = {"word_cnt": row_count()}
+    keys, measures = [START, "word"], {"word_cnt": row_count()}
 
-    def step(batch: MicroBatch) -> None:
-        was_closed = missed_window(watermark=instant(batch.marks.get("closed_through")))
-        clock = batch.marks["closed_through"] = latest_time(batch, "arrived_at")
+    def closed_counts(batch: MicroBatch) -> DataFrame:
+        clock = latest_time(batch, "arrived_at")
         partials = aggregate_windows(occurrences(batch.rows), ["word"], tumbling("arrived_at", size), measures)
-        closed = close_windows(batch, partials, ["word"], measures, clock)
-        if closed.where(was_closed).isEmpty():
-            counts.write(closed.drop(END), batch.id)
-        else:
-            counts.add(closed.drop(END), batch.id, measures)
+        return close_windows(batch, partials, ["word"], measures, clock)
 
-    job.each_batch(job.read(data_dir, "text_lines"), step, closes=True)
-    return counts.read().select(START, "word", "word_cnt")
+    closed = job.relay(job.read(data_dir, "text_lines").drop("seq"), closed_counts, closes=True)
+    return job.upsert(merge_partials(closed, keys, measures), "counts", keys)
 
 
-def control_word_filter(
-    spark: SparkSession, data_dir: str, run: Run = ONCE, *, max_wait: str | None = None
-) -> DataFrame:
+def control_word_filter(spark: SparkSession, data_dir: str, run: Run = ONCE) -> DataFrame:
     """Store the stream's words, except those that the control stream had blocked by the time their line arrived.
 
-    Lines wait until the control stream has caught up with them. It is often quiet, so set ``max_wait`` on a live run.
+    The control stream is often quiet, so words don't wait for it. If one of its files is picked up after lines that
+    it should have blocked, their words are deleted from the table.
     """
     job = StreamJob(spark, "control_word_filter", run)
-    passed = job.append_table("words")
+    passed, is_control = job.upsert_table("words", ["seq", "word_pos"]), F.col("word_pos").isNull()
 
     def step(batch: MicroBatch) -> None:
-        ready = merge_feeds(batch, ["text", "control"], max_wait).ready
-        found = occurrences(rows_of(ready, "text").select("seq", "line"))
-        passed.write(continue_blocking(batch, found, rows_of(ready, "control"), ["word"], "seq"), batch.id)
+        written_through = batch.marks.get("written_through")
+        greatest_so_far(batch, "written_through", F.when(~is_control, F.col("seq")))
+        controls = batch.rows.where(is_control)
+        changes = drop_blocked(batch.rows.where(~is_control), batch.state, ["word"], "seq")
+        first_block = controls.agg(F.min("seq")).first()[0]
+        if None not in (first_block, written_through) and first_block < written_through:
+            since = passed.read(before=batch.id).where(F.col("seq") > first_block)
+            overtaken = since.exceptAll(drop_blocked(since, controls, ["word"], "seq"))
+            changes = union_all(changes, overtaken.withColumn(IS_DELETED, F.lit(True))).fillna({IS_DELETED: False})
+        passed.write(changes, batch.id)
 
     lines, controls = job.read(data_dir, "text_lines"), job.read(data_dir, "control_words")
-    job.each_batch(connect(["seq", "arrived_at"], text=lines, control=controls), step, closes=True)
+    both = union_all(occurrences(lines), controls).drop("arrived_at")
+    blocks = aggregate(both, ["word"], {"seq": lowest(F.when(is_control, F.col("seq")))})
+    job.each_batch(both, step, state=blocks.where(F.col("seq").isNotNull()))
     return passed.read()

@@ -8,11 +8,15 @@ from millrace.operators.iteration import PASS_NO, iterate
 from millrace.operators.joins import interval_join
 from millrace.operators.measures import Measures, row_count
 from millrace.operators.sessions import aggregate_sessions
+from millrace.operators.watermarks import WATERMARK
 from millrace.operators.windows import END, START, aggregate_sliding, aggregate_windows, reduce_windows, tumbling
 from millrace.session import output_folder
 from millrace.sources.parquet_folders import write_table
 from millrace.sources.tables import read_table
+from millrace.streaming.arrival import stamp_watermarks
 from millrace.streaming.job import ONCE, Run, StreamJob
+from millrace.streaming.micro_batch import MicroBatch
+from millrace.streaming.sessions import close_sessions
 from millrace.streaming.windows import expire_after
 
 
@@ -20,11 +24,39 @@ def window_session_dynamic(
     spark: SparkSession, data_dir: str, *, gap_after_start: str = "30 minutes", gap_after_end: str = "10 minutes"
 ) -> DataFrame:
     """Find each driver's working spells, allowing a longer silence during a ride than between two rides."""
-    gap = F.when(F.col("is_start"), micros(gap_after_start)).otherwise(micros(gap_after_end))
-    events = read_table(spark, data_dir, "taxi_rides")
+    events, gap = read_table(spark, data_dir, "taxi_rides"), _gap_by_event(gap_after_start, gap_after_end)
     return aggregate_sessions(events, ["driver_id"], "event_time", gap, _event_counts())
 
 
+def driver_shift_log(
+    spark: SparkSession,
+    data_dir: str,
+    run: Run = ONCE,
+    *,
+    gap_after_start: str = "30 minutes",
+    gap_after_end: str = "10 minutes",
+    gap_rule: Column | None = None,
+) -> DataFrame:
+    """Log each driver's working spell from the ride stream, once, when it ends.
+
+    Spells go by the latest arrival time so far, a clock that never runs backwards and that any driver's event moves
+    on. ``gap_rule`` may give each event's gap in microseconds, in place of the two durations.
+    """
+    job = StreamJob(spark, "driver_shift_log", run)
+    shifts = job.append_table("shifts")
+    gap = _gap_by_event(gap_after_start, gap_after_end) if gap_rule is None else gap_rule
+
+    def step(batch: MicroBatch) -> None:
+        stamped, now = stamp_watermarks(batch, "arrived_at", "0 seconds")
+        events = stamped.withColumn("clock", F.greatest("arrived_at", WATERMARK))
+        ended = close_sessions(batch, events, ["driver_id"], "clock", F.col("gap"), _event_counts(), now)
+        shifts.write(ended, batch.id)
+
+    rides = job.read(data_dir, "taxi_rides")
+    job.each_batch(rides.select("seq", "arrived_at", "driver_id", "is_start", gap.alias("gap")), step, closes=True)
+    return shifts.read()
+
+
 def window_arrival_sliding(
     spark: SparkSession, data_dir: str, *, size: str = "12 hours", slide: str = "1 hour", offset: str = "-8 hours"
 ) -> DataFrame:
@@ -94,6 +126,10 @@ def countdown_iteration(spark: SparkSession, data_dir: str, *, output: str | Non
     return write_table(passes.select("seq", PASS_NO, "remaining"), folder)
 
 
+def _gap_by_event(after_start: str, after_end: str) -> Column:
+    return F.when(F.col("is_start"), micros(after_start)).otherwise(micros(after_end))
+
+
 def _event_counts() -> Measures:
     return {"event_cnt": row_count(), "start_cnt": row_count("is_start")}
 

@@ -4,9 +4,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.functions.times import instant, plus
-from millrace.operators.measures import aggregate, first_row, merge_partials
+from millrace.operators.measures import aggregate, contributions, first_row, lowest, merge_partials
+from millrace.operators.unions import union_all
 from millrace.operators.watermarks import WATERMARK
-from millrace.streaming.arrival import stamp_watermarks
+from millrace.streaming.arrival import read_once, stamp_watermarks
 from millrace.streaming.job import ONCE, Run, StreamJob
 from millrace.streaming.micro_batch import MicroBatch
 
@@ -30,26 +31,31 @@ def long_ride_alerts(
     """
     job = StreamJob(spark, "long_ride_alerts", run)
     alerts = job.append_table("alerts")
+    is_start = F.col("is_start")
     first_events = {
-        "start": first_row("seq", "event_time", where=F.col("is_start")),
-        "end": first_row("seq", "event_time", WATERMARK, where=~F.col("is_start")),
+        "start": first_row("seq", "event_time", where=is_start),
+        "end": first_row("seq", "event_time", where=~is_start),
+    }
+    news = {
+        "awaited_seq": lowest(F.when(is_start, F.col("seq"))),
+        "new_end": first_row("seq", WATERMARK, where=~is_start),
     }
 
     def step(batch: MicroBatch) -> None:
         events, watermark = stamp_watermarks(batch, "event_time", delay)
-        news = aggregate(events, _RIDE, first_events)
-        if (judged := batch.recall("judged", _RIDE, matching=batch.rows)) is not None:
-            news = news.join(judged, _RIDE, "left_anti")
-        rides = merge_partials(batch.with_held("pending", news), _RIDE, first_events)
+        partials = union_all(batch.state, events.withColumns(contributions(news)).select(*_RIDE, *news))
+        rides = merge_partials(batch.with_held("under_way", partials), _RIDE, first_events | news)
+        # A ride is open if its first START is new, or was handed over by the step before. All others have been judged.
+        rides = rides.where(F.col("awaited_seq") == F.col("start.seq"))
         rides = batch.cache(rides.withColumn("reason", _verdict(max_duration, timeout, watermark, batch.is_last)))
 
         alerted = rides.where(F.col("reason") != "in_time")
         alerts.write(alerted.select("ride_id", F.col("start.event_time").alias("start_time"), "reason"), batch.id)
-        batch.hold("pending", rides.where(F.col("reason").isNull()).drop("reason"))
-        batch.remember("judged", _RIDE, rides.where(F.col("reason").isNotNull()).select(*_RIDE))
+        batch.hold("under_way", rides.where(F.col("reason").isNull()))
 
     timed = job.read(data_dir, "taxi_rides").where(F.col("event_time").isNotNull())
-    job.each_batch(timed.select("seq", "ride_id", "is_start", "event_time"), step, closes=True)
+    events = read_once(timed.select("seq", "ride_id", "is_start", "event_time"))
+    job.each_batch(events, step, closes=True, state=aggregate(events, _RIDE, first_events))
     return alerts.read()
 
 
@@ -60,7 +66,7 @@ def _verdict(max_duration: str, timeout: str, watermark: int | None, input_has_e
     return (
         F.when(start.isNull(), None)
         .when(end.isNull(), F.when((deadline < instant(watermark)) | input_has_ended, "timeout"))
-        .when((end["seq"] > start["seq"]) & (deadline < end[WATERMARK]), "timeout")
+        .when((end["seq"] > start["seq"]) & (deadline < F.col("new_end")[WATERMARK]), "timeout")
         .when(end["event_time"] > plus(start["event_time"], max_duration), "too_long")
         .otherwise("in_time")
     )

@@ -7,18 +7,18 @@ from millrace.functions.geo import CITY, Grid, Point, distance_km, heading, is_o
 from millrace.functions.numbers import floor_div
 from millrace.operators.clustering import find_clusters
 from millrace.operators.measures import aggregate, largest_row, row_count
-from millrace.operators.ranking import RANK, largest_first, top_k
+from millrace.operators.ranking import RANK
 from millrace.operators.rolling import first_per_key
 from millrace.operators.routes import cell_crossings
 from millrace.operators.skew import broadcast_if_small
-from millrace.operators.windows import START
+from millrace.operators.windows import START, assign_windows, sliding
 from millrace.plans.rides.cleansing import city_rides
 from millrace.sources.tables import read_table
-from millrace.streaming.arrival import in_order
+from millrace.streaming.arrival import read_once
 from millrace.streaming.job import ONCE, Run, StreamJob
 from millrace.streaming.micro_batch import MicroBatch
-from millrace.streaming.rolling import continue_running
-from millrace.streaming.windows import chain_windows, new_in_windows
+from millrace.streaming.rolling import continue_running, earlier_rows
+from millrace.streaming.windows import rank_rising_counts
 
 CELLS_PER_ZONE_SIDE = 10
 
@@ -104,20 +104,10 @@ def popular_cells_sliding(
 ) -> DataFrame:
     """Keep a ranking of the cells with the most distinct pickups in each sliding window."""
     job = StreamJob(spark, "popular_cells_sliding", run)
-    counts, ranking = job.upsert_table("cell_counts", [START, "cell"]), job.upsert_table("ranking", [START, RANK])
-    measures = {"ride_cnt": row_count()}
-
-    def rank(cells: DataFrame) -> DataFrame:
-        return top_k(cells, [START], largest_first("ride_cnt", "cell"), top).select(START, RANK, "cell", "ride_cnt")
-
-    def step(batch: MicroBatch) -> None:
-        new_rides = new_in_windows(batch, ["ride_id", "cell"], "event_time", size, slide)
-        counts.add(aggregate(new_rides, counts.keys, measures), batch.id, measures)
-        chain_windows(batch, counts, ranking, rank)
-
-    pickups = job.read(data_dir, "taxi_rides").where(F.col("is_start") & grid.contains(point("start")))
-    job.each_batch(pickups.select("ride_id", grid.cell(point("start")).alias("cell"), "event_time"), step)
-    return ranking.read()
+    starts = job.read(data_dir, "taxi_rides").where(F.col("is_start") & grid.contains(point("start")))
+    pickups = assign_windows(starts.withColumn("cell", grid.cell(point("start"))), sliding("event_time", size, slide))
+    counts = aggregate(pickups.select(START, "cell", "ride_id").distinct(), [START, "cell"], {"ride_cnt": row_count()})
+    return job.upsert(rank_rising_counts(job, counts, "cell", "ride_cnt", top), "ranking", [START, RANK])
 
 
 def rolling_max_start_cell(spark: SparkSession, data_dir: str, run: Run = ONCE, *, grid: Grid = CITY) -> DataFrame:
@@ -129,13 +119,13 @@ def rolling_max_start_cell(spark: SparkSession, data_dir: str, run: Run = ONCE,
     maxima = job.append_table("maxima")
 
     def step(batch: MicroBatch) -> None:
-        largest = {"max": largest_row("cell", "seq")}
-        events = continue_running(batch, in_order(batch), ["passenger_cnt"], ["seq"], largest)
+        events = continue_running(batch, ["passenger_cnt"], ["seq"], {"max": largest_row("cell", "seq")})
         results = [F.col("max.cell").alias("max_start_cell"), F.col("max.seq").alias("max_seq")]
         maxima.write(events.select("seq", "passenger_cnt", *results), batch.id)
 
     located = job.read(data_dir, "taxi_rides").where(is_on_earth(point("start")))
-    job.each_batch(located.select("seq", "passenger_cnt", grid.cell(point("start")).alias("cell")), step)
+    cells = read_once(located.select("seq", "passenger_cnt", grid.cell(point("start")).alias("cell")))
+    job.each_batch(cells, step, state=earlier_rows(cells, ["passenger_cnt"], ["cell", F.bitwise_not("seq")]))
     return maxima.read()
 
 

@@ -1,23 +1,23 @@
 """Alarms on the sensor stream: fire, lasting heat and silence."""
 
 from collections.abc import Iterator
-from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.functions.numbers import is_finite
 from millrace.functions.times import micros
-from millrace.operators.keyed_logic import Episodes, KeyContext, KeyedLogic
+from millrace.operators.episodes import Episodes
 from millrace.operators.measures import highest, row_count
+from millrace.operators.sessions import SESSION_END, SESSION_START
 from millrace.operators.watermarks import is_behind_watermark
 from millrace.operators.windows import END, START, aggregate_windows, tumbling
 from millrace.plans.sensors.temperatures import SENSOR, temperatures
-from millrace.streaming.arrival import divert, latest_time, stamp_watermarks
+from millrace.streaming.arrival import Stamped, divert, stamp_watermarks
 from millrace.streaming.job import ONCE, Run, StreamJob
-from millrace.streaming.keyed_logic import continue_logic, hold_until_due
+from millrace.streaming.keyed_logic import KeyContext, KeyedLogic, run_logic
 from millrace.streaming.micro_batch import MicroBatch
-from millrace.streaming.sessions import FIRED_AT, report_silences
+from millrace.streaming.sessions import session_changes
 from millrace.streaming.windows import expire_after
 
 _SECOND = micros("1 second")
@@ -51,6 +51,7 @@ def fire_alarms(
 class StaysHot(KeyedLogic):
     """Sets a timer when a sensor gets hot, and deletes it if the sensor cools down in time."""
 
+    state_schema = "opening_seq BIGINT, reading_cnt BIGINT, peak DOUBLE"
     output_schema = "opening_seq BIGINT, fired_at TIMESTAMP, reading_cnt BIGINT, peak DOUBLE"
 
     def __init__(self, hot_above: float, cool_below: float, duration: str):
@@ -62,7 +63,7 @@ class StaysHot(KeyedLogic):
         reading = F.col("reading")
         return Episodes(reading > self.hot_above, reading < self.cool_below, decided_after=self.duration)
 
-    def on_row(self, row: Any, context: KeyContext) -> None:
+    def on_row(self, row: Row, context: KeyContext) -> None:
         episode = context.state
         if row.reading < self.cool_below:
             episode.clear()
@@ -71,7 +72,7 @@ class StaysHot(KeyedLogic):
             episode.update(reading_cnt=episode["reading_cnt"] + 1, peak=max(episode["peak"], row.reading))
         elif row.reading > self.hot_above:
             episode.update(opening_seq=row.seq, reading_cnt=1, peak=row.reading)
-            context.timers.add((row.event_time + micros(self.duration)) // _SECOND * _SECOND)
+            context.timers.set((row.event_time + micros(self.duration)) // _SECOND * _SECOND)
 
     def on_timer(self, time: int, context: KeyContext) -> Iterator[tuple]:
         yield context.state["opening_seq"], time, context.state["reading_cnt"], context.state["peak"]
@@ -89,23 +90,23 @@ def overheat_timers(
 ) -> DataFrame:
     """Raise an alarm, once per hot spell, when a sensor gets hot and doesn't cool down within ``duration``.
 
-    Readings are taken in event-time order, so without a limit on their delay they wait for the end of the input. On
-    an endless stream give ``max_delay``; readings that come later than that go to ``late_readings``.
+    Readings are taken in event-time order, so without a limit on their delay they wait for the end of the input. An
+    endless stream needs ``max_delay``; readings that come later than that go to ``late_readings``.
     """
+    if run.interval and max_delay is None:
+        raise ValueError("Without max_delay, a job that keeps running would never raise an alarm")
     job = StreamJob(spark, "overheat_timers", run)
-    alarms, late_readings = job.append_table("alarms"), job.append_table("late_readings")
-    logic = StaysHot(hot_above, cool_below, duration)
+    late_readings = job.append_table("late_readings")
 
-    def step(batch: MicroBatch) -> None:
+    def due_readings(batch: MicroBatch) -> Stamped:
         readings, watermark = stamp_watermarks(batch, "event_time", max_delay)
         if max_delay is not None:
             readings = divert(batch, readings, is_behind_watermark("event_time"), late_readings)
-        due = hold_until_due(batch, readings, "event_time", watermark)
-        fired = continue_logic(batch, due, SENSOR, "event_time", ["event_time", "seq"], logic, watermark)
-        alarms.write(fired, batch.id)
+        return Stamped(batch.wait_for("not_yet_due", readings, F.unix_micros("event_time") + 1, watermark), watermark)
 
-    job.each_batch(temperatures(job.read(data_dir, "sensor_readings")), step, closes=True)
-    return alarms.read().select("opening_seq", "sensor_id", "fired_at", "reading_cnt", "peak")
+    stream, logic = temperatures(job.read(data_dir, "sensor_readings")), StaysHot(hot_above, cool_below, duration)
+    alarms = run_logic(job, stream, due_readings, SENSOR, "event_time", ["event_time", "seq"], logic)
+    return job.append(alarms.select("opening_seq", "sensor_id", "fired_at", "reading_cnt", "peak"), "alarms")
 
 
 def count_on_inactivity(spark: SparkSession, data_dir: str, run: Run = ONCE, *, timeout: str = "1 minute") -> DataFrame:
@@ -114,11 +115,8 @@ def count_on_inactivity(spark: SparkSession, data_dir: str, run: Run = ONCE, *,
     A late reading that fills a silence withdraws that report and corrects the counts of the later ones.
     """
     job = StreamJob(spark, "count_on_inactivity", run)
-    silences = job.upsert_table("silences", [*SENSOR, FIRED_AT])
-
-    def step(batch: MicroBatch) -> None:
-        now = latest_time(batch, "event_time")
-        report_silences(batch, silences, SENSOR, "event_time", timeout, {"reading_cnt": row_count()}, now)
-
-    job.each_batch(job.read(data_dir, "sensor_readings").select("seq", "sensor_id", "event_time"), step, closes=True)
-    return silences.read()
+    readings = job.read(data_dir, "sensor_readings").select("sensor_id", "event_time")
+    counts = {"reading_cnt": row_count()}
+    ended = session_changes(job, readings, SENSOR, "event_time", timeout, counts, once_ended=True, cumulative=True)
+    silences = ended.drop(SESSION_START).withColumnRenamed(SESSION_END, "fired_at")
+    return job.apply(silences, "silences", [*SENSOR, "fired_at"])

@@ -3,15 +3,17 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from millrace.functions.times import micros, period_number
 from millrace.operators.joins import pairs_within, session_join, window_join
 from millrace.operators.sessions import SESSION_BOUNDS
-from millrace.operators.unions import connect, union_all
+from millrace.operators.unions import connect
 from millrace.operators.watermarks import WATERMARK, is_behind_watermark, missed_window, with_watermark
-from millrace.operators.windows import START, assign_windows, sliding, tumbling
+from millrace.operators.windows import BOUNDS, END, START, assign_windows, result_time, sliding, tumbling
 from millrace.plans.sensors.temperatures import SENSOR
 from millrace.session import materialize
 from millrace.sources.tables import read_table
 from millrace.streaming.arrival import divert, stamp_watermarks
+from millrace.streaming.firing import pair_on_time_and_late
 from millrace.streaming.job import ONCE, Run, StreamJob
 from millrace.streaming.micro_batch import MicroBatch
 from millrace.streaming.sessions import hold_until_session_closed
@@ -37,8 +39,7 @@ def join_tumbling(
         values = [F.col("left.reading").alias("temperature"), F.col("right.reading").alias("smoke")]
         table.write(pairs.select(*_pair_ids(), "sensor_id", "result_time", *values), batch.id)
 
-    temperature, smoke = _sides(job.read(data_dir, "sensor_readings"), "kind", "reading")
-    job.each_batch(union_all(temperature, smoke), step, closes=True)
+    job.each_batch(_both_kinds(job.read(data_dir, "sensor_readings")).drop("arrived_at"), step, closes=True)
     return table.read()
 
 
@@ -73,7 +74,7 @@ def join_session_live(
         pairs = pairs_within(ended, [*SENSOR, *SESSION_BOUNDS])
         table.write(pairs.select(*_pair_ids(), "sensor_id", *SESSION_BOUNDS), batch.id)
 
-    job.each_batch(job.read(data_dir, "sensor_readings").where(F.col("kind").isin(*KINDS)), step, closes=True)
+    job.each_batch(_both_kinds(job.read(data_dir, "sensor_readings")), step, closes=True)
     return table.read()
 
 
@@ -87,7 +88,7 @@ def join_with_lateness(
 ) -> DataFrame:
     """Pair readings by window, accepting them for ``lateness`` after it closes, and mark the pairs so rescued."""
     windows = tumbling("event_time", size)
-    readings = read_table(spark, data_dir, "sensor_readings").where(F.col("kind").isin(*KINDS))
+    readings = _both_kinds(read_table(spark, data_dir, "sensor_readings"))
     stamped = assign_windows(with_watermark(readings, "event_time", "seq", delay, inputs=_kind_tests()), windows)
     accepted = stamped.where(~missed_window(lateness)).withColumn("is_late", missed_window())
     accepted = materialize(accepted.select("seq", "sensor_id", "kind", "event_time", "is_late"))
@@ -96,6 +97,45 @@ def join_with_lateness(
     return pairs.select(*_pair_ids(), "sensor_id", START, is_rescued.alias("is_late"))
 
 
+def sensor_pair_log(
+    spark: SparkSession,
+    data_dir: str,
+    run: Run = ONCE,
+    *,
+    size: str = "10 seconds",
+    slide: str = "5 seconds",
+    delay: str = "5 seconds",
+    lateness: str = "1 minute",
+) -> DataFrame:
+    """Log the pairs of each sliding window when it closes, and those that late readings complete within ``lateness``.
+
+    Each window judges a reading by itself. One that is too late for all its windows goes to ``refused_readings``.
+    """
+    job = StreamJob(spark, "sensor_pair_log", run)
+    log, refused = job.append_table("pairs"), job.append_table("refused_readings")
+    last_end = F.timestamp_micros(period_number("event_time", slide) * micros(slide) + micros(size))
+
+    def step(batch: MicroBatch) -> None:
+        stamped, watermark = stamp_watermarks(batch, "event_time", delay, _kind_tests())
+        too_late = batch.cache(stamped).withColumn(END, last_end).where(missed_window(lateness))
+        refused.write(too_late.select(batch.rows.columns), batch.id)
+
+        accepted = assign_windows(stamped, sliding("event_time", size, slide)).where(~missed_window(lateness))
+        temperature, smoke = _sides(accepted.withColumn("is_late", missed_window()), "is_late", *BOUNDS)
+        both = connect([*SENSOR, *BOUNDS], left=temperature, right=smoke)
+        pairs = pair_on_time_and_late(batch, both, SENSOR, lateness, watermark)
+        is_late = (F.col("left.is_late") | F.col("right.is_late")).alias("is_late")
+        log.write(pairs.select(*_pair_ids(), START, "sensor_id", result_time().alias("result_time"), is_late), batch.id)
+
+    job.each_batch(_both_kinds(job.read(data_dir, "sensor_readings")), step, closes=True)
+    return log.read()
+
+
+def _both_kinds(readings: DataFrame) -> DataFrame:
+    """The two inputs side by side. They lie in the same files, which so are read only once."""
+    return readings.where(F.col("kind").isin(*KINDS))
+
+
 def _kind_tests() -> list[Column]:
     return [F.col("kind") == kind for kind in KINDS]
 

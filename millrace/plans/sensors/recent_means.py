@@ -3,14 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from millrace.operators.eviction import IS_KEPT, keep_last, keep_near_last, keep_recent
-from millrace.operators.measures import Measures, contributions, merge_partials, row_count, total
-from millrace.operators.unions import union_all
+from millrace.operators.eviction import IS_KEPT, keep_last, keep_near_last
 from millrace.operators.windows import START, assign_windows, tumbling
 from millrace.plans.sensors.temperatures import SENSOR, temperatures
 from millrace.sources.tables import read_table
+from millrace.streaming.eviction import recent_sums
 from millrace.streaming.job import ONCE, Run, StreamJob
-from millrace.streaming.micro_batch import MicroBatch
 
 _WINDOW = [*SENSOR, START]
 
@@ -29,48 +27,23 @@ def evict_by_count(spark: SparkSession, data_dir: str, *, size: str = "1 hour",
 def evict_by_delta(spark: SparkSession, data_dir: str, *, size: str = "1 hour", threshold: float = 5.0) -> DataFrame:
     """Average the temperatures of a sensor and window that are within ``threshold`` of the last one to arrive."""
     readings = _windowed(read_table(spark, data_dir, "sensor_readings"), size)
-    marked = keep_near_last(readings, _WINDOW, "seq", "reading", threshold)
-    return _kept_means(marked.withColumnRenamed("last_value", "last_reading"), "last_reading")
+    marked, is_kept = keep_near_last(readings, _WINDOW, "seq", "reading", threshold), F.col(IS_KEPT)
+    return marked.groupBy(*_WINDOW, F.col("last_value").alias("last_reading")).agg(
+        F.count_if(is_kept).alias("kept_cnt"),
+        F.count_if(~is_kept).alias("evicted_cnt"),
+        F.avg(F.when(is_kept, F.col("reading"))).alias("mean_reading"),
+    )
 
 
 def evict_by_time(
     spark: SparkSession, data_dir: str, run: Run = ONCE, *, size: str = "1 hour", keep: str = "30 seconds"
 ) -> DataFrame:
-    """Keep a table of the mean of the freshest ``keep`` of each sensor's streamed temperatures in a window.
-
-    An evicted reading never comes back, so the state holds one tally for all of a window's evicted readings and one
-    for each instant that is still kept.
-    """
+    """Keep a table of the mean of the freshest ``keep`` of each sensor's streamed temperatures in a window."""
     job = StreamJob(spark, "evict_by_time", run)
-    means = job.upsert_table("means", _WINDOW)
-    tally_keys = [*_WINDOW, "event_time"]
-
-    def step(batch: MicroBatch) -> None:
-        stored = batch.recall("tallies", tally_keys, matching=batch.rows.select(*_WINDOW))
-        marked = keep_recent(union_all(batch.rows, stored), _WINDOW, "event_time", keep)
-        kept_time = F.when(F.col(IS_KEPT), F.col("event_time")).alias("event_time")
-        tallies = batch.cache(merge_partials(marked, [*_WINDOW, "latest_time", IS_KEPT, kept_time], _tally()))
-        means.write(_kept_means(tallies, "latest_time"), batch.id)
-        batch.remember("tallies", tally_keys, tallies.select(*batch.rows.columns), replacing=stored)
-
-    job.each_batch(_windowed(job.read(data_dir, "sensor_readings"), size).select(*tally_keys, *_tally()), step)
-    return means.read()
-
-
-def _tally() -> Measures:
-    return {"reading_cnt": row_count(), "reading_sum": total("reading")}
+    sums = recent_sums(_windowed(job.read(data_dir, "sensor_readings"), size), _WINDOW, "event_time", "reading", keep)
+    means = sums.withColumn("mean_reading", F.col("kept_sum") / F.col("kept_cnt")).drop("kept_sum")
+    return job.upsert(means, "means", _WINDOW)
 
 
 def _windowed(readings: DataFrame, size: str) -> DataFrame:
-    """Temperatures with their window, each as a tally of one."""
-    return assign_windows(temperatures(readings), tumbling("event_time", size)).withColumns(contributions(_tally()))
-
-
-def _kept_means(marked: DataFrame, *window_columns: str) -> DataFrame:
-    is_kept, count = F.col(IS_KEPT), F.col("reading_cnt")
-    kept_count = F.sum(F.when(is_kept, count).otherwise(0))
-    return marked.groupBy(*_WINDOW, *window_columns).agg(
-        kept_count.alias("kept_cnt"),
-        (F.sum(count) - kept_count).alias("evicted_cnt"),
-        F.try_divide(F.sum(F.when(is_kept, F.col("reading_sum"))), kept_count).alias("mean_reading"),
-    )
+    return assign_windows(temperatures(readings), tumbling("event_time", size))

@@ -2,13 +2,13 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.functions.numbers import is_finite
+from millrace.operators.folds import rolling_fold
 from millrace.operators.measures import first_row, highest, lowest, mean, smallest_row
 from millrace.operators.ranking import exact_median
-from millrace.operators.rolling import rolling_fold
 from millrace.operators.skew import join_on_group
 from millrace.operators.watermarks import missed_window
 from millrace.operators.windows import (
@@ -21,14 +21,17 @@ from millrace.operators.windows import (
     tumbling,
 )
 from millrace.sources.tables import read_table
-from millrace.streaming.arrival import divert, in_order, stamp_watermarks
+from millrace.streaming.arrival import divert, stamp_watermarks
 from millrace.streaming.job import ONCE, Run, StreamJob
 from millrace.streaming.micro_batch import MicroBatch
-from millrace.streaming.rolling import continue_fold
+from millrace.streaming.rolling import continue_fold, earlier_folds
 from millrace.streaming.windows import expire_after, hold_until_closed
 
 SENSOR = ["sensor_id"]
 
+# Halving this often takes the largest double below the smallest.
+_HALVINGS_TO_FORGET = 2200
+
 
 def temperatures(readings: DataFrame) -> DataFrame:
     """The temperature readings that have a time and a finite value. A faulty sensor's -999 is one of them."""
@@ -48,10 +51,12 @@ def rolling_reduce_live(spark: SparkSession, data_dir: str, run: Run = ONCE) ->
     table = job.append_table("smoothed")
 
     def step(batch: MicroBatch) -> None:
-        folded = continue_fold(batch, in_order(batch), SENSOR, "seq", "reading", _halfway, result="smoothed")
+        folded = continue_fold(batch, SENSOR, "seq", "reading", _halfway, result="smoothed")
         table.write(folded.drop("reading"), batch.id)
 
-    job.each_batch(temperatures(job.read(data_dir, "sensor_readings")).drop("event_time"), step)
+    readings = temperatures(job.read(data_dir, "sensor_readings")).drop("event_time")
+    smoothed_before = earlier_folds(readings, SENSOR, "seq", "reading", _halfway, _HALVINGS_TO_FORGET)
+    job.each_batch(readings, step, state=smoothed_before)
     return table.read()
 
 
@@ -117,7 +122,7 @@ def window_outliers_live(
     return outliers.read()
 
 
-def _halfway(smoothed: float, reading: float) -> float:
+def _halfway(smoothed: Column | float, reading: Column | float) -> Column | float:
     return (smoothed + reading) / 2
 
 

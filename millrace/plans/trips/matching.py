@@ -1,39 +1,35 @@
 """Matching the ride stream with the fare stream as both arrive."""
 
 from collections.abc import Iterator
-from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.functions.times import micros
-from millrace.operators.keyed_logic import ConnectedLogic, KeyContext
 from millrace.operators.measures import aggregate, first_row, last_row
 from millrace.operators.rolling import first_per_key
 from millrace.operators.unions import INPUT, connect, union_all
-from millrace.streaming.arrival import arrival_clock, merge_feeds
+from millrace.session import no_rows
+from millrace.sources.tables import SCHEMAS
+from millrace.streaming.arrival import Stamped, latest_time
 from millrace.streaming.job import ONCE, Run, StreamJob
-from millrace.streaming.joins import continue_pairing
-from millrace.streaming.keyed_logic import continue_logic
+from millrace.streaming.joins import pair_feeds, unpaired_rows
+from millrace.streaming.keyed_logic import ConnectedLogic, KeyContext, run_logic
 from millrace.streaming.micro_batch import MicroBatch
 
 _RIDE = ["ride_id"]
 _FEEDS = ("ride", "fare")
+_TABLES = ("taxi_rides", "taxi_fares")
 
 
-def ride_fare_pairing(spark: SparkSession, data_dir: str, run: Run = ONCE, *, max_wait: str | None = None) -> DataFrame:
+def ride_fare_pairing(spark: SparkSession, data_dir: str, run: Run = ONCE) -> DataFrame:
     """Pair each ride's START with its fare, whichever arrives first, and store both whole.
 
     A pair uses up both rows. A row waits for its counterpart without limit, unless a resent one takes its place.
     """
     job = StreamJob(spark, "ride_fare_pairing", run)
-    pairs = job.append_table("pairs")
-
-    def step(batch: MicroBatch) -> None:
-        ready = merge_feeds(batch, _FEEDS, max_wait).ready
-        pairs.write(continue_pairing(batch, ready, _RIDE, "seq", *_FEEDS), batch.id)
-
-    job.each_batch(_starts_and_fares(job, data_dir), step, closes=True)
+    feeds = _starts_and_fares(*(job.read(data_dir, table) for table in _TABLES))
+    pairs = pair_feeds(job, feeds, "ride_id", *_FEEDS, table="pairs")
     return pairs.read().select(
         F.col("ride.seq").alias("ride_seq"),
         F.col("fare.seq").alias("fare_seq"),
@@ -43,49 +39,85 @@ def ride_fare_pairing(spark: SparkSession, data_dir: str, run: Run = ONCE, *, ma
     )
 
 
+def pairing_state_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the rides and fares that still wait for their counterpart, from a stopped pairing job's saved state alone.
+
+    ``data_dir`` is that job's checkpoint folder. It is only read, so the job can resume from it.
+    """
+    layout = _starts_and_fares(*(no_rows(spark, SCHEMAS[table]) for table in _TABLES))
+    return unpaired_rows(data_dir, layout, "ride_id", *_FEEDS).select(
+        "ride_id",
+        F.col(INPUT).alias("waiting_feed"),
+        "seq",
+        "arrived_at",
+        F.coalesce("ride.driver_id", "fare.driver_id").alias("driver_id"),
+        "fare.total_fare",
+    )
+
+
 class AwaitCounterpart(ConnectedLogic):
-    """Reports a ride's first row unless the first row of the other feed arrives strictly before its deadline."""
+    """Reports a ride's first row unless the first row of the other feed arrives strictly before its deadline.
+
+    The log's clock may step back, so a counterpart can be in time after the timer has fired. The report is then
+    withdrawn. Reports and withdrawals alternate, and are numbered in ``revision``.
+    """
 
-    output_schema = "waiting_feed STRING, waiting_seq BIGINT, expired_at TIMESTAMP"
+    state_schema = "ride_seq BIGINT, ride_at BIGINT, fare_seq BIGINT, fare_at BIGINT, revision INT"
+    output_schema = "waiting_feed STRING, waiting_seq BIGINT, expired_at TIMESTAMP, revision INT, is_deleted BOOLEAN"
 
     def __init__(self, timeout: str):
         self.timeout = micros(timeout)
 
-    def on_ride(self, row: Any, context: KeyContext) -> None:
-        self._arrive("ride", row, context)
+    def on_ride(self, row: Row, context: KeyContext) -> Iterator[tuple]:
+        return self._arrive("ride", row, context)
 
-    def on_fare(self, row: Any, context: KeyContext) -> None:
-        self._arrive("fare", row, context)
+    def on_fare(self, row: Row, context: KeyContext) -> Iterator[tuple]:
+        return self._arrive("fare", row, context)
 
     def on_timer(self, time: int, context: KeyContext) -> Iterator[tuple]:
-        yield context.state["feed"], context.state["seq"], time + 1
-
-    def _arrive(self, feed: str, row: Any, context: KeyContext) -> None:
-        if not context.state:
-            context.state.update(feed=feed, seq=row.seq)
-            last_moment_in_time = row.arrived_at + self.timeout - 1
-            context.timers.add(last_moment_in_time)
-        elif feed != context.state["feed"]:
+        yield self._revise(self._unmatched(context.state), context.state)
+
+    def _arrive(self, feed: str, row: Row, context: KeyContext) -> Iterator[tuple]:
+        ride = context.state
+        if ride.get(f"{feed}_seq") is not None and ride[f"{feed}_seq"] <= row.seq:
+            return
+        before = self._unmatched(ride) if ride else None
+        ride.update({f"{feed}_seq": row.seq, f"{feed}_at": row.arrived_at, "revision": ride.get("revision", 0)})
+        if (after := self._unmatched(ride)) != before:
             context.timers.clear()
+            if ride["revision"] % 2:
+                yield self._revise(before, ride)
+            if after:
+                context.timers.set(after[-1])
+
+    def _unmatched(self, ride: dict) -> tuple[str, int, int] | None:
+        """The feed, seq and deadline of the row that waits, unless its counterpart has come in time."""
+        arrived = (feed for feed in _FEEDS if ride.get(f"{feed}_seq") is not None)
+        waiting, *counterpart = sorted(arrived, key=lambda feed: ride[f"{feed}_seq"])
+        deadline = ride[f"{waiting}_at"] + self.timeout
+        is_matched = any(ride[f"{feed}_at"] < deadline for feed in counterpart)
+        return None if is_matched else (waiting, ride[f"{waiting}_seq"], deadline)
+
+    @staticmethod
+    def _revise(report: tuple, ride: dict) -> tuple:
+        ride["revision"] += 1
+        return *report, ride["revision"], ride["revision"] % 2 == 0
 
 
 def unmatched_ride_timeouts(
-    spark: SparkSession, data_dir: str, run: Run = ONCE, *, timeout: str = "5 minutes", max_wait: str | None = None
+    spark: SparkSession, data_dir: str, run: Run = ONCE, *, timeout: str = "5 minutes"
 ) -> DataFrame:
-    """Report, once per ride, a START or a fare whose counterpart doesn't arrive within ``timeout``."""
+    """Keep a table of the rides whose START or fare has had no counterpart within ``timeout``."""
     job = StreamJob(spark, "unmatched_ride_timeouts", run)
-    timeouts = job.append_table("timeouts")
-    logic = AwaitCounterpart(timeout)
 
-    def step(batch: MicroBatch) -> None:
-        merged = merge_feeds(batch, _FEEDS, max_wait)
+    def first_rows(batch: MicroBatch) -> Stamped:
+        clock = latest_time(batch, "arrived_at", [F.col(INPUT) == feed for feed in _FEEDS])
         # Resent rows change nothing, and without them no ride has more than two rows.
-        firsts = first_per_key(merged.ready, [*_RIDE, INPUT], "seq").withColumn("is_fare", F.col(INPUT) == "fare")
-        clock = arrival_clock(batch, merged)
-        timeouts.write(continue_logic(batch, firsts, _RIDE, "arrived_at", ["seq", "is_fare"], logic, clock), batch.id)
+        return Stamped(first_per_key(batch.rows, [*_RIDE, INPUT], "seq"), clock)
 
-    job.each_batch(_starts_and_fares(job, data_dir).drop(*_FEEDS), step, closes=True)
-    return timeouts.read()
+    feeds = _starts_and_fares(*(job.read(data_dir, table) for table in _TABLES)).drop(*_FEEDS)
+    reports = run_logic(job, feeds, first_rows, _RIDE, "arrived_at", ["seq"], AwaitCounterpart(timeout))
+    return job.apply(reports, "timeouts", _RIDE, "revision").drop("revision")
 
 
 def trip_table_merge(spark: SparkSession, data_dir: str, run: Run = ONCE) -> DataFrame:
@@ -112,6 +144,5 @@ def trip_table_merge(spark: SparkSession, data_dir: str, run: Run = ONCE) -> Dat
     return job.upsert(trips, "trips", _RIDE)
 
 
-def _starts_and_fares(job: StreamJob, data_dir: str) -> DataFrame:
-    starts, fares = job.read(data_dir, "taxi_rides").where("is_start"), job.read(data_dir, "taxi_fares")
-    return connect([*_RIDE, "seq", "arrived_at"], ride=starts, fare=fares)
+def _starts_and_fares(rides: DataFrame, fares: DataFrame) -> DataFrame:
+    return connect([*_RIDE, "seq", "arrived_at"], ride=rides.where("is_start"), fare=fares)

@@ -40,6 +40,13 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
         stream.close()
 
 
+def rename(spark: SparkSession, path: str, new_path: str) -> None:
+    """Give a file or folder a name that isn't taken yet."""
+    file_system, source = _resolve(spark, path)
+    if not file_system.rename(source, _resolve(spark, new_path)[1]):
+        raise OSError(f"Could not rename {path} to {new_path}")
+
+
 class OwnFolders:
     """Keeps track of the folders that this run has made, so that only those can ever be cleaned up."""
 

@@ -1,7 +1,6 @@
 """Running operators on Structured Streaming, exactly once and across restarts.
 
-Aggregations, deduplication and stream-stream joins run natively and keep their state in Spark's state store. Logic
-that depends on the order of rows runs in ``foreachBatch`` and keeps its state in tables. Spark's stateful operators
-would give it a whole key in one task and a watermark per micro-batch; the batch operators can split a hot key and know
-the watermark of every row.
+What a job knows about a key lives in Spark's state store, and its timers are Spark's. Spark gives a stateful function
+a whole key in one task and moves its watermark once per micro-batch, so the work on single rows is done beside it in
+``foreachBatch``, where the table operators can split a hot key and know the watermark of every row.
 """

@@ -1,20 +1,20 @@
 """Arrival order across micro-batches: checking it, merging several feeds by it, and the watermark that it gives."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from millrace.functions.times import micros
-from millrace.operators.measures import Measures, aggregate, highest, lowest
+from millrace.operators.measures import Measures, aggregate, highest, lowest, row_count
 from millrace.operators.unions import INPUT
 from millrace.operators.watermarks import WATERMARK, input_clocks, with_watermark
+from millrace.session import shuffle_partitions
 from millrace.streaming.micro_batch import MicroBatch
 from millrace.streaming.tables import AppendTable
 
 SEQ = "seq"
-ARRIVED_AT = "arrived_at"
 
 
 class OutOfOrderInput(RuntimeError):
@@ -28,11 +28,9 @@ class Stamped(NamedTuple):
     watermark: int | None
 
 
-class Merged(NamedTuple):
-    """The rows that no feed can still deliver anything ahead of, and those that wait for a slower feed."""
-
-    ready: DataFrame
-    waiting: DataFrame
+def read_once(stream: DataFrame) -> DataFrame:
+    """Spread a feed over all tasks. Branches of a query that use the same columns of it then share one read."""
+    return stream.repartition(shuffle_partitions(stream.sparkSession), SEQ)
 
 
 def in_order(batch: MicroBatch) -> DataFrame:
@@ -41,10 +39,17 @@ def in_order(batch: MicroBatch) -> DataFrame:
     return batch.rows
 
 
-def latest_time(batch: MicroBatch, time: str) -> int | None:
-    """The greatest time in the stream up to the end of this batch, in epoch microseconds. Order plays no role."""
-    _advance_marks(batch, {"latest_time": highest(F.unix_micros(time))}, {})
-    return batch.marks["latest_time"]
+def greatest_so_far(batch: MicroBatch, name: str, value: Column) -> int | None:
+    """The maximum of an integer over the stream up to the end of this batch. Order plays no role."""
+    _advance_marks(batch, {name: highest(value)}, {})
+    return batch.marks[name]
+
+
+def latest_time(batch: MicroBatch, time: str, inputs: Sequence[Column] = ()) -> int | None:
+    """The greatest time so far in epoch microseconds: that of the slowest input, if ``inputs`` tell several apart."""
+    clocks = input_clocks(time, inputs)
+    _advance_marks(batch, clocks, {})
+    return _slowest(batch, clocks)
 
 
 def stamp_watermarks(batch: MicroBatch, time: str, delay: str | None, inputs: Sequence[Column] = ()) -> Stamped:
@@ -55,10 +60,9 @@ def stamp_watermarks(batch: MicroBatch, time: str, delay: str | None, inputs: Se
     if delay is None:
         return Stamped(in_order(batch), None)
     clocks, before = input_clocks(time, inputs), dict(batch.marks)
-    _advance_marks(batch, clocks, _one_feed())
-    readings = [batch.marks[name] for name in clocks]
-    after = None if None in readings else min(readings) - micros(delay)
-    return Stamped(with_watermark(batch.rows, time, SEQ, delay, inputs=inputs, clocks_before=before), after)
+    row_total = _advance_marks(batch, clocks, _one_feed())
+    stamped = with_watermark(batch.rows, time, SEQ, delay, inputs=inputs, clocks_before=before, row_total=row_total)
+    return Stamped(stamped, _slowest(batch, clocks, less=micros(delay)))
 
 
 def divert(batch: MicroBatch, stamped: DataFrame, is_late: Column, side_table: AppendTable) -> DataFrame:
@@ -68,43 +72,43 @@ def divert(batch: MicroBatch, stamped: DataFrame, is_late: Column, side_table: A
     return stamped.where(~is_late).drop(WATERMARK)
 
 
-def merge_feeds(batch: MicroBatch, feeds: Sequence[str], max_wait: str | None = None) -> Merged:
+def merge_feeds(batch: MicroBatch, feeds: Sequence[str]) -> DataFrame:
     """Put connected feeds into one arrival order, although their files are picked up independently.
 
-    A row is ready once every feed has reached its ``seq``. A quiet feed so holds up the others; ``max_wait`` limits
-    that by the log's clock, at the price of taking rows out of turn if their feed lags by more than that.
+    Returns the rows that no feed can still deliver anything ahead of. The others wait until every feed has reached
+    their ``seq``, so a quiet feed holds up the rest.
     """
-    tests = {feed: F.col(INPUT) == feed for feed in feeds}
-    _advance_marks(batch, {"last_arrival": highest(F.unix_micros(ARRIVED_AT))}, tests)
-    reached = [batch.marks[f"last_seq_{feed}"] for feed in feeds]
+    _advance_marks(batch, {}, {feed: F.col(INPUT) == feed for feed in feeds})
+    reached = _slowest(batch, [f"last_seq_{feed}" for feed in feeds])
+    return batch.wait_for("ahead_of_other_feeds", batch.rows, F.col(SEQ), reached)
 
-    is_ready = F.lit(batch.is_last)
-    if None not in reached:
-        is_ready |= F.col(SEQ) <= min(reached)
-    if max_wait is not None and batch.marks["last_arrival"] is not None:
-        is_ready |= F.unix_micros(ARRIVED_AT) <= batch.marks["last_arrival"] - micros(max_wait)
 
-    rows = batch.with_held("ahead_of_other_feeds", batch.rows)
-    batch.hold("ahead_of_other_feeds", rows.where(~is_ready))
-    return Merged(rows.where(is_ready), rows.where(~is_ready))
+def stamp_merged(batch: MicroBatch, feeds: Sequence[str], time: str) -> Stamped:
+    """``merge_feeds`` with a watermark that the slowest feed's ``time`` sets. Equal ``seq`` goes in order of feeds."""
+    turn = F.struct(SEQ, F.array_position(F.lit(list(feeds)), F.col(INPUT)).alias("feed_no"))
+    ready = merge_feeds(batch, feeds).withColumn("_turn", turn)
+    inputs, before = [F.col(INPUT) == feed for feed in feeds], dict(batch.marks)
+    clocks = input_clocks(time, inputs)
+    _raise_marks(batch, aggregate(ready, [], clocks).first().asDict())
+    stamped = with_watermark(ready, time, "_turn", inputs=inputs, clocks_before=before)
+    return Stamped(stamped.drop("_turn"), _slowest(batch, clocks))
 
 
-def arrival_clock(batch: MicroBatch, merged: Merged) -> int | None:
-    """How far the log's clock has got for merged feeds: no row that is still to be processed arrived before it."""
-    first_waiting = merged.waiting.agg(F.min(F.unix_micros(ARRIVED_AT))).first()[0]
-    return batch.marks["last_arrival"] if first_waiting is None else first_waiting
+def _slowest(batch: MicroBatch, names: Iterable[str], less: int = 0) -> int | None:
+    readings = [batch.marks[name] for name in names]
+    return None if None in readings else min(readings) - less
 
 
 def _one_feed() -> dict[str, Column]:
     return {"input": F.lit(True)}
 
 
-def _advance_marks(batch: MicroBatch, maxima: Measures, ordered_feeds: Mapping[str, Column]) -> None:
-    """In one pass over the batch, raise integer marks to their new maxima and check the arrival order of some feeds."""
+def _advance_marks(batch: MicroBatch, maxima: Measures, ordered_feeds: Mapping[str, Column]) -> int:
+    """In one pass, cache and count the batch's rows, raise marks to their new maxima and check some feeds' order."""
     seqs = {feed: F.when(test, F.col(SEQ)) for feed, test in ordered_feeds.items()}
     maxima = {**maxima, **{f"last_seq_{feed}": highest(seq) for feed, seq in seqs.items()}}
     wanted = {**maxima, **{f"first_seq_{feed}": lowest(seq) for feed, seq in seqs.items()}}
-    seen = dict.fromkeys(wanted) if batch.is_last else aggregate(batch.rows, [], wanted).first()
+    seen = aggregate(batch.cache_rows(), [], {**wanted, "row_total": row_count()}).first()
 
     for feed in ordered_feeds:
         first, processed = seen[f"first_seq_{feed}"], batch.marks.get(f"last_seq_{feed}")
@@ -113,5 +117,10 @@ def _advance_marks(batch: MicroBatch, maxima: Measures, ordered_feeds: Mapping[s
                 f"Micro-batch {batch.id} holds seq {first}, but seq {processed} has been processed already. "
                 "Files must be delivered in arrival order, or all be read in one micro-batch."
             )
-    for name in maxima:
-        batch.marks[name] = max({batch.marks.get(name), seen[name]} - {None}, default=None)
+    _raise_marks(batch, {name: seen[name] for name in maxima})
+    return seen.row_total or 0
+
+
+def _raise_marks(batch: MicroBatch, seen: Mapping[str, int | None]) -> None:
+    for name, value in seen.items():
+        batch.marks[name] = max({batch.marks.get(name), value} - {None}, default=None)

@@ -14,44 +14,44 @@ from millrace.operators.firing import (
     ROW_CNT,
     contents_at_firings,
     count_firings,
-    count_windows,
     counted,
     fire_per_addition,
+    numbered_runs,
     window_additions,
 )
-from millrace.operators.measures import Measures, aggregate
-from millrace.operators.ranking import RANK, top_k
+from millrace.operators.joins import pairs_within
+from millrace.operators.measures import Measures, aggregate, highest, row_count
+from millrace.operators.ranking import top_k
 from millrace.operators.rolling import running
 from millrace.operators.skew import join_on_group
-from millrace.operators.unions import union_all
+from millrace.operators.unions import INPUT, union_all
 from millrace.operators.watermarks import missed_window
 from millrace.operators.windows import BOUNDS
+from millrace.streaming.arrival import in_order
 from millrace.streaming.micro_batch import MicroBatch
-from millrace.streaming.rolling import continue_running
 from millrace.streaming.windows import close_windows
 
 
-def fire_full_runs(
-    batch: MicroBatch, rows: DataFrame, keys: Sequence[str], order: str, measures: Measures, size: int
-) -> DataFrame:
-    """The runs of ``size`` rows that this batch completes; see ``count_windows``. The state is each key's last run."""
-    latest = batch.recall("last_run", keys, matching=rows)
-    runs = batch.cache(count_windows(rows, keys, order, measures, size, latest=latest))
-    batch.remember("last_run", keys, _last(runs, keys, ROW_CNT))
-    return count_firings(runs, size)
+def fire_full_runs(batch: MicroBatch, keys: Sequence[str], order: str, measures: Measures, size: int) -> DataFrame:
+    """The runs of ``size`` rows that this batch completes, given the last ``size`` of each key's ``earlier_rows``."""
+    counts = batch.state.groupBy(*keys).agg((floor_div(F.max(ROW_CNT), size) * size).alias("_complete"))
+    open_runs = join_on_group(batch.state, counts, keys).where(F.col(ROW_CNT) > F.col("_complete"))
+    numbered = union_all(number_rows(batch, keys, order), open_runs)
+    return count_firings(numbered_runs(numbered, keys, measures, size), size)
 
 
-def fire_with_eviction(
-    batch: MicroBatch, rows: DataFrame, keys: Sequence[str], order: str, every: int, keep: int
-) -> DataFrame:
-    """``contents_at_firings`` for the firings that this batch causes. The state is each key's last few rows."""
-    row_keys = [*keys, ROW_CNT]
-    numbered = batch.cache(continue_running(batch, rows, keys, [order], counted({}), name="row_counts"))
-    earlier = batch.recall("last_rows", row_keys, matching=rows)
-    contents = union_all(numbered, earlier)
-    batch.remember("last_rows", row_keys, _last(contents, keys, ROW_CNT, keep + every - 1), replacing=earlier)
+def fire_with_eviction(batch: MicroBatch, keys: Sequence[str], order: str, every: int, keep: int) -> DataFrame:
+    """``contents_at_firings`` for this batch's firings, given the last ``every + keep`` of the ``earlier_rows``."""
+    numbered = batch.cache(number_rows(batch, keys, order))
     fired = count_firings(numbered, every).select(*keys, FIRING_NO)
-    return join_on_group(contents_at_firings(contents, every, keep), fired, fired.columns, "left_semi")
+    contents = contents_at_firings(union_all(numbered, batch.state), every, keep)
+    return join_on_group(contents, fired, fired.columns, "left_semi")
+
+
+def number_rows(batch: MicroBatch, keys: Sequence[str], order: str) -> DataFrame:
+    """The batch's rows with a ``row_cnt`` that goes on from that of their key's ``earlier_rows``."""
+    rows = in_order(batch)
+    return running(rows, keys, [order], counted({}), start=aggregate(batch.state, keys, {ROW_CNT: highest(ROW_CNT)}))
 
 
 def fire_early_and_final(
@@ -96,14 +96,30 @@ def fire_on_time_and_late(
     is_late = F.col(LATE_ORDER).isNotNull()
     closed = close_windows(batch, additions.where(~is_late).drop(LATE_ORDER), keys, measures, watermark)
     due = union_all(closed, additions.where(is_late))
-    latest = batch.recall("last_firing", group, matching=due)
-    firings = batch.cache(fire_per_addition(due, group, measures, latest=latest))
+    remembered = batch.held("last_firings", like=aggregate(rows, group, {FIRING_NO: row_count(), **measures}))
+    firings = batch.cache(fire_per_addition(due, group, measures, latest=remembered))
 
-    remembered = batch.recall("last_firing", group)
     accepting = union_all(firings, remembered).where(~missed_window(allowed_lateness, instant(watermark)))
-    batch.remember("last_firing", group, _last(accepting, group, FIRING_NO), replacing=remembered)
+    batch.hold("last_firings", top_k(accepting, group, [F.desc(FIRING_NO)], 1))
     return firings
 
 
-def _last(df: DataFrame, group: Sequence[str], order: str, count: int = 1) -> DataFrame:
-    return top_k(df, group, [F.desc(order)], count).drop(RANK)
+def pair_on_time_and_late(
+    batch: MicroBatch, connected: DataFrame, keys: Sequence[str], allowed_lateness: str, watermark: int | None
+) -> DataFrame:
+    """The pairs of ``left`` and ``right`` rows that fall due in this batch, from accepted rows with their windows.
+
+    Those are all pairs of a window that closes now, and the pairs that late rows add to one that closed earlier.
+    """
+    group, is_unpaired = [*keys, *BOUNDS], F.col("_is_unpaired")
+    is_closed = missed_window(watermark=instant(watermark)) | batch.is_last
+    rows = batch.cache(batch.with_held("accepting", connected.withColumn("_is_unpaired", F.lit(True))))
+    accepting = rows.where(~missed_window(allowed_lateness, instant(watermark)))
+    batch.hold("accepting", accepting.withColumn("_is_unpaired", ~is_closed))
+
+    # First the unpaired left rows meet all right rows, and then the other left rows meet the unpaired right ones.
+    first, second = F.array(F.lit(1)), F.array(F.lit(2))
+    as_left = F.when(is_unpaired, first).otherwise(second)
+    as_right = F.when(is_unpaired, F.concat(first, second)).otherwise(first)
+    rounds = F.explode(F.when(F.col(INPUT) == "left", as_left).otherwise(as_right))
+    return pairs_within(rows.where(is_closed).withColumn("_round", rounds), [*group, "_round"]).drop("_round")

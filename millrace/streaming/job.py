@@ -1,19 +1,23 @@
 """Starting a streaming job: where it writes, when it triggers, and what happens when its input ends."""
 
+import logging
 import threading
 import uuid
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from millrace.operators.unions import union_all
 from millrace.session import no_rows, output_folder
-from millrace.sources.tables import read_stream
-from millrace.streaming.micro_batch import JobState, MicroBatch, Step
-from millrace.streaming.tables import AppendTable, UpsertTable
+from millrace.sources import folders
+from millrace.sources.tables import file_stream, read_stream
+from millrace.streaming.micro_batch import MicroBatch, Step, Steps
+from millrace.streaming.tables import IS_DELETED, AppendTable, UpsertTable
 
 # These apply to a job's query unless the session has set them.
 _STREAMING_DEFAULTS = {
@@ -29,6 +33,10 @@ _STREAMING_DEFAULTS = {
 }
 _SETTINGS_LOCK = threading.Lock()
 
+_POLL_SECONDS = 5
+_STATE = "_state"
+_LOG = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Run:
@@ -39,7 +47,8 @@ class Run:
         checkpoint: The folder for its progress and state; below ``output`` if not given. Reuse it to resume.
         interval: Keep running, and look for new files this often.
         files_per_batch: The most files that a micro-batch takes from each input.
-        keep_open: Stop after the stored input, but leave windows and timers open because more will come.
+        keep_open: Stop after the stored input, but leave windows and timers open because more will come. Without it,
+            a job that closes windows or fires timers refuses any input that comes after the run.
     """
 
     output: str | None = None
@@ -64,33 +73,22 @@ class Output(NamedTuple):
 
 
 class StreamJob:
-    """One Structured Streaming query with its inputs and tables. The methods that run it block until it stops.
-
-    A run without an interval stops by ``availableNow``, which two kinds of query have to be declared for.
+    """A Structured Streaming query with its inputs and tables. The methods that run it block until it stops.
 
     Args:
-        has_python_source: Such a source would get a single micro-batch, which a repeat after a crash uses up. It is
-            polled until it has nothing new instead.
-        has_clock_timeouts: Processing-time timeouts would keep asking for empty micro-batches, so those are turned off.
+        has_clock_timeouts: Processing-time timeouts would keep a run without an interval asking for empty
+            micro-batches, so those are turned off.
     """
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        name: str,
-        run: Run,
-        *,
-        has_python_source: bool = False,
-        has_clock_timeouts: bool = False,
-    ):
+    def __init__(self, spark: SparkSession, name: str, run: Run, *, has_clock_timeouts: bool = False):
         self._spark = spark
         self._name = name
         self._run = run
-        self._has_python_source = has_python_source
         self._has_clock_timeouts = has_clock_timeouts
         self._output = output_folder(spark, name, run.output)
         self._checkpoint = run.checkpoint or f"{self._output}/checkpoint"
         self._tables: list[AppendTable | UpsertTable] = []
+        self._intake: DataStreamWriter | None = None
 
     def read(self, data_dir: str, table: str) -> DataFrame:
         """An input table as a stream, with its declared schema."""
@@ -109,7 +107,8 @@ class StreamJob:
     def append(self, stream: DataFrame, name: str) -> DataFrame:
         """Run a stream into Spark's own exactly-once file sink, and return the table."""
         folder = f"{self._output}/{name}"
-        self._run_query(stream.writeStream.format("parquet").option("path", folder))
+        writer = stream.writeStream.format("parquet").option("path", folder)
+        self._run_query(writer, self._checkpoint, self._run.interval)
         return self._spark.read.schema(stream.schema).parquet(folder)
 
     def upsert(self, aggregated: DataFrame, name: str, keys: Sequence[str]) -> DataFrame:
@@ -118,58 +117,146 @@ class StreamJob:
         self.each_batch(aggregated, lambda batch: table.write(batch.rows, batch.id), mode="update")
         return table.read()
 
+    def apply(self, changes: DataFrame, name: str, keys: Sequence[str], order: str | None = None) -> DataFrame:
+        """Keep a table current from a stream of rows that ``is_deleted`` may withdraw, and return it.
+
+        Of a key's changes in one micro-batch, the last by ``order`` counts. Without one, deletions come first.
+        """
+        table, last = self.upsert_table(name, keys), F.col(order) if order else ~F.col(IS_DELETED)
+        self.each_batch(changes, lambda batch: table.apply(batch.rows, batch.id, last))
+        return table.read()
+
     def route(self, stream: DataFrame, outputs: Mapping[str, Output]) -> dict[str, DataFrame]:
         """Append each row to every output whose condition it meets, and return the tables by name."""
         tables = {name: self.append_table(name) for name in outputs}
 
         def step(batch: MicroBatch) -> None:
-            rows = batch.cache(batch.rows)
+            rows = batch.cache_rows()
             for name, output in outputs.items():
                 tables[name].write(rows.where(output.condition).select(*output.columns), batch.id)
 
         self.each_batch(stream, step)
         return {name: table.read() for name, table in tables.items()}
 
-    def each_batch(self, stream: DataFrame, step: Step, *, mode: str = "append", closes: bool = False) -> None:
-        """Run ``step`` on every micro-batch. It must write each of the job's tables every time.
+    def each_batch(
+        self,
+        stream: DataFrame,
+        step: Step,
+        *,
+        mode: str = "append",
+        closes: bool = False,
+        state: DataFrame | None = None,
+    ) -> None:
+        """Run ``step`` on every micro-batch. It must write each of its tables every time.
+
+        Args:
+            closes: The step has to know when the input ends.
+            state: A stateful operator over ``stream``, whose updates the step gets as ``batch.state``.
+        """
+        if state is not None:
+            stream, step, mode = *_with_state(stream, step, state), "update"
+        self._run_steps(self._checkpoint, stream, step, mode, closes, self._run.interval)
 
-        With ``closes``, the end of the input adds a last step without rows. That step saves no state and borrows the
-        id of the next micro-batch, so if more input does come, its results are replaced and nothing counts twice.
+    def relay(
+        self,
+        stream: DataFrame,
+        prepare: Callable[[MicroBatch], DataFrame],
+        *,
+        mode: str = "append",
+        closes: bool = False,
+    ) -> DataFrame:
+        """A stream of what ``prepare`` returns for each micro-batch, for a stateful operator to go on with.
+
+        Spark allows nothing after ``foreachBatch``, so this is an intake query of its own with a table in between.
+        Each step's rows appear there at once, by a rename, and a repeated step leaves them as they are. Declare the
+        tables that ``prepare`` writes before this call, and all others after it.
         """
-        state = JobState(self._spark, f"{self._checkpoint}/steps")
-        self._refuse_tables_ahead_of(state.next_batch_id())
-        self._run_query(
-            stream.writeStream.outputMode(mode).foreachBatch(lambda rows, number: state.run_step(step, rows, number))
-        )
-        next_id = state.next_batch_id()
-        has_no_tables_yet = next_id == 0
-        if has_no_tables_yet or (closes and self._run.ends_input):
-            state.run_step(step, no_rows(self._spark, stream.schema), next_id, is_last=True)
-
-    def _refuse_tables_ahead_of(self, next_id: int) -> None:
+        folder = intake_folder(self._checkpoint)
+
+        def step(batch: MicroBatch) -> None:
+            prepared, published = prepare(batch), f"{folder}/rows/step{batch.id}"
+            if folders.find(self._spark, published):
+                # The rows still have to pass through any stateful operator, whose state was lost with the commit.
+                prepared.write.mode("overwrite").format("noop").save()
+            else:
+                prepared.write.mode("overwrite").parquet(unpublished := f"{folder}/rows/_step{batch.id}")
+                folders.rename(self._spark, unpublished, published)
+
+        writer = self._run_steps(folder, stream, step, mode, closes, interval=None)
+        if self._run.interval:
+            self._intake = writer
+        schema = self._spark.read.parquet(folders.find(self._spark, f"{folder}/rows/step*")[0]).schema
+        return file_stream(self._spark).schema(schema).parquet(f"{folder}/rows/step*")
+
+    def _run_steps(
+        self, checkpoint: str, stream: DataFrame, step: Step, mode: str, closes: bool, interval: str | None
+    ) -> DataStreamWriter:
+        steps, is_new = Steps(self._spark, f"{checkpoint}/steps"), not folders.find(self._spark, f"{checkpoint}/query")
+        self._refuse_tables_from(0 if is_new else steps.next_batch_id() + 1)
+        ends_input = closes and self._run.ends_input
+        if is_new and ends_input and not self._run.files_per_batch:
+            steps.end_with_first_batch()
+        writer = stream.writeStream.outputMode(mode).foreachBatch(lambda rows, number: steps.run(step, rows, number))
+        self._run_query(writer, checkpoint, interval)
+        finish = steps.close if ends_input else steps.create_tables
+        finish(step, no_rows(self._spark, stream.schema))
+        return writer
+
+    def _refuse_tables_from(self, unknown_id: int) -> None:
         """Batches that this checkpoint knows nothing of would stay in a table and be counted twice."""
-        for table in self._tables:
-            if any(batch_id > next_id for batch_id in table.batch_ids()):
+        while self._tables:
+            table = self._tables.pop()
+            if any(batch_id >= unknown_id for batch_id in table.batch_ids()):
                 raise ValueError(f"{table.folder} was written with another checkpoint than {self._checkpoint}")
 
-    def _run_query(self, writer: DataStreamWriter) -> None:
-        wait, required = StreamingQuery.awaitTermination, {}
-        if self._run.interval:
-            writer = writer.trigger(processingTime=self._run.interval)
-        elif self._has_python_source:
-            wait = StreamingQuery.processAllAvailable
-        else:
-            writer = writer.trigger(availableNow=True)
-        if self._has_clock_timeouts and not self._run.interval:
-            required["spark.sql.streaming.noDataMicroBatches.enabled"] = "false"
+    def _run_query(self, writer: DataStreamWriter, checkpoint: str, interval: str | None) -> None:
+        queries = [self._start(writer, checkpoint, interval)]
+        try:
+            if self._intake:
+                queries.append(self._start(self._intake, intake_folder(checkpoint), interval))
+            has_stopped, reported = False, set()
+            while not has_stopped:
+                has_stopped = any(query.awaitTermination(_POLL_SECONDS) for query in queries)
+                reported = self._report_expired(queries[0], reported)
+        finally:
+            for query in queries:
+                query.stop()
 
+    def _start(self, writer: DataStreamWriter, checkpoint: str, interval: str | None) -> StreamingQuery:
+        writer = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
+        required = {}
+        if self._has_clock_timeouts and not interval:
+            required["spark.sql.streaming.noDataMicroBatches.enabled"] = "false"
         writer = writer.queryName(f"{self._name}-{uuid.uuid4().hex[:8]}")
         with _query_settings(self._spark, required):
-            query = writer.option("checkpointLocation", f"{self._checkpoint}/query").start()
-        try:
-            wait(query)
-        finally:
-            query.stop()
+            return writer.start(checkpointLocation=f"{checkpoint}/query")
+
+    def _report_expired(self, query: StreamingQuery, reported: set[int]) -> set[int]:
+        """Log, and count in the table ``expired``, what Spark dropped as too late. Returns the batches looked at."""
+        progress = query.recentProgress
+        for report in progress:
+            dropped = sum(operator.numRowsDroppedByWatermark for operator in report.stateOperators)
+            if dropped and report.batchId not in reported:
+                _LOG.warning("%s dropped %d updates as too late in batch %d", self._name, dropped, report.batchId)
+                count = self._spark.range(1).select(F.lit(dropped).cast("long").alias("update_cnt"))
+                AppendTable(self._spark, f"{self._output}/expired").write(count, report.batchId)
+        return {report.batchId for report in progress if report.numInputRows}
+
+
+def intake_folder(checkpoint: str) -> str:
+    """Where the first of a job's two queries keeps its progress; see ``StreamJob.relay``."""
+    return f"{checkpoint}/intake"
+
+
+def _with_state(stream: DataFrame, step: Step, state: DataFrame) -> tuple[DataFrame, Step]:
+    """One stream of both rows and state, and a step that parts them again. Caching runs the operator just once."""
+
+    def parted(batch: MicroBatch) -> None:
+        both, is_row = batch.cache_rows(), F.col(_STATE).isNull()
+        batch.rows, batch.state = both.where(is_row).drop(_STATE), both.where(~is_row).select(f"{_STATE}.*")
+        step(batch)
+
+    return union_all(stream, state.select(F.struct("*").alias(_STATE))), parted
 
 
 @contextmanager

@@ -1,64 +1,173 @@
-"""Joins of two feeds whose result depends on order, continued from one micro-batch to the next."""
+"""Joins of two feeds whose result depends on order, with their waiting rows in Spark's state store."""
 
-from collections.abc import Sequence
+from bisect import bisect_right
+from collections.abc import Iterator, Sequence
+from itertools import chain
+from operator import itemgetter
 
-from pyspark.sql import DataFrame
+import pandas as pd
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+from pyspark.sql.streaming.stateful_processor import TimerValues
 
-from millrace.functions.times import instant
-from millrace.operators.joins import as_of_join, drop_blocked, pair_off
+from millrace.functions.numbers import floor_div
+from millrace.operators.joins import line_up, pair_off
 from millrace.operators.ranking import top_k
 from millrace.operators.unions import INPUT, union_all
-from millrace.streaming.micro_batch import MicroBatch
-from millrace.streaming.tables import UpsertTable
+from millrace.session import materialize
+from millrace.streaming.arrival import SEQ, merge_feeds
+from millrace.streaming.job import StreamJob, intake_folder
+from millrace.streaming.micro_batch import MicroBatch, Steps
+from millrace.streaming.packing import pack, unpack
+from millrace.streaming.tables import AppendTable
 
+STRIPES = 8
 
-def continue_pairing(
-    batch: MicroBatch, connected: DataFrame, keys: Sequence[str], order: str, first: str, second: str
-) -> DataFrame:
-    """The pairs that a batch's rows complete; see ``pair_off``. The state is the waiting row of each key, if any."""
-    waiting = batch.recall("unpaired", keys, matching=connected)
-    rows = batch.cache(pair_off(union_all(connected, waiting), keys, order, first, second))
-    latest = top_k(rows, keys, [F.desc(order), (F.col(INPUT) == second).desc()], 1)
-    batch.remember("unpaired", keys, latest.where(~F.col("is_pair")).select(*connected.columns), replacing=waiting)
-    return rows.where("is_pair").select(*keys, first, second)
+# Neighbouring ids tend to arrive together, and share an entry of the state store to save calls into Python.
+_IDS_PER_ENTRY = 256
+
+
+def pair_feeds(job: StreamJob, connected: DataFrame, key: str, first: str, second: str, table: str) -> AppendTable:
+    """Run ``pair_off`` on two connected feeds with an integer ``key``, into a table of that name.
+
+    The rows of a micro-batch are lined up as if nothing were waiting. If a row was waiting and takes the key's first
+    new row, the pairs shift by one for as long as the feeds alternate. So the stateful function gets one summary per
+    key and micro-batch, however many rows the key has, and only says which keys shift.
+    """
+
+    def lined_up(batch: MicroBatch) -> DataFrame:
+        rows = batch.cache(line_up(merge_feeds(batch, [first, second]), [key], SEQ, first, second))
+        summaries = _last_rows(rows, key, second).select(
+            key, "is_pair", "is_leading", "opening_input", INPUT, pack(*connected.columns).alias("last_row")
+        )
+        sides = (F.coalesce(name, f"previous.{name}").alias(name) for name in (first, second))
+        candidates = rows.where("is_pair OR is_leading").select(key, "is_pair", "is_leading", *sides)
+        return union_all(summaries, candidates).withColumn("step", F.lit(batch.id))
+
+    def step(batch: MicroBatch) -> None:
+        taken = batch.state.select("step", unpack("row", connected.schema).alias("taken")).select("*", f"taken.{key}")
+        candidates = batch.rows.join(taken, [key, "step"], "left")
+        completed = candidates.where(F.col("is_pair") != (F.col("is_leading") & F.col("taken").isNotNull()))
+        sides = (F.coalesce(name, f"taken.{name}").alias(name) for name in (first, second))
+        pairs.write(completed.select(key, *sides), batch.id)
 
+    relayed = job.relay(connected, lined_up, closes=True)
+    summaries = relayed.where("last_row IS NOT NULL").select(
+        floor_div(F.col(key), _IDS_PER_ENTRY).alias("id_range"),
+        *("step", key, "opening_input", "is_leading", "is_pair", INPUT, "last_row"),
+    )
+    taken_rows = summaries.groupBy("id_range").applyInPandasWithState(
+        _update_waiting,
+        outputStructType="step INT, row STRING",
+        stateStructType="waiting ARRAY<STRUCT<id: BIGINT, input: STRING, row: STRING>>",
+        outputMode="update",
+        timeoutConf=GroupStateTimeout.NoTimeout,
+    )
+    pairs = job.append_table(table)
+    candidate_rows = relayed.where("last_row IS NULL").select(key, "step", "is_pair", "is_leading", first, second)
+    job.each_batch(candidate_rows, step, state=taken_rows)
+    return pairs
 
-def continue_blocking(
-    batch: MicroBatch, rows: DataFrame, controls: DataFrame, keys: Sequence[str], order: str
+
+def unpaired_rows(checkpoint: str, like: DataFrame, key: str, first: str, second: str) -> DataFrame:
+    """The rows that wait for a counterpart in the checkpoint of a ``pair_feeds`` that has stopped. Nothing is written.
+
+    ``like`` is the connected input without any rows. Rows that the job holds back for a slower feed are paired as
+    they would be if the input ended now.
+    """
+    spark = like.sparkSession
+    entries = spark.read.format("statestore").load(f"{checkpoint}/query")
+    stored = entries.select(F.inline("value.groupState.waiting")).select(unpack("row", like.schema).alias("row"))
+    intake = Steps(spark, f"{intake_folder(checkpoint)}/steps")
+    held_back = merge_feeds(batch := intake.begin(like, intake.next_batch_id(), is_last=True), [first, second])
+    batch.release()
+    rows = pair_off(materialize(union_all(stored.select("row.*"), held_back)), [key], SEQ, first, second)
+    return _last_rows(rows, key, second).where("NOT is_pair").select(like.columns)
+
+
+def as_of_updates(
+    events: DataFrame, versions: DataFrame, keys: Sequence[str], time: str, order: str, stripes: int = STRIPES
 ) -> DataFrame:
-    """The batch's rows that no control so far blocks; see ``drop_blocked``. The state is one row per blocked key."""
-    known = batch.recall("blocked", keys)
-    blocks = batch.cache(union_all(controls, known).groupBy(*keys).agg(F.min(order).alias(order)))
-    batch.remember("blocked", keys, blocks, replacing=known)
-    return drop_blocked(rows, blocks, keys, order)
-
-
-def continue_as_of_join(
-    batch: MicroBatch,
-    enriched: UpsertTable,
-    events: DataFrame,
-    versions: DataFrame,
-    keys: Sequence[str],
-    time: str,
-    order: str,
-) -> None:
-    """Keep ``enriched``, keyed by ``keys``, ``time`` and ``order``, equal to the ``as_of_join`` of both feeds so far.
-
-    An event is written at once with the best version known. A version that arrives after events it applies to
-    corrects them, so no event has to wait and none is ever too late.
+    """The ``as_of_join`` of two streams, to be run in update mode.
+
+    An event comes at once with the best version known, and again if a version that applies to it arrives later. So no
+    event has to wait and none is ever too late. A key's events are dealt into ``stripes`` that each get all its
+    versions, which divides a hot key; the number must stay the same when a job is resumed.
     """
-    version_keys = [*keys, order]
-    versions = versions.dropna(subset=[*keys, time]).dropDuplicates(version_keys)
-    batch.remember("versions", version_keys, versions)
-
-    stored = enriched.read(before=batch.id, matching=versions.select(*keys))
-    if stored is not None:
-        changes = batch.cache(versions.groupBy(*keys).agg(F.min(time).alias("_changed_from")))
-        earliest_change = changes.agg(F.min(F.unix_micros("_changed_from"))).first()[0]
-        recent = stored.where(F.col(time) >= instant(earliest_change))
-        outdated = recent.join(changes, list(keys)).where(F.col(time) >= F.col("_changed_from"))
-        events = batch.cache(union_all(events, outdated.select(*events.columns)))
-        known = batch.recall("versions", version_keys, matching=events.select(*keys))
-        versions = batch.cache(union_all(versions, known))
-    enriched.write(as_of_join(events, versions, keys, time, order), batch.id)
+    versions = versions.dropna(subset=[*keys, time])
+    version = versions.select(time, order, *versions.drop(*keys, time, order).columns)
+
+    def entries(rows: DataFrame, payload: Sequence[str]) -> DataFrame:
+        place = F.unix_micros(time).alias("time"), F.col(order).cast("long").alias("order")
+        return rows.select(pack(*keys).alias("key"), *place, pack(*payload).alias("row"))
+
+    own_stripe = F.pmod(F.hash("order"), F.lit(stripes))
+    every_stripe = F.explode(F.sequence(F.lit(0), F.lit(stripes - 1)))
+    both = union_all(
+        entries(events, events.columns).withColumns({"is_event": F.lit(True), "stripe": own_stripe}),
+        entries(versions, version.columns).withColumn("stripe", every_stripe),
+    )
+    joined = both.groupBy("key", "stripe").transformWithState(_AsOf(), "event STRING, version STRING", "update", "None")
+    unpacked = unpack("event", events.schema).alias("event"), unpack("version", version.schema).alias("version")
+    return joined.select(*unpacked).select("event.*", "version")
+
+
+class _AsOf(StatefulProcessor):
+    """Events are only ever appended to the state, and are read again only for a version that is dated before some."""
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self._versions = handle.getListState("versions", "time BIGINT, order BIGINT, row STRING")
+        self._events = handle.getListState("events", "time BIGINT, row STRING")
+        self._latest_event = handle.getValueState("latest_event", "time BIGINT")
+
+    def handleInputRows(self, key: tuple, rows: Iterator[Row], timerValues: TimerValues) -> Iterator[Row]:
+        events, versions = [], set()
+        for _, time, order, row, is_event, _ in rows:
+            if time is None:
+                yield Row(event=row, version=None)
+            elif is_event:
+                events.append((time, row))
+            else:
+                versions.add((time, order, row))
+        stored = set(map(tuple, self._versions.get()))
+        history, added = sorted(stored | versions), versions - stored
+
+        def version_at(time: int) -> tuple | None:
+            count = bisect_right(history, time, key=itemgetter(0))
+            return history[count - 1] if count else None
+
+        latest = self._latest_event.get() or ()
+        if added:
+            self._versions.appendList(list(added))
+            if latest and min(added)[0] <= latest[0]:
+                affected = ((row, version_at(time)) for time, row in self._events.get())
+                yield from (Row(event=row, version=version[2]) for row, version in affected if version in added)
+        if events:
+            self._events.appendList(events)
+            self._latest_event.update((max(chain(latest, (time for time, _ in events))),))
+            yield from (Row(event=row, version=(version := version_at(time)) and version[2]) for time, row in events)
+
+
+def _last_rows(rows: DataFrame, key: str, second: str) -> DataFrame:
+    return top_k(rows, [key], [F.desc(SEQ), (F.col(INPUT) == second).desc()], 1)
+
+
+def _update_waiting(_: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """Bring the waiting rows of a range of ids up to date, and return those that found their counterpart."""
+    waiting = {key: (side, row) for key, side, row in state.get[0]} if state.exists else {}
+    taken = []
+    summaries = sorted(chain.from_iterable(chunk.to_numpy(object).tolist() for chunk in chunks))
+    for _, step, key, opening_side, is_leading, is_pair, last_side, last_row in summaries:
+        side, row = waiting.pop(key, (opening_side, None))
+        if shifts := side != opening_side:
+            taken.append((step, row))
+        if is_pair == (shifts and is_leading):
+            waiting[key] = last_side, last_row
+    if waiting:
+        state.update(([(key, *entry) for key, entry in waiting.items()],))
+    elif state.exists:
+        state.remove()
+    if taken:
+        yield pd.DataFrame(taken, columns=["step", "row"], dtype=object)

@@ -1,50 +1,111 @@
-"""User logic with state and timers, continued from one micro-batch to the next."""
+"""User logic that sees each key's rows in order, with its own state and timers, under ``transformWithState``.
 
-from collections.abc import Sequence
+This is the way out for rules that no aggregate or join expresses. Times are epoch microseconds throughout.
+"""
 
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from abc import ABC, abstractmethod
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from operator import itemgetter
+from typing import Any, NamedTuple
 
-from millrace.operators.keyed_logic import END_OF_TIME, NEXT_TIMER, KeyedLogic, advance_logic, contexts_of, outputs_of
-from millrace.operators.unions import union_all
+from pyspark.sql import DataFrame, Row
+from pyspark.sql.streaming import StatefulProcessorHandle
+from pyspark.sql.types import StructType
+
+from millrace.operators.episodes import CLOSES_EPISODE, EPISODE_NO, Episodes, split_episodes
+from millrace.operators.unions import INPUT
+from millrace.streaming.arrival import Stamped
+from millrace.streaming.job import StreamJob
 from millrace.streaming.micro_batch import MicroBatch
+from millrace.streaming.timers import TimedProcessor, Timers, process_with_timers, with_clock
+
+
+class KeyContext(NamedTuple):
+    """What logic keeps for one key. ``state`` has the fields of ``state_schema``; left empty, it takes up no space."""
+
+    key: tuple
+    state: dict[str, Any]
+    timers: Timers
+
+
+class KeyedLogic(ABC):
+    """Base class for user logic. Both callbacks may yield tuples that match ``output_schema``."""
+
+    state_schema: str
+    output_schema: str
+
+    @abstractmethod
+    def on_row(self, row: Row, context: KeyContext) -> Iterable[tuple] | None:
+        """Handle a row. Timers set for before the row's time have already fired."""
+
+    def on_timer(self, time: int, context: KeyContext) -> Iterable[tuple] | None:
+        """Handle a timer. It fires once time has moved strictly past it, or at the end of the input."""
+        return None
 
+    def episodes(self) -> Episodes | None:
+        """Override to let a key's episodes run in different tasks, and to keep idle rows away from Python."""
+        return None
 
-def hold_until_due(batch: MicroBatch, rows: DataFrame, time: str, watermark: int | None) -> DataFrame:
-    """Keep rows back until the watermark has passed them, so that logic can take them in event-time order."""
-    pending = batch.with_held("not_yet_due", rows)
-    is_due = F.unix_micros(time) < _time_reached(batch, watermark)
-    batch.hold("not_yet_due", pending.where(~is_due))
-    return pending.where(is_due)
 
+class ConnectedLogic(KeyedLogic):
+    """Logic over the output of ``connect``, with shared state and timers. Define ``on_<input>`` for each input."""
 
-def continue_logic(
-    batch: MicroBatch,
-    rows: DataFrame,
+    def on_row(self, row: Row, context: KeyContext) -> Iterable[tuple] | None:
+        return getattr(self, f"on_{row[INPUT]}")(row, context)
+
+
+def run_logic(
+    job: StreamJob,
+    stream: DataFrame,
+    prepare: Callable[[MicroBatch], Stamped],
     keys: Sequence[str],
     time: str,
     order: Sequence[str],
     logic: KeyedLogic,
-    watermark: int | None,
 ) -> DataFrame:
-    """Run ``logic`` over a batch's rows and fire the timers that the watermark has passed; see ``run_logic``.
+    """A stream of the keys with what ``logic`` yields for them.
 
-    Only keys with new rows or due timers are woken. A key whose state and timers are empty takes up no space.
+    ``prepare`` says which rows of a micro-batch the logic gets, and how far time has got after them. A key's rows of
+    one micro-batch are sorted in one task, so it should thin out a hot key unless the logic declares ``episodes``.
     """
-    until = _time_reached(batch, watermark)
-    alarms = batch.with_held("alarms", rows.select(*keys, F.lit(None).cast("long").alias(NEXT_TIMER)))
-    woken = alarms.where(F.col(NEXT_TIMER).isNull() | (F.col(NEXT_TIMER) < until)).select(*keys)
-    saved = batch.recall("contexts", keys, matching=woken)
-
-    advanced = batch.cache(advance_logic(rows, keys, time, order, logic, saved=saved, until=until))
-    contexts = contexts_of(advanced, keys)
-    batch.remember("contexts", keys, contexts, replacing=saved)
-    # An alarm for a timer that has since been deleted does no harm: its key wakes up and finds nothing to do.
-    batch.hold("alarms", union_all(alarms, contexts.drop("context")).where(F.col(NEXT_TIMER) >= until).distinct())
-    return outputs_of(advanced, keys)
-
-
-def _time_reached(batch: MicroBatch, watermark: int | None) -> int:
-    if batch.is_last:
-        return END_OF_TIME
-    return -END_OF_TIME if watermark is None else watermark
+
+    def for_logic(batch: MicroBatch) -> DataFrame:
+        rows, now = prepare(batch)
+        return with_clock(batch, split_episodes(rows, keys, time, order, logic.episodes(), resumes=batch.id > 0), now)
+
+    relayed = job.relay(stream, for_logic, closes=True)
+    return process_with_timers(relayed, [*keys, EPISODE_NO], _LogicProcessor(logic, time, order)).drop(EPISODE_NO)
+
+
+class _LogicProcessor(TimedProcessor):
+    def __init__(self, logic: KeyedLogic, time: str, order: Sequence[str]):
+        self.output_schema = logic.output_schema
+        self._state_schema = StructType.fromDDL(logic.state_schema)
+        self._logic = logic
+        self._time = time
+        self._order = order
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        super().init(handle)
+        self._state = handle.getValueState("state", self._state_schema)
+
+    def advance(self, key: tuple, rows: list[Row], timers: Timers, now: int) -> Iterator[tuple]:
+        stored = self._state.get()
+        context = KeyContext(key[:-1], dict(zip(self._state_schema.names, stored or (), strict=False)), timers)
+        for row in sorted(rows, key=itemgetter(*self._order)):
+            if row[self._time] is not None:
+                yield from self._catch_up(context, row[self._time])
+            yield from self._logic.on_row(row, context) or ()
+            if row[CLOSES_EPISODE] and (context.state or timers.earliest() is not None):
+                raise RuntimeError(f"{type(self._logic).__name__} kept state after a row that closes an episode: {row}")
+        yield from self._catch_up(context, now)
+        if context.state:
+            self._state.update(tuple(context.state.get(name) for name in self._state_schema.names))
+        elif stored:
+            self._state.clear()
+
+    def _catch_up(self, context: KeyContext, now: int) -> Iterator[tuple]:
+        """Spark fires timers only after all rows of a micro-batch, which would make results depend on the cuts."""
+        while (due := context.timers.earliest()) is not None and due < now:
+            context.timers.delete(due)
+            yield from self._logic.on_timer(due, context) or ()

@@ -1,70 +1,41 @@
-"""One step of a ``foreachBatch`` job, and what it hands on to the next."""
+"""One step of a ``foreachBatch`` job, and what it hands on to the next: how far time has got, and what is still open.
+
+Nothing here is looked up by key or grows with history. State of that kind belongs in Spark's state store.
+"""
 
 import json
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 from dataclasses import dataclass, field
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from millrace.operators.unions import union_all
 from millrace.sources import folders
-from millrace.streaming.tables import UpsertTable
-
-
-class JobState:
-    """The folder, beside the job's checkpoint, in which its steps keep their state."""
-
-    def __init__(self, spark: SparkSession, folder: str):
-        self._spark = spark
-        self._folder = folder
-        self._tables: dict[str, UpsertTable] = {}
-        self._own_folders = folders.OwnFolders(spark)
-
-    def run_step(self, step: "Step", rows: DataFrame, batch_id: int, *, is_last: bool = False) -> None:
-        """Run ``step`` on the state that the micro-batch before it left."""
-        marks = json.loads(folders.read_text(self._spark, self._marks_file(batch_id - 1))) if batch_id else {}
-        batch = MicroBatch(batch_id, rows, is_last, marks, self)
-        self._own_folders.claim(self.handover_folder(batch_id), batch_id)
-        try:
-            step(batch)
-        finally:
-            batch.release()
-        if not is_last:
-            folders.write_text(self._spark, self._marks_file(batch_id), json.dumps(batch.marks))
-            self._own_folders.remove_before(batch_id - 1)
+from millrace.streaming.tables import BATCH, BEFORE_FIRST_BATCH, AppendTable
 
-    def next_batch_id(self) -> int:
-        """The id that follows the last micro-batch that ran."""
-        finished = folders.find(self._spark, self._marks_file("*"))
-        return max((int(path.split("/")[-2]) for path in finished), default=-1) + 1
 
-    def table(self, name: str, keys: Sequence[str]) -> UpsertTable:
-        """The keyed state of that name."""
-        return self._tables.setdefault(name, UpsertTable(self._spark, f"{self._folder}/keyed/{name}", keys))
-
-    def handover_folder(self, batch_id: int | str) -> str:
-        """Where a micro-batch leaves what only the next one needs."""
-        return f"{self._folder}/handover/{batch_id}"
-
-    def _marks_file(self, batch_id: int | str) -> str:
-        return f"{self.handover_folder(batch_id)}/marks.json"
+class InputClosed(RuntimeError):
+    """Input came for a job that has already closed its windows and fired its timers."""
 
 
 @dataclass
 class MicroBatch:
-    """The new rows of one step, with three kinds of state: small values, held rows and keyed tables.
+    """The new rows of one step.
 
     Attributes:
-        is_last: True for the extra step, without rows, that ends the input and so closes every window.
-        marks: Small values that survive JSON. Changes reach the next step.
+        is_last: True for the step that ends the input and so closes every window.
+        marks: A few numbers, such as the latest time seen. Changes reach the next step.
+        state: What the job's stateful operator says about the keys of these rows, if it has one.
     """
 
     id: int
     rows: DataFrame
     is_last: bool
     marks: dict[str, Any]
-    _state: JobState
+    _folder: str
+    state: DataFrame | None = None
     _cached: list[DataFrame] = field(default_factory=list)
 
     def cache(self, df: DataFrame) -> DataFrame:
@@ -72,6 +43,12 @@ class MicroBatch:
         self._cached.append(df.persist())
         return df
 
+    def cache_rows(self) -> DataFrame:
+        """The rows, read from their source only once however often they are used."""
+        if self.state is None and not self.rows.is_cached:
+            self.cache(self.rows)
+        return self.rows
+
     def release(self) -> None:
         """Drop what the step cached."""
         for df in reversed(self._cached):
@@ -79,30 +56,105 @@ class MicroBatch:
 
     def held(self, name: str, like: DataFrame) -> DataFrame | None:
         """The rows, with the columns of ``like``, that the step before handed over; ``None`` at the start."""
-        if self.id == 0:
+        if self.id <= 0:
             return None
-        return like.sparkSession.read.schema(like.schema).parquet(f"{self._state.handover_folder(self.id - 1)}/{name}")
+        return like.sparkSession.read.schema(like.schema).parquet(f"{_handover(self._folder, self.id - 1)}/{name}")
 
     def with_held(self, name: str, rows: DataFrame) -> DataFrame:
         """``rows`` together with those that the step before handed over."""
         return union_all(rows, self.held(name, like=rows))
 
     def hold(self, name: str, rows: DataFrame) -> None:
-        """Hand rows to the next step. They are rewritten each time, which suits the few that are still open."""
+        """Hand rows to the next step. They are rewritten each time, which suits only what time will soon close."""
         if not self.is_last:
-            rows.write.mode("overwrite").parquet(f"{self._state.handover_folder(self.id)}/{name}")
+            rows.write.mode("overwrite").parquet(f"{_handover(self._folder, self.id)}/{name}")
 
-    def recall(self, name: str, keys: Sequence[str], matching: DataFrame | None = None) -> DataFrame | None:
-        """Keyed state as the step found it, optionally for the keys of ``matching`` only; ``None`` at the start."""
-        shared = [] if matching is None else [key for key in keys if key in matching.columns]
-        wanted = matching.select(*shared) if shared else None
-        stored = self._state.table(name, keys).read(before=self.id, matching=wanted)
-        return None if stored is None else self.cache(stored)
+    def wait_for(self, name: str, rows: DataFrame, position: Column, reached: int | None) -> DataFrame:
+        """The rows, of this step or earlier ones, whose ``position`` a rising mark has now ``reached``.
 
-    def remember(self, name: str, keys: Sequence[str], rows: DataFrame, replacing: DataFrame | None = None) -> None:
-        """Update keyed state. Only changed keys are written, which suits state that is kept for long."""
+        This suits rows that may wait for long. Each is written once, and is only read when the mark has moved.
+        """
+        backlog = AppendTable(rows.sparkSession, f"{self._folder}/backlog/{name}")
+        released_through, oldest_batch = self.marks.get(name, (None, self.id))
+        is_due = F.lit(self.is_last) if reached is None else (position <= reached) | self.is_last
         if not self.is_last:
-            self._state.table(name, keys).write(rows, self.id, replacing=replacing)
+            backlog.write(rows.where(~is_due), self.id)
+        waiting = None
+        if oldest_batch < self.id and (self.is_last or reached != released_through):
+            waiting = backlog.read_batches(range(oldest_batch, self.id))
+            if released_through is not None:
+                waiting = waiting.where(position > released_through)
+            oldest_batch = waiting.where(~is_due).agg(F.coalesce(F.min(BATCH), F.lit(self.id))).first()[0]
+        self.marks[name] = (reached, self.id + 1 if self.is_last else oldest_batch)
+        return union_all(rows, waiting).where(is_due).select(rows.columns)
 
 
 Step = Callable[[MicroBatch], None]
+
+
+class Steps:
+    """The steps of one query, with the folder beside its checkpoint through which each hands over to the next."""
+
+    def __init__(self, spark: SparkSession, folder: str):
+        self._spark = spark
+        self._folder = folder
+        self._own_folders = folders.OwnFolders(spark)
+
+    def begin(self, rows: DataFrame, batch_id: int, *, is_last: bool = False) -> MicroBatch:
+        """A step with the marks that the one before it left."""
+        marks = json.loads(folders.read_text(self._spark, self._marks_file(batch_id - 1))) if batch_id > 0 else {}
+        return MicroBatch(batch_id, rows, is_last, marks, self._folder)
+
+    def run(self, step: Step, rows: DataFrame, batch_id: int) -> None:
+        """Run ``step`` on a micro-batch, unless the input was closed before it."""
+        ending = self._ending()
+        if ending and batch_id >= ending["batches"]:
+            raise InputClosed(
+                "An earlier run took its input as complete and published final results, so more input can't be added. "
+                "Run with keep_open while more may come, or start again with a new output folder."
+            )
+        self._run(step, self.begin(rows, batch_id, is_last=batch_id == ending.get("last_step")))
+
+    def end_with_first_batch(self) -> None:
+        """Note that the first micro-batch holds all input, which spares a backfill the handover to a closing step."""
+        folders.write_text(self._spark, self._ending_file(), json.dumps({"batches": 1, "last_step": 0}))
+
+    def close(self, step: Step, no_rows: DataFrame) -> None:
+        """End the input with a last step that has no rows, unless that has happened already."""
+        next_id = self.next_batch_id()
+        if next_id <= self._ending().get("last_step", next_id):
+            folders.write_text(self._spark, self._ending_file(), json.dumps({"batches": next_id, "last_step": next_id}))
+            self._run(step, self.begin(no_rows, next_id, is_last=True))
+
+    def create_tables(self, step: Step, no_rows: DataFrame) -> None:
+        """Let a job that has had no input yet write its tables, empty."""
+        if self.next_batch_id() == 0:
+            self._run(step, self.begin(no_rows, BEFORE_FIRST_BATCH))
+
+    def next_batch_id(self) -> int:
+        """The id that follows the last step that finished."""
+        finished = folders.find(self._spark, self._marks_file("*"))
+        return max((int(path.split("/")[-2]) for path in finished), default=-1) + 1
+
+    def _run(self, step: Step, batch: MicroBatch) -> None:
+        self._own_folders.claim(_handover(self._folder, batch.id), batch.id)
+        try:
+            step(batch)
+        finally:
+            batch.release()
+        folders.write_text(self._spark, self._marks_file(batch.id), json.dumps(batch.marks))
+        self._own_folders.remove_before(batch.id - 1)
+
+    def _ending(self) -> dict[str, int]:
+        is_closed = folders.is_file(self._spark, self._ending_file())
+        return json.loads(folders.read_text(self._spark, self._ending_file())) if is_closed else {}
+
+    def _ending_file(self) -> str:
+        return f"{self._folder}/end_of_input.json"
+
+    def _marks_file(self, batch_id: int | str) -> str:
+        return f"{_handover(self._folder, batch_id)}/marks.json"
+
+
+def _handover(folder: str, batch_id: int | str) -> str:
+    return f"{folder}/handover/{batch_id}"

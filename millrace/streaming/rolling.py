@@ -1,50 +1,103 @@
-"""Order-dependent aggregates that continue from one micro-batch to the next."""
+"""Order-dependent aggregates that continue from one micro-batch to the next.
 
-from collections.abc import Callable, Sequence
+Each comes in two halves. A stateful operator, which gets only a summary of a key's rows, keeps what the key has seen so
+far; it is passed to ``StreamJob.each_batch`` as ``state``. The step then goes through the rows from there, with a hot
+key cut into blocks.
+"""
+
+from collections.abc import Callable, Iterator, Sequence
+from functools import reduce
 from typing import Any
 
-from pyspark.sql import DataFrame
+import pandas as pd
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
+from millrace.operators.firing import ROW_CNT
+from millrace.operators.folds import rolling_fold
 from millrace.operators.measures import Measures, aggregate, first_row, lowest, merge_partials
-from millrace.operators.rolling import rolling_fold, running
+from millrace.operators.rolling import running
 from millrace.operators.unions import union_all
+from millrace.streaming.arrival import in_order
 from millrace.streaming.micro_batch import MicroBatch
+from millrace.streaming.packing import pack, unpack
+
+
+def continue_totals(
+    batch: MicroBatch, keys: Sequence[str], order: Sequence[str], totals: Measures, firsts: Measures | None = None
+) -> DataFrame:
+    """``running`` sums over the whole stream, where ``batch.state`` is the plain ``aggregate`` of the same measures.
+
+    Spark gives the sums after the batch, so the batch's own share is taken off again. ``firsts`` are ``first_row``
+    measures by ``order``, which later rows never change.
+    """
+    rows, measures = in_order(batch), {**totals, **(firsts or {})}
+    own_share = rows.select(*keys, *((-measure.value).alias(name) for name, measure in totals.items()))
+    return running(rows, keys, order, measures, start=merge_partials(union_all(batch.state, own_share), keys, measures))
 
 
 def continue_running(
-    batch: MicroBatch,
-    rows: DataFrame,
-    keys: Sequence[str],
-    order: Sequence[str],
-    measures: Measures,
-    *,
-    exclusive: bool = False,
-    name: str = "running",
+    batch: MicroBatch, keys: Sequence[str], order: Sequence[str], measures: Measures, *, exclusive: bool = False
 ) -> DataFrame:
-    """``running`` over the whole stream so far, for one batch's rows. The state is one row per key."""
-    before = batch.recall(name, keys, matching=rows)
-    batch.remember(name, keys, merge_partials(union_all(aggregate(rows, keys, measures), before), keys, measures))
-    return running(rows, keys, order, measures, start=before, exclusive=exclusive)
+    """``running`` over the whole stream, for measures that depend on no more than the ``earlier_rows`` of a key."""
+    rows = in_order(batch)
+    return running(rows, keys, order, measures, start=aggregate(batch.state, keys, measures), exclusive=exclusive)
+
+
+def earlier_rows(stream: DataFrame, keys: Sequence[str], order: Sequence[Column | str], count: int = 1) -> DataFrame:
+    """For each key of a micro-batch, the last ``count`` rows by integer ``order`` from the micro-batches before it.
+
+    ``row_cnt`` is a row's place among all of those.
+    """
+
+    def remember(_: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        row_cnt, places, rows = state.get if state.exists else (0, [], [])
+        if rows:
+            yield pd.DataFrame({ROW_CNT: range(row_cnt - len(rows) + 1, row_cnt + 1), "value": rows}, dtype=object)
+        added, last = _last_of(chunks, count, list(zip(places, rows, strict=True)))
+        state.update((row_cnt + added, *map(list, zip(*last, strict=True))))
+
+    recalled = _last_before_shuffle(stream, keys, order, pack(*stream.columns), count).applyInPandasWithState(
+        remember,
+        outputStructType=f"{ROW_CNT} BIGINT, value STRING",
+        stateStructType=f"{ROW_CNT} BIGINT, places ARRAY<ARRAY<BIGINT>>, rows ARRAY<STRING>",
+        outputMode="update",
+        timeoutConf=GroupStateTimeout.NoTimeout,
+    )
+    return recalled.select(ROW_CNT, unpack("value", stream.schema).alias("_row")).select("_row.*", ROW_CNT)
+
+
+def earlier_folds(
+    stream: DataFrame, keys: Sequence[str], order: str, value: str, combine: Callable[[Any, Any], Any], memory: int
+) -> DataFrame:
+    """For each key of a micro-batch, one row with the fold of ``value`` over the micro-batches before it.
+
+    ``combine`` must take numbers as well as columns, and must have forgotten a value ``memory`` rows later. So only
+    that many of a key's rows, however many it has, are needed to bring its state up to date.
+    """
+    folded_type = f"{order} BIGINT, {value} {dict(stream.dtypes)[value]}"
+
+    def fold(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        _, last = _last_of(chunks, memory, [])
+        values = [new for _, new in last]
+        if state.exists:
+            yield pd.DataFrame([(*key, *state.get)], columns=["_key", order, value], dtype=object)
+            values.insert(0, state.get[1])
+        state.update((*last[-1][0], reduce(combine, values)))
+
+    recalled = _last_before_shuffle(stream, keys, [order], F.col(value), memory).applyInPandasWithState(
+        fold, f"_key STRING, {folded_type}", folded_type, "update", GroupStateTimeout.NoTimeout
+    )
+    return recalled.withColumn("_key", unpack("_key", stream.select(*keys).schema)).select("_key.*", order, value)
 
 
 def continue_fold(
-    batch: MicroBatch,
-    rows: DataFrame,
-    keys: Sequence[str],
-    order: str,
-    value: str,
-    combine: Callable[[Any, Any], Any],
-    *,
-    result: str,
-    name: str = "folded",
+    batch: MicroBatch, keys: Sequence[str], order: str, value: str, combine: Callable[[Any, Any], Any], *, result: str
 ) -> DataFrame:
-    """``rolling_fold`` over the whole stream so far. A key's last result is its state, and leads its next rows."""
-    both = union_all(rows.withColumn("is_new", F.lit(True)), batch.recall(name, keys, matching=rows))
-    folded = batch.cache(rolling_fold(batch.cache(both), keys, [order], value, combine, result=result))
-    last_results = folded.groupBy(*keys).agg(F.max(order).alias(order), F.max_by(result, order).alias(value))
-    batch.remember(name, keys, last_results)
-    return folded.where("is_new").drop("is_new")
+    """``rolling_fold`` over the whole stream, where ``batch.state`` comes from ``earlier_folds``."""
+    both = union_all(in_order(batch).withColumn("_is_new", F.lit(True)), batch.state)
+    return rolling_fold(both, keys, [order], value, combine, result=result).where("_is_new").drop("_is_new")
 
 
 def first_arrivals(stream: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
@@ -52,11 +105,46 @@ def first_arrivals(stream: DataFrame, keys: Sequence[str], order: str) -> DataFr
 
     ``dropDuplicates`` keeps any one of a key's rows within a micro-batch. This aggregates to the first by ``order``
     in Spark's state store, and lets it through only in the micro-batch in which its key first came up. Micro-batches
-    are told apart by their timestamp, which a repeat after a failure keeps.
+    are told apart by their timestamp, which a repeat after a failure keeps. The query stops if a key's true first row
+    comes after another has been let through.
     """
     this_batch = F.current_timestamp()
     rest = [name for name in stream.columns if name not in keys]
     measures = {"_first": first_row(order, "_seen_in", "_row"), "_key_seen_in": lowest("_seen_in")}
     firsts = aggregate(stream.withColumns({"_seen_in": this_batch, "_row": F.struct(*rest)}), keys, measures)
-    is_new = (F.col("_key_seen_in") == this_batch) & (F.col("_first._seen_in") == this_batch)
-    return firsts.where(is_new).select(*keys, "_first._row.*")
+    too_late = F.raise_error("A key's first row came after a later one. Files must be delivered in arrival order.")
+    is_new = F.when(F.col("_first._seen_in") != this_batch, False).when(F.col("_key_seen_in") == this_batch, True)
+    return firsts.where(is_new.otherwise(too_late)).select(*keys, "_first._row.*")
+
+
+def _last_before_shuffle(
+    stream: DataFrame, keys: Sequence[str], order: Sequence[Column | str], value: Column, count: int
+) -> GroupedData:
+    """Group by key, after cutting each key down to its last ``count`` rows wherever they are read.
+
+    A stateful function has no map-side step of its own. The ``weight`` of the rows that stay adds up to all rows.
+    """
+    places = [f"place_{number}" for number in range(len(order))]
+    integers = ((F.col(by) if isinstance(by, str) else by).cast("long") for by in order)
+    entries = stream.select(pack(*keys), value, F.lit(1).cast("long"), *integers)
+    entries = entries.toDF("key", "value", "weight", *places)
+
+    def keep_last(chunks: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for chunk in chunks:
+            chunk = chunk.sort_values(places)
+            from_last = chunk.groupby("key", sort=False).cumcount(ascending=False)
+            sizes = from_last.groupby(chunk["key"], sort=False).transform("size")
+            yield chunk.assign(weight=sizes * (from_last == 0))[from_last < count]
+
+    return entries.mapInPandas(keep_last, entries.schema).groupBy("key")
+
+
+def _last_of(chunks: Iterator[pd.DataFrame], count: int, last: list[tuple]) -> tuple[int, list[tuple]]:
+    """How many rows the chunks of a key stand for, and the place and value of the last ``count`` so far."""
+    row_cnt = 0
+    for chunk in chunks:
+        for _, value, weight, *place in chunk.to_numpy(object).tolist():
+            row_cnt += weight
+            last.append((place, value))
+        last = sorted(last)[-count:]
+    return row_cnt, last

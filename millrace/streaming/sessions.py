@@ -1,19 +1,29 @@
 """Sessions on a stream: closed by a watermark, or kept correct in a table however late their rows come."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from operator import add
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StatefulProcessorHandle
 
 from millrace.functions.times import instant
 from millrace.operators.measures import Measures, contributions
-from millrace.operators.sessions import SESSION_END, SESSION_START, label_sessions, merge_sessions, open_spans
-from millrace.operators.unions import union_all
+from millrace.operators.sessions import (
+    SESSION_BOUNDS,
+    SESSION_END,
+    aggregate_sessions,
+    label_sessions,
+    merge_sessions,
+    open_spans,
+)
 from millrace.operators.watermarks import is_behind_watermark
+from millrace.streaming.arrival import latest_time
+from millrace.streaming.job import StreamJob
 from millrace.streaming.micro_batch import MicroBatch
-from millrace.streaming.tables import UpsertTable
-
-FIRED_AT = "fired_at"
+from millrace.streaming.tables import IS_DELETED
+from millrace.streaming.timers import END_OF_TIME, TimedProcessor, Timers, process_with_timers, with_clock
 
 
 def hold_until_session_closed(
@@ -29,45 +39,123 @@ def hold_until_session_closed(
     return labelled.where(has_ended)
 
 
-def update_sessions(
-    batch: MicroBatch, table: UpsertTable, keys: Sequence[str], time: str, gap: str | Column, measures: Measures
-) -> None:
-    """Merge the batch's rows into a table of sessions that is keyed by ``keys`` and ``session_start``.
-
-    When a row moves a session's start or bridges two sessions, the sessions that it supersedes are deleted.
-    """
-    spans = open_spans(batch.rows, time, gap).withColumns(contributions(measures))
-    stored = table.read(before=batch.id, matching=spans.select(*keys))
-    table.write(merge_sessions(union_all(spans, stored), keys, measures), batch.id, replacing=stored)
-
-
-def report_silences(
+def close_sessions(
     batch: MicroBatch,
-    table: UpsertTable,
+    rows: DataFrame,
     keys: Sequence[str],
     time: str,
-    timeout: str,
+    gap: str | Column,
     measures: Measures,
     watermark: int | None,
-) -> None:
-    """Keep a table, keyed by ``keys`` and ``fired_at``, of the moments at which a key had been silent for ``timeout``.
+) -> DataFrame:
+    """Add rows that aren't behind the watermark to the open sessions, and return those that it has now closed."""
+    spans = open_spans(rows, time, gap).withColumns(contributions(measures)).select(*keys, *SESSION_BOUNDS, *measures)
+    sessions = batch.cache(merge_sessions(batch.with_held("open_sessions", spans), keys, measures))
+    has_ended = _has_ended(batch, watermark)
+    batch.hold("open_sessions", sessions.where(~has_ended))
+    return sessions.where(has_ended)
 
-    Each such moment is the end of a session, and is reported once the watermark has passed it. The measures cover
-    all the key's rows up to then, and not just that session.
+
+def session_changes(
+    job: StreamJob,
+    stream: DataFrame,
+    keys: Sequence[str],
+    time: str,
+    gap: str | Column,
+    totals: Measures,
+    *,
+    once_ended: bool = False,
+    cumulative: bool = False,
+) -> DataFrame:
+    """A stream of sessions with integer ``totals``, in which no row is too late to extend or bridge them.
+
+    A session that is superseded comes again with ``is_deleted`` set. Each micro-batch is reduced to sessions of its own
+    first, so a hot key adds little to the state, and only stored sessions from its earliest row on are looked at.
+
+    Args:
+        once_ended: Report a session only when the stream's time has passed its end, or the input has ended.
+        cumulative: Total all rows of the key up to the session's end, and not just those of the session.
     """
-    session_keys = [*keys, SESSION_START]
-    woken = batch.cache(batch.with_held("not_yet_silent", batch.rows.select(*keys)).distinct())
-    stored = batch.recall("sessions", session_keys, matching=woken)
-    spans = open_spans(batch.rows, time, timeout).withColumns(contributions(measures))
-    sessions = batch.cache(merge_sessions(union_all(spans, stored), keys, measures))
-    batch.remember("sessions", session_keys, sessions, replacing=stored)
 
-    has_ended = _has_ended(batch, watermark)
-    batch.hold("not_yet_silent", sessions.where(~has_ended).select(*keys))
-    so_far = Window.partitionBy(*keys).orderBy(SESSION_START)
-    totals = (measure.merge(F.col(name)).over(so_far).alias(name) for name, measure in measures.items())
-    reports = sessions.where(has_ended).select(*keys, F.col(SESSION_END).alias(FIRED_AT), *totals)
-    table.write(reports, batch.id, replacing=table.read(before=batch.id, matching=woken))
+    def own_sessions(batch: MicroBatch) -> DataFrame:
+        now = latest_time(batch, time) if once_ended else END_OF_TIME
+        sessions = aggregate_sessions(batch.rows, keys, time, gap, totals)
+        bounds = (F.unix_micros(name).alias(name) for name in SESSION_BOUNDS)
+        return with_clock(batch, sessions.select(*keys, *bounds, F.array(*totals).alias("totals")), now)
+
+    columns = [*(f"{name} TIMESTAMP" for name in SESSION_BOUNDS), *(f"{name} BIGINT" for name in totals)]
+    history = _SessionHistory(", ".join([*columns, f"{IS_DELETED} BOOLEAN"]), cumulative)
+    return process_with_timers(job.relay(stream, own_sessions, closes=once_ended), keys, history)
+
+
+class _Session(NamedTuple):
+    start: int
+    end: int
+    totals: list[int]
+    so_far: list[int]
+
+
+class _SessionHistory(TimedProcessor):
+    """Keeps a key's sessions numbered in time order. The first ``reported`` of them have been reported."""
+
+    def __init__(self, output_schema: str, cumulative: bool):
+        self.output_schema = output_schema
+        self._cumulative = cumulative
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        super().init(handle)
+        session = "start BIGINT, end BIGINT, totals ARRAY<BIGINT>, so_far ARRAY<BIGINT>"
+        self._sessions = handle.getMapState("sessions", "number BIGINT", session)
+        self._counts = handle.getValueState("counts", "stored BIGINT, reported BIGINT")
+
+    def advance(self, key: tuple, rows: list[Row], timers: Timers, now: int) -> Iterator[tuple]:
+        stored, reported = self._counts.get() or (0, 0)
+        withdrawn, current = set(), set()
+        if rows:
+            reopened, merged = self._merge(rows, stored)
+            untouched = stored - len(reopened)
+            withdrawn = {self._report(session) for session in reopened[: max(reported - untouched, 0)]}
+            stored, reported = untouched + len(merged), min(reported, untouched)
+        timers.clear()
+        while reported < stored:
+            session = self._session(reported)
+            if session.end >= now:
+                timers.set(session.end)
+                break
+            current.add(self._report(session))
+            reported += 1
+        self._counts.update((stored, reported))
+        return ((*report, report in withdrawn) for report in withdrawn ^ current)
+
+    def _merge(self, rows: list[Row], stored: int) -> tuple[list[_Session], list[_Session]]:
+        """Store new partial sessions. Returns the stored sessions from the first of them on, before and after."""
+        parts = [_Session(row.session_start, row.session_end, row.totals, []) for row in rows]
+        earliest, so_far, reopened = min(parts).start, [0] * len(parts[0].totals), []
+        for session in map(self._session, reversed(range(stored))):
+            if session.end < earliest:
+                so_far = session.so_far
+                break
+            reopened.append(session)
+
+        merged: list[_Session] = []
+        for start, end, totals, _ in sorted(parts + reopened):
+            so_far = list(map(add, so_far, totals))
+            if merged and start <= merged[-1].end:
+                last = merged.pop()
+                start, end, totals = last.start, max(last.end, end), list(map(add, last.totals, totals))
+            merged.append(_Session(start, end, totals, so_far))
+        untouched = stored - len(reopened)
+        for number, session in enumerate(merged, untouched):
+            self._sessions.updateValue((number,), tuple(session))
+        for number in range(untouched + len(merged), stored):
+            self._sessions.removeKey((number,))
+        return reopened[::-1], merged
+
+    def _session(self, number: int) -> _Session:
+        return _Session(*self._sessions.getValue((number,)))
+
+    def _report(self, session: _Session) -> tuple[int, ...]:
+        return session.start, session.end, *(session.so_far if self._cumulative else session.totals)
 
 
 def _has_ended(batch: MicroBatch, watermark: int | None) -> Column:

@@ -13,14 +13,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from millrace.functions.times import instant
-from millrace.operators.measures import Measures, merge_partials
 from millrace.operators.rolling import first_per_key
 from millrace.operators.skew import join_on_group
 from millrace.operators.unions import union_all
 from millrace.sources import folders
 
-_BATCH = "batch"
-_IS_DELETED = "is_deleted"
+BATCH = "batch"
+IS_DELETED = "is_deleted"
+
+# The id under which a job that has had no input yet writes its empty tables.
+BEFORE_FIRST_BATCH = -1
 
 
 class AppendTable:
@@ -40,7 +42,7 @@ class AppendTable:
     def read(self, *, before: int | None = None) -> DataFrame | None:
         """The rows of all finished micro-batches, or of those before an id; ``None`` if there are no such batches."""
         rows = self.read_batches(self.batch_ids(before))
-        return None if rows is None else rows.drop(_BATCH)
+        return None if rows is None else rows.drop(BATCH)
 
     def read_batches(self, batch_ids: Sequence[int]) -> DataFrame | None:
         """The rows of some micro-batches, each with its ``batch``."""
@@ -48,17 +50,17 @@ class AppendTable:
             return None
         reader = self._spark.read if self._schema is None else self._spark.read.schema(self._schema)
         rows = reader.option("basePath", self.folder).parquet(*map(self.batch_folder, batch_ids))
-        return rows.withColumn(_BATCH, F.col(_BATCH).cast("long"))
+        return rows.withColumn(BATCH, F.col(BATCH).cast("long"))
 
     def batch_ids(self, before: int | None = None) -> list[int]:
         """The micro-batches whose write has finished, in order."""
         markers = folders.find(self._spark, f"{self.batch_folder('*')}/_SUCCESS")
-        finished = sorted(int(re.search(r"(\d+)/_SUCCESS$", marker)[1]) for marker in markers)
+        finished = sorted(int(re.search(r"(-?\d+)/_SUCCESS$", marker)[1]) for marker in markers)
         return [batch_id for batch_id in finished if before is None or batch_id < before]
 
     def batch_folder(self, batch_id: int | str) -> str:
         """Where a micro-batch's rows are stored."""
-        return f"{self.folder}/{_BATCH}={batch_id}"
+        return f"{self.folder}/{BATCH}={batch_id}"
 
 
 class UpsertTable:
@@ -84,7 +86,7 @@ class UpsertTable:
         latest = changes.read_batches(changes.batch_ids()[-1:])
         if latest is None:
             raise FileNotFoundError(f"There is no upsert table in {folder}")
-        return cls(spark, folder, latest.schema[_IS_DELETED].metadata["keys"])
+        return cls(spark, folder, latest.schema[IS_DELETED].metadata["keys"])
 
     def read(self, *, before: int | None = None, matching: DataFrame | None = None) -> DataFrame | None:
         """The current rows, or ``None`` if nothing has been written.
@@ -101,9 +103,9 @@ class UpsertTable:
             in_range = versions.where(_within_range_of(matching))
             versions = join_on_group(in_range, matching.distinct(), matching.columns, "left_semi")
         if len(snapshot_ids) + len(change_ids) > 1:
-            newest = first_per_key(versions.withColumn("_age", -F.col(_BATCH)), self.keys, "_age")
+            newest = first_per_key(versions.withColumn("_age", -F.col(BATCH)), self.keys, "_age")
             versions = newest.select(*versions.columns)
-        return versions.where(~F.col(_IS_DELETED)).drop(_BATCH, _IS_DELETED)
+        return versions.where(~F.col(IS_DELETED)).drop(BATCH, IS_DELETED)
 
     def batch_ids(self) -> list[int]:
         """The micro-batches whose changes are still stored on their own, in order."""
@@ -111,7 +113,7 @@ class UpsertTable:
 
     def written_by(self, batch_id: int) -> DataFrame:
         """The rows that a micro-batch inserted or updated."""
-        return self._changes.read_batches([batch_id]).where(~F.col(_IS_DELETED)).drop(_BATCH, _IS_DELETED)
+        return self._changes.read_batches([batch_id]).where(~F.col(IS_DELETED)).drop(BATCH, IS_DELETED)
 
     def write(self, rows: DataFrame, batch_id: int, *, replacing: DataFrame | None = None) -> None:
         """Insert or update ``rows``, which must have distinct keys. Call it once per micro-batch.
@@ -119,17 +121,17 @@ class UpsertTable:
         ``replacing`` are stored rows that ``rows`` supersede as a whole: those whose key doesn't come back are
         deleted, and those that come back unchanged are not written again.
         """
-        changes = rows.withColumn(_IS_DELETED, F.lit(False))
+        changes = rows if IS_DELETED in rows.columns else rows.withColumn(IS_DELETED, F.lit(False))
         if replacing is not None:
             changes = self._difference(replacing.select(*rows.columns), rows)
         self._store(self._changes, changes, batch_id)
         if batch_id > 0 and batch_id % self._snapshot_every == 0:
             self._snapshot(batch_id - 1)
 
-    def add(self, partials: DataFrame, batch_id: int, measures: Measures) -> None:
-        """Merge a micro-batch's partial results, one per key, into the stored ones."""
-        stored = self.read(before=batch_id, matching=partials.select(*self.keys))
-        self.write(merge_partials(union_all(partials, stored), self.keys, measures), batch_id)
+    def apply(self, changes: DataFrame, batch_id: int, order: Column) -> None:
+        """Insert, update or, where ``is_deleted`` is set, delete rows. A key's last change by ``order`` counts."""
+        lasts = changes.groupBy(*self.keys).agg(F.max_by(F.struct("*"), order).alias("_last"))
+        self.write(lasts.select("_last.*"), batch_id)
 
     def _difference(self, old: DataFrame, new: DataFrame) -> DataFrame:
         both = union_all(
@@ -138,13 +140,13 @@ class UpsertTable:
         paired = both.groupBy(*self.keys).agg(*(F.any_value(side, True).alias(side) for side in ("_old", "_new")))
         changed = paired.where(~F.col("_old").eqNullSafe(F.col("_new")))
         return changed.withColumn("_row", F.coalesce("_new", "_old")).select(
-            "_row.*", F.isnull("_new").alias(_IS_DELETED)
+            "_row.*", F.isnull("_new").alias(IS_DELETED)
         )
 
     def _pieces(self, before: int | None) -> tuple[list[int], list[int]]:
         """The id of the latest snapshot, if there is one, and the ids of the changes since."""
         snapshot_ids = self._snapshots.batch_ids(before)[-1:]
-        covered = max(snapshot_ids, default=-1)
+        covered = max(snapshot_ids, default=BEFORE_FIRST_BATCH - 1)
         return snapshot_ids, [batch_id for batch_id in self._changes.batch_ids(before) if batch_id > covered]
 
     def _snapshot(self, batch_id: int) -> None:
@@ -153,14 +155,15 @@ class UpsertTable:
         snapshot, changes = self._snapshots.read_batches(snapshot_ids), self._changes.read_batches(change_ids)
         if changes is None or (snapshot is not None and changes.count() * 10 < snapshot.count()):
             return
-        current = self.read(before=batch_id + 1).withColumn(_IS_DELETED, F.lit(False))
-        self._store(self._snapshots, current, batch_id)
+        current = self.read(before=batch_id + 1).withColumn(IS_DELETED, F.lit(False))
+        # In key order, a reader that wants a range of keys can skip most of the snapshot.
+        self._store(self._snapshots, current.orderBy(*self.keys), batch_id)
         # The snapshot before this one and its changes stay, for readers that are still using them.
         self._own_folders.remove_before(max(snapshot_ids, default=0))
 
     def _store(self, table: AppendTable, rows: DataFrame, batch_id: int) -> None:
         self._own_folders.claim(table.batch_folder(batch_id), batch_id)
-        table.write(rows.withMetadata(_IS_DELETED, {"keys": self.keys}), batch_id)
+        table.write(rows.withMetadata(IS_DELETED, {"keys": self.keys}), batch_id)
 
 
 def _within_range_of(keys: DataFrame) -> Column:

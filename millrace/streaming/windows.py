@@ -1,14 +1,18 @@
 """Time windows that stay open from one micro-batch to the next."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from millrace.functions.times import instant, micros
 from millrace.operators.measures import Measures, merge_partials
+from millrace.operators.ranking import RANK, largest_first, top_k
 from millrace.operators.watermarks import missed_window
-from millrace.operators.windows import BOUNDS, END, START, assign_windows, pane_size, sliding, tumbling
+from millrace.operators.windows import BOUNDS, END, START, assign_windows, pane_size, sliding
+from millrace.streaming.job import StreamJob
 from millrace.streaming.micro_batch import MicroBatch
 from millrace.streaming.tables import UpsertTable
 
@@ -16,7 +20,8 @@ from millrace.streaming.tables import UpsertTable
 def expire_after(stream: DataFrame, time: str, max_delay: str | None) -> DataFrame:
     """Let Spark's stateful operators forget what is over ``max_delay`` old, and drop rows that come later still.
 
-    With ``None`` every row counts however late it is, and the state grows with the stream.
+    The job counts what is dropped in its table ``expired``. With ``None`` every row counts however late it is, and the
+    state grows with the stream.
     """
     return stream if max_delay is None else stream.withWatermark(time, max_delay)
 
@@ -39,21 +44,31 @@ def close_windows(
     return _release_closed(batch, name, totals, watermark)
 
 
-def new_in_windows(batch: MicroBatch, keys: Sequence[str], time: str, size: str, slide: str) -> DataFrame:
-    """Each combination of ``keys`` and sliding ``window_start`` that this batch is the first to show.
+def rank_rising_counts(job: StreamJob, counts: DataFrame, item: str, count: str, top: int) -> DataFrame:
+    """From a streaming ``count`` per window and integer ``item``, a stream of updates to each window's ``top`` ranks.
 
-    Counting these gives exact distinct counts. The state is one row per key and pane, not one per window.
+    Counts only rise, so a window's new leaders are among its old ones and the leaders of the counts that changed. The
+    state is ``top`` entries per window. Ties go to the lowest item.
     """
-    state_keys = [*keys, START]
-    panes = assign_windows(batch.rows, tumbling(time, pane_size(size, slide)))
-    panes = batch.cache(panes.select(*state_keys).distinct())
-    known = batch.recall("seen_in_panes", state_keys, matching=panes.select(*keys))
-    batch.remember("seen_in_panes", state_keys, panes)
 
-    def windows_of(seen: DataFrame) -> DataFrame:
-        return assign_windows(seen, sliding(START, size, slide)).select(*state_keys)
-
-    return windows_of(panes).distinct() if known is None else windows_of(panes).subtract(windows_of(known))
+    def changed_leaders(batch: MicroBatch) -> DataFrame:
+        leaders = top_k(batch.rows, [START], largest_first(count, item), top)
+        return leaders.select(F.unix_micros(START).alias(START), item, count)
+
+    def rerank(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        known = dict(zip(*state.get, strict=True)) if state.exists else {}
+        for chunk in chunks:
+            for name, value in zip(chunk[item].tolist(), chunk[count].tolist(), strict=True):
+                known[name] = max(value, known.get(name, value))
+        items = sorted(known, key=lambda name: (-known[name], name))[:top]
+        state.update((items, values := [known[name] for name in items]))
+        yield pd.DataFrame({START: key[0], RANK: range(1, len(items) + 1), item: items, count: values}, dtype=object)
+
+    ranks = f"{START} BIGINT, {RANK} INT, {item} {dict(counts.dtypes)[item]}, {count} BIGINT"
+    by_window = job.relay(counts, changed_leaders, mode="update").groupBy(START)
+    leaders = "items ARRAY<BIGINT>, counts ARRAY<BIGINT>"
+    ranked = by_window.applyInPandasWithState(rerank, ranks, leaders, "update", GroupStateTimeout.NoTimeout)
+    return ranked.withColumn(START, F.timestamp_micros(START))
 
 
 def chain_windows(

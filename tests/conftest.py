@@ -10,6 +10,7 @@ from pyspark.sql import SparkSession
 from millrace.operators.blocks import MIN_BLOCK_ROWS_SETTING
 from millrace.session import build_session
 from tests.support.awkward_tables import write_awkward_tables
+from tests.support.feeds import Feeds
 
 
 @pytest.fixture(scope="session")
@@ -42,3 +43,15 @@ def sample_data() -> Path:
 def awkward_data(tmp_path_factory: pytest.TempPathFactory) -> Path:
     """Small tables that are crowded with ties, boundary values and dirt."""
     return write_awkward_tables(tmp_path_factory.mktemp("awkward"), seed=1)
+
+
+@pytest.fixture(scope="session")
+def jumbled_data(tmp_path_factory: pytest.TempPathFactory) -> Path:
+    """Awkward tables in which even the log's clock often steps back."""
+    return write_awkward_tables(tmp_path_factory.mktemp("jumbled"), seed=2, steady_log_clock=False)
+
+
+@pytest.fixture
+def feeds(spark: SparkSession, tmp_path: Path) -> Feeds:
+    """Empty feeds, and a folder for a job that is resumed on them."""
+    return Feeds(spark, tmp_path)

@@ -1,85 +1,41 @@
 """What streaming jobs do while their input is still open: when they emit, what they set aside and what they refuse."""
 
-import time
-from collections.abc import Iterator
-from concurrent.futures import Future, ThreadPoolExecutor
-from contextlib import contextmanager
+import os
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from millrace.plans.cards.customers import enrich_transaction_stream
 from millrace.plans.cards.fraud import fraud_alerts
-from millrace.plans.cards.lateness import late_updates_upsert
+from millrace.plans.cards.lateness import late_updates_upsert, session_revision_log
+from millrace.plans.cards.ledger import account_ledger_handover
 from millrace.plans.cards.rules import keyed_rule_hits
 from millrace.plans.cards.spending import window_session, window_sliding
+from millrace.plans.fares.bookings import booking_channel_revenue
 from millrace.plans.fares.interim_reports import fire_early
+from millrace.plans.fares.revenue import driver_totals_upsert
 from millrace.plans.fares.tips import tips_with_late_output, top_tips_per_window
 from millrace.plans.messages.words import control_word_filter, window_word_count
-from millrace.plans.rides.activity import taxi_turnarounds
+from millrace.plans.rides.activity import driver_shift_log, taxi_turnarounds
 from millrace.plans.rides.alerts import long_ride_alerts
 from millrace.plans.rides.cleansing import dedup_first
 from millrace.plans.sensors.alarms import count_on_inactivity, overheat_timers
+from millrace.plans.sensors.pairs import sensor_pair_log
 from millrace.plans.sensors.presence import sensor_presence
-from millrace.plans.trips.matching import ride_fare_pairing, trip_table_merge, unmatched_ride_timeouts
+from millrace.plans.trips.discrepancies import ride_fare_discrepancies
+from millrace.plans.trips.matching import (
+    pairing_state_audit,
+    ride_fare_pairing,
+    trip_table_merge,
+    unmatched_ride_timeouts,
+)
 from millrace.streaming.job import Run
-from millrace.streaming.tables import AppendTable, UpsertTable
-from tests.support.awkward_tables import SECOND, arrow_schema
-from tests.support.deliveries import FEEDS, deliver
+from millrace.streaming.tables import UpsertTable
+from tests.support.awkward_tables import arrow_schema
 from tests.support.events import in_seconds
 from tests.support.results import assert_rows, tuples
 
 
-class Feeds:
-    """Folders that receive rows, given with times in seconds, and a job that is resumed on them."""
-
-    def __init__(self, spark, folder):
-        self.spark, self.landing, self.output = spark, folder / "landing", folder / "output"
-        self.seq = 0
-        for table in FEEDS:
-            deliver(self.landing, table, [])
-
-    def send(self, table: str, columns: str, *rows: tuple) -> None:
-        records = []
-        for row in rows:
-            self.seq += 1
-            record = {"seq": self.seq, "arrived_at": 0, **dict(zip(columns.split(), row, strict=True))}
-            times = (name for name in record if name.endswith(("_at", "_time", "_from")))
-            records.append(record | {name: record[name] * SECOND for name in times})
-        deliver(self.landing, table, records)
-
-    def run(self, job, *, keep_open: bool = True, **parameters):
-        return in_seconds(job(self.spark, str(self.landing), Run(str(self.output), keep_open=keep_open), **parameters))
-
-    @contextmanager
-    def running(self, job, **parameters) -> Iterator[Future]:
-        """Keep the job running in the background, and cancel it on leaving."""
-        live = Run(str(self.output), interval="500 milliseconds")
-        with ThreadPoolExecutor(1) as background:
-            try:
-                yield background.submit(job, self.spark, str(self.landing), live, **parameters)
-            finally:
-                for query in self.spark.streams.active:
-                    query.stop()
-
-    def await_commit(self, batch_id: int, job: Future) -> None:
-        deadline = time.monotonic() + 120
-        while not (self.output / "checkpoint" / "query" / "commits" / str(batch_id)).exists():
-            assert not job.done() and time.monotonic() < deadline
-            time.sleep(0.02)
-
-    def side_table(self, name: str):
-        return AppendTable(self.spark, str(self.output / name)).read()
-
-    def state_rows(self, **options) -> int:
-        return self.spark.read.format("statestore").options(**options).load(f"{self.output}/checkpoint/query").count()
-
-
-@pytest.fixture
-def feeds(spark, tmp_path):
-    return Feeds(spark, tmp_path)
-
-
 def test_a_winner_is_written_only_once_its_window_has_closed(feeds):
     feeds.send("taxi_fares", "driver_id start_time tip", (1, 10, 2.0), (2, 59, 3.0))
     assert_rows(feeds.run(top_tips_per_window), [])
@@ -121,6 +77,29 @@ def test_a_deadline_fires_once_both_feeds_have_passed_it(feeds):
     assert_rows(feeds.run(unmatched_ride_timeouts), [(1, "ride", 1, 300)])
 
 
+def test_a_counterpart_that_is_in_time_by_a_clock_that_stepped_back_withdraws_the_timeout(feeds):
+    feeds.send("taxi_rides", "ride_id is_start arrived_at", (1, True, 0), (2, True, 400))
+    feeds.send("taxi_fares", "ride_id arrived_at", (2, 410))
+    assert_rows(feeds.run(unmatched_ride_timeouts), [(1, "ride", 1, 300)])
+    feeds.send("taxi_fares", "ride_id arrived_at", (1, 100))
+    assert_rows(feeds.run(unmatched_ride_timeouts, keep_open=False), [])
+
+
+def test_the_audit_needs_only_the_saved_state_and_leaves_it_fit_to_resume(spark, feeds):
+    feeds.send("taxi_rides", "ride_id is_start driver_id", (1, True, 7), (2**62 + 1, True, 8))
+    feeds.send("taxi_fares", "ride_id total_fare", (1, 5.0), (1, 6.0))
+    feeds.run(ride_fare_pairing)
+    checkpoint = feeds.output / "checkpoint"
+    files = sorted(checkpoint.rglob("*"))
+    moved = feeds.landing.rename(feeds.landing.with_name("elsewhere"))
+    waiting = in_seconds(pairing_state_audit(spark, str(checkpoint)))
+    assert_rows(waiting, [(1, "fare", 4, 0, None, 6.0), (2**62 + 1, "ride", 2, 0, 8, None)])
+    assert sorted(checkpoint.rglob("*")) == files
+    moved.rename(feeds.landing)
+    feeds.send("taxi_fares", "ride_id total_fare", (2**62 + 1, 9.0))
+    assert [pair[:2] for pair in tuples(feeds.run(ride_fare_pairing, keep_open=False))] == [(1, 3), (2, 5)]
+
+
 def test_a_pair_holds_the_whole_ride_and_the_whole_fare(feeds):
     feeds.send("taxi_fares", "ride_id tolls", (1, 2.5))
     feeds.send("taxi_rides", "ride_id is_start taxi_id", (1, True, 9))
@@ -182,10 +161,20 @@ def test_word_counts_wait_for_their_window_and_survive_a_clock_that_steps_back(f
     assert_rows(feeds.run(window_word_count), [(0, "a", 3)])
 
 
-def test_a_quiet_control_stream_holds_lines_back_no_longer_than_the_limit(feeds):
-    feeds.send("control_words", "word", ("stop",))
-    feeds.send("text_lines", "arrived_at line", (10, "stop go"), (70, "on"))
-    assert_rows(feeds.run(control_word_filter, max_wait="1 minute"), [(2, 1, "go")])
+def test_words_do_not_wait_for_a_quiet_control_stream_and_a_delayed_block_withdraws_them(feeds):
+    feeds.send("control_words", "seq word", (1, "stop"))
+    feeds.send("text_lines", "seq line", (10, "stop go"), (30, "go on"))
+    assert_rows(feeds.run(control_word_filter), [(10, 1, "go"), (30, 0, "go"), (30, 1, "on")])
+    feeds.send("control_words", "seq word", (20, "go"))
+    assert_rows(feeds.run(control_word_filter), [(10, 1, "go"), (30, 1, "on")])
+
+
+def test_what_a_delay_limit_drops_is_counted(feeds):
+    feeds.send("card_transactions", "account_id event_time amount", (1, 90_000, 1.0))
+    feeds.run(window_sliding, max_delay="1 minute")
+    feeds.send("card_transactions", "account_id event_time amount", (1, 7200, 1.0))
+    assert feeds.run(window_sliding, max_delay="1 minute").count() == 2
+    assert_rows(feeds.side_table("expired"), [(2,)])
 
 
 def test_a_delay_limit_bounds_the_state_of_an_aggregation(feeds):
@@ -206,7 +195,8 @@ def test_a_delay_limit_bounds_the_state_of_a_stream_join(feeds):
     rides = [(1, False, 1, 1), (2, True, 1, 601), (3, False, 1, 89_000), (4, True, 2, 90_000), (5, False, 3, 90_000)]
     feeds.send("taxi_rides", "ride_id is_start taxi_id event_time", *rides)
     assert_rows(feeds.run(taxi_turnarounds, max_delay="1 minute"), [(1, 2, 1, 1, 601)])
-    assert feeds.state_rows(joinSide="right") == 1
+    # One start is left, which waits in two tiles, and one end, which reaches two slots.
+    assert feeds.state_rows(joinSide="right") == 2
     assert feeds.state_rows(joinSide="left") <= 2
 
 
@@ -228,6 +218,111 @@ def test_files_that_come_out_of_arrival_order_stop_an_order_dependent_job(feeds)
         feeds.run(fraud_alerts)
 
 
+def test_a_first_row_that_comes_after_a_later_one_stops_the_deduplication(feeds):
+    feeds.send("taxi_rides", "seq ride_id is_start", (10, 1, True))
+    feeds.run(dedup_first)
+    feeds.send("taxi_rides", "seq ride_id is_start", (9, 1, True))
+    with pytest.raises(StreamingQueryException, match="arrival order"):
+        feeds.run(dedup_first)
+
+
+def test_a_new_file_with_an_old_date_is_read_once(feeds):
+    feeds.send("taxi_fares", "driver_id", (1,))
+    for file in feeds.landing.glob("taxi_fares.parquet/*"):
+        os.utime(file)
+    feeds.run(driver_totals_upsert)
+    feeds.send("taxi_fares", "driver_id", (1,))
+    for _ in range(2):
+        assert_rows(feeds.run(driver_totals_upsert), [(1, 2, 0, 0, 2)])
+
+
+@pytest.mark.parametrize("was_kept_open", [False, True])
+def test_input_after_the_end_is_refused_and_published_alerts_stay(feeds, was_kept_open):
+    feeds.send("taxi_rides", "ride_id is_start event_time", (1, True, 0))
+    feeds.run(long_ride_alerts, keep_open=was_kept_open)
+    assert_rows(feeds.run(long_ride_alerts, keep_open=False), [(1, 0, "timeout")])
+    feeds.send("taxi_rides", "ride_id is_start event_time", (1, False, 60))
+    with pytest.raises(StreamingQueryException, match="took its input as complete"):
+        feeds.run(long_ride_alerts)
+    assert_rows(in_seconds(feeds.side_table("alerts")), [(1, 0, "timeout")])
+
+
+def test_a_job_can_be_started_before_its_first_file(feeds):
+    for file in feeds.landing.glob("card_transactions.parquet/*"):
+        file.unlink()
+    assert_rows(feeds.run(late_updates_upsert), [])
+    feeds.send("card_transactions", "account_id event_time amount", (1, 10, 1.0))
+    assert_rows(feeds.run(late_updates_upsert), [(1, 0, 1, 100)])
+
+
+def test_both_queries_of_a_running_job_keep_going(feeds):
+    with feeds.running(late_updates_upsert) as job:
+        feeds.await_commit(0, job)
+        feeds.send("card_transactions", "account_id event_time amount", (1, 10, 1.0))
+        feeds.await_commit(1, job)
+    assert_rows(in_seconds(job.result()), [(1, 0, 1, 100)])
+
+
+def test_the_ledger_goes_on_from_the_totals_of_a_history_that_is_processed_once(feeds):
+    columns, settings = "account_id arrived_at event_time amount", {"handover": "1970-01-01T00:01:00Z"}
+    feeds.send("card_transactions", columns, (1, 0, 5, 1.0))
+    feeds.run(account_ledger_handover, **settings)
+    history = sorted(feeds.output.glob("*/batch=-2/*"))
+    feeds.send("card_transactions", columns, (1, 30, 6, 2.0), (1, 60, 7, -4.0), (1, 50, 8, 8.0))
+    expected = [(1, False, 100), (2, False, 300), (3, True, -100), (4, True, 700)]
+    assert_rows(feeds.run(account_ledger_handover, **settings), [(seq, 1, *rest, 1, 5) for seq, *rest in expected])
+    assert sorted(feeds.output.glob("*/batch=-2/*")) == history != []
+
+
+def test_revenue_waits_for_its_window_and_counts_a_fare_without_an_answer(feeds):
+    feeds.send("taxi_fares", "ride_id start_time total_fare", (-1, 10, 1.0), (500, 20, 2.0))
+    assert_rows(feeds.run(booking_channel_revenue), [])
+    feeds.send("taxi_fares", "ride_id start_time total_fare", (6, 30, 4.0), (1, 60, 8.0), (6, 40, 16.0))
+    assert_rows(feeds.run(booking_channel_revenue), [(0, 6, 2, 500), (0, None, 1, 200)])
+    assert_rows(feeds.side_table("late_fares").select("seq", "total_fare"), [(5, 16.0)])
+
+
+def test_a_shift_ends_by_the_events_of_other_drivers(feeds):
+    feeds.send("taxi_rides", "driver_id is_start arrived_at", (1, False, 0), (2, True, 600))
+    assert_rows(feeds.run(driver_shift_log), [])
+    feeds.send("taxi_rides", "driver_id is_start arrived_at", (2, False, 601))
+    assert_rows(feeds.run(driver_shift_log), [(1, 0, 600, 1, 0)])
+
+
+def test_discrepancies_come_when_both_feeds_have_passed_the_hour(feeds):
+    feeds.send("taxi_rides", "driver_id ride_id is_start event_time", (1, 1, True, 10), (1, 2, True, 3620))
+    feeds.send("taxi_fares", "driver_id ride_id start_time", (1, 2, 3600), (1, 1, 10))
+    assert_rows(feeds.run(ride_fare_discrepancies), [])
+    feeds.send("taxi_rides", "driver_id ride_id is_start event_time", (1, 3, True, 3700))
+    assert_rows(feeds.run(ride_fare_discrepancies), [(1, 0, 1, 1, 0)])
+    assert feeds.side_table("late_fares").columns == arrow_schema("taxi_fares").names
+    assert_rows(feeds.side_table("late_fares").select("seq"), [(4,)])
+
+
+def test_a_late_reading_adds_its_pairs_to_the_log_and_a_later_one_is_refused(feeds):
+    def send(*readings):
+        feeds.send("sensor_readings", "sensor_id kind event_time", *(("s", *reading) for reading in readings))
+        return [(*pair[:3], pair[-1]) for pair in tuples(feeds.run(sensor_pair_log))]
+
+    assert send(("temperature", 1), ("smoke", 6), ("temperature", 15), ("smoke", 25)) == [(1, 2, 0, False)]
+    logged = send(("smoke", 7), ("temperature", 200), ("smoke", 300), ("smoke", 8))
+    assert logged == [(1, 2, 0, False), (1, 5, 0, True)]
+    assert_rows(feeds.side_table("refused_readings").select("seq", "kind"), [(8, "smoke")])
+
+
+def test_a_late_charge_bridges_two_published_sessions_and_a_later_one_is_dropped(spark, feeds):
+    feeds.send("card_transactions", "account_id event_time", (1, 0), (1, 1200))
+    feeds.run(session_revision_log)
+    feeds.send("card_transactions", "account_id event_time", (2, 1805))
+    on_time = [(1, 1, 0, 600, "on_time", 1, 0), (2, 1, 1200, 1800, "on_time", 1, 0)]
+    assert_rows(feeds.run(session_revision_log), on_time)
+    feeds.send("card_transactions", "account_id event_time amount", (1, 600, 1.0), (3, -600, 2.0))
+    bridged = (4, 1, 0, 1800, "late", 3, 2)
+    assert_rows(feeds.run(session_revision_log), [*on_time, bridged])
+    assert_rows(in_seconds(UpsertTable.open(spark, str(feeds.output / "sessions")).read()), [bridged])
+    assert_rows(in_seconds(feeds.side_table("dropped")), [(5, 0, 3, -600, 2.0)])
+
+
 def test_tables_that_belong_to_another_checkpoint_are_refused(spark, feeds, tmp_path):
     feeds.send("taxi_fares", "driver_id start_time tip", (1, 10, 2.0))
     feeds.run(top_tips_per_window, keep_open=False)

@@ -11,7 +11,7 @@ from millrace.operators.windows import START, sliding, tumbling
 from millrace.plans.fares.bookings import STAND_IN
 from millrace.sources.tables import read_table
 from millrace.streaming.job import Run, StreamJob
-from millrace.streaming.rolling import continue_running
+from millrace.streaming.rolling import continue_totals
 from tests.support.deliveries import deliver
 from tests.support.results import assert_rows, tuples
 
@@ -57,10 +57,11 @@ def test_a_running_total_without_keys_continues_across_micro_batches(spark, tmp_
     for seqs in ([2, 1], [3], [5, 4]):
         deliver(tmp_path, "text_lines", [{"seq": seq} for seq in seqs])
     job = StreamJob(spark, "test", Run(str(tmp_path / "output"), files_per_batch=1))
-    totals = job.append_table("totals")
+    totals, measures = job.append_table("totals"), {"sum": total("seq")}
 
     def step(batch):
-        totals.write(continue_running(batch, batch.rows, [], ["seq"], {"sum": total("seq")}), batch.id)
+        totals.write(continue_totals(batch, [], ["seq"], measures), batch.id)
 
-    job.each_batch(job.read(str(tmp_path), "text_lines").select("seq"), step)
+    lines = job.read(str(tmp_path), "text_lines").select("seq")
+    job.each_batch(lines, step, state=aggregate(lines, [], measures))
     assert_rows(totals.read(), [(1, 1), (2, 3), (3, 6), (4, 10), (5, 15)])

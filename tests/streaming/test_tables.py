@@ -1,7 +1,8 @@
 import random
 
-from millrace.operators.measures import total
-from millrace.streaming.tables import AppendTable, UpsertTable
+from pyspark.sql import functions as F
+
+from millrace.streaming.tables import IS_DELETED, AppendTable, UpsertTable
 from tests.support.events import table
 from tests.support.results import assert_rows
 
@@ -23,12 +24,14 @@ def test_a_repeated_batch_replaces_its_first_attempt_and_an_unfinished_one_is_un
     assert_rows(AppendTable(spark, str(tmp_path)).read(), [(0, 0), (1, 0)])
 
 
-def test_an_increment_that_is_delivered_twice_counts_once(spark, tmp_path):
-    totals = UpsertTable(spark, str(tmp_path), ["key"])
-    for batch_id in (0, 1, 1):
-        totals.add(_rows(spark, (None, 5), (batch_id, 1)), batch_id, {"value": total("value")})
-    assert_rows(totals.read(), [(None, 10), (0, 1), (1, 1)])
-    assert_rows(totals.read(before=1, matching=_rows(spark, (None, 0), (1, 0)).select("key")), [(None, 5)])
+def test_only_the_last_change_of_a_key_counts_and_a_repeated_batch_changes_nothing(spark, tmp_path):
+    stored = UpsertTable(spark, str(tmp_path), ["key"])
+    stored.write(_rows(spark, (None, 5), (1, 1)), 0)
+    changes = _rows(spark, (None, 6), (None, 7), (1, 3), (1, 4)).withColumn(IS_DELETED, F.col("value") % 2 == 0)
+    for _ in range(2):
+        stored.apply(changes, 1, F.col("value"))
+    assert_rows(stored.read(), [(None, 7)])
+    assert_rows(stored.read(before=1, matching=_rows(spark, (None, 0), (2, 0)).select("key")), [(None, 5)])
 
 
 def test_replacing_deletes_what_is_gone_and_writes_only_what_changed(spark, tmp_path):

@@ -33,6 +33,41 @@ def replay_late_sessions(rows: Iterable[tuple], gap: int, delay: int, lateness:
     return [session for sessions in by_key.values() for session in sessions]
 
 
+def replay_session_firings(rows: Iterable[tuple], gap: int, delay: int, lateness: int) -> list[tuple]:
+    """Every firing of the sessions of ``(seq, key, time)`` rows, with its size and how many firings it replaces."""
+    sessions, firings, watermark = [], [], float("-inf")
+
+    def fire(session: dict, kind: str) -> None:
+        bounds = session["start"], session["end"]
+        firings.append((session["last_seq"], session["key"], *bounds, kind, session["rows"], session["published"]))
+        session.update(published=1, is_open=False)
+
+    def close_up_to(limit: float) -> None:
+        for session in sessions:
+            if session["is_open"] and session["end"] <= limit:
+                fire(session, "on_time")
+
+    for seq, key, time in sorted(row for row in rows if row[2] is not None):
+        sessions = [s for s in sessions if s["end"] + lateness > watermark]
+        touched = [s for s in sessions if s["key"] == key and s["start"] - gap <= time <= s["end"]]
+        merged = {
+            "key": key,
+            "last_seq": seq,
+            "start": min([time, *(s["start"] for s in touched)]),
+            "end": max([time + gap, *(s["end"] for s in touched)]),
+            "rows": 1 + sum(s["rows"] for s in touched),
+            "published": sum(s["published"] for s in touched),
+            "is_open": True,
+        }
+        if merged["end"] + lateness > watermark:
+            sessions = [*(s for s in sessions if s not in touched), merged]
+            if merged["end"] <= watermark:
+                fire(merged, "late")
+        close_up_to(watermark := max(watermark, time - delay))
+    close_up_to(float("inf"))
+    return firings
+
+
 def shortest_float_text(value: float) -> str:
     """The shortest decimal of a 32-bit float, from NumPy's printer."""
     single = np.float32(value)

@@ -39,8 +39,8 @@ def deliver_share(source: Path, landing: Path, cuts: Sequence[float], piece: int
 
 
 def lose_last_commit(output: Path) -> None:
-    """Make it look as if the job died just after writing its last micro-batch, so that Spark runs that one again."""
-    commits = output / "checkpoint" / "query" / "commits"
-    last = max(int(path.name) for path in commits.iterdir() if path.name.isdigit())
-    for name in (str(last), f".{last}.crc"):
-        (commits / name).unlink(missing_ok=True)
+    """Make it look as if each of a job's queries died just after writing its last micro-batch, which so runs again."""
+    for commits in output.glob("checkpoint/**/query/commits"):
+        last = max(int(path.name) for path in commits.iterdir() if path.name.isdigit())
+        for name in (str(last), f".{last}.crc"):
+            (commits / name).unlink(missing_ok=True)

@@ -11,7 +11,7 @@ import pyarrow as pa
 from millrace.plans.catalog import jobs, result_sql
 from millrace.sources.tables import EVENT_TIME_COLUMNS
 from tests.support.awkward_tables import SECOND
-from tests.support.brute_force import replay_late_sessions, shortest_float_text
+from tests.support.brute_force import replay_late_sessions, replay_session_firings, shortest_float_text
 from tests.support.results import assert_rows, assert_same_result, plain, run_sql, stored_rows, tuples
 
 MINUTE, HOUR = 60 * SECOND, 3600 * SECOND
@@ -30,6 +30,11 @@ def _late_session_merges(result: pa.Table, data_dir: Path) -> None:
     assert_rows(result, replay_late_sessions(charges, gap=10 * MINUTE, delay=5 * SECOND, lateness=30 * MINUTE))
 
 
+def _session_revision_log(result: pa.Table, data_dir: Path) -> None:
+    charges = [(row["seq"], row["account_id"], row["event_time"]) for row in stored_rows(data_dir, "card_transactions")]
+    assert_rows(result, replay_session_firings(charges, gap=10 * MINUTE, delay=5 * SECOND, lateness=30 * MINUTE))
+
+
 def _field_text(name: str, value: object) -> str:
     if value is None:
         return "null"
@@ -186,8 +191,9 @@ WITHOUT_SQL = {
     "lookup_ordered": _lookup_ordered,
     "partitioned_source_scan": _read_in_slices,
     "pickup_clusters": _pickup_clusters,
+    "session_revision_log": _session_revision_log,
     "window_wall_clock": _window_wall_clock,
 }
 
-TEXT_FILE_JOBS = {"read_text_folder", "ride_file_ingest", "fare_folder_watch"}
-TABLE_JOBS = {name: job for name, job in jobs().items() if name not in TEXT_FILE_JOBS}
+JOBS_WITHOUT_TABLES = {"read_text_folder", "ride_file_ingest", "fare_folder_watch", "pairing_state_audit"}
+TABLE_JOBS = {name: job for name, job in jobs().items() if name not in JOBS_WITHOUT_TABLES}
