@@ -83,18 +83,22 @@ def plan_cascade(
 
 
 def judge_quality(
-    docs: DataFrame, rules: Sequence[Rule] = DEFAULT_RULES, text_column: str = "text", report: Sequence[str] = ()
+    docs: DataFrame,
+    rules: Sequence[Rule] = DEFAULT_RULES,
+    text_column: str = "text",
+    report: Sequence[str] = (),
+    reorder: bool = True,
 ) -> DataFrame:
     """Add ``kept``, ``rejected_by`` and the statistics named in ``report``, in place of any columns of those names.
 
     ``kept`` doesn't depend on the order of the cascade. ``rejected_by`` names the rule that stopped a document, so for
-    one that breaks several it may differ between runs. Reported statistics are computed for all documents, others
-    only for those that reach a rule that needs them.
+    one that breaks several it may differ between runs, unless ``reorder`` is off and the rules run as given. Reported
+    statistics are computed for all documents, others only for those that reach a rule that needs them.
 
     A null text counts as empty. Every row is judged by its whole text and by nothing else, so repeated rows get the
     same verdict and nulls in other columns don't matter. An empty table gives an empty result.
     """
-    cascade = [step.rule for step in plan_cascade(docs, rules, text_column)]
+    cascade = [step.rule for step in plan_cascade(docs, rules, text_column)] if reorder else rules
     returns = ", ".join(["kept boolean", "rejected_by string", *(f"{name} long" for name in report)])
     return with_fields(docs, text_function(partial(_run_cascade, cascade, report), returns)(text_column))
 
