@@ -27,7 +27,7 @@ from millrace.session import shuffle_partitions
 BLOCK = "block_no"
 TASK = "task_no"
 
-# Input too small for two blocks is not cut, which saves four stages. Raise this to speed up small micro-batches.
+# Input too small for two blocks is not cut, which saves four stages.
 MIN_BLOCK_ROWS_SETTING = "spark.millrace.minBlockRows"
 _MIN_BLOCK_ROWS = 1000
 

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from millrace.operators.blocks import MIN_BLOCK_ROWS_SETTING
 from millrace.operators.unions import union_all
 from millrace.session import no_rows, output_folder
 from millrace.sources import folders
@@ -30,6 +31,8 @@ _STREAMING_DEFAULTS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
     # Otherwise a small micro-batch that was cached is written as one tiny file per shuffle partition.
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+    # One task sorts this many rows faster than the extra stages for cutting them can be planned, in every micro-batch.
+    MIN_BLOCK_ROWS_SETTING: "100000",
 }
 _SETTINGS_LOCK = threading.Lock()
 
@@ -256,7 +259,8 @@ def _with_state(stream: DataFrame, step: Step, state: DataFrame) -> tuple[DataFr
         batch.rows, batch.state = both.where(is_row).drop(_STATE), both.where(~is_row).select(f"{_STATE}.*")
         step(batch)
 
-    return union_all(stream, state.select(F.struct("*").alias(_STATE))), parted
+    # Spark renames the columns of a union's first input, and then wouldn't see a shuffle that both share.
+    return union_all(state.select(F.struct("*").alias(_STATE)), stream), parted
 
 
 @contextmanager
