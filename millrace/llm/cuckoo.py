@@ -8,7 +8,7 @@ _SLOTS = 4
 _FINGERPRINT = np.dtype("<u2")
 _EMPTY = 0
 _INITIAL_LOAD = 0.7
-_MAX_EVICTION_ROUNDS = 500
+_MAX_EVICTIONS = 500
 
 
 class FilterFull(Exception):
@@ -52,7 +52,7 @@ class CuckooFilter:
         """Store keys, moving earlier ones to their other bucket where that makes room."""
         prints, buckets = self._locate(np.sort(hashes))
         victims = np.random.default_rng(0)
-        for _ in range(_MAX_EVICTION_ROUNDS):
+        for _ in range(_MAX_EVICTIONS):
             if not len(prints):
                 return
             targets, movers = np.unique(buckets, return_index=True)

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from millrace.llm.columns import attach, spare_name
 from millrace.llm.cuckoo import CuckooFilter, FilterFull
 from millrace.llm.words import offsets_of, text_function
+from millrace.operators.measures import aggregate, lowest, total
 from millrace.operators.skew import broadcast_if_small
 from millrace.session import materialize, shuffle_partitions
 
@@ -28,6 +29,7 @@ MIN_KEY_CHARS = 10
 _KEY = ["key_high", "key_low"]
 _TABLES = ("references", "counts", "filters")
 _FILTER_SCHEMA = "shard int, buckets binary"
+_KEYS_PER_SHARD = 1_000_000
 _MAX_PROBES_PER_TASK = 1_000_000
 
 
@@ -35,6 +37,8 @@ _MAX_PROBES_PER_TASK = 1_000_000
 class LineIndex:
     """Which documents hold which lines. Every change returns a new index and leaves the old one usable.
 
+    Changes are layered over the tables and don't rewrite them; :meth:`save` writes all layers out as one.
+
     A line's key is the line without ASCII white space at its ends and with A-Z lower-cased; keys of fewer than
     ``min_chars`` code points are ignored. ``references`` has a row for each indexed line, ``counts`` each key's
     ``n_documents`` and its ``owner``, the smallest id among them, and ``filters`` one cuckoo filter per shard.
@@ -59,10 +63,12 @@ class LineIndex:
         id_column: str = "doc_id",
         text_column: str = "text",
     ) -> "LineIndex":
-        """Index ``docs``. A shard's shared keys must fit one task; by default there is one per shuffle partition."""
-        n_shards = n_shards or shuffle_partitions(docs.sparkSession)
+        """Index ``docs``. The number of shards stays fixed, so give one if the index is going to grow manyfold."""
         references = materialize(_lines(docs, min_chars, id_column, text_column))
         counts = materialize(_count(references))
+        if n_shards is None:
+            n_shared = counts.where("n_documents > 1").count()
+            n_shards = max(shuffle_partitions(docs.sparkSession), n_shared // _KEYS_PER_SHARD)
         filters = materialize(_build_filters(counts, n_shards))
         return cls(references, counts, filters, n_shards, min_chars, id_column, text_column)
 
@@ -98,7 +104,7 @@ class LineIndex:
         shared = self.counts.where("n_documents > 1").select(*_KEY, "owner")
         lost = self._probe().join(shared, _KEY).where("id != owner")
         lost = lost.groupBy(F.struct("id", "version").alias("key")).agg(F.collect_set("line").alias("lines"))
-        rows, facts = attach(docs, _identity(self.id_column, self.text_column), broadcast_if_small(materialize(lost)))
+        rows, facts = attach(docs, _identity(self.id_column, self.text_column), _lookup(lost))
 
         text, dropped = F.col(self.text_column), F.col(facts)["lines"]
         lines = F.col(lines_name := spare_name(rows, "lines"))
@@ -133,14 +139,17 @@ class LineIndex:
         return by_copy.applyInArrow(passing, self.references.schema)
 
     def _change(self, leaving: DataFrame, added: DataFrame) -> "LineIndex":
-        """Withdraw the references of some documents and add others. Only the keys that they touch are recounted."""
-        ids = broadcast_if_small(materialize(leaving.select(F.col(self.id_column).cast("long").alias("id"))))
-        withdrawn = self.references.join(ids, "id", "left_semi")
-        touched = broadcast_if_small(materialize(withdrawn.unionByName(added).select(_KEY).distinct()))
-        references = materialize(self.references.join(ids, "id", "left_anti").unionByName(added))
-        before = self.counts.join(touched, _KEY, "left_semi")
-        after = materialize(_count(references.join(touched, _KEY, "left_semi")))
-        counts = materialize(self.counts.join(touched, _KEY, "left_anti").unionByName(after))
+        """Withdraw the references of some documents and add others. Only the counts that they touch are written."""
+        ids = _lookup(leaving.select(F.col(self.id_column).cast("long").alias("id")))
+        staying = self.references.join(ids, "id", "left_anti")
+        lowered = _lookup(self.references.join(ids, "id", "left_semi").select(_KEY).distinct())
+        touched = _lookup(lowered.union(added.select(_KEY)).distinct())
+        before = materialize(self.counts.join(touched, _KEY, "left_semi"))
+        # A key that lost a document may have lost its owner, so it is counted afresh. All others are just added to.
+        remaining = before.join(lowered, _KEY, "left_anti").union(_count(staying.join(lowered, _KEY, "left_semi")))
+        measures = {"n_documents": total("n_documents"), "owner": lowest("owner")}
+        after = materialize(aggregate(remaining.union(_count(added)), _KEY, measures))
+        references, counts = staying.unionByName(added), self.counts.join(touched, _KEY, "left_anti").union(after)
 
         was_shared = before.where("n_documents > 1").select(*_KEY, F.lit(-1).alias("change"))
         is_shared = after.where("n_documents > 1").select(*_KEY, F.lit(1).alias("change"))
@@ -169,6 +178,10 @@ def _identity(id_column: str, text_column: str) -> Column:
     return F.struct(F.col(id_column).cast("long").alias("id"), F.xxhash64(text_column).alias("version"))
 
 
+def _lookup(df: DataFrame) -> DataFrame:
+    return broadcast_if_small(materialize(df))
+
+
 def _shard(n_shards: int) -> Column:
     return F.pmod("key_high", F.lit(n_shards)).cast("int")
 
