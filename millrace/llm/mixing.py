@@ -2,8 +2,9 @@
 
 The budget is a number of blocks of equally many tokens. They are apportioned like seats in a parliament, first among
 the sources and then among each source's shards, so every shard gets a whole quota and the quotas add up exactly. A
-shard then lays its documents out in a seeded order and takes its quota of blocks from a seeded one on, going round
-again where a source is repeated. No step orders more than one shard's documents, however large a source is.
+shard then lays its documents out in a seeded order and takes its quota of blocks from a seeded one on, starting over
+where a source is repeated. No task orders more than one shard's documents, however large a source is. Only the table
+of sources, with a row for each, is ranked in one task.
 """
 
 from collections.abc import Sequence

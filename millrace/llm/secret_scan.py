@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from millrace.llm.words import text_function
+from millrace.operators.skew import join_on_group
 from millrace.session import materialize
 
 EXAMPLE_OWNERS = 3
@@ -106,7 +107,7 @@ def find_secrets(
     )
     is_tentative = F.col("kind").isin([detector.kind for detector in detectors if detector.tentative])
     findings = candidates.drop("owner", "repository").distinct()
-    judged = findings.join(spread, "secret_hash").withColumn("verdict", verdict)
+    judged = join_on_group(findings, spread, ["secret_hash"]).withColumn("verdict", verdict)
     return judged.where(~is_tentative | (F.col("verdict") == "live")).select(
         F.col("id").alias(id_column), "kind", "start", "end", "secret_hash", "n_repositories", "n_owners", "verdict"
     )

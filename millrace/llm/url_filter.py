@@ -8,11 +8,13 @@ A pattern is a domain, which covers its subdomains, with an optional path, which
 ``example.org`` or ``example.org/forum/spam``.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from millrace.llm.columns import attach, unpack
 from millrace.operators.joins import as_of_join
+from millrace.operators.measures import lowest
+from millrace.operators.rolling import running
 from millrace.operators.skew import broadcast_if_small
 from millrace.session import materialize
 
@@ -35,8 +37,9 @@ def validity_intervals(entries: DataFrame) -> DataFrame:
     pattern = F.concat_ws("/", _host("pattern"), _segments("pattern"))
     changes = dated.groupBy(pattern.alias("pattern"), F.col("effective_at").cast("timestamp").alias("valid_from"))
     changes = changes.agg(F.element_at(F.lit(list(ACTIONS)), F.max(strength).cast("int")).alias("action"))
-    valid_to = F.lead("valid_from").over(Window.partitionBy("pattern").orderBy("valid_from"))
-    return changes.select("pattern", "action", "valid_from", valid_to.alias("valid_to")).where("action != 'remove'")
+    newest_first = materialize(changes.withColumn("age", -F.unix_micros("valid_from")))
+    intervals = running(newest_first, ["pattern"], ["age"], {"valid_to": lowest("valid_from")}, exclusive=True)
+    return intervals.select("pattern", "action", "valid_from", "valid_to").where("action != 'remove'")
 
 
 def filter_urls(
