@@ -12,6 +12,7 @@ from sentencepiece import SentencePieceProcessor
 
 import corpus_pipeline
 from millrace.llm import jobs
+from millrace.llm.__main__ import main
 from millrace.llm.sentence_pieces import DEFAULT_MODEL
 from millrace.plans.catalog import result_sql
 from tests.llm.corpus import ODD_TEXTS, near_duplicate_groups, prose, with_strangers, without_shared_lines, words_of
@@ -37,8 +38,10 @@ def test_quality_counts_equal_their_sql_and_verdicts_follow_the_labels(spark, sa
     assert all(row["kept"] == (row["quality"] == 1 and not row["base_failed"]) for row in labelled)
 
 
-def test_shared_lines_equal_their_sql(spark, sample_data):
-    assert_same_result(jobs.shared_lines(spark, str(sample_data)), run_sql(result_sql(jobs.shared_lines), sample_data))
+def test_shared_lines_from_the_command_line_equal_their_sql(spark, sample_data, tmp_path, monkeypatch):
+    monkeypatch.setattr("millrace.llm.__main__.build_session", lambda name, master: spark)
+    main(["shared_lines", "--data", str(sample_data), "--output", f"{tmp_path}/result"])
+    assert_same_result(spark.read.parquet(f"{tmp_path}/result"), run_sql(result_sql(jobs.shared_lines), sample_data))
 
 
 def test_the_mix_counts_words_and_takes_half_as_many_again(spark, sample_data):
