@@ -121,5 +121,5 @@ def pair_on_time_and_late(
     first, second = F.array(F.lit(1)), F.array(F.lit(2))
     as_left = F.when(is_unpaired, first).otherwise(second)
     as_right = F.when(is_unpaired, F.concat(first, second)).otherwise(first)
-    rounds = F.explode(F.when(F.col(INPUT) == "left", as_left).otherwise(as_right))
-    return pairs_within(rows.where(is_closed).withColumn("_round", rounds), [*group, "_round"]).drop("_round")
+    meetings = F.explode(F.when(F.col(INPUT) == "left", as_left).otherwise(as_right))
+    return pairs_within(rows.where(is_closed).withColumn("_meeting", meetings), [*group, "_meeting"]).drop("_meeting")

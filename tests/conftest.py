@@ -2,6 +2,7 @@
 
 import os
 from collections.abc import Iterator
+from concurrent.futures import Future
 from pathlib import Path
 
 import pytest
@@ -11,6 +12,7 @@ from millrace.operators.blocks import MIN_BLOCK_ROWS_SETTING
 from millrace.session import build_session
 from tests.support.awkward_tables import write_awkward_tables
 from tests.support.feeds import Feeds
+from tests.support.side_by_side import started_scenarios
 
 
 @pytest.fixture(scope="session")
@@ -55,3 +57,12 @@ def jumbled_data(tmp_path_factory: pytest.TempPathFactory) -> Path:
 def feeds(spark: SparkSession, tmp_path: Path) -> Feeds:
     """Empty feeds, and a folder for a job that is resumed on them."""
     return Feeds(spark, tmp_path)
+
+
+@pytest.fixture(scope="module")
+def scenarios(
+    request: pytest.FixtureRequest, spark: SparkSession, tmp_path_factory: pytest.TempPathFactory
+) -> Iterator[dict[str, Future]]:
+    """The outcomes of a module's tests that are marked as ``scenario``."""
+    with started_scenarios(request, lambda: Feeds(spark, tmp_path_factory.mktemp("feeds"))) as outcomes:
+        yield outcomes

@@ -6,13 +6,15 @@ from millrace.operators.episodes import EPISODE_NO, Episodes, split_episodes
 from millrace.operators.unions import connect
 from millrace.plans.sensors.alarms import StaysHot, overheat_timers
 from millrace.plans.sensors.temperatures import temperatures
+from millrace.session import output_folder
 from millrace.sources.tables import file_stream, read_table
 from millrace.streaming.arrival import Stamped
 from millrace.streaming.job import Run, StreamJob
 from millrace.streaming.keyed_logic import ConnectedLogic, KeyedLogic, run_logic
-from tests.support.awkward_tables import SECOND
+from tests.support.awkward_tables import SECOND, write_awkward_tables
 from tests.support.events import events, in_seconds
 from tests.support.results import assert_rows, tuples
+from tests.support.side_by_side import scenario
 
 
 class AlarmClock(KeyedLogic):
@@ -30,40 +32,40 @@ class AlarmClock(KeyedLogic):
         yield time, context.state["rows"]
 
 
-@pytest.fixture
-def run(spark, tmp_path_factory):
-    def run_as_stream(rows, logic, keys=("key",), time="time"):
-        folder = tmp_path_factory.mktemp("logic")
-        rows.dropna(subset=time).write.parquet(f"{folder}/input")
-        job = StreamJob(spark, "test", Run(str(folder)))
-        stream = file_stream(spark).schema(rows.schema).parquet(f"{folder}/input")
-        outputs = run_logic(job, stream, lambda batch: Stamped(batch.rows, None), keys, time, [time, "seq"], logic)
-        return in_seconds(job.append(outputs, "outputs"))
+def _run(rows, logic, keys=("key",), time="time"):
+    spark = rows.sparkSession
+    folder = output_folder(spark, "logic", None)
+    rows.dropna(subset=time).write.parquet(f"{folder}/input")
+    job, stream = StreamJob(spark, "test", Run(folder)), file_stream(spark).schema(rows.schema).load(f"{folder}/input")
+    outputs = run_logic(job, stream, lambda batch: Stamped(batch.rows, None), keys, time, [time, "seq"], logic)
+    return in_seconds(job.append(outputs, "outputs"))
 
-    return run_as_stream
 
+@scenario
+def test_timers_fire_once_in_order_after_rows_of_the_same_time(feeds):
+    rows = events(feeds.spark, [0, 1, 2, 5, 6, None], values=[5, 5, 3, 99, 99, 1])
+    assert_rows(_run(rows, AlarmClock()), [("k", 3, 3), ("k", 5, 4), ("k", 99, 5)])
 
-def test_timers_fire_once_in_order_after_rows_of_the_same_time(spark, run):
-    rows = events(spark, [0, 1, 2, 5, 6, None], values=[5, 5, 3, 99, 99, 1])
-    assert_rows(run(rows, AlarmClock()), [("k", 3, 3), ("k", 5, 4), ("k", 99, 5)])
 
+@scenario
+def test_a_timer_can_be_deleted_and_belongs_to_its_key(feeds):
+    rows = events(feeds.spark, [0, 0, 5], values=[5, 5, -5], keys=["a", None, "a"])
+    assert_rows(_run(rows, AlarmClock()), [(None, 5, 1)])
 
-def test_a_timer_can_be_deleted_and_belongs_to_its_key(spark, run):
-    rows = events(spark, [0, 0, 5], values=[5, 5, -5], keys=["a", None, "a"])
-    assert_rows(run(rows, AlarmClock()), [(None, 5, 1)])
 
-
-def test_a_timer_may_set_another(spark, run):
+@scenario
+def test_a_timer_may_set_another(feeds):
     class Snooze(AlarmClock):
         def on_timer(self, time, context):
             if time < 3 * SECOND:
                 context.timers.set(time + SECOND)
             return super().on_timer(time, context)
 
-    assert_rows(run(events(spark, [0]), Snooze()), [("k", 1, 1), ("k", 2, 1), ("k", 3, 1)])
+    assert_rows(_run(events(feeds.spark, [0]), Snooze()), [("k", 1, 1), ("k", 2, 1), ("k", 3, 1)])
 
 
-def test_connected_inputs_share_their_state(spark, run):
+@scenario
+def test_connected_inputs_share_their_state(feeds):
     class Priced(ConnectedLogic):
         state_schema = "price BIGINT"
         output_schema = "cost BIGINT"
@@ -74,19 +76,22 @@ def test_connected_inputs_share_their_state(spark, run):
         def on_order(self, row, context):
             yield (row.order["value"] * context.state.get("price", 0),)
 
-    prices, orders = events(spark, [1, 3], values=[10, 20]), events(spark, [0, 2, 4], values=[1, 2, 3])
+    prices = events(feeds.spark, [1, 3], values=[10, 20])
+    orders = events(feeds.spark, [0, 2, 4], values=[1, 2, 3])
     both = connect(["key", "time", "seq"], price=prices, order=orders)
-    assert_rows(run(both, Priced()), [("k", 0), ("k", 20), ("k", 60)])
+    assert_rows(_run(both, Priced()), [("k", 0), ("k", 20), ("k", 60)])
 
 
-def test_splitting_a_key_into_episodes_changes_nothing(spark, run, awkward_data):
+@scenario
+def test_splitting_a_key_into_episodes_changes_nothing(feeds):
     class Unsplit(StaysHot):
         def episodes(self):
             return None
 
-    readings = temperatures(read_table(spark, str(awkward_data), "sensor_readings"))
+    feeds.output.mkdir()
+    readings = temperatures(read_table(feeds.spark, str(write_awkward_tables(feeds.output, seed=1)), "sensor_readings"))
     split, whole = (
-        run(readings, logic(60, 50, "20 seconds"), ["sensor_id"], "event_time") for logic in (StaysHot, Unsplit)
+        _run(readings, logic(60, 50, "20 seconds"), ["sensor_id"], "event_time") for logic in (StaysHot, Unsplit)
     )
     assert_rows(split, tuples(whole))
 
@@ -100,6 +105,7 @@ def test_whole_episodes_go_their_own_ways_and_python_never_sees_a_long_tail(spar
     assert_rows(split.select(EPISODE_NO, "seq"), [(number, seq) for number, seqs in expected.items() for seq in seqs])
 
 
+@scenario
 def test_state_and_timers_are_in_sparks_store_and_fire_for_a_key_without_new_rows(feeds):
     feeds.send("sensor_readings", "sensor_id kind event_time reading", ("a", "temperature", 0, 70.0))
     feeds.send("sensor_readings", "sensor_id kind event_time reading", ("b", "temperature", 20, 1.0))
@@ -110,10 +116,11 @@ def test_state_and_timers_are_in_sparks_store_and_fire_for_a_key_without_new_row
     assert feeds.state_rows(readRegisteredTimers=True) == 0
 
 
-def test_logic_that_keeps_state_beyond_an_episode_is_stopped(spark, run):
+@scenario
+def test_logic_that_keeps_state_beyond_an_episode_is_stopped(feeds):
     class Hoarder(AlarmClock):
         def episodes(self):
             return Episodes(opens=F.col("value") > 0, closes=F.col("value") < 0)
 
     with pytest.raises(StreamingQueryException, match="kept state"):
-        run(events(spark, [0, 1], values=[5, -5]), Hoarder())
+        _run(events(feeds.spark, [0, 1], values=[5, -5]), Hoarder())

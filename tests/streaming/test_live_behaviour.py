@@ -34,8 +34,10 @@ from millrace.streaming.tables import UpsertTable
 from tests.support.awkward_tables import arrow_schema
 from tests.support.events import in_seconds
 from tests.support.results import assert_rows, tuples
+from tests.support.side_by_side import scenario
 
 
+@scenario
 def test_a_winner_is_written_only_once_its_window_has_closed(feeds):
     feeds.send("taxi_fares", "driver_id start_time tip", (1, 10, 2.0), (2, 59, 3.0))
     assert_rows(feeds.run(top_tips_per_window), [])
@@ -44,6 +46,7 @@ def test_a_winner_is_written_only_once_its_window_has_closed(feeds):
     assert_rows(feeds.run(top_tips_per_window, keep_open=False), [(60_000, 1, 400), (120_000, 3, 100)])
 
 
+@scenario
 def test_a_fare_behind_the_watermark_is_diverted_whole_though_its_window_is_open(feeds):
     feeds.send("taxi_fares", "driver_id start_time tip", (1, 10, 2.0), (1, 50, 3.0))
     feeds.run(tips_with_late_output)
@@ -53,6 +56,7 @@ def test_a_fare_behind_the_watermark_is_diverted_whole_though_its_window_is_open
     assert_rows(feeds.side_table("late_fares").select("seq", "tip"), [(3, 4.0)])
 
 
+@scenario
 def test_a_late_charge_updates_its_total_and_a_later_one_is_set_aside(feeds):
     feeds.send("card_transactions", "account_id event_time amount", (1, 10, 1.0), (2, 664, 1.0))
     feeds.run(late_updates_upsert)
@@ -61,6 +65,7 @@ def test_a_late_charge_updates_its_total_and_a_later_one_is_set_aside(feeds):
     assert_rows(in_seconds(feeds.side_table("dropped")), [(5, 0, 1, 30, 4.0)])
 
 
+@scenario
 def test_a_ride_times_out_while_the_stream_runs_and_is_not_judged_again(feeds):
     feeds.send("taxi_rides", "ride_id is_start event_time", (1, True, 0), (2, False, 7260))
     assert_rows(feeds.run(long_ride_alerts), [])
@@ -70,6 +75,7 @@ def test_a_ride_times_out_while_the_stream_runs_and_is_not_judged_again(feeds):
     assert_rows(feeds.run(long_ride_alerts, keep_open=False), [(1, 0, "timeout")])
 
 
+@scenario
 def test_a_deadline_fires_once_both_feeds_have_passed_it(feeds):
     feeds.send("taxi_rides", "ride_id is_start arrived_at", (1, True, 0), (2, True, 400))
     assert_rows(feeds.run(unmatched_ride_timeouts), [])
@@ -77,6 +83,7 @@ def test_a_deadline_fires_once_both_feeds_have_passed_it(feeds):
     assert_rows(feeds.run(unmatched_ride_timeouts), [(1, "ride", 1, 300)])
 
 
+@scenario
 def test_a_counterpart_that_is_in_time_by_a_clock_that_stepped_back_withdraws_the_timeout(feeds):
     feeds.send("taxi_rides", "ride_id is_start arrived_at", (1, True, 0), (2, True, 400))
     feeds.send("taxi_fares", "ride_id arrived_at", (2, 410))
@@ -85,14 +92,15 @@ def test_a_counterpart_that_is_in_time_by_a_clock_that_stepped_back_withdraws_th
     assert_rows(feeds.run(unmatched_ride_timeouts, keep_open=False), [])
 
 
-def test_the_audit_needs_only_the_saved_state_and_leaves_it_fit_to_resume(spark, feeds):
+@scenario
+def test_the_audit_needs_only_the_saved_state_and_leaves_it_fit_to_resume(feeds):
     feeds.send("taxi_rides", "ride_id is_start driver_id", (1, True, 7), (2**62 + 1, True, 8))
     feeds.send("taxi_fares", "ride_id total_fare", (1, 5.0), (1, 6.0))
     feeds.run(ride_fare_pairing)
     checkpoint = feeds.output / "checkpoint"
     files = sorted(checkpoint.rglob("*"))
     moved = feeds.landing.rename(feeds.landing.with_name("elsewhere"))
-    waiting = in_seconds(pairing_state_audit(spark, str(checkpoint)))
+    waiting = in_seconds(pairing_state_audit(feeds.spark, str(checkpoint)))
     assert_rows(waiting, [(1, "fare", 4, 0, None, 6.0), (2**62 + 1, "ride", 2, 0, 8, None)])
     assert sorted(checkpoint.rglob("*")) == files
     moved.rename(feeds.landing)
@@ -100,6 +108,7 @@ def test_the_audit_needs_only_the_saved_state_and_leaves_it_fit_to_resume(spark,
     assert [pair[:2] for pair in tuples(feeds.run(ride_fare_pairing, keep_open=False))] == [(1, 3), (2, 5)]
 
 
+@scenario
 def test_a_pair_holds_the_whole_ride_and_the_whole_fare(feeds):
     feeds.send("taxi_fares", "ride_id tolls", (1, 2.5))
     feeds.send("taxi_rides", "ride_id is_start taxi_id", (1, True, 9))
@@ -110,6 +119,7 @@ def test_a_pair_holds_the_whole_ride_and_the_whole_fare(feeds):
     assert list(pair.fare.asDict()) == arrow_schema("taxi_fares").names
 
 
+@scenario
 def test_early_results_come_while_the_window_is_open_and_the_final_one_when_it_closes(feeds):
     settings = {"size": "1 minute", "every": 2, "max_delay": "5 seconds"}
     feeds.send("taxi_fares", "driver_id start_time tip", (1, 10, 1.0), (1, 20, 1.0), (1, 30, 1.0))
@@ -120,6 +130,7 @@ def test_early_results_come_while_the_window_is_open_and_the_final_one_when_it_c
     assert_rows(feeds.side_table("late_fares").select("seq"), [(5,)])
 
 
+@scenario
 def test_with_a_delay_limit_heat_alarms_come_while_the_stream_runs(feeds):
     def send(*readings):
         feeds.send("sensor_readings", "kind event_time reading", *(("temperature", *reading) for reading in readings))
@@ -131,6 +142,7 @@ def test_with_a_delay_limit_heat_alarms_come_while_the_stream_runs(feeds):
     assert_rows(feeds.side_table("late_readings").select("seq"), [(5,)])
 
 
+@scenario
 def test_a_late_reading_withdraws_a_reported_silence(feeds):
     feeds.send("sensor_readings", "sensor_id event_time", ("s", 0), ("s", 100), ("s", 300))
     assert_rows(feeds.run(count_on_inactivity), [("s", 60, 1), ("s", 160, 2)])
@@ -140,6 +152,7 @@ def test_a_late_reading_withdraws_a_reported_silence(feeds):
     assert_rows(feeds.run(count_on_inactivity), [("s", 160, 3), ("s", 360, 4)])
 
 
+@scenario
 def test_a_late_charge_joins_two_stored_sessions(feeds):
     feeds.send("card_transactions", "account_id event_time amount", (1, 0, 1.0), (1, 1200, 1.0))
     assert_rows(feeds.run(window_session), [(1, 0, 600, 1, 100), (1, 1200, 1800, 1, 100)])
@@ -147,6 +160,7 @@ def test_a_late_charge_joins_two_stored_sessions(feeds):
     assert_rows(feeds.run(window_session), [(1, 0, 1800, 3, 300)])
 
 
+@scenario
 def test_a_late_profile_corrects_the_charges_that_it_applies_to(feeds):
     feeds.send("card_transactions", "account_id event_time amount", (1, 10, 1.0), (1, 30, 2.0))
     assert_rows(feeds.run(enrich_transaction_stream), [(1, 1, 1.0, None, None, None), (2, 1, 2.0, None, None, None)])
@@ -154,6 +168,7 @@ def test_a_late_profile_corrects_the_charges_that_it_applies_to(feeds):
     assert_rows(feeds.run(enrich_transaction_stream), [(1, 1, 1.0, None, None, None), (2, 1, 2.0, 3, None, "gold")])
 
 
+@scenario
 def test_word_counts_wait_for_their_window_and_survive_a_clock_that_steps_back(feeds):
     feeds.send("text_lines", "arrived_at line", (1, "a a"), (5, "b"))
     assert_rows(feeds.run(window_word_count), [(0, "a", 2)])
@@ -161,6 +176,7 @@ def test_word_counts_wait_for_their_window_and_survive_a_clock_that_steps_back(f
     assert_rows(feeds.run(window_word_count), [(0, "a", 3)])
 
 
+@scenario
 def test_words_do_not_wait_for_a_quiet_control_stream_and_a_delayed_block_withdraws_them(feeds):
     feeds.send("control_words", "seq word", (1, "stop"))
     feeds.send("text_lines", "seq line", (10, "stop go"), (30, "go on"))
@@ -169,6 +185,7 @@ def test_words_do_not_wait_for_a_quiet_control_stream_and_a_delayed_block_withdr
     assert_rows(feeds.run(control_word_filter), [(10, 1, "go"), (30, 1, "on")])
 
 
+@scenario
 def test_what_a_delay_limit_drops_is_counted(feeds):
     feeds.send("card_transactions", "account_id event_time amount", (1, 90_000, 1.0))
     feeds.run(window_sliding, max_delay="1 minute")
@@ -177,19 +194,22 @@ def test_what_a_delay_limit_drops_is_counted(feeds):
     assert_rows(feeds.side_table("expired"), [(2,)])
 
 
+@scenario
 def test_a_delay_limit_bounds_the_state_of_an_aggregation(feeds):
     feeds.send("card_transactions", "account_id event_time amount", (1, 0, 1.0), (1, 90_000, 1.0))
     assert feeds.run(window_sliding, max_delay="1 minute").count() == 4
     assert feeds.state_rows() == 2
 
 
-def test_state_is_kept_off_the_heap_without_changing_the_callers_session(spark, feeds):
-    settings = spark.conf.getAll
+@scenario
+def test_state_is_kept_off_the_heap_without_changing_the_callers_session(feeds):
+    settings = feeds.spark.conf.getAll
     feeds.run(window_sliding)
     assert "RocksDBStateStoreProvider" in (feeds.output / "checkpoint" / "query" / "offsets" / "0").read_text()
-    assert spark.conf.getAll == settings
+    assert feeds.spark.conf.getAll == settings
 
 
+@scenario
 def test_a_delay_limit_bounds_the_state_of_a_stream_join(feeds):
     # Spark's own watermark starts at the epoch and counts that instant as late, so these times begin after it.
     rides = [(1, False, 1, 1), (2, True, 1, 601), (3, False, 1, 89_000), (4, True, 2, 90_000), (5, False, 3, 90_000)]
@@ -210,6 +230,7 @@ def test_input_that_is_delivered_twice_changes_nothing(feeds, job):
     assert results[0] == results[1] != []
 
 
+@scenario
 def test_files_that_come_out_of_arrival_order_stop_an_order_dependent_job(feeds):
     feeds.send("card_transactions", "seq account_id amount", (10, 1, 600.0))
     feeds.run(fraud_alerts)
@@ -218,6 +239,7 @@ def test_files_that_come_out_of_arrival_order_stop_an_order_dependent_job(feeds)
         feeds.run(fraud_alerts)
 
 
+@scenario
 def test_a_first_row_that_comes_after_a_later_one_stops_the_deduplication(feeds):
     feeds.send("taxi_rides", "seq ride_id is_start", (10, 1, True))
     feeds.run(dedup_first)
@@ -226,6 +248,7 @@ def test_a_first_row_that_comes_after_a_later_one_stops_the_deduplication(feeds)
         feeds.run(dedup_first)
 
 
+@scenario
 def test_a_new_file_with_an_old_date_is_read_once(feeds):
     feeds.send("taxi_fares", "driver_id", (1,))
     for file in feeds.landing.glob("taxi_fares.parquet/*"):
@@ -247,6 +270,7 @@ def test_input_after_the_end_is_refused_and_published_alerts_stay(feeds, was_kep
     assert_rows(in_seconds(feeds.side_table("alerts")), [(1, 0, "timeout")])
 
 
+@scenario
 def test_a_job_can_be_started_before_its_first_file(feeds):
     for file in feeds.landing.glob("card_transactions.parquet/*"):
         file.unlink()
@@ -255,6 +279,7 @@ def test_a_job_can_be_started_before_its_first_file(feeds):
     assert_rows(feeds.run(late_updates_upsert), [(1, 0, 1, 100)])
 
 
+@scenario
 def test_both_queries_of_a_running_job_keep_going(feeds):
     with feeds.running(late_updates_upsert) as job:
         feeds.await_commit(0, job)
@@ -263,6 +288,7 @@ def test_both_queries_of_a_running_job_keep_going(feeds):
     assert_rows(in_seconds(job.result()), [(1, 0, 1, 100)])
 
 
+@scenario
 def test_the_ledger_goes_on_from_the_totals_of_a_history_that_is_processed_once(feeds):
     columns, settings = "account_id arrived_at event_time amount", {"handover": "1970-01-01T00:01:00Z"}
     feeds.send("card_transactions", columns, (1, 0, 5, 1.0))
@@ -274,6 +300,7 @@ def test_the_ledger_goes_on_from_the_totals_of_a_history_that_is_processed_once(
     assert sorted(feeds.output.glob("*/batch=-2/*")) == history != []
 
 
+@scenario
 def test_revenue_waits_for_its_window_and_counts_a_fare_without_an_answer(feeds):
     feeds.send("taxi_fares", "ride_id start_time total_fare", (-1, 10, 1.0), (500, 20, 2.0))
     assert_rows(feeds.run(booking_channel_revenue), [])
@@ -282,6 +309,7 @@ def test_revenue_waits_for_its_window_and_counts_a_fare_without_an_answer(feeds)
     assert_rows(feeds.side_table("late_fares").select("seq", "total_fare"), [(5, 16.0)])
 
 
+@scenario
 def test_a_shift_ends_by_the_events_of_other_drivers(feeds):
     feeds.send("taxi_rides", "driver_id is_start arrived_at", (1, False, 0), (2, True, 600))
     assert_rows(feeds.run(driver_shift_log), [])
@@ -289,6 +317,7 @@ def test_a_shift_ends_by_the_events_of_other_drivers(feeds):
     assert_rows(feeds.run(driver_shift_log), [(1, 0, 600, 1, 0)])
 
 
+@scenario
 def test_discrepancies_come_when_both_feeds_have_passed_the_hour(feeds):
     feeds.send("taxi_rides", "driver_id ride_id is_start event_time", (1, 1, True, 10), (1, 2, True, 3620))
     feeds.send("taxi_fares", "driver_id ride_id start_time", (1, 2, 3600), (1, 1, 10))
@@ -299,6 +328,7 @@ def test_discrepancies_come_when_both_feeds_have_passed_the_hour(feeds):
     assert_rows(feeds.side_table("late_fares").select("seq"), [(4,)])
 
 
+@scenario
 def test_a_late_reading_adds_its_pairs_to_the_log_and_a_later_one_is_refused(feeds):
     def send(*readings):
         feeds.send("sensor_readings", "sensor_id kind event_time", *(("s", *reading) for reading in readings))
@@ -310,7 +340,8 @@ def test_a_late_reading_adds_its_pairs_to_the_log_and_a_later_one_is_refused(fee
     assert_rows(feeds.side_table("refused_readings").select("seq", "kind"), [(8, "smoke")])
 
 
-def test_a_late_charge_bridges_two_published_sessions_and_a_later_one_is_dropped(spark, feeds):
+@scenario
+def test_a_late_charge_bridges_two_published_sessions_and_a_later_one_is_dropped(feeds):
     feeds.send("card_transactions", "account_id event_time", (1, 0), (1, 1200))
     feeds.run(session_revision_log)
     feeds.send("card_transactions", "account_id event_time", (2, 1805))
@@ -319,7 +350,7 @@ def test_a_late_charge_bridges_two_published_sessions_and_a_later_one_is_dropped
     feeds.send("card_transactions", "account_id event_time amount", (1, 600, 1.0), (3, -600, 2.0))
     bridged = (4, 1, 0, 1800, "late", 3, 2)
     assert_rows(feeds.run(session_revision_log), [*on_time, bridged])
-    assert_rows(in_seconds(UpsertTable.open(spark, str(feeds.output / "sessions")).read()), [bridged])
+    assert_rows(in_seconds(UpsertTable.open(feeds.spark, str(feeds.output / "sessions")).read()), [bridged])
     assert_rows(in_seconds(feeds.side_table("dropped")), [(5, 0, 3, -600, 2.0)])
 
 
@@ -330,7 +361,8 @@ def test_tables_that_belong_to_another_checkpoint_are_refused(spark, feeds, tmp_
         top_tips_per_window(spark, str(feeds.landing), Run(str(feeds.output), checkpoint=str(tmp_path / "new")))
 
 
-def test_a_running_job_picks_up_new_files_and_rules_and_resumes_after_being_cancelled(spark, feeds):
+@scenario
+def test_a_running_job_picks_up_new_files_and_rules_and_resumes_after_being_cancelled(feeds):
     def revise(revision_id, valid_from, min_amount):
         columns = "revision_id rule_id valid_from min_amount is_enabled"
         feeds.send("alert_rules", columns, (revision_id, 1, valid_from, min_amount, True))
@@ -350,6 +382,7 @@ def test_a_running_job_picks_up_new_files_and_rules_and_resumes_after_being_canc
     assert_rows(feeds.run(keyed_rule_hits), [(1, 1, 2, 4, 5)])
 
 
+@scenario
 def test_a_sensor_goes_offline_by_the_wall_clock_even_if_nothing_arrives_at_all(feeds):
     feeds.send("sensor_readings", "sensor_id", ("a",), ("b",), ("b",))
     with feeds.running(sensor_presence, timeout="1 millisecond") as job:

@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 from millrace.plans.catalog import jobs
 from millrace.plans.rides.activity import taxi_turnarounds
 from millrace.sources.tables import table_path
+from millrace.streaming.eviction import recent_sums
 from millrace.streaming.job import Run, StreamJob
+from millrace.streaming.rolling import earlier_rows
 from tests.support.work import measured
 
 ROWS = 100
@@ -61,6 +63,21 @@ def test_each_input_is_read_once(spark, sample_data, monkeypatch, name, tables):
     assert sum(progress.numInputRows for progress in queries[0].recentProgress) == stored
 
 
+@pytest.mark.parametrize(
+    "operator",
+    [
+        lambda readings: earlier_rows(readings, ["sensor_id"], ["seq"], 3),
+        lambda readings: recent_sums(readings, ["sensor_id"], "event_time", "reading", "3 seconds"),
+    ],
+    ids=["earlier rows", "recent sums"],
+)
+def test_a_stateful_function_is_sent_only_a_few_rows_of_a_hot_key(spark, feeds, operator):
+    feeds.send("sensor_readings", "sensor_id event_time reading", *(("hot", second, 1.0) for second in range(5000)))
+    job = StreamJob(spark, "test", Run(str(feeds.output)))
+    updates = operator(job.read(str(feeds.landing), "sensor_readings"))
+    assert measured(spark, lambda: job.upsert(updates, "updates", ["sensor_id"])).rows_shuffled == 3
+
+
 def test_the_pairs_of_one_busy_cab_are_spread_over_all_tasks(spark, feeds):
     wide, half = spark.newSession(), 400
     wide.conf.set("spark.sql.shuffle.partitions", 8)

@@ -16,7 +16,7 @@ class Feeds:
     """Folders that receive rows, given with times in seconds, and a job that is resumed on them."""
 
     def __init__(self, spark, folder):
-        self.spark, self.landing, self.output = spark, folder / "landing", folder / "output"
+        self.spark, self.landing, self.output = spark.newSession(), folder / "landing", folder / "output"
         self.seq = 0
         for table in FEEDS:
             deliver(self.landing, table, [])

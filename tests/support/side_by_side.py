@@ -10,9 +10,37 @@ import pytest
 @contextmanager
 def side_by_side(request: pytest.FixtureRequest, work: Callable[[str], object]) -> Iterator[dict[str, Future]]:
     """Start ``work(name)`` for each selected test that uses the requesting fixture and is parametrized by ``name``."""
-    users = [item for item in request.session.items if request.fixturename in item.fixturenames]
+    with _pool() as pool:
+        names = dict.fromkeys(item.callspec.params["name"] for item in _users(request))
+        yield {name: pool.submit(work, name) for name in names}
+
+
+def scenario(test: Callable[..., None]) -> Callable[..., None]:
+    """Let a test whose only parameter is ``feeds`` run at the same time as the other scenarios of its module."""
+
+    def await_outcome(request: pytest.FixtureRequest, scenarios: dict[str, Future]) -> None:
+        scenarios[request.node.name].result()
+
+    await_outcome.play = test
+    return await_outcome
+
+
+@contextmanager
+def started_scenarios(request: pytest.FixtureRequest, new_feeds: Callable[[], object]) -> Iterator[dict[str, Future]]:
+    """Start each selected scenario of the requesting module, on feeds of its own."""
+    with _pool() as pool:
+        yield {item.name: pool.submit(item.function.play, new_feeds()) for item in _users(request)}
+
+
+def _users(request: pytest.FixtureRequest) -> list[pytest.Item]:
+    in_module = (item for item in request.session.items if item.module is request.module)
+    return [item for item in in_module if request.fixturename in item.fixturenames]
+
+
+@contextmanager
+def _pool() -> Iterator[ThreadPoolExecutor]:
     pool = ThreadPoolExecutor(max_workers=6)
     try:
-        yield {name: pool.submit(work, name) for name in dict.fromkeys(item.callspec.params["name"] for item in users)}
+        yield pool
     finally:
         pool.shutdown(cancel_futures=True)
