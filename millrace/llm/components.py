@@ -5,27 +5,30 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from millrace.llm.tables import write_and_reread
+from millrace.operators.skew import join_on_group
 from millrace.session import output_folder
+from millrace.sources.folders import OwnFolders
 
 
 def connected_components(links: DataFrame) -> DataFrame:
     """``id`` and ``component_id``, the smallest id reachable, for every linked id that isn't itself the smallest.
 
     ``links`` has two id columns, in either order; repeats and loops are ignored. Large-star and small-star steps
-    (Kiveris et al., 2014) alternate until only stars are left, which takes a number of rounds that is logarithmic in
-    practice. Both steps are a pre-aggregated minimum and a join, so no task gathers the neighbours of a node. Rounds
+    (Kiveris et al., 2014) alternate until only stars are left, which takes a number of passes that is logarithmic in
+    practice. Both steps are a pre-aggregated minimum and a join, so no task gathers the neighbours of a node. Passes
     are stored as tables because a checkpoint would hand on size estimates that multiply with every join.
     """
     folder = output_folder(links.sparkSession, "components", None)
     pairs = links.toDF("one", "other").where(F.col("one") != F.col("other"))
     edges = pairs.select(F.greatest("one", "other").alias("high"), F.least("one", "other").alias("low"))
-    rounds = 0
+    passes, own_folders = 0, OwnFolders(links.sparkSession)
     while True:
-        edges = write_and_reread(edges.distinct(), f"{folder}/{rounds}")
+        edges = write_and_reread(edges.distinct(), own_folders.claim(f"{folder}/{passes}", passes))
+        own_folders.remove_before(passes)
         if _only_stars(edges):
             return edges.toDF("id", "component_id")
         edges = _small_star(_large_star(edges))
-        rounds += 1
+        passes += 1
 
 
 def merge_labels(labels: np.ndarray, members: np.ndarray) -> None:
@@ -38,14 +41,15 @@ def merge_labels(labels: np.ndarray, members: np.ndarray) -> None:
 def _large_star(edges: DataFrame) -> DataFrame:
     """Move each edge from its low end to the smallest neighbour of that end."""
     smallest = edges.groupBy("high").agg(F.min("low")).toDF("low", "smallest")
-    return edges.join(smallest, "low", "left").select("high", F.coalesce("smallest", "low").alias("low"))
+    moved = F.coalesce("smallest", "low")
+    return join_on_group(edges, smallest, ["low"], "left").select("high", moved.alias("low"))
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Link each node and all its smaller neighbours to the smallest of them."""
     smallest = edges.groupBy("high").agg(F.min("low").alias("smallest"))
     moved = F.when(F.col("low") == F.col("smallest"), F.col("high")).otherwise(F.col("low"))
-    return edges.join(smallest, "high").select(moved.alias("high"), F.col("smallest").alias("low"))
+    return join_on_group(edges, smallest, ["high"]).select(moved.alias("high"), F.col("smallest").alias("low"))
 
 
 def _only_stars(edges: DataFrame) -> bool:

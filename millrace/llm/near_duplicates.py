@@ -28,7 +28,7 @@ from millrace.llm.columns import spare_name
 from millrace.llm.components import connected_components, merge_labels
 from millrace.llm.tiles import compare_in_tiles
 from millrace.llm.words import Words, offsets_of, text_function
-from millrace.operators.skew import broadcast_if_small
+from millrace.operators.skew import broadcast_if_small, join_on_group
 from millrace.session import materialize
 
 _HASH = np.dtype("<i8")
@@ -139,21 +139,22 @@ def _candidate_groups(sketches: DataFrame, similarity: Similarity) -> DataFrame:
     so these are left out of the inverted lists. A list's hub is its most typical member. Lists with the same hub are
     merged, which spares near copies from meeting once for each value that they share.
     """
-    retained = sketches.select("id", "n_shingles", F.explode("sketch").alias("value"))
+    needed_by_size = F.lit([similarity.fewest_shared(size) for size in range(similarity.sketch_size + 1)])
+    slots = F.ceil(F.col("n_shingles") / _SHINGLES_PER_SLOT)
+    described = sketches.withColumns({"needed": needed_by_size[F.size("sketch")], "slots": slots})
+    retained = sketches.select("id", F.explode("sketch").alias("value"))
     frequencies = retained.groupBy("value").agg(F.count("*").alias("frequency")).where("frequency > 1")
-    shared = retained.join(frequencies.hint("shuffle_hash"), "value").groupBy("id", "n_shingles")
+    shared = join_on_group(retained, frequencies.hint("shuffle_hash"), ["value"]).groupBy("id")
     shared = shared.agg(
         F.sort_array(F.collect_set(F.struct("frequency", "value")))["value"].alias("rarest_first"),
         F.sum("frequency").alias("typicality"),
-    )
-    needed_by_size = F.lit([similarity.fewest_shared(size) for size in range(similarity.sketch_size + 1)])
-    needed = needed_by_size[F.least("n_shingles", F.lit(similarity.sketch_size)).cast("int")]
-    listed = F.slice("rarest_first", 1, F.greatest(F.size("rarest_first") - needed + 1, F.lit(0)))
-    slots = F.ceil(F.col("n_shingles") / _SHINGLES_PER_SLOT).alias("slots")
-    lists = materialize(shared.select("id", slots, "typicality", F.explode(listed).alias("value")))
+    ).join(described.select("id", "needed", "slots"), "id")
+    listed = F.slice("rarest_first", 1, F.greatest(F.size("rarest_first") - F.col("needed") + 1, F.lit(0)))
+    lists = materialize(shared.select("id", "slots", "typicality", listed.alias("values")))
+    lists = lists.withColumn("value", F.explode("values"))
     most_typical = F.max_by("id", F.struct("typicality", "id"))
-    hubs = lists.groupBy("value").agg(most_typical.alias("hub"), F.count("*").alias("n"))
-    return materialize(lists.join(hubs.where("n > 1"), "value").select("hub", "id", "slots").distinct())
+    hubs = lists.groupBy("value").agg(most_typical.alias("hub"), F.count("*").alias("n")).where("n > 1")
+    return materialize(join_on_group(lists, hubs, ["value"]).select("hub", "id", "slots").distinct())
 
 
 def _link_similar(texts: DataFrame, members: DataFrame, similarity: Similarity) -> DataFrame:
@@ -163,7 +164,8 @@ def _link_similar(texts: DataFrame, members: DataFrame, similarity: Similarity)
         return F.ceil(slots / similarity.block_documents)
 
     def link(tiled: DataFrame, group: list[str]) -> DataFrame:
-        return compare_in_tiles(tiled.join(sets, "id"), group, link_tile, "id long, linked_id long")
+        with_sets = sets.join(broadcast_if_small(materialize(tiled)), "id")
+        return compare_in_tiles(with_sets, group, link_tile, "id long, linked_id long")
 
     needed = np.array([similarity.fewest_shared(size) for size in range(2 * similarity.sketch_size + 1)])
     link_tile = partial(_link_tile, similarity, needed)
@@ -172,7 +174,7 @@ def _link_similar(texts: DataFrame, members: DataFrame, similarity: Similarity)
     sets = materialize(candidates.select("id", pack("text").alias("shingles")))
 
     sizes = members.groupBy("hub").agg(blocks(F.sum("slots")).alias("n_parts"))
-    members = materialize(members.join(sizes, "hub"))
+    members = materialize(join_on_group(members, sizes, ["hub"]))
     own_part = F.array(F.pmod(F.xxhash64("id"), F.col("n_parts")))
     parts = F.when(F.col("id") == F.col("hub"), F.sequence(F.lit(0), F.col("n_parts") - 1)).otherwise(own_part)
     beside_hub = members.select("hub", "id", F.col("id").alias("component_id"), F.explode(parts).alias("part"))
@@ -191,7 +193,8 @@ def _link_similar(texts: DataFrame, members: DataFrame, similarity: Similarity)
         blocks(F.sum("slots") - F.max("slots")).alias("host_blocks"),
         blocks(F.max("slots")).alias("guest_blocks"),
     )
-    unsettled = crowded.join(layouts, "hub").withColumn("is_host", F.col("component_id") != F.col("largest"))
+    unsettled = join_on_group(crowded, layouts.where("host_blocks > 0"), ["hub"])
+    unsettled = unsettled.withColumn("is_host", F.col("component_id") != F.col("largest"))
     return known.union(link(unsettled.drop("slots", "n_parts", "largest"), ["hub"]))
 
 

@@ -49,9 +49,12 @@ def test_an_empty_table(spark):
 
 
 def test_a_group_of_near_copies_costs_linear_work(spark):
+    # Both sizes must get the same plan, so Spark may not broadcast anything by itself.
+    session, small_blocks = spark.newSession(), Similarity(block_documents=8)
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+
     def work(size: int) -> int:
-        docs = documents(spark, (edited(prose(1, 200), seed, 1) for seed in range(size)))
-        find = find_near_duplicates
-        return measured(spark, lambda: find(docs, Similarity(block_documents=8)).collect()).rows_shuffled
+        docs = documents(session, (edited(prose(1, 200), seed, 1) for seed in range(size)))
+        return measured(session, lambda: find_near_duplicates(docs, small_blocks).collect()).rows_shuffled
 
     assert work(800) < 4.4 * work(200)
