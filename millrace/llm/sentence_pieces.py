@@ -16,7 +16,9 @@ from millrace.llm.words import slices, text_function
 
 DEFAULT_MODEL = "piece_bpe_32k.model"
 
-_SLICE_TOKENS = 1_000_000
+# The more text is encoded at once, the more of its words are repeats.
+_SLICE_BYTES = 4 * 1024 * 1024
+_SLICE_TOKENS = 250_000
 
 
 def load_transducer(model_path: str | None = None) -> PieceTransducer:
@@ -33,7 +35,7 @@ def encode_pieces(
     A null text gives null and an empty one no ids. Strings such as ``<s>`` are ordinary text. Every row is encoded by
     itself, so repeated rows stay and other columns don't matter. An empty table gives an empty result.
     """
-    return docs.withColumn(ids_column, text_function(transducer.encode, "array<int>")(text_column))
+    return docs.withColumn(ids_column, text_function(transducer.encode, "array<int>", _SLICE_BYTES)(text_column))
 
 
 def decode_pieces(

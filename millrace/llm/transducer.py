@@ -21,7 +21,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from sentencepiece import sentencepiece_model_pb2
 
-from millrace.llm.words import offsets_of
+from millrace.llm.words import offsets_of, slices
 
 WORD_MARK = "▁"
 
@@ -30,6 +30,8 @@ _NONE = -1
 # What SentencePiece takes off its lowest score for a character that no piece covers.
 _UNKNOWN_PENALTY = 10.0
 _PAIR_CACHE_SLOTS = 1_048_573
+# The lattice of this much text fits the processor's cache.
+_LATTICE_BYTES = 128 * 1024
 
 
 class _IntMap:
@@ -188,7 +190,8 @@ class PieceTransducer:
         """The piece ids of each text; null for null. Each distinct word is searched once."""
         words, words_per_text = _split_before_spaces(self.normaliser.apply(texts.fill_null("")))
         distinct = words.dictionary_encode()
-        paths = self._encode_words(distinct.dictionary).take(distinct.indices)
+        parts = slices(distinct.dictionary, pc.binary_length(distinct.dictionary), _LATTICE_BYTES)
+        paths = pa.concat_arrays([self._encode_words(part) for part in parts]).take(distinct.indices)
         return pa.ListArray.from_arrays(paths.offsets.take(words_per_text), paths.values, mask=texts.is_null())
 
     def decode(self, sequences: pa.Array) -> pa.Array:
@@ -259,9 +262,9 @@ class PieceTransducer:
         came_from, last_piece = np.zeros_like(positions), np.zeros_like(positions)
         for arcs in np.split(by_depth, np.cumsum(np.bincount(depths))[1:-1]):
             start, end, piece = starts[arcs], ends[arcs], pieces[arcs]
-            offers = self.weights[piece]
-            inner = np.flatnonzero(~is_cut[start])
-            offers[inner] += distance[start[inner]]
+            inner, offers = np.flatnonzero(~is_cut[start]), np.zeros(len(arcs))
+            offers[inner] = distance[start[inner]]
+            offers += self.weights[piece]
             if self.grammar:
                 offers[inner] += self.grammar.weights(last_piece[start[inner]], piece[inner])
             np.minimum.at(distance, end, offers)

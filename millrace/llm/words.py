@@ -43,18 +43,20 @@ def slices(values: pa.Array, sizes: pa.Array, limit: int) -> Iterator[pa.Array]:
         yield values[start:end]
 
 
-def text_slices(texts: pa.Array) -> Iterator[pa.Array]:
-    """Consecutive runs of whole texts, of about ``SLICE_BYTES`` each."""
+def text_slices(texts: pa.Array, slice_bytes: int = SLICE_BYTES) -> Iterator[pa.Array]:
+    """Consecutive runs of whole texts, of about ``slice_bytes`` each."""
     texts = texts.cast(pa.string())
-    return slices(texts, pc.binary_length(texts), SLICE_BYTES)
+    return slices(texts, pc.binary_length(texts), slice_bytes)
 
 
-def text_function(compute: Callable[[pa.Array], pa.Array], returns: str) -> Callable[[Column | str], Column]:
+def text_function(
+    compute: Callable[[pa.Array], pa.Array], returns: str, slice_bytes: int = SLICE_BYTES
+) -> Callable[[Column | str], Column]:
     """A column function that applies ``compute`` to bounded slices of a text column."""
 
     @F.arrow_udf(returns)
     def over_texts(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([compute(part) for part in text_slices(texts)])
+        return pa.concat_arrays([compute(part) for part in text_slices(texts, slice_bytes)])
 
     return over_texts
 
