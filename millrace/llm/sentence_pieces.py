@@ -5,6 +5,7 @@ tasks, so executors need no copy of its file.
 """
 
 import os
+from collections.abc import Iterator
 from pathlib import Path
 
 import pyarrow as pa
@@ -48,8 +49,8 @@ def decode_pieces(
     """
 
     @F.arrow_udf("string")
-    def decode(sequences: pa.Array) -> pa.Array:
-        parts = slices(sequences, sequences.value_lengths(), _SLICE_TOKENS)
-        return pa.concat_arrays([transducer.decode(part) for part in parts])
+    def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for sequences in batches:
+            yield from map(transducer.decode, slices(sequences, sequences.value_lengths(), _SLICE_TOKENS))
 
     return rows.withColumn(text_column, decode(ids_column))

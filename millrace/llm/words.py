@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 WORD_PATTERN = r"[^\x20\x09-\x0D]+"
 
 # The arrays derived from a text are many times its size, so a task works on this much text at a time.
-SLICE_BYTES = 2 * 1024 * 1024
+SLICE_BYTES = 1024 * 1024
 
 # The increment and the finaliser constants of the SplitMix64 generator.
 _GOLDEN_GAMMA = np.uint64(0x9E3779B97F4A7C15)
@@ -55,8 +55,12 @@ def text_function(
     """A column function that applies ``compute`` to bounded slices of a text column."""
 
     @F.arrow_udf(returns)
-    def over_texts(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([compute(part) for part in text_slices(texts, slice_bytes)])
+    def over_texts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in batches:
+            for part in text_slices(texts, slice_bytes):
+                yield compute(part)
+                # A worker outlives its task, and Arrow would keep the most memory that any operator ever needed.
+                pa.default_memory_pool().release_unused()
 
     return over_texts
 
