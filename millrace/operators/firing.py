@@ -105,7 +105,8 @@ def fire_with_lateness(
     """
     group = [*keys, *BOUNDS]
     additions = window_additions(assign_windows(stamped, windows), group, order, allowed_lateness, measures)
-    return fire_per_addition(materialize(additions), group, measures)
+    firings = running(materialize(additions), group, [LATE_ORDER], {FIRING_NO: row_count(), **of_partials(measures)})
+    return firings.select(*group, FIRING_NO, firing_kind(), *measures)
 
 
 def window_additions(
@@ -116,14 +117,9 @@ def window_additions(
     return aggregate(rows.where(~missed_window(allowed_lateness)), [*group, late_order], measures)
 
 
-def fire_per_addition(
-    additions: DataFrame, group: Sequence[str], measures: Measures, *, latest: DataFrame | None = None
-) -> DataFrame:
-    """One firing for each of ``window_additions``. To continue, pass each window's last firing as ``latest``."""
-    so_far = {FIRING_NO: row_count(), **of_partials(measures)}
-    firings = running(additions, group, [LATE_ORDER], so_far, start=latest)
-    kind = F.when(F.col(LATE_ORDER).isNull(), "on_time").otherwise("late")
-    return firings.select(*group, FIRING_NO, kind.alias(FIRING_KIND), *measures)
+def firing_kind() -> Column:
+    """Whether the firing for one of ``window_additions`` is ``on_time`` or ``late``."""
+    return F.when(F.col(LATE_ORDER).isNull(), "on_time").otherwise("late").alias(FIRING_KIND)
 
 
 def _next_firing(every: int) -> Column:

@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from millrace.operators.joins import as_of_join
 from millrace.sources.tables import read_table
+from millrace.streaming.as_of import STRIPES, as_of_updates
 from millrace.streaming.job import ONCE, Run, StreamJob
-from millrace.streaming.joins import STRIPES, as_of_updates
 
 ACCOUNT = ["account_id"]
 CHARGE_COLUMNS = ["seq", "account_id", "event_time", "amount"]

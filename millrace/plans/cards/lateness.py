@@ -45,16 +45,9 @@ def allowed_lateness_live(
 ) -> DataFrame:
     """Append the firings of ``allowed_lateness_firings`` to a log as they happen, for consumers that follow changes."""
     job = StreamJob(spark, "allowed_lateness_live", run)
-    log = job.append_table("firings")
-
-    def step(batch: MicroBatch) -> None:
-        stamped, watermark = stamp_watermarks(batch, "event_time", delay)
-        charges = assign_windows(stamped, tumbling("event_time", size))
-        firings = fire_on_time_and_late(batch, charges, ACCOUNT, "seq", spending(), lateness, watermark)
-        log.write(firings.drop(END), batch.id)
-
-    job.each_batch(job.read(data_dir, "card_transactions").drop("arrived_at"), step, closes=True)
-    return log.read()
+    charges, windows = job.read(data_dir, "card_transactions").drop("arrived_at"), tumbling("event_time", size)
+    settings = {"delay": delay, "allowed_lateness": lateness, "table": "firings"}
+    return fire_on_time_and_late(job, charges, ACCOUNT, "event_time", windows, spending(), **settings).read()
 
 
 def late_updates_upsert(

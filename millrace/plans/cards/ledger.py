@@ -9,7 +9,7 @@ from millrace.operators.rolling import running
 from millrace.operators.unions import union_all
 from millrace.plans.cards.customers import ACCOUNT
 from millrace.sources.tables import file_stream, read_table
-from millrace.streaming.arrival import greatest_so_far
+from millrace.streaming.arrival import greatest_so_far, in_order
 from millrace.streaming.job import ONCE, Run, StreamJob
 from millrace.streaming.micro_batch import MicroBatch
 from millrace.streaming.rolling import continue_totals
@@ -34,7 +34,7 @@ def account_ledger_handover(
         _backfill(read_table(spark, data_dir, "card_transactions"), live_seq, totals | firsts, ledger, openings)
 
     def step(batch: MicroBatch) -> None:
-        entries = continue_totals(batch, ACCOUNT, ["seq"], totals, firsts)
+        entries = continue_totals(batch, in_order(batch), ACCOUNT, ["seq"], totals, firsts)
         # The stored history may have ended before the handover, which then comes up on the stream.
         earliness = greatest_so_far(batch, "handover_earliness", F.bitwise_not(live_seq))
         ledger.write(_entries(entries, F.lit(False) if earliness is None else F.col("seq") >= ~earliness), batch.id)

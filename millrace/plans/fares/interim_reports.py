@@ -16,10 +16,10 @@ from millrace.operators.firing import (
 from millrace.operators.measures import aggregate, highest, total
 from millrace.operators.rolling import running
 from millrace.operators.watermarks import missed_window
-from millrace.operators.windows import END, START, assign_windows, tumbling
+from millrace.operators.windows import END, START, aggregate_windows, assign_windows, tumbling
 from millrace.plans.fares.tips import DRIVER, tip_total
 from millrace.sources.tables import read_table
-from millrace.streaming.arrival import divert, stamp_watermarks
+from millrace.streaming.arrival import in_order, stamp_watermarks
 from millrace.streaming.firing import fire_early_and_final, fire_with_eviction
 from millrace.streaming.job import ONCE, Run, StreamJob
 from millrace.streaming.micro_batch import MicroBatch
@@ -32,7 +32,7 @@ def window_global_count(spark: SparkSession, data_dir: str, run: Run = ONCE, *,
     reports, totals = job.append_table("reports"), counted(tip_total())
 
     def step(batch: MicroBatch) -> None:
-        firings = count_firings(continue_totals(batch, DRIVER, ["seq"], totals), every)
+        firings = count_firings(continue_totals(batch, in_order(batch), DRIVER, ["seq"], totals), every)
         reports.write(firings.select("driver_id", FIRING_NO, F.col("seq").alias("trigger_seq"), "tip_cents"), batch.id)
 
     fares = job.read(data_dir, "taxi_fares").select("seq", "driver_id", "tip")
@@ -63,16 +63,17 @@ def fire_early(
     """
     job = StreamJob(spark, "fire_early", run)
     reports, late_fares = job.append_table("reports"), job.append_table("late_fares")
+    windows = tumbling("start_time", size)
 
     def step(batch: MicroBatch) -> None:
         fares, watermark = stamp_watermarks(batch, "start_time", max_delay)
-        fares = assign_windows(fares, tumbling("start_time", size))
-        if max_delay is not None:
-            fares = divert(batch, fares, missed_window(), late_fares)
+        fares = batch.cache(assign_windows(fares, windows))
+        late_fares.write(fares.where(missed_window()).select(batch.rows.columns), batch.id)
         firings = fire_early_and_final(batch, fares, DRIVER, "seq", tip_total(), every, watermark)
         reports.write(firings.withColumnRenamed(ROW_CNT, "fare_cnt").drop(END), batch.id)
 
-    job.each_batch(job.read(data_dir, "taxi_fares").select("seq", "driver_id", "start_time", "tip"), step, closes=True)
+    stream = job.read(data_dir, "taxi_fares").select("seq", "driver_id", "start_time", "tip")
+    job.each_batch(stream, step, closes=True, state=aggregate_windows(stream, DRIVER, windows, counted(tip_total())))
     return reports.read()
 
 

@@ -8,7 +8,7 @@ from millrace.operators.joins import drop_blocked
 from millrace.operators.measures import aggregate, lowest, merge_partials, row_count
 from millrace.operators.unions import union_all
 from millrace.operators.windows import START, aggregate_windows, tumbling
-from millrace.streaming.arrival import greatest_so_far, latest_time, read_once
+from millrace.streaming.arrival import greatest_so_far, in_order, latest_time, read_once
 from millrace.streaming.job import ONCE, Run, StreamJob
 from millrace.streaming.micro_batch import MicroBatch
 from millrace.streaming.rolling import continue_totals
@@ -27,7 +27,7 @@ def running_word_count(spark: SparkSession, data_dir: str, run: Run = ONCE) -> D
     counts, totals = job.append_table("counts"), {"running_count": row_count()}
 
     def step(batch: MicroBatch) -> None:
-        counts.write(continue_totals(batch, ["word"], ["seq", "word_pos"], totals), batch.id)
+        counts.write(continue_totals(batch, in_order(batch), ["word"], ["seq", "word_pos"], totals), batch.id)
 
     found = occurrences(read_once(job.read(data_dir, "text_lines").select("seq", "line")))
     job.each_batch(found, step, state=aggregate(found, ["word"], totals))

@@ -13,9 +13,9 @@ from millrace.session import no_rows
 from millrace.sources.tables import SCHEMAS
 from millrace.streaming.arrival import Stamped, latest_time
 from millrace.streaming.job import ONCE, Run, StreamJob
-from millrace.streaming.joins import pair_feeds, unpaired_rows
 from millrace.streaming.keyed_logic import ConnectedLogic, KeyContext, run_logic
 from millrace.streaming.micro_batch import MicroBatch
+from millrace.streaming.pairing import pair_feeds, unpaired_rows
 
 _RIDE = ["ride_id"]
 _FEEDS = ("ride", "fare")

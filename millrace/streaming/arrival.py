@@ -6,7 +6,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from millrace.functions.times import micros
+from millrace.functions.times import instant, micros
 from millrace.operators.measures import Measures, aggregate, highest, lowest, row_count
 from millrace.operators.unions import INPUT
 from millrace.operators.watermarks import WATERMARK, input_clocks, with_watermark
@@ -55,10 +55,10 @@ def latest_time(batch: MicroBatch, time: str, inputs: Sequence[Column] = ()) ->
 def stamp_watermarks(batch: MicroBatch, time: str, delay: str | None, inputs: Sequence[Column] = ()) -> Stamped:
     """``with_watermark`` for the batch's rows, continuing from the batches before it.
 
-    A ``delay`` of ``None`` tolerates any disorder: there is no watermark, and the rows are left unstamped.
+    A ``delay`` of ``None`` tolerates any disorder: the watermark stays null.
     """
     if delay is None:
-        return Stamped(in_order(batch), None)
+        return Stamped(in_order(batch).withColumn(WATERMARK, instant(None)), None)
     clocks, before = input_clocks(time, inputs), dict(batch.marks)
     row_total = _advance_marks(batch, clocks, _one_feed())
     stamped = with_watermark(batch.rows, time, SEQ, delay, inputs=inputs, clocks_before=before, row_total=row_total)

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from millrace.functions.numbers import floor_div
@@ -15,20 +15,23 @@ from millrace.operators.firing import (
     contents_at_firings,
     count_firings,
     counted,
-    fire_per_addition,
+    firing_kind,
     numbered_runs,
     window_additions,
 )
 from millrace.operators.joins import pairs_within
-from millrace.operators.measures import Measures, aggregate, highest, row_count
-from millrace.operators.ranking import top_k
+from millrace.operators.measures import Measures, aggregate, highest, merge_partials, of_partials, row_count
 from millrace.operators.rolling import running
 from millrace.operators.skew import join_on_group
 from millrace.operators.unions import INPUT, union_all
 from millrace.operators.watermarks import missed_window
-from millrace.operators.windows import BOUNDS
-from millrace.streaming.arrival import in_order
+from millrace.operators.windows import BOUNDS, END, START, assign_windows
+from millrace.streaming.arrival import SEQ, in_order, stamp_watermarks
+from millrace.streaming.job import StreamJob
 from millrace.streaming.micro_batch import MicroBatch
+from millrace.streaming.rolling import continue_totals
+from millrace.streaming.tables import AppendTable
+from millrace.streaming.timers import spark_clock
 from millrace.streaming.windows import close_windows
 
 
@@ -59,49 +62,61 @@ def fire_early_and_final(
     rows: DataFrame,
     keys: Sequence[str],
     order: str,
-    measures: Measures,
+    totals: Measures,
     every: int,
     watermark: int | None,
 ) -> DataFrame:
     """An ``early`` result at every ``every``-th row of a window, and a ``final`` one when it closes.
 
-    Each has ``firing_no``, ``firing_kind``, ``row_cnt`` and the measures over the window so far.
+    Each has ``firing_no``, ``firing_kind``, ``row_cnt`` and the totals over the window so far. ``rows`` are all those
+    of the batch, stamped and with their windows, and ``batch.state`` is their ``counted`` totals per window. Once a row
+    has missed its window, so have all that follow it there, and none of them shows in a result.
     """
-    group, measures = [*keys, *BOUNDS], counted(measures)
-    partials = aggregate(rows, group, measures)
-    if (so_far := batch.held("open_windows", like=partials)) is not None:
-        so_far = join_on_group(so_far, partials.select(*group), group, "left_semi")
-    early = count_firings(running(rows, group, [order], measures, start=so_far), every)
-    closed = close_windows(batch, partials, keys, measures, watermark, "open_windows")
+    group, totals = [*keys, *BOUNDS], counted(totals)
+    early = count_firings(continue_totals(batch, rows, group, [order], totals).where(~missed_window()), every)
+    partials = aggregate(rows.where(~missed_window()), group, totals)
+    closed = merge_partials(batch.wait_for("open_windows", partials, F.unix_micros(END), watermark), group, totals)
     final = closed.withColumn(FIRING_NO, floor_div(F.col(ROW_CNT), every) + 1)
     firings = union_all(early.withColumn(FIRING_KIND, F.lit("early")), final.withColumn(FIRING_KIND, F.lit("final")))
-    return firings.select(*group, FIRING_NO, FIRING_KIND, *measures)
+    return firings.select(*group, FIRING_NO, FIRING_KIND, *totals)
 
 
 def fire_on_time_and_late(
-    batch: MicroBatch,
-    rows: DataFrame,
+    job: StreamJob,
+    stream: DataFrame,
     keys: Sequence[str],
-    order: str,
-    measures: Measures,
+    time: str,
+    windows: Column,
+    totals: Measures,
+    *,
+    delay: str,
     allowed_lateness: str,
-    watermark: int | None,
-) -> DataFrame:
-    """The firings of ``fire_with_lateness`` that this batch causes, from stamped rows with their windows.
+    table: str,
+) -> AppendTable:
+    """Append the firings of ``fire_with_lateness`` to a table of that name as they happen.
 
-    A closed window is remembered by its last firing, until the allowed lateness has passed too.
+    A closed window's totals stay in the state store until the allowed lateness has passed too.
     """
-    group = [*keys, *BOUNDS]
-    additions = batch.cache(window_additions(rows, group, order, allowed_lateness, measures))
-    is_late = F.col(LATE_ORDER).isNotNull()
-    closed = close_windows(batch, additions.where(~is_late).drop(LATE_ORDER), keys, measures, watermark)
-    due = union_all(closed, additions.where(is_late))
-    remembered = batch.held("last_firings", like=aggregate(rows, group, {FIRING_NO: row_count(), **measures}))
-    firings = batch.cache(fire_per_addition(due, group, measures, latest=remembered))
-
-    accepting = union_all(firings, remembered).where(~missed_window(allowed_lateness, instant(watermark)))
-    batch.hold("last_firings", top_k(accepting, group, [F.desc(FIRING_NO)], 1))
-    return firings
+    group, so_far = [*keys, *BOUNDS], {FIRING_NO: row_count(), **of_partials(totals)}
+
+    def due_additions(batch: MicroBatch) -> DataFrame:
+        stamped, watermark = stamp_watermarks(batch, time, delay)
+        rows = assign_windows(stamped, windows)
+        additions = batch.cache(window_additions(rows, group, SEQ, allowed_lateness, totals))
+        is_late = F.col(LATE_ORDER).isNotNull()
+        closed = close_windows(batch, additions.where(~is_late).drop(LATE_ORDER), keys, totals, watermark)
+        return union_all(closed, additions.where(is_late))
+
+    def fire(batch: MicroBatch) -> None:
+        firings = continue_totals(batch, batch.rows, group, [LATE_ORDER], so_far)
+        log.write(firings.select(*keys, START, FIRING_NO, firing_kind(), *totals), batch.id)
+
+    due, log = job.relay(stream, due_additions, closes=True), job.append_table(table)
+    # The end of a closed window is never ahead of the watermark, so Spark drops no accepted row by this.
+    dated = due.withColumn("_closed_at", spark_clock(F.unix_micros(END)))
+    expiring = dated.withWatermark("_closed_at", allowed_lateness)
+    job.each_batch(due, fire, state=aggregate(expiring, [*group, "_closed_at"], so_far))
+    return log
 
 
 def pair_on_time_and_late(

@@ -201,7 +201,8 @@ class StreamJob:
             steps.end_with_first_batch()
         writer = stream.writeStream.outputMode(mode).foreachBatch(lambda rows, number: steps.run(step, rows, number))
         self._run_query(writer, checkpoint, interval)
-        finish = steps.close if ends_input else steps.create_tables
+        was_cancelled = folders.is_file(self._spark, f"{checkpoint}/query/offsets/{steps.next_batch_id()}")
+        finish = steps.close if ends_input and not was_cancelled else steps.create_tables
         finish(step, no_rows(self._spark, stream.schema))
         return writer
 

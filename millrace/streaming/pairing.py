@@ -1,20 +1,17 @@
-"""Joins of two feeds whose result depends on order, with their waiting rows in Spark's state store."""
+"""Pairing the rows of two feeds one to one, with the waiting rows in Spark's state store."""
 
-from bisect import bisect_right
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 from itertools import chain
-from operator import itemgetter
 
 import pandas as pd
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
-from pyspark.sql.streaming.stateful_processor import TimerValues
 
 from millrace.functions.numbers import floor_div
 from millrace.operators.joins import line_up, pair_off
 from millrace.operators.ranking import top_k
+from millrace.operators.skew import broadcast_if_small
 from millrace.operators.unions import INPUT, union_all
 from millrace.session import materialize
 from millrace.streaming.arrival import SEQ, merge_feeds
@@ -23,8 +20,6 @@ from millrace.streaming.micro_batch import MicroBatch, Steps
 from millrace.streaming.packing import pack, unpack
 from millrace.streaming.tables import AppendTable
 
-STRIPES = 8
-
 # Neighbouring ids tend to arrive together, and share an entry of the state store to save calls into Python.
 _IDS_PER_ENTRY = 256
 
@@ -44,11 +39,14 @@ def pair_feeds(job: StreamJob, connected: DataFrame, key: str, first: str, secon
         )
         sides = (F.coalesce(name, f"previous.{name}").alias(name) for name in (first, second))
         candidates = rows.where("is_pair OR is_leading").select(key, "is_pair", "is_leading", *sides)
+        if batch.id == 0:
+            # Nothing waits before the first micro-batch, which is often a whole backfill, so nothing can shift.
+            summaries, candidates = summaries.where("NOT is_pair"), candidates.where("is_pair")
         return union_all(summaries, candidates).withColumn("step", F.lit(batch.id))
 
     def step(batch: MicroBatch) -> None:
         taken = batch.state.select("step", unpack("row", connected.schema).alias("taken")).select("*", f"taken.{key}")
-        candidates = batch.rows.join(taken, [key, "step"], "left")
+        candidates = batch.rows.join(broadcast_if_small(taken), [key, "step"], "left")
         completed = candidates.where(F.col("is_pair") != (F.col("is_leading") & F.col("taken").isNotNull()))
         sides = (F.coalesce(name, f"taken.{name}").alias(name) for name in (first, second))
         pairs.write(completed.select(key, *sides), batch.id)
@@ -72,10 +70,10 @@ def pair_feeds(job: StreamJob, connected: DataFrame, key: str, first: str, secon
 
 
 def unpaired_rows(checkpoint: str, like: DataFrame, key: str, first: str, second: str) -> DataFrame:
-    """The rows that wait for a counterpart in the checkpoint of a ``pair_feeds`` that has stopped. Nothing is written.
+    """The rows that wait for a counterpart in the checkpoint of a ``pair_feeds``, which is only read.
 
-    ``like`` is the connected input without any rows. Rows that the job holds back for a slower feed are paired as
-    they would be if the input ended now.
+    The job must have caught up before it stopped, as a run without an interval does. ``like`` is its connected input
+    without any rows. Rows that it holds back for a slower feed are paired as they would be if the input ended now.
     """
     spark = like.sparkSession
     entries = spark.read.format("statestore").load(f"{checkpoint}/query")
@@ -87,69 +85,6 @@ def unpaired_rows(checkpoint: str, like: DataFrame, key: str, first: str, second
     return _last_rows(rows, key, second).where("NOT is_pair").select(like.columns)
 
 
-def as_of_updates(
-    events: DataFrame, versions: DataFrame, keys: Sequence[str], time: str, order: str, stripes: int = STRIPES
-) -> DataFrame:
-    """The ``as_of_join`` of two streams, to be run in update mode.
-
-    An event comes at once with the best version known, and again if a version that applies to it arrives later. So no
-    event has to wait and none is ever too late. A key's events are dealt into ``stripes`` that each get all its
-    versions, which divides a hot key; the number must stay the same when a job is resumed.
-    """
-    versions = versions.dropna(subset=[*keys, time])
-    version = versions.select(time, order, *versions.drop(*keys, time, order).columns)
-
-    def entries(rows: DataFrame, payload: Sequence[str]) -> DataFrame:
-        place = F.unix_micros(time).alias("time"), F.col(order).cast("long").alias("order")
-        return rows.select(pack(*keys).alias("key"), *place, pack(*payload).alias("row"))
-
-    own_stripe = F.pmod(F.hash("order"), F.lit(stripes))
-    every_stripe = F.explode(F.sequence(F.lit(0), F.lit(stripes - 1)))
-    both = union_all(
-        entries(events, events.columns).withColumns({"is_event": F.lit(True), "stripe": own_stripe}),
-        entries(versions, version.columns).withColumn("stripe", every_stripe),
-    )
-    joined = both.groupBy("key", "stripe").transformWithState(_AsOf(), "event STRING, version STRING", "update", "None")
-    unpacked = unpack("event", events.schema).alias("event"), unpack("version", version.schema).alias("version")
-    return joined.select(*unpacked).select("event.*", "version")
-
-
-class _AsOf(StatefulProcessor):
-    """Events are only ever appended to the state, and are read again only for a version that is dated before some."""
-
-    def init(self, handle: StatefulProcessorHandle) -> None:
-        self._versions = handle.getListState("versions", "time BIGINT, order BIGINT, row STRING")
-        self._events = handle.getListState("events", "time BIGINT, row STRING")
-        self._latest_event = handle.getValueState("latest_event", "time BIGINT")
-
-    def handleInputRows(self, key: tuple, rows: Iterator[Row], timerValues: TimerValues) -> Iterator[Row]:
-        events, versions = [], set()
-        for _, time, order, row, is_event, _ in rows:
-            if time is None:
-                yield Row(event=row, version=None)
-            elif is_event:
-                events.append((time, row))
-            else:
-                versions.add((time, order, row))
-        stored = set(map(tuple, self._versions.get()))
-        history, added = sorted(stored | versions), versions - stored
-
-        def version_at(time: int) -> tuple | None:
-            count = bisect_right(history, time, key=itemgetter(0))
-            return history[count - 1] if count else None
-
-        latest = self._latest_event.get() or ()
-        if added:
-            self._versions.appendList(list(added))
-            if latest and min(added)[0] <= latest[0]:
-                affected = ((row, version_at(time)) for time, row in self._events.get())
-                yield from (Row(event=row, version=version[2]) for row, version in affected if version in added)
-        if events:
-            self._events.appendList(events)
-            self._latest_event.update((max(chain(latest, (time for time, _ in events))),))
-            yield from (Row(event=row, version=(version := version_at(time)) and version[2]) for time, row in events)
-
-
 def _last_rows(rows: DataFrame, key: str, second: str) -> DataFrame:
     return top_k(rows, [key], [F.desc(SEQ), (F.col(INPUT) == second).desc()], 1)
 

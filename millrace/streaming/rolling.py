@@ -25,14 +25,19 @@ from millrace.streaming.packing import pack, unpack
 
 
 def continue_totals(
-    batch: MicroBatch, keys: Sequence[str], order: Sequence[str], totals: Measures, firsts: Measures | None = None
+    batch: MicroBatch,
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    totals: Measures,
+    firsts: Measures | None = None,
 ) -> DataFrame:
     """``running`` sums over the whole stream, where ``batch.state`` is the plain ``aggregate`` of the same measures.
 
-    Spark gives the sums after the batch, so the batch's own share is taken off again. ``firsts`` are ``first_row``
+    Spark gives the sums after the batch, so the share of its ``rows`` is taken off again. ``firsts`` are ``first_row``
     measures by ``order``, which later rows never change.
     """
-    rows, measures = in_order(batch), {**totals, **(firsts or {})}
+    measures = {**totals, **(firsts or {})}
     own_share = rows.select(*keys, *((-measure.value).alias(name) for name, measure in totals.items()))
     return running(rows, keys, order, measures, start=merge_partials(union_all(batch.state, own_share), keys, measures))
 

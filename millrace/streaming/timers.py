@@ -8,7 +8,7 @@ late, and the end of the input fires all timers. Times are epoch microseconds th
 from abc import abstractmethod
 from collections.abc import Iterable, Iterator, Sequence
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
 from pyspark.sql.streaming.stateful_processor import ExpiredTimerInfo, TimerValues
@@ -95,12 +95,17 @@ def with_clock(batch: MicroBatch, rows: DataFrame, now: int | None) -> DataFrame
 def process_with_timers(clocked: DataFrame, keys: Sequence[str], processor: TimedProcessor) -> DataFrame:
     """Run a processor over a stream that comes from ``with_clock``, and return the keys with its output."""
     output = StructType([*clocked.select(*keys).schema, *StructType.fromDDL(processor.output_schema)])
-    timed = clocked.withColumn("_spark_clock", F.timestamp_micros(F.col("clock") - _START_OF_TIME))
+    timed = clocked.withColumn("_spark_clock", spark_clock(F.col("clock")))
     by_key = timed.withWatermark("_spark_clock", "0 seconds").drop("_spark_clock").groupBy(*keys)
     processed = by_key.transformWithState(processor, StructType().add("output", output), "append", "EventTime")
     return processed.select("output.*")
 
 
+def spark_clock(time: Column) -> Column:
+    """A time in epoch microseconds as a timestamp that Spark's watermark can follow, even from before the epoch."""
+    return F.timestamp_micros(time - _START_OF_TIME)
+
+
 def _expiry(time: int) -> int:
     """The first of Spark's milliseconds that is past ``time``."""
     return (time - _START_OF_TIME) // 1000 + 1

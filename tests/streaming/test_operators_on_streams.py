@@ -60,7 +60,7 @@ def test_a_running_total_without_keys_continues_across_micro_batches(spark, tmp_
     totals, measures = job.append_table("totals"), {"sum": total("seq")}
 
     def step(batch):
-        totals.write(continue_totals(batch, [], ["seq"], measures), batch.id)
+        totals.write(continue_totals(batch, batch.rows, [], ["seq"], measures), batch.id)
 
     lines = job.read(str(tmp_path), "text_lines").select("seq")
     job.each_batch(lines, step, state=aggregate(lines, [], measures))

@@ -8,10 +8,12 @@ from pyspark.sql import functions as F
 
 from millrace.plans.catalog import jobs
 from millrace.plans.rides.activity import taxi_turnarounds
+from millrace.plans.trips.matching import ride_fare_pairing
 from millrace.sources.tables import table_path
 from millrace.streaming.eviction import recent_sums
 from millrace.streaming.job import Run, StreamJob
 from millrace.streaming.rolling import earlier_rows
+from tests.support.results import tuples
 from tests.support.work import measured
 
 ROWS = 100
@@ -21,7 +23,7 @@ def _deliver_new_keys(feeds, number: int) -> None:
     """Rows that all stay in the state: unpaired rides, ends without starts, new accounts, words and sensors."""
     ids, now = [7919 * (number * ROWS + row) % 100_003 for row in range(ROWS)], 10_000 * (number + 1)
     feeds.send("taxi_rides", "ride_id is_start event_time", *((ride, ride % 2 == 0, now) for ride in ids))
-    feeds.send("taxi_fares", "ride_id", (-1,))
+    feeds.send("taxi_fares", "ride_id driver_id start_time", *((-1, driver, now) for driver in ids))
     feeds.send("card_transactions", "account_id event_time amount", *((account, now, 1.0) for account in ids))
     feeds.send("text_lines", "line", *((f"w{word}",) for word in ids))
     readings = ((f"s{sensor}", "temperature", now, 70.0) for sensor in ids)
@@ -29,7 +31,8 @@ def _deliver_new_keys(feeds, number: int) -> None:
 
 
 @pytest.mark.parametrize(
-    "name", ["control_word_filter", "fraud_alerts", "long_ride_alerts", "overheat_timers", "ride_fare_pairing"]
+    "name",
+    ["control_word_filter", "fire_early", "fraud_alerts", "long_ride_alerts", "overheat_timers", "ride_fare_pairing"],
 )
 def test_rows_read_and_written_stay_flat_as_history_grows(spark, feeds, name):
     def work_for(*numbers):
@@ -78,6 +81,17 @@ def test_a_stateful_function_is_sent_only_a_few_rows_of_a_hot_key(spark, feeds,
     assert measured(spark, lambda: job.upsert(updates, "updates", ["sensor_id"])).rows_shuffled == 3
 
 
+def test_one_ride_with_very_many_rows_is_one_summary_to_the_state_however_its_pairs_shift(feeds):
+    feeds.send("taxi_rides", "seq ride_id is_start", (0, 2, True))
+    feeds.send("taxi_fares", "seq ride_id", (0, 1))
+    feeds.run(ride_fare_pairing)
+    feeds.send("taxi_rides", "seq ride_id is_start", *((seq, 1, True) for seq in range(1, 2000, 2)))
+    feeds.send("taxi_fares", "seq ride_id", *((seq, 1) for seq in range(2, 2001, 2)))
+    assert [pair[:2] for pair in tuples(feeds.run(ride_fare_pairing))] == [(seq, seq - 1) for seq in range(1, 2000, 2)]
+    relayed = feeds.spark.read.parquet(f"{feeds.output}/checkpoint/intake/rows/step1")
+    assert relayed.where("last_row IS NOT NULL").count() == 1
+
+
 def test_the_pairs_of_one_busy_cab_are_spread_over_all_tasks(spark, feeds):
     wide, half = spark.newSession(), 400
     wide.conf.set("spark.sql.shuffle.partitions", 8)
