@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from millrace.llm.components import connected_components, merge_labels
 from millrace.llm.tiles import compare_in_tiles
 from millrace.llm.words import offsets_of
+from millrace.operators.skew import broadcast_if_small
 from millrace.session import materialize
 
 THRESHOLD = 0.95
@@ -98,7 +99,8 @@ def _range_join(distinct: DataFrame, threshold: float, block_vectors: int, max_p
         F.ceil(F.count_if(~F.col("is_host")) / block_vectors).alias("guest_blocks"),
     )
     returns = "content string, id long, n_links long, linked_id long"
-    return compare_in_tiles(members.join(layouts, cell), cell, partial(_join_tile, threshold), returns)
+    members = members.join(broadcast_if_small(materialize(layouts)), cell)
+    return compare_in_tiles(members, cell, partial(_join_tile, threshold), returns)
 
 
 def assign_cells(directions: np.ndarray, pivots: np.ndarray, radius: float) -> pa.Array:
