@@ -12,7 +12,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 WORD_PATTERN = r"[^\x20\x09-\x0D]+"
@@ -20,6 +20,9 @@ WORD_PATTERN = r"[^\x20\x09-\x0D]+"
 # The arrays derived from a text are many times its size, so a task works on this much text at a time.
 SLICE_BYTES = 1024 * 1024
 
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+_BATCH_BYTES = 8_000_000
+
 # The increment and the finaliser constants of the SplitMix64 generator.
 _GOLDEN_GAMMA = np.uint64(0x9E3779B97F4A7C15)
 _MIX_STEPS = ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB), (31, 1))
@@ -52,7 +55,14 @@ def text_slices(texts: pa.Array, slice_bytes: int = SLICE_BYTES) -> Iterator[pa.
 def text_function(
     compute: Callable[[pa.Array], pa.Array], returns: str, slice_bytes: int = SLICE_BYTES
 ) -> Callable[[Column | str], Column]:
-    """A column function that applies ``compute`` to bounded slices of a text column."""
+    """A column function that applies ``compute`` to bounded slices of a text column.
+
+    On its way to Python a batch is copied several times outside the heap. So unless the active session has set its
+    own limit, this lowers the size of Arrow batches.
+    """
+    settings = SparkSession.active().conf
+    if settings.get(_BATCH_BYTES_SETTING, None) is None:
+        settings.set(_BATCH_BYTES_SETTING, _BATCH_BYTES)
 
     @F.arrow_udf(returns)
     def over_texts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
