@@ -31,6 +31,7 @@ TASK = "task_no"
 MIN_BLOCK_ROWS_SETTING = "spark.millrace.minBlockRows"
 _MIN_BLOCK_ROWS = 1000
 
+_MIN_TASK_ROWS = 10_000
 _BLOCKS_PER_TASK = 4
 _MAX_BLOCKS = 32_768
 _SAMPLES_PER_BLOCK = 32
@@ -59,9 +60,12 @@ class Blocks:
         """Choose cuts by counting and sampling ``df``. The sample's size depends only on the number of blocks."""
         spark, row_total = df.sparkSession, df.count() if row_total is None else row_total
         min_rows = int(spark.conf.get(MIN_BLOCK_ROWS_SETTING, str(_MIN_BLOCK_ROWS)))
-        block_count = min(_BLOCKS_PER_TASK * shuffle_partitions(spark), _MAX_BLOCKS, row_total // min_rows)
+        partitions = shuffle_partitions(spark)
+        block_count = min(_BLOCKS_PER_TASK * partitions, _MAX_BLOCKS, row_total // min_rows)
+        # Keys that aren't cut can use all tasks, however few blocks there are.
+        tasks = min(max(math.ceil(block_count / _BLOCKS_PER_TASK), row_total // _MIN_TASK_ROWS, 1), partitions)
         if block_count < 2:
-            return cls(keys, order)
+            return cls(keys, order, tasks=tasks)
 
         share = min(block_count * _SAMPLES_PER_BLOCK / row_total, 1.0)
         places = df.sample(fraction=share, seed=0).select(_place(df, keys, order).alias(_PLACE))
@@ -71,7 +75,7 @@ class Blocks:
         # Some key must straddle each candidate. Only one that covers a whole block is worth cutting.
         hits = Counter(place["key_hash"] for place in candidates)
         cuts = [place for place in candidates if hits[place["key_hash"]] > 1]
-        return cls(keys, order, cuts, tasks=math.ceil(block_count / _BLOCKS_PER_TASK))
+        return cls(keys, order, cuts, tasks)
 
     @property
     def group(self) -> list[str]:

@@ -6,9 +6,10 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from millrace.operators.blocks import TASK, Blocks
+from millrace.operators.blocks import MIN_BLOCK_ROWS_SETTING, TASK, Blocks
 from millrace.operators.measures import first_row, highest, largest_row, last_row, row_count, total
 from millrace.operators.rolling import first_per_key, running
+from millrace.session import shuffle_partitions
 from tests.support.events import events, plan_of, table
 from tests.support.results import assert_rows
 
@@ -60,6 +61,13 @@ def test_a_key_with_most_of_the_rows_is_spread_evenly(spark, keys, order):
     assert len(loads) == 16 and max(loads) < 1.5 * 200_000 / 16
 
 
+def test_input_that_is_too_small_to_cut_still_uses_all_tasks(spark):
+    uncut = spark.newSession()
+    uncut.conf.set(MIN_BLOCK_ROWS_SETTING, 100_000)
+    blocks = Blocks.sample(uncut.range(50_000), ["id"], ["id"])
+    assert not blocks.cuts and blocks.tasks == shuffle_partitions(uncut)
+
+
 def test_without_a_hot_key_a_scan_is_one_shuffle(spark):
     rows = spark.range(10_000).selectExpr("id", "id DIV 10 AS key")
     assert plan_of(running(rows, ["key"], ["id"], {"n": row_count()})).count("Exchange") == 1
