@@ -1,16 +1,17 @@
 """Near-duplicate embeddings by an exact range join on the unit sphere (Wang, Metwally and Parthasarathy, 2013).
 
-Pivots split the vectors into cells, each vector being at home with its nearest pivot. By the triangle inequality, a
-vector can have a neighbour in another cell only if it lies within the link radius of the border between the two, and
-only then is it copied there as a guest. For each pair of cells just one side is copied, so every link is found in
-exactly one cell and cells are joined independently. A crowded cell is cut into tiles, which return counts and a
-spanning forest and never the pairs.
+Pivots split the vectors into cells, each vector being at home with its nearest pivot. By the triangle inequality, the
+distances of two linked vectors to the border between their homes add up to at most the link radius. So the one nearer
+to the border is within half that radius of it, and only such vectors are copied across as guests. A pair counts where
+that nearer vector is the guest, so every link is found in exactly one cell and cells are joined independently. A
+crowded cell is cut into tiles, which return counts and a spanning forest and never the pairs.
 
 How much the pivots save depends on the data: clustered vectors rarely leave home, while vectors that fill many
-dimensions evenly are near most borders, and then the work is quadratic.
+dimensions evenly visit a share of the cells that shrinks only slowly as pivots are added.
 """
 
 import math
+from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
@@ -18,6 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from millrace.llm.columns import with_fields
 from millrace.llm.components import connected_components, merge_labels
 from millrace.llm.tiles import compare_in_tiles
 from millrace.llm.words import offsets_of
@@ -28,11 +30,52 @@ THRESHOLD = 0.95
 BLOCK_VECTORS = 4096
 MAX_PIVOTS = 4096
 
-# Covers rounding in the distances to borders, which must never keep a vector from a cell that it has to visit.
-_ROUNDING_SLACK = 1e-6
+# Doubles hold the products of unit vectors on this grid exactly, so all tasks agree on who is nearer to a border.
+_GRID = 2.0**-24
 _ROWS_PER_PRODUCT = 512
 
 
+@dataclass(frozen=True)
+class Cells:
+    """The parts of the sphere that are nearest to each pivot. All vectors here come from :func:`grid_directions`."""
+
+    pivots: np.ndarray
+    radius: float
+
+    @property
+    def width(self) -> int:
+        return self.pivots.shape[1]
+
+    def place(self, directions: np.ndarray) -> pa.Array:
+        """For each vector, its ``home`` and all the ``cells`` that it is sent to."""
+        closeness = directions @ self.pivots.T
+        homes, squares = closeness.argmax(axis=1), np.square(self.pivots).sum(axis=1)
+        pivot_distances = np.sqrt(squares[homes, None] + squares - 2 * self.pivots[homes] @ self.pivots.T)
+        reach = self.radius / 2 + _GRID * math.sqrt(self.width)
+        # The distance to the border of two cells is the difference in closeness over the distance between their pivots.
+        rows, visited = np.nonzero(closeness.max(axis=1)[:, None] - closeness <= reach * pivot_distances)
+        cells = pa.ListArray.from_arrays(offsets_of(np.bincount(rows, minlength=len(homes))), visited.astype(np.int32))
+        return pa.record_batch({"home": homes.astype(np.int32), "cells": cells}).to_struct_array()
+
+    def margins(self, directions: np.ndarray, homes: np.ndarray, other_cells: np.ndarray) -> np.ndarray:
+        """For each vector and each of ``other_cells``, how much closer the vector is to the pivot of its home."""
+        distinct, places = np.unique(other_cells, return_inverse=True)
+        at_home = (directions * self.pivots[homes]).sum(axis=1)
+        return (at_home[:, None] - directions @ self.pivots[distinct].T)[:, places]
+
+    def claims(
+        self, cell: int, directions: np.ndarray, homes: np.ndarray, rows: np.ndarray, columns: np.ndarray
+    ) -> np.ndarray:
+        """Which pairs of ``rows`` and ``columns`` count in ``cell``.
+
+        A pair counts in the home of the vector that is further from their border, or else in the lower of the two.
+        """
+        own = self.margins(directions[rows], homes[rows], homes[columns])
+        theirs = self.margins(directions[columns], homes[columns], homes[rows]).T
+        row_hosts = (own > theirs) | (own == theirs) & (homes[rows, None] < homes[columns])
+        return np.where(row_hosts, homes[rows, None] == cell, homes[columns] == cell)
+
+
 def find_similar_vectors(
     vectors: DataFrame,
     threshold: float = THRESHOLD,
@@ -83,38 +126,32 @@ def _range_join(distinct: DataFrame, threshold: float, block_vectors: int, max_p
     """For each tile and each vector with links there: how many rows it links with, and an id it is connected to."""
     n_pivots = min(math.ceil(2 * distinct.count() / block_vectors), max_pivots)
     chosen = distinct.orderBy("content").limit(n_pivots).select("vector").toArrow()["vector"].combine_chunks()
-    pivots = _directions(chosen, max(chosen.value_lengths().to_pylist(), default=1))
-    radius = math.sqrt(2 - 2 * threshold)
+    width = max(chosen.value_lengths().to_pylist(), default=1)
+    cells = Cells(grid_directions(chosen, width), radius=math.sqrt(2 - 2 * threshold))
 
-    @F.arrow_udf("array<struct<cell: int, is_host: boolean>>")
-    def cells(vectors: pa.Array) -> pa.Array:
+    @F.arrow_udf("home int, cells array<int>")
+    def place(vectors: pa.Array) -> pa.Array:
         parts = (vectors[start : start + _ROWS_PER_PRODUCT] for start in range(0, len(vectors), _ROWS_PER_PRODUCT))
-        return pa.concat_arrays([assign_cells(_directions(part, pivots.shape[1]), pivots, radius) for part in parts])
+        return pa.concat_arrays([cells.place(grid_directions(part, width)) for part in parts])
 
     cell = ["length", "cell"]
-    placed = materialize(distinct.withColumns({"length": F.size("vector"), "cells": cells("vector")}))
-    members = placed.select("*", F.inline("cells")).drop("cells")
+    placed = materialize(with_fields(distinct.withColumn("length", F.size("vector")), place("vector")))
+    members = placed.withColumn("cell", F.explode("cells")).withColumn("is_host", F.expr("cell = home")).drop("cells")
     layouts = members.groupBy(cell).agg(
         F.ceil(F.count_if("is_host") / block_vectors).alias("host_blocks"),
         F.ceil(F.count_if(~F.col("is_host")) / block_vectors).alias("guest_blocks"),
     )
     returns = "content string, id long, n_links long, linked_id long"
     members = members.join(broadcast_if_small(materialize(layouts)), cell)
-    return compare_in_tiles(members, cell, partial(_join_tile, threshold), returns)
+    return compare_in_tiles(members, cell, partial(_join_tile, cells, threshold), returns)
 
 
-def assign_cells(directions: np.ndarray, pivots: np.ndarray, radius: float) -> pa.Array:
-    """For each vector, its home cell and the cells that it visits as a guest."""
-    closeness = directions @ pivots.T
-    homes, cells = closeness.argmax(axis=1), np.arange(len(pivots))
-    pivot_distances = np.sqrt(np.maximum(2 - 2 * pivots[homes] @ pivots.T, 0))
-    # The distance to the border of two cells is the difference in closeness over the distance between their pivots.
-    is_near_border = closeness.max(axis=1)[:, None] - closeness <= radius * pivot_distances + _ROUNDING_SLACK
-    # Of two cells, the lower sends its vectors if the numbers add up to an even sum, so all cells get a like share.
-    sends = (homes[:, None] < cells) == ((homes[:, None] + cells) % 2 == 0)
-    rows, visited = np.nonzero(is_near_border & sends | (homes[:, None] == cells))
-    visits = pa.record_batch({"cell": visited.astype(np.int32), "is_host": visited == homes[rows]}).to_struct_array()
-    return pa.ListArray.from_arrays(offsets_of(np.bincount(rows, minlength=len(homes))), visits)
+def grid_directions(vectors: pa.Array, width: int) -> np.ndarray:
+    """Unit vectors in ``width`` dimensions, rounded to a fine grid. Leaving dimensions out only brings them closer."""
+    matrix = _matrix(vectors, width)
+    # Unlike a plain sum, a running one is rounded alike however far the rows of a batch are padded.
+    norms = np.sqrt(np.square(matrix).cumsum(axis=1)[:, -1:])
+    return np.round(matrix[:, :width] / norms / _GRID) * _GRID
 
 
 def _matrix(vectors: pa.Array, min_width: int = 1) -> np.ndarray:
@@ -126,25 +163,28 @@ def _matrix(vectors: pa.Array, min_width: int = 1) -> np.ndarray:
     return np.ldexp(matrix, -np.frexp(np.abs(matrix).max(axis=1))[1][:, None])
 
 
-def _directions(vectors: pa.Array, width: int) -> np.ndarray:
-    """Unit vectors in ``width`` dimensions. Leaving further ones out only brings vectors closer, and loses no link."""
-    matrix = _matrix(vectors, width)
-    return (matrix / np.linalg.norm(matrix, axis=1)[:, None])[:, :width]
-
-
-def _join_tile(threshold: float, tile: pa.Table, is_alone: bool) -> pa.Table:
-    matrix, is_left = _matrix(tile["vector"].chunk(0)), tile["is_left"].to_numpy()
-    ids, n_rows, norms = tile["id"].to_numpy(), tile["n_rows"].to_numpy(), np.linalg.norm(matrix, axis=1)
+def _join_tile(cells: Cells, threshold: float, tile: pa.Table, is_alone: bool) -> pa.Table:
+    """Count and connect the links of a tile. Single precision screens all pairs, and double precision decides."""
+    vectors, cell = tile["vector"].chunk(0), tile["cell"][0].as_py()
+    ids, n_rows, homes, is_left = (tile[name].to_numpy() for name in ("id", "n_rows", "home", "is_left"))
+    matrix, directions = _matrix(vectors), grid_directions(vectors, cells.width)
+    norms = np.linalg.norm(matrix, axis=1)
+    rough = (matrix / norms[:, None]).astype(np.float32)
+    rough_threshold = threshold - (matrix.shape[1] + 2) * np.finfo(np.float32).eps
     lefts, rights = np.flatnonzero(is_left), np.flatnonzero(is_left == is_alone)
-    right_matrix, right_norms = matrix[rights].T, norms[rights]
+    rough_rights = rough[rights].T
     n_links, labels = np.zeros(len(ids), np.int64), np.arange(len(ids))
     for start in range(0, len(lefts), _ROWS_PER_PRODUCT):
         rows = lefts[start : start + _ROWS_PER_PRODUCT]
-        is_link = matrix[rows] @ right_matrix / (norms[rows, None] * right_norms) >= threshold
+        may_link = rough[rows] @ rough_rights >= rough_threshold
         if is_alone:
-            is_link &= rows[:, None] < rights
+            may_link &= rows[:, None] < rights
+        open_rows, open_columns = may_link.any(axis=1), may_link.any(axis=0)
+        rows, columns, is_link = rows[open_rows], rights[open_columns], may_link[open_rows][:, open_columns]
+        is_link &= matrix[rows] @ matrix[columns].T / (norms[rows, None] * norms[columns]) >= threshold
+        is_link &= cells.claims(cell, directions, homes, rows, columns)
         for place in np.flatnonzero(is_link.any(axis=1)):
-            row, partners = rows[place], rights[is_link[place]]
+            row, partners = rows[place], columns[is_link[place]]
             n_links[row] += n_rows[partners].sum()
             n_links[partners] += n_rows[row]
             merge_labels(labels, np.append(partners, row))

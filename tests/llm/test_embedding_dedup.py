@@ -1,7 +1,10 @@
+from itertools import product
+
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from millrace.llm.embedding_dedup import assign_cells, find_similar_vectors
+from millrace.llm.embedding_dedup import Cells, find_similar_vectors, grid_directions
 from tests.llm.corpus import smallest_reachable, with_strangers
 from tests.support.awkward_tables import INF, NAN
 from tests.support.events import table
@@ -16,16 +19,25 @@ def _unit(vectors):
     return vectors / np.linalg.norm(vectors, axis=1)[:, None]
 
 
+def _assert_equals_all_pairs(spark, vectors, block_vectors):
+    is_link = (_unit(vectors) @ _unit(vectors).T >= 0.95) & ~np.eye(len(vectors), dtype=bool)
+    groups = smallest_reachable(range(len(vectors)), np.argwhere(is_link).tolist())
+    found = find_similar_vectors(_vectors(spark, enumerate(vectors.tolist())), block_vectors=block_vectors)
+    assert_rows(found, [(at, is_link[at].sum(), group, at == group) for at, group in groups.items()])
+
+
 @pytest.mark.parametrize("block_vectors", [4096, 24])
 def test_links_and_groups_equal_a_comparison_of_all_pairs(spark, block_vectors):
     chance = np.random.default_rng(0)
     scattered = chance.normal(size=(400, 5))
     crowd = scattered[0] + 0.2 * chance.normal(size=(150, 5))
     vectors = chance.permutation(np.vstack([scattered, crowd, scattered[[1] * 40], 3 * scattered[:9]]))
-    is_link = (_unit(vectors) @ _unit(vectors).T >= 0.95) & ~np.eye(len(vectors), dtype=bool)
-    groups = smallest_reachable(range(len(vectors)), np.argwhere(is_link).tolist())
-    found = find_similar_vectors(_vectors(spark, enumerate(vectors.tolist())), block_vectors=block_vectors)
-    assert_rows(found, [(at, is_link[at].sum(), group, at == group) for at, group in groups.items()])
+    _assert_equals_all_pairs(spark, vectors, block_vectors)
+
+
+def test_pairs_that_mirror_each_other_at_a_border_count_once(spark):
+    lattice = np.array([point for point in product(range(-3, 4), repeat=3) if any(point)], float)
+    _assert_equals_all_pairs(spark, lattice, block_vectors=16)
 
 
 def test_unusable_vectors_link_with_nothing_and_odd_ones_like_any_other(spark):
@@ -46,7 +58,9 @@ def test_an_empty_table(spark):
     assert_rows(find_similar_vectors(_vectors(spark, [])), [])
 
 
-def test_only_vectors_near_a_border_are_copied_and_only_from_one_side():
-    directions = _unit(np.array([[1, 0.1], [0.1, 1], [1, 0.9], [0.9, 1]]))
-    visits = assign_cells(directions, np.eye(2), radius=0.2).value_lengths().to_pylist()
-    assert visits[:2] == [1, 1] and sorted(visits[2:]) == [1, 2]
+def test_only_vectors_within_half_the_radius_of_a_border_are_copied():
+    # Their distances to the diagonal are 0.17, 0.17, 0.05 and 0.05.
+    directions = grid_directions(pa.array([[1, 0.7], [0.7, 1], [1, 0.9], [0.9, 1]]), 2)
+    placed = Cells(np.eye(2), radius=0.2).place(directions)
+    assert placed.field("home").to_pylist() == [0, 1, 0, 1]
+    assert placed.field("cells").to_pylist() == [[0], [1], [0, 1], [0, 1]]
