@@ -44,8 +44,9 @@ def decode_pieces(
 ) -> DataFrame:
     """Add the text that each sequence of ids spells as ``text_column``, in place of any column of that name.
 
-    This undoes :func:`encode_pieces` up to normalisation: the word mark U+2581 comes back as a space. Null gives null;
-    :meth:`PieceTransducer.decode` says what becomes of ids that no text encodes to.
+    This undoes :func:`encode_pieces` up to normalisation: what the model's rules rewrote stays so, and the word mark
+    U+2581 comes back as a space. Null gives null; :meth:`PieceTransducer.decode` says what becomes of ids that no text
+    encodes to.
     """
 
     @F.arrow_udf("string")

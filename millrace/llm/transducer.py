@@ -2,7 +2,7 @@
 
 The transducer is the composition of three parts, with weights in the tropical semiring:
 
-- The *normaliser* opens a text with the word mark and reads a space as that mark.
+- The *normaliser* applies the model's rewriting rules, opens a text with the word mark and reads a space as that mark.
 - The *lexicon* is a trie that emits a piece where one ends, with a fallback arc that spells an unknown character in
   bytes. In a unigram model a piece weighs minus its score.
 - The *grammar* weighs each pair of neighbouring pieces. For a unigram model it is all zeros. For a BPE model, which no
@@ -14,16 +14,14 @@ All functions here work on many inputs at once.
 """
 
 import math
-from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from sentencepiece import sentencepiece_model_pb2
 
-from millrace.llm.words import offsets_of, slices
-
-WORD_MARK = "▁"
+from millrace.llm.normaliser import WORD_MARK, Normaliser
+from millrace.llm.words import bytes_and_offsets, offsets_of, slices
 
 _N_CODE_POINTS = 0x110000
 _NONE = -1
@@ -128,36 +126,21 @@ class _MergeGrammar:
         return weights
 
 
-@dataclass(frozen=True)
-class _Normaliser:
-    adds_mark: bool
-    squeezes_spaces: bool
-
-    def apply(self, texts: pa.Array) -> pa.Array:
-        """Texts as the lexicon reads them, but with a space for each word mark."""
-        if self.squeezes_spaces:
-            texts = pc.replace_substring_regex(pc.ascii_trim(texts, " "), " +", " ")
-        if self.adds_mark:
-            texts = pc.if_else(pc.equal(texts, ""), texts, pc.binary_join_element_wise("", texts, " "))
-        texts = pc.replace_substring(texts, WORD_MARK, " ")
-        return pc.ascii_rtrim(texts, " ") if self.squeezes_spaces else texts
-
-
 class PieceTransducer:
-    """Encodes and decodes as SentencePiece does, for unigram and BPE models with byte fallback.
+    """Encodes and decodes as SentencePiece does, for unigram and BPE models.
 
-    Models that rewrite characters by a rule table, or that have user-defined or unused pieces, are refused.
+    Without byte fallback, a run of unknown characters is one unknown piece. A model that this would encode wrongly,
+    such as one with user-defined or unused pieces, is refused.
     """
 
     def __init__(self, model_bytes: bytes) -> None:
         model = sentencepiece_model_pb2.ModelProto.FromString(model_bytes)
         _require_supported(model)
-        kinds, spec = model.SentencePiece, model.normalizer_spec
-        self.normaliser = _Normaliser(spec.add_dummy_prefix, spec.remove_extra_whitespaces)
-        entries = list(enumerate(model.pieces))
+        self.normaliser = Normaliser(model.normalizer_spec)
+        kinds, entries = model.SentencePiece, list(enumerate(model.pieces))
         ids = {entry.piece.replace(WORD_MARK, " "): at for at, entry in entries if entry.type == kinds.NORMAL}
         byte_ids = {int(entry.piece[1:-1], 16): at for at, entry in entries if entry.type == kinds.BYTE}
-        self.byte_ids = np.array([byte_ids[byte] for byte in range(256)], np.int32)
+        self.byte_ids = np.array([byte_ids[byte] for byte in range(256)], np.int32) if byte_ids else None
         self.unknown_id = model.trainer_spec.unk_id
 
         surfaces = {at: piece.encode() for piece, at in ids.items()}
@@ -205,18 +188,29 @@ class PieceTransducer:
         offsets = offsets_of(sequences.value_lengths().fill_null(0).to_numpy())
         surfaces = self.surfaces.take(ids)
         spelled = pc.binary_join(pa.ListArray.from_arrays(offsets, surfaces), pa.scalar(b""))
-        audible = np.flatnonzero(pc.binary_length(surfaces).to_numpy())
-        has_mark = np.append(self.opens_word[ids[audible]], False)[np.searchsorted(audible, offsets[:-1])]
-        skipped = (has_mark & self.normaliser.adds_mark).tolist()
+        skipped = self._opening_marks(ids, pc.binary_length(surfaces).to_numpy(), offsets).tolist()
         texts = [text[skip:].decode(errors="replace") for text, skip in zip(spelled.to_pylist(), skipped)]
         return pc.if_else(sequences.is_null(), None, pa.array(texts, pa.string()))
 
+    def _opening_marks(self, ids: np.ndarray, lengths: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+        """How many word marks each sequence loses: its first word's, and if spaces are squeezed, bare ones before."""
+        squeezes = self.normaliser.squeezes_spaces
+        has_mark = self.opens_word[ids] & (self.normaliser.adds_mark or squeezes)
+        audible = np.flatnonzero(lengths > (has_mark & squeezes))
+        firsts = np.append(audible, len(ids))[np.searchsorted(audible, offsets[:-1])]
+        marks_before = offsets_of(has_mark)
+        return marks_before[np.minimum(firsts + 1, offsets[1:])] - marks_before[offsets[:-1]]
+
     def _encode_words(self, words: pa.Array) -> pa.Array:
-        encoded, word_offsets = _bytes_and_offsets(words)
+        encoded, word_offsets = bytes_and_offsets(words)
         characters = np.frombuffer(encoded.tobytes().decode().encode("utf-32-le"), "<u4").astype(np.int64)
         byte_at = np.append(np.flatnonzero(encoded & 0xC0 != 0x80), len(encoded))
         word_starts = np.searchsorted(byte_at, word_offsets)
         starts, pieces = self._shortest_path(len(characters), *self._compose(characters, word_starts))
+        if self.byte_ids is None:
+            is_unknown = pieces == self.unknown_id
+            stays = ~(is_unknown & np.roll(is_unknown, 1)) | np.isin(starts, word_starts)
+            return pa.ListArray.from_arrays(np.searchsorted(starts[stays], word_starts), pieces[stays].astype(np.int32))
 
         is_spelled = pieces == self.unknown_id
         lengths = np.where(is_spelled, byte_at[starts + 1] - byte_at[starts], 1)
@@ -282,10 +276,12 @@ class PieceTransducer:
 def _require_supported(model: "sentencepiece_model_pb2.ModelProto") -> None:
     trainer, kinds = model.trainer_spec, model.SentencePiece
     pieces = {entry.piece for entry in model.pieces if entry.type == kinds.NORMAL}
+    n_bytes = sum(entry.type == kinds.BYTE for entry in model.pieces)
     faults = {
         "is neither unigram nor BPE": trainer.model_type not in (trainer.UNIGRAM, trainer.BPE),
-        "has no byte fallback": not trainer.byte_fallback,
-        "normalises by a rule table": model.normalizer_spec.precompiled_charsmap,
+        "has byte pieces but no byte fallback": n_bytes > 0 and not trainer.byte_fallback,
+        "lacks pieces for its byte fallback": n_bytes < 256 and trainer.byte_fallback,
+        "rewrites the text that it decodes": model.denormalizer_spec.precompiled_charsmap,
         "doesn't mark words at their start": trainer.treat_whitespace_as_suffix
         or not model.normalizer_spec.escape_whitespaces,
         "has user-defined or unused pieces": any(e.type in (kinds.USER_DEFINED, kinds.UNUSED) for e in model.pieces),
@@ -297,15 +293,9 @@ def _require_supported(model: "sentencepiece_model_pb2.ModelProto") -> None:
             raise ValueError(f"This SentencePiece model {fault}, which is not supported")
 
 
-def _bytes_and_offsets(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The UTF-8 bytes of texts without nulls, end to end, and where each text starts."""
-    whole = pc.binary_join(pa.ListArray.from_arrays([0, len(texts)], texts), "")[0]
-    return np.frombuffer(whole.as_buffer(), np.uint8), offsets_of(pc.binary_length(texts).to_numpy())
-
-
 def _split_before_spaces(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     """All words, each with the spaces before it, and where the words of each text start."""
-    encoded, text_offsets = _bytes_and_offsets(texts)
+    encoded, text_offsets = bytes_and_offsets(texts)
     is_space = encoded == ord(" ")
     is_cut = np.zeros(len(encoded) + 1, bool)
     is_cut[1:-1] = is_space[1:] & ~is_space[:-1]

@@ -80,6 +80,12 @@ def offsets_of(lengths: np.ndarray | list[int]) -> np.ndarray:
     return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])
 
 
+def bytes_and_offsets(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The UTF-8 bytes of texts without nulls, end to end, and where each text starts."""
+    whole = pc.binary_join(pa.ListArray.from_arrays([0, len(texts)], texts), "")[0]
+    return np.frombuffer(whole.as_buffer(), np.uint8), offsets_of(pc.binary_length(texts).to_numpy())
+
+
 def mix(values: np.ndarray) -> np.ndarray:
     """Scramble unsigned 64-bit values one to one."""
     for shift, factor in _MIX_STEPS:

@@ -4,7 +4,7 @@ from pathlib import Path
 
 import pyarrow as pa
 import pytest
-from sentencepiece import SentencePieceProcessor
+from sentencepiece import SentencePieceNormalizer, SentencePieceProcessor
 from sentencepiece.sentencepiece_model_pb2 import ModelProto
 
 from millrace.llm.sentence_pieces import DEFAULT_MODEL, decode_pieces, encode_pieces, load_transducer
@@ -32,6 +32,15 @@ def _tricky_texts(library):
     return [*glued, *runs, *ODD_TEXTS[1:], "<s> </s><unk><0x41>", "a▁ b▁", "𠀀ꙮ"]
 
 
+def _assert_like_the_library(model, texts):
+    library = SentencePieceProcessor(model_proto=model.SerializeToString())
+    transducer = PieceTransducer(model.SerializeToString())
+    ids = transducer.encode(pa.array(texts))
+    assert ids.to_pylist() == library.encode(texts)
+    assert transducer.decode(ids).to_pylist() == library.decode(ids.to_pylist())
+    assert transducer.encode(pa.array([None, ""])).to_pylist() == [None, []]
+
+
 def test_the_shortest_path_is_what_the_library_encodes_and_decodes(transducer, model_bytes):
     library = SentencePieceProcessor(model_proto=model_bytes)
     texts = _tricky_texts(library)
@@ -40,6 +49,28 @@ def test_the_shortest_path_is_what_the_library_encodes_and_decodes(transducer, m
     assert transducer.decode(ids).to_pylist() == library.decode(ids.to_pylist())
 
 
+@pytest.mark.parametrize("rules", ["nmt_nfkc", "nfkc_cf"])
+@pytest.mark.parametrize("squeezes_spaces", [False, True])
+def test_rewriting_rules_are_applied_as_the_library_does(model_bytes, rules, squeezes_spaces):
+    model = ModelProto.FromString(model_bytes)
+    compiled = ModelProto.FromString(SentencePieceNormalizer(rule_name=rules).serialized_model_proto())
+    model.normalizer_spec.precompiled_charsmap = compiled.normalizer_spec.precompiled_charsmap
+    model.normalizer_spec.remove_extra_whitespaces = squeezes_spaces
+    # Characters that combine with their neighbours, expand, turn into spaces or vanish.
+    alphabet = "aeEoé\u0301\u0302\u0323\u0344\u1100\u1161\u11a8ㄱㅏｶﾞﬁ①Ａ㍿¨ﷺ \u00a0\u3000▁\t\n\x00\x01\u200b\ufeff😀"
+    chance = random.Random(0)
+    texts = ["".join(chance.choices(alphabet, k=chance.randrange(12))) for _ in range(20_000)]
+    _assert_like_the_library(model, [*texts, "".join(texts) * 5])
+
+
+def test_without_byte_fallback_a_run_of_unknown_characters_is_one_piece(model_bytes):
+    model = ModelProto.FromString(model_bytes)
+    model.trainer_spec.byte_fallback = False
+    del model.pieces[3:259]
+    chance = random.Random(0)
+    _assert_like_the_library(model, ["".join(chance.choices("𠀀ꙮ\n at", k=chance.randrange(9))) for _ in range(3000)])
+
+
 def test_with_unigram_weights_the_path_scores_as_well_as_the_librarys(model_bytes):
     # The scores are made up, to read the same pieces as a unigram model.
     model, chance = ModelProto.FromString(model_bytes), random.Random(0)
