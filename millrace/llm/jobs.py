@@ -82,15 +82,16 @@ def secret_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The credentials in each document, with every source as an owner and every document as a repository.
 
     The counts by kind and ``base_sha256`` cover what the patterns establish by themselves. ``spans`` also lists the
-    looser finds that only one owner holds.
+    looser finds that only one owner holds. Each row gets the spans of its own text, also if its id is null or repeated.
     """
     docs = read_corpus_table(spark, data_dir, "documents")
+    docs = docs.select("doc_id", "source", "text", F.struct("doc_id", F.xxhash64("text")).alias("version"))
     base_kinds = [detector.kind for detector in DEFAULT_DETECTORS if not detector.tentative]
     counts = {f"n_{kind}": F.count_if(F.col("kind") == kind) for kind in base_kinds}
     verdicts = {f"n_{verdict}": F.count_if(F.col("verdict") == verdict) for verdict in ("live", "example")}
     spans = {"base": span_list(base_kinds), "spans": span_list([detector.kind for detector in DEFAULT_DETECTORS])}
     columns = (column.alias(name) for name, column in (counts | verdicts | spans).items())
-    summaries = find_secrets(docs).groupBy("doc_id").agg(*columns)
-    report = join_on_group(docs.select("doc_id"), summaries, ["doc_id"], "left")
+    summaries = find_secrets(docs, id_column="version").groupBy("version").agg(*columns)
+    report = join_on_group(docs.select("doc_id", "version"), summaries, ["version"], "left")
     report = report.fillna(0, [*counts, *verdicts]).fillna("")
     return report.select("doc_id", *counts, F.sha2("base", 256).alias("base_sha256"), "spans", *verdicts)

@@ -17,7 +17,7 @@ from millrace.llm.sentence_pieces import DEFAULT_MODEL
 from millrace.plans.catalog import result_sql
 from tests.llm.corpus import ODD_TEXTS, near_duplicate_groups, prose, with_strangers, without_shared_lines, words_of
 from tests.support.events import table
-from tests.support.results import assert_same_result, run_sql
+from tests.support.results import assert_rows, assert_same_result, run_sql
 
 SCHEMA = "doc_id BIGINT, text STRING, lang STRING, source STRING, n_chars BIGINT"
 
@@ -67,6 +67,15 @@ def test_the_secret_report_has_a_row_for_every_document(spark, tmp_path):
     ]
 
 
+def test_texts_that_share_an_id_or_have_none_keep_their_own_spans(spark, tmp_path):
+    # The credentials are made up for the test.
+    spans = {"passwd=k9Lm2Qx7Zt": "assign:0:17", "my token=p0Wv8Rr3Yb": "assign:3:19", "nothing here": ""}
+    rows = [(doc_id, text, None, None, None) for doc_id in (1, None) for text in spans] * 2
+    table(spark, SCHEMA, rows).write.parquet(f"{tmp_path}/documents.parquet")
+    report = jobs.secret_report(spark, str(tmp_path)).select("doc_id", "spans")
+    assert_rows(report, [(doc_id, spans[text]) for doc_id, text, *_ in rows])
+
+
 def test_toxicity_is_right_for_most_documents_whose_labels_it_never_saw(spark, sample_data):
     data = sample_data.with_name("sf0.01")
     scores = jobs.toxicity_scores(spark, str(data)).where("held_out")
