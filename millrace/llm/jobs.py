@@ -9,7 +9,7 @@ from millrace.llm.mixing import cycling_weights, mix_sources
 from millrace.llm.near_duplicates import find_near_duplicates
 from millrace.llm.quality import judge_quality
 from millrace.llm.secret_scan import DEFAULT_DETECTORS, find_secrets, span_list
-from millrace.llm.sentence_pieces import decode_pieces, encode_pieces, load_transducer
+from millrace.llm.sentence_pieces import load_transducer, round_trip_pieces
 from millrace.llm.tables import read_corpus_table
 from millrace.llm.toxicity import score_toxicity, train_toxicity
 from millrace.llm.words import word_count
@@ -38,9 +38,8 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def piece_encoding(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
     """The SentencePiece ids of every document, and whether they decode to its text again."""
-    transducer = load_transducer(model_path)
-    encoded = encode_pieces(read_corpus_table(spark, data_dir, "documents"), transducer)
-    return decode_pieces(encoded, transducer, text_column="decoded").select(
+    docs = read_corpus_table(spark, data_dir, "documents")
+    return round_trip_pieces(docs, load_transducer(model_path)).select(
         "doc_id",
         "token_ids",
         F.coalesce(F.array_size("token_ids"), F.lit(0)).cast("long").alias("n_tokens"),

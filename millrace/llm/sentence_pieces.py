@@ -12,6 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from millrace.llm.columns import with_fields
 from millrace.llm.transducer import PieceTransducer
 from millrace.llm.words import slices, text_function
 
@@ -52,6 +53,26 @@ def decode_pieces(
     @F.arrow_udf("string")
     def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for sequences in batches:
-            yield from map(transducer.decode, slices(sequences, sequences.value_lengths(), _SLICE_TOKENS))
+            yield from _decode_in_slices(transducer, sequences)
 
     return rows.withColumn(text_column, decode(ids_column))
+
+
+def round_trip_pieces(docs: DataFrame, transducer: PieceTransducer, text_column: str = "text") -> DataFrame:
+    """Add each text's ``token_ids`` and what they are ``decoded`` to, in place of any columns of those names.
+
+    The result is that of :func:`encode_pieces` and then :func:`decode_pieces`, but a task needs just one Python worker
+    and the ids cross over only once.
+    """
+
+    def round_trip(texts: pa.Array) -> pa.Array:
+        ids = transducer.encode(texts)
+        decoded = pa.concat_arrays(_decode_in_slices(transducer, ids))
+        return pa.record_batch({"token_ids": ids, "decoded": decoded}).to_struct_array()
+
+    returns = "token_ids array<int>, decoded string"
+    return with_fields(docs, text_function(round_trip, returns, _SLICE_BYTES)(text_column))
+
+
+def _decode_in_slices(transducer: PieceTransducer, sequences: pa.Array) -> Iterator[pa.Array]:
+    return map(transducer.decode, slices(sequences, sequences.value_lengths(), _SLICE_TOKENS))

@@ -7,7 +7,7 @@ import pytest
 from sentencepiece import SentencePieceNormalizer, SentencePieceProcessor
 from sentencepiece.sentencepiece_model_pb2 import ModelProto
 
-from millrace.llm.sentence_pieces import DEFAULT_MODEL, decode_pieces, encode_pieces, load_transducer
+from millrace.llm.sentence_pieces import DEFAULT_MODEL, decode_pieces, encode_pieces, load_transducer, round_trip_pieces
 from millrace.llm.transducer import PieceTransducer
 from tests.llm.corpus import ODD_TEXTS, documents, prose, with_strangers
 from tests.support.events import plan_of
@@ -95,6 +95,15 @@ def test_odd_repeated_and_very_long_texts_round_trip_without_a_shuffle(spark, tr
     assert_rows(decode_pieces(encode_pieces(documents(spark, []), transducer), transducer), [])
 
 
+def test_a_round_trip_in_one_python_pass_equals_the_two_steps(spark, transducer):
+    docs = with_strangers(documents(spark, [*ODD_TEXTS, *ODD_TEXTS, prose(1, 200_000)]), "token_ids", "decoded")
+    at_once = round_trip_pieces(docs, transducer)
+    assert plan_of(at_once).count("over_texts(") == 1
+    in_steps = decode_pieces(encode_pieces(docs, transducer), transducer, text_column="decoded")
+    assert at_once.toArrow().sort_by("doc_id") == in_steps.toArrow().sort_by("doc_id")
+    assert_rows(round_trip_pieces(documents(spark, []), transducer), [])
+
+
 def test_ids_that_no_text_encodes_to(transducer):
     word = transducer.encode(pa.array(["hi"]))[0].as_py()
     sequences = pa.array([[1, *word, 2], [None], [-1], [10**6], [3 + 0xFF], [], None], pa.list_(pa.int32()))
