@@ -13,7 +13,7 @@ from millrace.session import no_rows
 from millrace.sources.tables import SCHEMAS
 from millrace.streaming.arrival import Stamped, latest_time
 from millrace.streaming.job import ONCE, Run, StreamJob
-from millrace.streaming.keyed_logic import ConnectedLogic, KeyContext, run_logic
+from millrace.streaming.keyed_logic import BUCKETS, ConnectedLogic, KeyContext, run_logic
 from millrace.streaming.micro_batch import MicroBatch
 from millrace.streaming.pairing import pair_feeds, unpaired_rows
 
@@ -92,11 +92,12 @@ class AwaitCounterpart(ConnectedLogic):
 
     def _unmatched(self, ride: dict) -> tuple[str, int, int] | None:
         """The feed, seq and deadline of the row that waits, unless its counterpart has come in time."""
-        arrived = (feed for feed in _FEEDS if ride.get(f"{feed}_seq") is not None)
-        waiting, *counterpart = sorted(arrived, key=lambda feed: ride[f"{feed}_seq"])
-        deadline = ride[f"{waiting}_at"] + self.timeout
-        is_matched = any(ride[f"{feed}_at"] < deadline for feed in counterpart)
-        return None if is_matched else (waiting, ride[f"{waiting}_seq"], deadline)
+        ride_seq, fare_seq = ride.get("ride_seq"), ride.get("fare_seq")
+        if fare_seq is None or (ride_seq is not None and ride_seq <= fare_seq):
+            feed, seq, deadline, counterpart_at = "ride", ride_seq, ride["ride_at"] + self.timeout, ride.get("fare_at")
+        else:
+            feed, seq, deadline, counterpart_at = "fare", fare_seq, ride["fare_at"] + self.timeout, ride.get("ride_at")
+        return None if counterpart_at is not None and counterpart_at < deadline else (feed, seq, deadline)
 
     @staticmethod
     def _revise(report: tuple, ride: dict) -> tuple:
@@ -105,9 +106,12 @@ class AwaitCounterpart(ConnectedLogic):
 
 
 def unmatched_ride_timeouts(
-    spark: SparkSession, data_dir: str, run: Run = ONCE, *, timeout: str = "5 minutes"
+    spark: SparkSession, data_dir: str, run: Run = ONCE, *, timeout: str = "5 minutes", buckets: int = BUCKETS
 ) -> DataFrame:
-    """Keep a table of the rides whose START or fare has had no counterpart within ``timeout``."""
+    """Keep a table of the rides whose START or fare has had no counterpart within ``timeout``.
+
+    The rides are remembered in up to ``buckets`` entries of the state store. Keep that number when resuming.
+    """
     job = StreamJob(spark, "unmatched_ride_timeouts", run)
 
     def first_rows(batch: MicroBatch) -> Stamped:
@@ -116,7 +120,7 @@ def unmatched_ride_timeouts(
         return Stamped(first_per_key(batch.rows, [*_RIDE, INPUT], "seq"), clock)
 
     feeds = _starts_and_fares(*(job.read(data_dir, table) for table in _TABLES)).drop(*_FEEDS)
-    reports = run_logic(job, feeds, first_rows, _RIDE, "arrived_at", ["seq"], AwaitCounterpart(timeout))
+    reports = run_logic(job, feeds, first_rows, _RIDE, "arrived_at", ["seq"], AwaitCounterpart(timeout), buckets)
     return job.apply(reports, "timeouts", _RIDE, "revision").drop("revision")
 
 

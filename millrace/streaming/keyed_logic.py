@@ -1,23 +1,60 @@
 """User logic that sees each key's rows in order, with its own state and timers, under ``transformWithState``.
 
 This is the way out for rules that no aggregate or join expresses. Times are epoch microseconds throughout.
+
+A call from Python to the state store costs far more than the logic for a row. So keys are hashed into buckets, and the
+keys of a bucket share one entry of the store, and one of Spark's timers, which is set for the earliest of theirs.
 """
 
 from abc import ABC, abstractmethod
+from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from operator import itemgetter
 from typing import Any, NamedTuple
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame, Row, Window
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StatefulProcessorHandle
 from pyspark.sql.types import StructType
 
+from millrace.functions.numbers import floor_div
 from millrace.operators.episodes import CLOSES_EPISODE, EPISODE_NO, Episodes, split_episodes
 from millrace.operators.unions import INPUT
 from millrace.streaming.arrival import Stamped
 from millrace.streaming.job import StreamJob
 from millrace.streaming.micro_batch import MicroBatch
-from millrace.streaming.timers import TimedProcessor, Timers, process_with_timers, with_clock
+from millrace.streaming.packing import pack
+from millrace.streaming.timers import TimedProcessor, Timers, in_micros, process_with_timers, with_clock
+
+BUCKETS = 65_536
+
+_PARCEL_ROWS = 32
+
+_BUCKET = "_bucket"
+_PACKED_KEY = "_packed_key"
+
+
+class KeyTimers:
+    """The timers of one key. Times are rounded down to milliseconds, with at most one timer each."""
+
+    def __init__(self, times: Iterable[int] = ()):
+        self.times = set(times)
+
+    def set(self, time: int) -> None:
+        """Ask to be woken once time is strictly past ``time``."""
+        self.times.add(time // 1000 * 1000)
+
+    def delete(self, time: int) -> None:
+        """Withdraw a timer, if it is set."""
+        self.times.discard(time // 1000 * 1000)
+
+    def clear(self) -> None:
+        """Withdraw all timers."""
+        self.times.clear()
+
+    def earliest(self) -> int | None:
+        """The time of the next timer."""
+        return min(self.times) if self.times else None
 
 
 class KeyContext(NamedTuple):
@@ -25,7 +62,7 @@ class KeyContext(NamedTuple):
 
     key: tuple
     state: dict[str, Any]
-    timers: Timers
+    timers: KeyTimers
 
 
 class KeyedLogic(ABC):
@@ -62,50 +99,96 @@ def run_logic(
     time: str,
     order: Sequence[str],
     logic: KeyedLogic,
+    buckets: int = BUCKETS,
 ) -> DataFrame:
     """A stream of the keys with what ``logic`` yields for them.
 
     ``prepare`` says which rows of a micro-batch the logic gets, and how far time has got after them. A key's rows of
     one micro-batch are sorted in one task, so it should thin out a hot key unless the logic declares ``episodes``.
+
+    A micro-batch rewrites each bucket that it touches, so choose ``buckets`` to leave each a few hundred keys with
+    state at most. The number must stay the same when a job is resumed.
     """
 
     def for_logic(batch: MicroBatch) -> DataFrame:
         rows, now = prepare(batch)
-        return with_clock(batch, split_episodes(rows, keys, time, order, logic.episodes(), resumes=batch.id > 0), now)
+        relevant = split_episodes(rows, keys, time, order, logic.episodes(), resumes=batch.id > 0)
+        return with_clock(batch, _in_parcels(in_micros(relevant), [*keys, EPISODE_NO], buckets), now)
 
-    relayed = job.relay(stream, for_logic, closes=True)
-    return process_with_timers(relayed, [*keys, EPISODE_NO], _LogicProcessor(logic, time, order)).drop(EPISODE_NO)
+    parcels = job.relay(stream, for_logic, closes=True)
+    key_schema = parcels.select(*(F.col("values")[name][0].alias(name) for name in keys)).schema
+    return process_with_timers(parcels, [_BUCKET], _LogicProcessor(logic, key_schema, time, order)).drop(_BUCKET)
+
+
+def _in_parcels(rows: DataFrame, keys: Sequence[str], buckets: int) -> DataFrame:
+    """Each bucket's rows, a few at a time, with an array of ``values`` per column. Python takes these in faster."""
+    keyed = rows.withColumn(_PACKED_KEY, pack(*keys))
+    bucketed = keyed.select(F.pmod(F.xxhash64(_PACKED_KEY), F.lit(buckets)).alias(_BUCKET), F.struct("*").alias("row"))
+    numbered = bucketed.withColumn("number", F.row_number().over(Window.partitionBy(_BUCKET).orderBy(_BUCKET)))
+    by_parcel = numbered.groupBy(_BUCKET, floor_div(F.col("number"), _PARCEL_ROWS))
+    values = F.struct(*(F.col("rows")[name].alias(name) for name in keyed.columns))
+    return by_parcel.agg(F.collect_list("row").alias("rows")).select(_BUCKET, values.alias("values"))
 
 
 class _LogicProcessor(TimedProcessor):
-    def __init__(self, logic: KeyedLogic, time: str, order: Sequence[str]):
-        self.output_schema = logic.output_schema
-        self._state_schema = StructType.fromDDL(logic.state_schema)
+    """Keeps, by packed key, the ``states`` of a bucket's keys and the times for which some of them are ``waiting``."""
+
+    def __init__(self, logic: KeyedLogic, key_schema: StructType, time: str, order: Sequence[str]):
+        self.output_schema = StructType([*key_schema, *StructType.fromDDL(logic.output_schema)]).toDDL()
+        state_schema = StructType.fromDDL(logic.state_schema)
+        self._entry_schema = f"""states MAP<STRING, STRUCT<{state_schema.toDDL()}>>,
+            waiting MAP<STRING, STRUCT<key: STRUCT<{key_schema.toDDL()}>, times: ARRAY<BIGINT>>>"""
+        self._fields = state_schema.names
+        self._keys = key_schema.names
         self._logic = logic
         self._time = time
         self._order = order
 
     def init(self, handle: StatefulProcessorHandle) -> None:
         super().init(handle)
-        self._state = handle.getValueState("state", self._state_schema)
+        self._entry = handle.getValueState("state", self._entry_schema)
 
     def advance(self, key: tuple, rows: list[Row], timers: Timers, now: int) -> Iterator[tuple]:
-        stored = self._state.get()
-        context = KeyContext(key[:-1], dict(zip(self._state_schema.names, stored or (), strict=False)), timers)
+        stored = self._entry.get()
+        states, waiting = Row(entry=list(stored)).asDict(recursive=True)["entry"] if stored else ({}, {})
+        turns = defaultdict(list, {packed: [] for packed, wait in waiting.items() if min(wait["times"]) < now})
+        for values in map(itemgetter("values"), rows):
+            for packed, row in zip(values[_PACKED_KEY], map(Row(*values), *values.values()), strict=True):
+                turns[packed].append(row)
+
+        for packed, own_rows in turns.items():
+            wait = waiting.pop(packed, None) or {"key": own_rows[0], "times": ()}
+            own_key = tuple([wait["key"][name] for name in self._keys])
+            context = KeyContext(own_key, states.pop(packed, {}), KeyTimers(wait["times"]))
+            yield from self._advance_key(context, own_rows, now)
+            if context.state:
+                states[packed] = tuple(map(context.state.get, self._fields))
+            if context.timers.times:
+                waiting[packed] = {"key": own_key, "times": list(context.timers.times)}
+
+        if states or waiting:
+            self._entry.update((states, waiting))
+        elif stored:
+            self._entry.clear()
+        earliest = min((min(wait["times"]) for wait in waiting.values()), default=None)
+        if earliest != timers.earliest():
+            timers.clear()
+            if earliest is not None:
+                timers.set(earliest)
+
+    def _advance_key(self, context: KeyContext, rows: list[Row], now: int) -> Iterator[tuple]:
         for row in sorted(rows, key=itemgetter(*self._order)):
-            if row[self._time] is not None:
-                yield from self._catch_up(context, row[self._time])
-            yield from self._logic.on_row(row, context) or ()
-            if row[CLOSES_EPISODE] and (context.state or timers.earliest() is not None):
+            if context.timers.times and (time := row[self._time]) is not None:
+                yield from self._catch_up(context, time)
+            for output in self._logic.on_row(row, context) or ():
+                yield *context.key, *output
+            if row[CLOSES_EPISODE] and (context.state or context.timers.times):
                 raise RuntimeError(f"{type(self._logic).__name__} kept state after a row that closes an episode: {row}")
         yield from self._catch_up(context, now)
-        if context.state:
-            self._state.update(tuple(context.state.get(name) for name in self._state_schema.names))
-        elif stored:
-            self._state.clear()
 
     def _catch_up(self, context: KeyContext, now: int) -> Iterator[tuple]:
         """Spark fires timers only after all rows of a micro-batch, which would make results depend on the cuts."""
         while (due := context.timers.earliest()) is not None and due < now:
             context.timers.delete(due)
-            yield from self._logic.on_timer(due, context) or ()
+            for output in self._logic.on_timer(due, context) or ():
+                yield *context.key, *output

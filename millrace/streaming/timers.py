@@ -86,10 +86,14 @@ def with_clock(batch: MicroBatch, rows: DataFrame, now: int | None) -> DataFrame
 
     Their timestamps become epoch microseconds.
     """
-    times = {name: F.unix_micros(name) for name, kind in rows.dtypes if kind == "timestamp"}
     now = END_OF_TIME if batch.is_last else _START_OF_TIME if now is None else now
     tick = rows.sparkSession.range(1, numPartitions=1).select(F.lit(True).alias("is_tick"))
-    return union_all(rows.withColumns(times), tick).withColumn("clock", F.lit(now).cast("long"))
+    return union_all(in_micros(rows), tick).withColumn("clock", F.lit(now).cast("long"))
+
+
+def in_micros(rows: DataFrame) -> DataFrame:
+    """The rows with their timestamps as epoch microseconds."""
+    return rows.withColumns({name: F.unix_micros(name) for name, kind in rows.dtypes if kind == "timestamp"})
 
 
 def process_with_timers(clocked: DataFrame, keys: Sequence[str], processor: TimedProcessor) -> DataFrame:

@@ -6,6 +6,7 @@ from millrace.operators.episodes import EPISODE_NO, Episodes, split_episodes
 from millrace.operators.unions import connect
 from millrace.plans.sensors.alarms import StaysHot, overheat_timers
 from millrace.plans.sensors.temperatures import temperatures
+from millrace.plans.trips.matching import unmatched_ride_timeouts
 from millrace.session import output_folder
 from millrace.sources.tables import file_stream, read_table
 from millrace.streaming.arrival import Stamped
@@ -124,3 +125,52 @@ def test_logic_that_keeps_state_beyond_an_episode_is_stopped(feeds):
 
     with pytest.raises(StreamingQueryException, match="kept state"):
         _run(events(feeds.spark, [0, 1], values=[5, -5]), Hoarder())
+
+
+@scenario
+def test_many_rides_share_a_few_entries_and_timers_but_keep_their_own_deadlines(feeds):
+    rides = [7919**4 * number for number in range(200)]
+
+    def timeouts(**settings):
+        return sorted((row[0], row[-1]) for row in tuples(feeds.run(unmatched_ride_timeouts, buckets=4, **settings)))
+
+    feeds.send("taxi_rides", "ride_id is_start arrived_at", *((ride, True, at) for at, ride in enumerate(rides)))
+    assert timeouts() == []
+    assert feeds.state_rows(stateVarName="state") == feeds.state_rows(readRegisteredTimers=True) == 4
+
+    deadlines = [(ride, at + 300) for at, ride in enumerate(rides)]
+    feeds.send("taxi_rides", "ride_id is_start arrived_at", (-1, True, 400))
+    feeds.send("taxi_fares", "ride_id arrived_at", (-1, 400))
+    assert timeouts() == deadlines[:100]
+
+    feeds.send("taxi_fares", "ride_id arrived_at", (-1, 9000), *((ride, 250) for ride in rides[::2]))
+    assert timeouts(keep_open=False) == deadlines[1::2]
+    assert feeds.state_rows(readRegisteredTimers=True) == 0
+
+
+@scenario
+def test_nested_keys_and_state_and_a_bare_timer_survive_their_neighbours_rewriting_the_bucket(feeds):
+    class Reminder(KeyedLogic):
+        state_schema = "charge STRUCT<amounts: ARRAY<DOUBLE>>"
+        output_schema = "fired_at TIMESTAMP, amount DOUBLE"
+
+        def on_row(self, row, context):
+            context.timers.set(row.event_time + 100 * SECOND + 999)
+            if row.amount is not None:
+                context.state["charge"] = {"amounts": [row.amount]}
+
+        def on_timer(self, time, context):
+            yield time, context.state.pop("charge")["amounts"][0] if context.state else None
+
+    def reminders(spark, data_dir, run):
+        job = StreamJob(spark, "test", run)
+        charges = job.read(data_dir, "card_transactions").withColumn("key", F.struct("account_id"))
+        fired = run_logic(job, charges, lambda b: Stamped(b.rows, 0), ["key"], "event_time", ["seq"], Reminder(), 1)
+        return job.append(fired.select("key.account_id", "fired_at", "amount"), "reminders")
+
+    feeds.send("card_transactions", "account_id event_time amount", (None, 1, 5.0), (2, 2, None))
+    assert_rows(feeds.run(reminders), [])
+    feeds.send("card_transactions", "account_id event_time amount", (3, 3, 7.0))
+    assert_rows(feeds.run(reminders), [])
+    assert_rows(feeds.run(reminders, keep_open=False), [(None, 101, 5.0), (2, 102, None), (3, 103, 7.0)])
+    assert feeds.state_rows(stateVarName="state") == 0
