@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from millrace.operators.joins import as_of_join
 from millrace.sources.tables import read_table
-from millrace.streaming.as_of import STRIPES, as_of_updates
+from millrace.streaming.as_of import BUCKETS, STRIPES, as_of_updates
 from millrace.streaming.job import ONCE, Run, StreamJob
 
 ACCOUNT = ["account_id"]
@@ -21,16 +21,17 @@ def join_latest_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def enrich_transaction_stream(
-    spark: SparkSession, data_dir: str, run: Run = ONCE, *, stripes: int = STRIPES
+    spark: SparkSession, data_dir: str, run: Run = ONCE, *, stripes: int = STRIPES, buckets: int = BUCKETS
 ) -> DataFrame:
     """Keep a table of streamed charges with their customer's name and tier, correcting it when a profile comes late.
 
-    A busy account is spread over up to ``stripes`` tasks. Keep that number when resuming.
+    A busy account is spread over up to ``stripes`` tasks, and accounts are stored together in ``buckets`` groups. Keep
+    both numbers when resuming.
     """
     job = StreamJob(spark, "enrich_transaction_stream", run)
     charges = job.read(data_dir, "card_transactions").select(*CHARGE_COLUMNS)
     profiles = job.read(data_dir, "account_profiles").select(*PROFILE_COLUMNS)
-    enriched = as_of_updates(charges, profiles, ACCOUNT, "event_time", "seq", stripes)
+    enriched = as_of_updates(charges, profiles, ACCOUNT, "event_time", "seq", stripes, buckets)
     return _flatten(job.upsert(enriched, "transactions", ["seq"]))
 
 

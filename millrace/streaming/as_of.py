@@ -1,79 +1,137 @@
-"""The as-of join of two streams, with events and versions in Spark's state store."""
+"""The as-of join of two streams, with events and versions in Spark's state store.
 
+A call from Python to the store costs far more than matching an event. So keys are hashed into buckets, whose rows are
+stored and read a page at a time.
+"""
+
+import json
+import zlib
 from bisect import bisect_right
+from collections import defaultdict
 from collections.abc import Iterator, Sequence
-from itertools import chain
+from itertools import batched, chain, compress
 from operator import itemgetter
 
-from pyspark.sql import DataFrame, Row
+import pandas as pd
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
-from pyspark.sql.streaming.stateful_processor import TimerValues
+from pyspark.sql.streaming.stateful_processor import MapState, TimerValues
 
 from millrace.operators.unions import union_all
 from millrace.streaming.packing import pack, unpack
 
 STRIPES = 8
+BUCKETS = 2048
+
+_PAGE_ROWS = 512
+_OUTPUT_ROWS = 10_000
+
+# Stands for a null time or order, which pandas would turn into a float. It sorts before all others.
+_MISSING = -(2**63)
 
 
 def as_of_updates(
-    events: DataFrame, versions: DataFrame, keys: Sequence[str], time: str, order: str, stripes: int = STRIPES
+    events: DataFrame,
+    versions: DataFrame,
+    keys: Sequence[str],
+    time: str,
+    order: str,
+    stripes: int = STRIPES,
+    buckets: int = BUCKETS,
 ) -> DataFrame:
     """The ``as_of_join`` of two streams, to be run in update mode.
 
     An event comes at once with the best version known, and again if a version that applies to it arrives later. So no
     event has to wait and none is ever too late. A key's events are dealt into ``stripes`` that each get all its
-    versions, which divides a hot key; the number must stay the same when a job is resumed.
+    versions, which divides a hot key. A micro-batch reads the versions of all keys in the ``buckets`` that it touches,
+    so choose enough to leave each a few thousand at most. Both numbers must stay the same when a job is resumed.
     """
     versions = versions.dropna(subset=[*keys, time])
     version = versions.select(time, order, *versions.drop(*keys, time, order).columns)
 
-    def entries(rows: DataFrame, payload: Sequence[str]) -> DataFrame:
-        place = F.unix_micros(time).alias("time"), F.col(order).cast("long").alias("order")
-        return rows.select(pack(*keys).alias("key"), *place, pack(*payload).alias("row"))
+    def entries(rows: DataFrame, payload: Sequence[str], *, is_event: bool) -> DataFrame:
+        return rows.select(
+            pack(*keys).alias("key"),
+            F.coalesce(F.unix_micros(time), F.lit(_MISSING)).alias("time"),
+            F.coalesce(F.col(order).cast("long"), F.lit(_MISSING)).alias("order"),
+            pack(*payload).alias("row"),
+            F.lit(is_event).alias("is_event"),
+        )
 
     own_stripe = F.pmod(F.hash("order"), F.lit(stripes))
     every_stripe = F.explode(F.sequence(F.lit(0), F.lit(stripes - 1)))
     both = union_all(
-        entries(events, events.columns).withColumns({"is_event": F.lit(True), "stripe": own_stripe}),
-        entries(versions, version.columns).withColumn("stripe", every_stripe),
+        entries(events, events.columns, is_event=True).withColumn("stripe", own_stripe),
+        entries(versions, version.columns, is_event=False).withColumn("stripe", every_stripe),
     )
-    joined = both.groupBy("key", "stripe").transformWithState(_AsOf(), "event STRING, version STRING", "update", "None")
+    grouped = both.withColumn("bucket", F.pmod(F.xxhash64("key"), F.lit(buckets))).groupBy("bucket", "stripe")
+    joined = grouped.transformWithStateInPandas(_AsOf(), "event STRING, version STRING", "update", "None")
     unpacked = unpack("event", events.schema).alias("event"), unpack("version", version.schema).alias("version")
     return joined.select(*unpacked).select("event.*", "version")
 
 
+class _Pages:
+    """A growing list of rows, as compressed pages in a map state. Unlike a list state, it can be read in part."""
+
+    def __init__(self, pages: MapState, count: int):
+        self._pages = pages
+        self.count = count
+
+    def extend(self, rows: list[tuple]) -> None:
+        if rows:
+            first_page = self.count // _PAGE_ROWS
+            unfilled = list(self.read(first_page * _PAGE_ROWS))
+            for number, page in enumerate(batched(chain(unfilled, rows), _PAGE_ROWS), first_page):
+                self._pages.updateValue((number,), (zlib.compress(json.dumps(page).encode(), level=1),))
+            self.count += len(rows)
+
+    def read(self, start: int = 0) -> Iterator[list]:
+        while start < self.count:
+            number, skipped = divmod(start, _PAGE_ROWS)
+            yield from json.loads(zlib.decompress(self._pages.getValue((number,))[0]))[skipped:]
+            start += _PAGE_ROWS - skipped
+
+
 class _AsOf(StatefulProcessor):
-    """Events are only ever appended to the state, and are read again only for a version that is dated before some."""
+    """Events are only ever appended to the state, and are read again only for a version that is dated before some.
+
+    New events are matched from the state too, once all versions are in, so those of a hot key never pile up in memory.
+    """
 
     def init(self, handle: StatefulProcessorHandle) -> None:
-        self._versions = handle.getListState("versions", "time BIGINT, order BIGINT, row STRING")
-        self._events = handle.getListState("events", "time BIGINT, row STRING")
-        self._latest_event = handle.getValueState("latest_event", "time BIGINT")
-
-    def handleInputRows(self, key: tuple, rows: Iterator[Row], timerValues: TimerValues) -> Iterator[Row]:
-        events, versions = [], set()
-        for _, time, order, row, is_event, _ in rows:
-            if time is None:
-                yield Row(event=row, version=None)
-            elif is_event:
-                events.append((time, row))
-            else:
-                versions.add((time, order, row))
-        stored = set(map(tuple, self._versions.get()))
-        history, added = sorted(stored | versions), versions - stored
-
-        def version_at(time: int) -> tuple | None:
-            count = bisect_right(history, time, key=itemgetter(0))
-            return history[count - 1] if count else None
-
-        latest = self._latest_event.get() or ()
-        if added:
-            self._versions.appendList(list(added))
-            if latest and min(added)[0] <= latest[0]:
-                affected = ((row, version_at(time)) for time, row in self._events.get())
-                yield from (Row(event=row, version=version[2]) for row, version in affected if version in added)
-        if events:
-            self._events.appendList(events)
-            self._latest_event.update((max(chain(latest, (time for time, _ in events))),))
-            yield from (Row(event=row, version=(version := version_at(time)) and version[2]) for time, row in events)
+        self._versions = handle.getMapState("versions", "page BIGINT", "rows BINARY")
+        self._events = handle.getMapState("events", "page BIGINT", "rows BINARY")
+        self._totals = handle.getValueState("totals", "event_cnt BIGINT, version_cnt BIGINT, latest_event BIGINT")
+
+    def handleInputRows(
+        self, key: tuple, rows: Iterator[pd.DataFrame], timerValues: TimerValues
+    ) -> Iterator[pd.DataFrame]:
+        event_cnt, version_cnt, latest_before = self._totals.get() or (0, 0, _MISSING)
+        events, versions = _Pages(self._events, event_cnt), _Pages(self._versions, version_cnt)
+        known, arrived, latest = set(map(tuple, versions.read())), set(), latest_before
+        for chunk in rows:
+            entries = list(zip(*(chunk[name].tolist() for name in ("key", "time", "order", "row")), strict=True))
+            is_event = chunk["is_event"].to_numpy()
+            events.extend(list(compress(entries, is_event)))
+            arrived.update(compress(entries, ~is_event))
+            latest = int(chunk["time"].to_numpy()[is_event].max(initial=latest))
+        added = arrived - known
+        versions.extend(list(added))
+        self._totals.update((events.count, versions.count, latest))
+
+        histories = defaultdict(list)
+        for version in sorted(known | added):
+            histories[version[0]].append(version)
+
+        def matches(start: int) -> Iterator[tuple[str, str | None]]:
+            for position, (packed_key, time, _, row) in enumerate(events.read(start), start):
+                history = histories.get(packed_key, ())
+                count = bisect_right(history, time, key=itemgetter(1))
+                match = history[count - 1] if count else None
+                if position >= event_cnt or match in added:
+                    yield row, match and match[-1]
+
+        reaches_back = any(time <= latest_before for _, time, _, _ in added)
+        for output in batched(matches(0 if reaches_back else event_cnt), _OUTPUT_ROWS):
+            yield pd.DataFrame(output, columns=["event", "version"], dtype=object)
