ride_fare_pairing: store a backfill's pairs where they are made

Symptom: A backfill wrote every pair to the table between the job's two queries, read it back, cached it and wrote it again.
Evidence: On 0.05 GB it read 3,273,656 rows for 1,965,679 input rows and 639,042 pairs, and the stage that lines rows up was started twice.
Fix: Nothing waits before the first micro-batch, so its pairs are final and go straight to the pairs table; only waiting rows go on to the stateful query.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 880 -> 795 s, shuffle 1.77 -> 1.33 GB, spill 0.00 -> 0.00 GB, read 18.29 -> 9.51 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 151 -> 36 MB; at 6 GB of input CPU 2715 -> 2095 s, shuffle 10.59 -> 7.92 GB, spill 0.00 -> 0.00 GB, read 98.25 -> 54.70 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 201 -> 185 MB; with hot keys, at 1 GB of input CPU 929 -> 922 s, shuffle 1.93 -> 1.55 GB, spill 0.00 -> 0.00 GB, read 22.72 -> 14.25 GB, longest task 5 -> 7 s, peak JVM execution memory of a task 151 -> 109 MB.

@@ -18,10 +18,12 @@ from millrace.streaming.arrival import SEQ, merge_feeds
 from millrace.streaming.job import StreamJob, intake_folder
 from millrace.streaming.micro_batch import MicroBatch, Steps
 from millrace.streaming.packing import pack, unpack
-from millrace.streaming.tables import AppendTable
+from millrace.streaming.tables import BEFORE_FIRST_BATCH, AppendTable
 
 # Neighbouring ids tend to arrive together, and share an entry of the state store to save calls into Python.
 _IDS_PER_ENTRY = 256
+# The intake stores its first micro-batch's pairs under an id that the stateful query never writes.
+_OPENING_BATCH = BEFORE_FIRST_BATCH - 1
 
 
 def pair_feeds(job: StreamJob, connected: DataFrame, key: str, first: str, second: str, table: str) -> AppendTable:
@@ -41,7 +43,9 @@ def pair_feeds(job: StreamJob, connected: DataFrame, key: str, first: str, secon
         candidates = rows.where("is_pair OR is_leading").select(key, "is_pair", "is_leading", *sides)
         if batch.id == 0:
             # Nothing waits before the first micro-batch, which is often a whole backfill, so nothing can shift.
-            summaries, candidates = summaries.where("NOT is_pair"), candidates.where("is_pair")
+            # Its pairs are final, and only the rows that are left waiting go on to the stateful query.
+            opening_pairs.write(candidates.where("is_pair").select(key, first, second), _OPENING_BATCH)
+            summaries, candidates = summaries.where("NOT is_pair"), candidates.limit(0)
         return union_all(summaries, candidates).withColumn("step", F.lit(batch.id))
 
     def step(batch: MicroBatch) -> None:
@@ -51,6 +55,7 @@ def pair_feeds(job: StreamJob, connected: DataFrame, key: str, first: str, secon
         sides = (F.coalesce(name, f"taken.{name}").alias(name) for name in (first, second))
         pairs.write(completed.select(key, *sides), batch.id)
 
+    opening_pairs = job.append_table(table)
     relayed = job.relay(connected, lined_up, closes=True)
     summaries = relayed.where("last_row IS NOT NULL").select(
         floor_div(F.col(key), _IDS_PER_ENTRY).alias("id_range"),
