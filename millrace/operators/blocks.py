pairing_state_audit: reuse what earlier passes know about the rows

Symptom: The pairing job and its audit went over rows again only to count them, and the job shuffled every ride a second time to find the few that still wait.
Evidence: On 0.05 GB, 649,920 last rows were shuffled and ranked to keep 28,922, and 4 of the 30 stages did nothing but count.
Fix: The scan that lines rows up marks where each ride ends, so a backfill ranks only rides that may be waiting; row counts come from the passes that already read the rows.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1069 -> 976 s, shuffle 1.81 -> 1.37 GB, spill 0.00 -> 0.00 GB, read 19.61 -> 10.89 GB, longest task 6 -> 7 s, peak JVM execution memory of a task 151 -> 67 MB; at 6 GB of input CPU 3275 -> 2388 s, shuffle 10.84 -> 8.18 GB, spill 0.00 -> 0.00 GB, read 104.36 -> 63.79 GB, longest task 13 -> 10 s, peak JVM execution memory of a task 201 -> 185 MB; with hot keys, at 1 GB of input CPU 1349 -> 1068 s, shuffle 2.10 -> 1.72 GB, spill 0.00 -> 0.00 GB, read 24.22 -> 15.69 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 151 -> 109 MB.

@@ -26,6 +26,7 @@ from millrace.session import shuffle_partitions
 
 BLOCK = "block_no"
 TASK = "task_no"
+ENDS_BLOCK = "ends_block"
 
 # Input too small for two blocks is not cut, which saves four stages.
 MIN_BLOCK_ROWS_SETTING = "spark.millrace.minBlockRows"
@@ -109,18 +110,30 @@ class Blocks:
         return assigned.withColumn(TASK, task).repartitionById(self.tasks, TASK)
 
     def running(
-        self, df: DataFrame, *scans: Measures, start: DataFrame | None = None, exclusive: bool = False
+        self,
+        df: DataFrame,
+        *scans: Measures,
+        start: DataFrame | None = None,
+        exclusive: bool = False,
+        mark_ends: bool = False,
     ) -> DataFrame:
         """Add each measure over the key's rows so far; see ``rolling.running``.
 
         Each of ``scans`` may use the results of those before it; ``start`` belongs to the first. What came before a
         block enters it as an extra row that sorts first, so the rows are shuffled only once and nothing is joined.
+        ``mark_ends`` adds ``ends_block``, which is true for a key's last row in each of its blocks.
         """
         rows = union_all(df.withColumns({**contributions(scans[0]), _IS_INPUT: F.lit(True)}), start)
         brought_forward = self._brought_forward(rows.where(self.is_split), scans, exclusive) if self.cuts else []
         scanned = self._scan_each_block(union_all(self.assign(rows), *brought_forward), scans, exclusive)
+        if mark_ends:
+            scanned = scanned.withColumn(ENDS_BLOCK, F.lead(_IS_INPUT).over(self._within_block).isNull())
         return scanned.where(_IS_INPUT).drop(BLOCK, TASK, _IS_INPUT, _GROUP_HASH)
 
+    @property
+    def _within_block(self) -> WindowSpec:
+        return Window.partitionBy(_GROUP_HASH, *self.group).orderBy(F.asc_nulls_first(_IS_INPUT), *self.order)
+
     def _brought_forward(self, split_rows: DataFrame, scans: Sequence[Measures], exclusive: bool) -> list[DataFrame]:
         """The extra rows for each scan. Those of a later scan need the earlier scans run over the split keys."""
         split_rows = self.assign(split_rows)
@@ -133,11 +146,7 @@ class Blocks:
     def _scan_each_block(self, rows: DataFrame, scans: Sequence[Measures], exclusive: bool) -> DataFrame:
         # Spark sorts fastest on a leading 64-bit value, whatever the types of the keys.
         rows = self.distribute(rows).withColumn(_GROUP_HASH, F.xxhash64(*self.group))
-        so_far = (
-            Window.partitionBy(_GROUP_HASH, *self.group)
-            .orderBy(F.asc_nulls_first(_IS_INPUT), *self.order)
-            .rowsBetween(Window.unboundedPreceding, -1 if exclusive else Window.currentRow)
-        )
+        so_far = self._within_block.rowsBetween(Window.unboundedPreceding, -1 if exclusive else Window.currentRow)
         rows = rows.withColumns(_merged_over(so_far, scans[0]))
         for measures in scans[1:]:
             rows = _contribute(rows, measures).withColumns(_merged_over(so_far, measures))

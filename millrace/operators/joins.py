@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from millrace.functions.numbers import floor_div
 from millrace.functions.times import micros
-from millrace.operators.blocks import Blocks
+from millrace.operators.blocks import ENDS_BLOCK, Blocks
 from millrace.operators.measures import first_row, highest, last_row, row_count
 from millrace.operators.rolling import running
 from millrace.operators.sessions import SESSION_BOUNDS, label_sessions, open_spans
@@ -105,29 +105,37 @@ def as_of_join(events: DataFrame, versions: DataFrame, keys: Sequence[str], time
     return carried.where("_is_event").drop("_is_event")
 
 
-def pair_off(connected: DataFrame, keys: Sequence[str], order: str, first: str, second: str) -> DataFrame:
+def pair_off(
+    connected: DataFrame, keys: Sequence[str], order: str, first: str, second: str, *, row_total: int | None = None
+) -> DataFrame:
     """Pair the rows of two connected inputs one to one, whichever arrives first.
 
     A row pairs with a waiting row of the other input, and both are used up. Otherwise it waits, in place of any
     waiting row of its own input. On equal ``order``, the input named ``first`` comes first. All rows are returned;
-    one that completes a pair has ``is_pair`` set and the structs of both inputs filled.
+    one that completes a pair has ``is_pair`` set and the structs of both inputs filled. If the number of rows is
+    roughly known, ``row_total`` saves counting them.
     """
     is_pair, previous = F.col("is_pair"), F.col("previous")
     completed = {name: F.coalesce(name, F.when(is_pair, previous[name])) for name in (first, second)}
-    return line_up(connected, keys, order, first, second).withColumns(completed).select(*connected.columns, "is_pair")
+    rows = line_up(connected, keys, order, first, second, row_total=row_total)
+    return rows.withColumns(completed).select(*connected.columns, "is_pair")
 
 
-def line_up(connected: DataFrame, keys: Sequence[str], order: str, first: str, second: str) -> DataFrame:
+def line_up(
+    connected: DataFrame, keys: Sequence[str], order: str, first: str, second: str, *, row_total: int | None = None
+) -> DataFrame:
     """Add to each row of ``pair_off`` the ``previous`` row of its key, and ``is_pair``.
 
     Only the row just before can be waiting. So wherever the inputs alternate, every second row completes a pair,
     counting from the last point at which an input repeated; no key has to be replayed row by row. ``is_leading`` marks
-    the rows before the first such point, and ``opening_input`` is the input of the key's first row.
+    the rows before the first such point, and ``opening_input`` is the input of the key's first row. ``ends_block``
+    marks the key's last row, and if the key ``is_split`` among tasks, the last row of each of its blocks.
     """
     rows = connected.withColumn("_is_second", F.col(INPUT) == second)
     position = F.coalesce("_position", F.lit(0))
     alternates = F.coalesce(F.col("previous")["_is_second"] != F.col("_is_second"), F.lit(False))
-    scanned = Blocks.sample(rows, keys, [order, "_is_second"]).running(
+    blocks = Blocks.sample(rows, keys, [order, "_is_second"], row_total)
+    scanned = blocks.running(
         rows,
         {
             "previous": last_row(order, "_is_second", first, second),
@@ -136,12 +144,13 @@ def line_up(connected: DataFrame, keys: Sequence[str], order: str, first: str, s
         },
         {"_last_repeat": highest(F.when(alternates, 0).otherwise(position))},
         exclusive=True,
+        mark_ends=True,
     )
     run_start = F.when(alternates, F.col("_last_repeat")).otherwise(position)
     is_pair = (position - run_start) % 2 == 1
     opening_input = F.when(F.coalesce("_opening._is_second", "_is_second"), second).otherwise(first)
-    added = {"is_pair": is_pair, "is_leading": run_start == 0, "opening_input": opening_input}
-    return scanned.withColumns(added).select(*connected.columns, "previous", *added)
+    added = {"is_pair": is_pair, "is_leading": run_start == 0, "opening_input": opening_input, "is_split": blocks.is_split}
+    return scanned.withColumns(added).select(*connected.columns, "previous", ENDS_BLOCK, *added)
 
 
 def drop_blocked(rows: DataFrame, controls: DataFrame, keys: Sequence[str], order: str) -> DataFrame:

@@ -78,7 +78,7 @@ def merge_feeds(batch: MicroBatch, feeds: Sequence[str]) -> DataFrame:
     Returns the rows that no feed can still deliver anything ahead of. The others wait until every feed has reached
     their ``seq``, so a quiet feed holds up the rest.
     """
-    _advance_marks(batch, {}, {feed: F.col(INPUT) == feed for feed in feeds})
+    batch.row_total = _advance_marks(batch, {}, {feed: F.col(INPUT) == feed for feed in feeds})
     reached = _slowest(batch, [f"last_seq_{feed}" for feed in feeds])
     return batch.wait_for("ahead_of_other_feeds", batch.rows, F.col(SEQ), reached)
 

@@ -28,6 +28,7 @@ class MicroBatch:
         is_last: True for the step that ends the input and so closes every window.
         marks: A few numbers, such as the latest time seen. Changes reach the next step.
         state: What the job's stateful operator says about the keys of these rows, if it has one.
+        row_total: The number of rows, if ``merge_feeds`` has counted them.
     """
 
     id: int
@@ -36,6 +37,7 @@ class MicroBatch:
     marks: dict[str, Any]
     _folder: str
     state: DataFrame | None = None
+    row_total: int | None = None
     _cached: list[DataFrame] = field(default_factory=list)
 
     def cache(self, df: DataFrame) -> DataFrame:

@@ -4,11 +4,12 @@ from collections.abc import Iterator
 from itertools import chain
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from millrace.functions.numbers import floor_div
+from millrace.operators.blocks import ENDS_BLOCK
 from millrace.operators.joins import line_up, pair_off
 from millrace.operators.ranking import top_k
 from millrace.operators.skew import broadcast_if_small
@@ -35,16 +36,22 @@ def pair_feeds(job: StreamJob, connected: DataFrame, key: str, first: str, secon
     """
 
     def lined_up(batch: MicroBatch) -> DataFrame:
-        rows = batch.cache(line_up(merge_feeds(batch, [first, second]), [key], SEQ, first, second))
-        summaries = _last_rows(rows, key, second).select(
+        # Nothing waits or is held back before the first micro-batch, which is often a whole backfill.
+        has_history = batch.id != 0
+        ready = merge_feeds(batch, [first, second])
+        rows = line_up(ready, [key], SEQ, first, second, row_total=None if has_history else batch.row_total)
+        may_pair = F.col("is_pair") | (F.col("is_leading") & has_history)
+        # Without history, a key that ends in a pair needs no summary. Where a split key ends isn't known yet.
+        may_sum_up = F.col(ENDS_BLOCK) & (~F.col("is_pair") | F.col("is_split") | has_history)
+        rows = batch.cache(rows.where(may_pair | may_sum_up))
+        summaries = _last_rows(rows.where(may_sum_up), key, second).select(
             key, "is_pair", "is_leading", "opening_input", INPUT, pack(*connected.columns).alias("last_row")
         )
         sides = (F.coalesce(name, f"previous.{name}").alias(name) for name in (first, second))
-        candidates = rows.where("is_pair OR is_leading").select(key, "is_pair", "is_leading", *sides)
-        if batch.id == 0:
-            # Nothing waits before the first micro-batch, which is often a whole backfill, so nothing can shift.
-            # Its pairs are final, and only the rows that are left waiting go on to the stateful query.
-            opening_pairs.write(candidates.where("is_pair").select(key, first, second), _OPENING_BATCH)
+        candidates = rows.where(may_pair).select(key, "is_pair", "is_leading", *sides)
+        if not has_history:
+            # Nothing can shift, so the pairs are final, and only the rows left waiting go on to the stateful query.
+            opening_pairs.write(candidates.select(key, first, second), _OPENING_BATCH)
             summaries, candidates = summaries.where("NOT is_pair"), candidates.limit(0)
         return union_all(summaries, candidates).withColumn("step", F.lit(batch.id))
 
@@ -86,7 +93,9 @@ def unpaired_rows(checkpoint: str, like: DataFrame, key: str, first: str, second
     intake = Steps(spark, f"{intake_folder(checkpoint)}/steps")
     held_back = merge_feeds(batch := intake.begin(like, intake.next_batch_id(), is_last=True), [first, second])
     batch.release()
-    rows = pair_off(materialize(union_all(stored.select("row.*"), held_back)), [key], SEQ, first, second)
+    counted = Observation()
+    saved = materialize(union_all(stored.select("row.*"), held_back).observe(counted, F.count("*").alias("rows")))
+    rows = pair_off(saved, [key], SEQ, first, second, row_total=counted.get["rows"])
     return _last_rows(rows, key, second).where("NOT is_pair").select(like.columns)
 
 

@@ -2,6 +2,7 @@
 
 import pytest
 
+from millrace.operators.blocks import MIN_BLOCK_ROWS_SETTING
 from millrace.plans.trips.matching import pairing_state_audit, ride_fare_pairing
 from millrace.streaming.job import Run
 from tests.support.deliveries import lose_last_commit
@@ -50,3 +51,37 @@ def test_the_pairs_of_another_checkpoint_are_refused_before_any_is_replaced(feed
     with pytest.raises(ValueError, match="another checkpoint"):
         _pair(feeds, checkpoint=f"{feeds.output}/other")
     assert_rows(feeds.side_table("pairs").select("ride_id"), stored)
+
+
+def test_the_waiting_rows_are_found_without_shuffling_the_paired_rides_again(spark, feeds):
+    _send_trips(feeds, 1000)
+    feeds.send("taxi_rides", "seq ride_id is_start", (2000, 1000, True))
+    assert measured(spark, lambda: _pair(feeds, keep_open=True)).rows_shuffled < 2100
+    assert_rows(_waiting(feeds), [(1000, "ride", 2000)])
+
+
+def test_neither_a_backfill_nor_the_audit_reads_rows_only_to_count_them(spark, feeds, monkeypatch):
+    counts, count = [], type(spark.range(0)).count
+    monkeypatch.setattr(type(spark.range(0)), "count", lambda df: counts.append(count(df)) or counts[-1])
+    _send_trips(feeds, 10)
+    _pair(feeds, keep_open=True)
+    assert_rows(_waiting(feeds), [])
+    assert not counts
+
+
+@pytest.mark.parametrize("is_paid", [False, True])
+def test_only_the_last_block_of_a_much_resent_ride_says_whether_it_waits(feeds, is_paid):
+    feeds.spark.conf.set(MIN_BLOCK_ROWS_SETTING, 10)
+    feeds.send("taxi_rides", "seq ride_id is_start", *((seq, 1, True) for seq in range(400)), (402, 2, True))
+    feeds.send("taxi_fares", "seq ride_id", (400, 1 if is_paid else 3), (402, 2))
+    pairs = _pair(feeds, keep_open=True).select("ride_seq", "fare_seq")
+    assert_rows(pairs, [(399, 400), (402, 402)] if is_paid else [(402, 402)])
+    assert_rows(_waiting(feeds), [] if is_paid else [(1, "ride", 399), (3, "fare", 400)])
+
+
+def test_the_audit_of_a_job_without_input_and_then_with_one_silent_feed(feeds):
+    _pair(feeds, keep_open=True)
+    assert_rows(_waiting(feeds), [])
+    feeds.send("taxi_rides", "seq ride_id is_start", (1, 1, True), (2, 1, True), (3, None, True))
+    assert_rows(_pair(feeds, keep_open=True), [])
+    assert_rows(_waiting(feeds), [(1, "ride", 2), (None, "ride", 3)])
