taxi_turnarounds: order the stream join's state by time

Symptom: Four fifths of the job's CPU went to the stream join's reads and writes of its state.
Evidence: On 0.04 GB the join stored 2,612,242 rows and took 85 and 92 s of JVM CPU; its key began with the cab, so rows arriving together were scattered over the sorted store.
Fix: The key now begins with tile and time slot. The state layout changes, so this job and other tiled stream joins need a new checkpoint.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 925 -> 812 s, shuffle 0.68 -> 0.68 GB, spill 0.00 -> 0.00 GB, read 0.45 -> 0.45 GB, longest task 8 -> 10 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 7074 -> 4588 s, shuffle 6.85 -> 6.81 GB, spill 0.00 -> 0.00 GB, read 3.96 -> 3.92 GB, longest task 25 -> 35 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 1 GB of input CPU 934 -> 830 s, shuffle 0.68 -> 0.68 GB, spill 0.00 -> 0.00 GB, read 0.45 -> 0.45 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -42,7 +42,7 @@ def tiled_join(left: DataFrame, right: DataFrame, on: Sequence[str], tile_rows:
 
     Adaptive execution judges skew by input size, and so misses a group of modest size that has very many matches.
     Here each side of a crowded group is dealt into stripes of about ``tile_rows`` rows, and each crossing of two
-    stripes is joined apart from the others. Also works on streams.
+    stripes is joined apart from the others. Also works on streams, best with a window or time slot last in ``on``.
     """
     on = list(on)
     if left.isStreaming or right.isStreaming:
@@ -97,11 +97,16 @@ def _tiled_stream_join(left: DataFrame, right: DataFrame, on: list[str]) -> Data
         hashed = rows.withColumn("_company", F.xxhash64(*on))
         counted = hashed.mapInArrow(_count_equal_hashes, hashed.schema)
         tiles = F.when(F.col("_company") > _CROWD_ROWS, F.array_append(grid, if_crowded)).otherwise(if_calm)
-        return counted.select(*rows.columns, F.explode(tiles).alias("_tile"))
+        dealt = counted.select(*rows.columns, F.explode(tiles).alias("_tile"))
+        # Spark compares state layouts by type alone. SMALLINT makes it refuse a checkpoint with an INT tile last.
+        return dealt.withColumn("_tile", F.col("_tile").cast("smallint"))
 
     left = deal(left, (_STREAM_STRIPES, 1), calm_right, F.array(calm_left))
     right = deal(right, (1, _STREAM_STRIPES), calm_left, F.array(calm_left, calm_right))
-    return left.join(right, [*on, "_tile"]).drop("_tile")
+    # The state store is sorted by the join key. With tile and time first, rows that arrive together lie together.
+    key = ["_tile", *reversed(on)]
+    values = (rows[name] for rows in (left, right) for name in rows.columns if name not in key)
+    return left.join(right, key).select(*on, *values)
 
 
 def _count_equal_hashes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
